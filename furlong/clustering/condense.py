@@ -1,0 +1,128 @@
+"""Condensing point sets of any size into a bounded number of weighted nodes each.
+
+Methods that compare everything with everything cannot run on a huge set. Such a set is dealt into compact
+cells, each cell merges its closest points, and this repeats until the set is small. A set that is small
+from the start keeps one node per point, so the methods are exact on it.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from furlong.clustering.agglomeration import WARD, agglomerate
+from furlong.clustering.points import coordinates
+from furlong.operators.arrow import first_value, values
+from furlong.operators.cells import CELL_KEY, Cells, Vectors
+from furlong.operators.skew import attach, spread_groups
+from furlong.session import pin, ship_package
+
+MAX_NODES = 1_024
+
+PLANE = Vectors(("x", "y"), 2, lambda _, rows: coordinates(rows))
+
+_NODE_COLUMNS = ("set_id", "node", "weight", "x", "y", "scatter")
+_MERGED_SCHEMA = "set_id long, member long, node long, weight long, x double, y double, scatter double"
+
+# One step keeps at least this share of a cell's nodes, so that merges stay local.
+_LEAST_SHARE_KEPT = 1 / 8
+
+
+@dataclass(frozen=True)
+class Condensed:
+    """``nodes`` have a ``weight``, a mean ``x``, ``y`` and the ``scatter`` of their points around it.
+
+    ``owners`` gives each ``point_id`` its ``node``, which is named by its smallest point.
+    """
+
+    nodes: DataFrame
+    owners: DataFrame
+    any_merged: bool
+
+    def links(self, point_links: DataFrame) -> DataFrame:
+        """Turn weighted links between points into links between their nodes, adding up the weights."""
+        if not self.any_merged:
+            return point_links
+        for end in "src", "dst":
+            owned = attach(point_links, self.owners.selectExpr(f"point_id as {end}", "node"), [end])
+            point_links = owned.withColumn(end, F.col("node")).drop("node")
+        return point_links.groupBy("set_id", "src", "dst").agg(F.sum("weight").alias("weight"))
+
+    def solve(self, method: Callable[..., dict], columns: str, links: DataFrame | None = None) -> DataFrame:
+        """Return ``set_id``, ``node`` and the columns that a method computes from each set's nodes.
+
+        The method gets the nodes in order and, if there are links, the matrix of their weights.
+        """
+        ship_package(self.nodes.sparkSession)
+        schema = f"set_id long, node long, {columns}"
+
+        def result(nodes: pa.Table, *arguments: np.ndarray) -> pa.Table:
+            return pa.table({"set_id": nodes["set_id"], "node": nodes["node"], **method(nodes, *arguments)})
+
+        def with_links(nodes: pa.Table, own_links: pa.Table) -> pa.Table:
+            nodes, weights = nodes.sort_by("node"), np.zeros((len(nodes), len(nodes)))
+            ends = (np.searchsorted(values(nodes, "node"), values(own_links, end)) for end in ("src", "dst"))
+            weights[tuple(ends)] = values(own_links, "weight")
+            return result(nodes, weights)
+
+        per_set = spread_groups(self.nodes, ["set_id"])
+        if links is None:
+            return per_set.applyInArrow(lambda nodes: result(nodes.sort_by("node")), schema)
+        links = links.selectExpr("set_id as linked_set", "src", "dst", "weight")
+        return per_set.cogroup(spread_groups(links, ["linked_set"])).applyInArrow(with_links, schema)
+
+    def spread(self, solved: DataFrame) -> DataFrame:
+        """Give every point the columns of its node."""
+        return attach(self.owners, solved, ["set_id", "node"])
+
+
+def condense(points: DataFrame, max_nodes: int = MAX_NODES) -> Condensed:
+    """Condense each set of points (``point_id``, ``set_id``, ``x``, ``y``) to at most ``max_nodes``."""
+    nodes = points.selectExpr("set_id", "point_id as node", "1L as weight", "x", "y", "0d as scatter")
+    owners, any_merged = points.selectExpr("point_id", "set_id", "point_id as node"), False
+    while True:
+        share = F.greatest(0.9 * max_nodes / F.count("*"), F.lit(_LEAST_SHARE_KEPT))
+        sizes = nodes.groupBy("set_id").agg(F.when(F.count("*") > max_nodes, share).alias("share_kept"))
+        large = pin(sizes.where("share_kept is not null"))
+        if large.isEmpty():
+            return Condensed(nodes, owners, any_merged)
+        marked = attach(nodes, large, ["set_id"], "left")
+        crowded = marked.where("share_kept is not null").withColumnsRenamed({"set_id": "space", "node": "id"})
+        cells = Cells(crowded, PLANE, max_nodes).members
+        merged = pin(spread_groups(cells, CELL_KEY).applyInArrow(_merge_cell, _MERGED_SCHEMA))
+        untouched = marked.where("share_kept is null").select(*_NODE_COLUMNS)
+        nodes = pin(untouched.unionByName(merged.where("member = node").select(*_NODE_COLUMNS)))
+        moves = merged.where("member != node").selectExpr("member as node", "node as successor")
+        moved = attach(owners, moves, ["node"], "left")
+        owners, any_merged = pin(moved.selectExpr("point_id", "set_id", "nvl(successor, node) as node")), True
+
+
+def _merge_cell(members: pa.Table) -> pa.Table:
+    """Merge one cell's nodes by Ward's criterion, and give each the node that it has become part of."""
+    members = members.sort_by("id")
+    positions, weights = coordinates(members), values(members, "weight")
+    kept = max(math.floor(len(members) * first_value(members, "share_kept")), 1)
+    (first,) = agglomerate(positions, weights, WARD, [kept])
+
+    def total(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(first, amounts)[first]
+
+    means = np.column_stack([total(weights * axis) for axis in positions.T]) / total(weights)[:, None]
+    scatter = total(values(members, "scatter") + weights * ((positions - means) ** 2).sum(axis=1))
+    return pa.table(
+        {
+            "set_id": members["space"],
+            "member": members["id"],
+            "node": members["id"].take(first),
+            "weight": total(weights).astype(np.int64),
+            "x": means[:, 0],
+            "y": means[:, 1],
+            "scatter": scatter,
+        }
+    )

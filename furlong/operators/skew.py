@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from furlong.session import pin, ship_package
 
-# A side of narrow rows is broadcast up to this count, which is some tens of megabytes.
-BROADCAST_ROWS = 200_000
+# Nothing larger than this is broadcast.
+BROADCAST_BYTES = 32 * 2**20
+NARROW_ROW_BYTES = 160
 
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = 1_000_000
@@ -20,10 +22,20 @@ _SALT = "_salt"
 _SALTS = "_salts"
 
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join narrow per-key facts onto rows: by broadcast if they prove few, else by a salted shuffle."""
+def fits_broadcast(size_in_bytes: float) -> bool:
+    """Tell whether data of a measured size may be sent to every executor."""
+    return size_in_bytes <= BROADCAST_BYTES
+
+
+def attach(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", row_bytes: int = NARROW_ROW_BYTES
+) -> DataFrame:
+    """Join per-key facts onto rows: by broadcast if they prove small, else by a salted shuffle.
+
+    ``row_bytes`` is the most that one row of facts takes up.
+    """
     facts = pin(facts)
-    if facts.count() <= BROADCAST_ROWS:
+    if fits_broadcast(facts.count() * row_bytes):
         return rows.join(F.broadcast(facts), list(keys), how)
     return salted_join(rows, facts, keys, how)
 
@@ -45,7 +57,7 @@ def apply_with_side(
     side: DataFrame,
     keys: Sequence[str],
     function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: str | StructType,
     rows_per_task: int,
 ) -> DataFrame:
     """Call ``function`` on about ``rows_per_task`` rows of a key at a time, with that key's side rows.
@@ -56,7 +68,22 @@ def apply_with_side(
     rows, side, salted_keys = _salt(rows, side, keys, rows_per_task)
     # Aliases give the side its own attributes, which a cogroup needs when both derive from one frame.
     side = side.select([F.col(name).alias(name) for name in side.columns])
-    return rows.groupBy(salted_keys).cogroup(side.groupBy(salted_keys)).applyInArrow(function, schema)
+
+    def without_salt(own_rows: pa.Table, own_side: pa.Table) -> pa.Table:
+        salt = salted_keys[len(keys) :]
+        return function(own_rows.drop_columns(salt), own_side.drop_columns(salt))
+
+    return spread_groups(rows, salted_keys).cogroup(spread_groups(side, salted_keys)).applyInArrow(without_salt, schema)
+
+
+def spread_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows over all tasks for work that is heavy per byte, which Spark would gather in a few."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows for work that is heavy per byte."""
+    return spread_rows(rows, keys).groupBy(*keys)
 
 
 def latest_per_key(
@@ -91,7 +118,7 @@ def _salt(
     hot_keys = hot.count()
     if hot_keys == 0:
         return rows, side, keys
-    if hot_keys <= BROADCAST_ROWS:
+    if fits_broadcast(hot_keys * NARROW_ROW_BYTES):
         hot = F.broadcast(hot)
     salt_count = F.coalesce(_SALTS, F.lit(1))
     # Equal rows can only be told apart by position. Pinning fixes that position, so a retried task

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +15,9 @@ from furlong.operators.ranking import with_row_numbers
 from furlong.schemas import FEATURES, MEASURES, RACE_KEY, SPECIALITIES
 
 
-def of_specialities(runners: DataFrame, specialities: Sequence[str] = SPECIALITIES) -> DataFrame:
+def of_specialities(runners: DataFrame, specialities: Collection[str] = SPECIALITIES) -> DataFrame:
     """Keep the rows of the given specialities."""
-    return runners.where(F.col("specialite").isin(*specialities))
+    return runners.where(F.col("specialite").isin(list(specialities)))
 
 
 def with_label(runners: DataFrame) -> DataFrame:

@@ -85,10 +85,11 @@ def whitening(history: DataFrame) -> DataFrame:
             F.count("*").alias("n"),
             F.array(*[F.avg(name) for name in MEASURES]).alias("mean"),
             F.expr(f"array({covariances})").alias("covariances"),
+            F.array(*[F.min(name) < F.max(name) for name in MEASURES]).alias("varies"),
         )
     )
     whiten = F.udf(_whiten, "inverse_deviation array<double>, axes array<array<double>>")
-    whitened = moments.where("n >= 2").withColumn("whitened", whiten("covariances"))
+    whitened = moments.where("n >= 2").withColumn("whitened", whiten("covariances", "varies"))
     return whitened.select("specialite", "mean", "whitened.*")
 
 
@@ -106,13 +107,13 @@ def rival_pairs(lines: DataFrame, number: str, values: Mapping[str, Column]) ->
     return pairs.where("line_id_a < line_id_b and number_a != number_b")
 
 
-def _whiten(upper_triangle: list[float]) -> Row:
+def _whiten(upper_triangle: list[float], varies: list[bool]) -> Row:
     """Factor one speciality's covariance matrix, so that ``axes.T @ axes`` is its pseudo-inverse."""
     size = len(MEASURES)
     covariance = np.zeros((size, size))
     covariance[np.triu_indices(size)] = upper_triangle
     covariance += np.triu(covariance, 1).T
-    deviation = np.sqrt(np.diag(covariance))
+    deviation = np.sqrt(np.diag(covariance)) * varies
     inverse = np.divide(1, deviation, out=np.zeros(size), where=deviation > 0)
     # Prize money and ages are twelve orders of magnitude apart, so the rank is judged on correlations.
     variances, directions = np.linalg.eigh(covariance * np.outer(inverse, inverse))

@@ -23,8 +23,8 @@ def standard_scaling(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     filled = rows.selectExpr(*keys, *[f"nvl({name}, {MISSING_VALUE}d) as {name}" for name in columns])
     return filled.groupBy(*keys).agg(
         F.lit([MISSING_VALUE] * len(columns)).alias("fill"),
-        _per_column("if(stddev_pop({0}) > 0, avg({0}), min({0}))", columns).alias("centre"),
-        _per_column("if(stddev_pop({0}) > 0, stddev_pop({0}), 1d)", columns).alias("scale"),
+        _per_column("if(min({0}) = max({0}), min({0}), avg({0}))", columns).alias("centre"),
+        _per_column("if(min({0}) = max({0}), 1d, stddev_pop({0}))", columns).alias("scale"),
     )
 
 

@@ -16,6 +16,17 @@ REQUEST_KEY = ("race_date", "asked_for")
 FETCH_ORDER = ("fetched_at", "doc_id")
 REJECT_REASONS = ("no_answer", "http_error", "empty_body", "bad_json", "no_list")
 
+CHECKED_COLUMNS = {
+    "doc_id": "bigint",
+    "race_date": "date",
+    "asked_for": "string",
+    "fetched_at": "timestamp",
+    "http_status": "int",
+    "body": "string",
+    "reason": "string",
+    "items": "array<string>",
+}
+
 
 @dataclass(frozen=True)
 class DocumentKind:
@@ -79,16 +90,8 @@ def check_documents(docs: DataFrame, kind: DocumentKind) -> DataFrame:
         .when(F.col("body").rlike(r"[^ \t\r\n]"), "bad_json")
         .otherwise("empty_body")
     )
-    return parsed.select(
-        "doc_id",
-        "race_date",
-        F.col(kind.asked_for).alias("asked_for"),
-        "fetched_at",
-        "http_status",
-        "body",
-        reason.alias("reason"),
-        items.alias("items"),
-    )
+    added = {"asked_for": F.col(kind.asked_for), "reason": reason, "items": items}
+    return parsed.withColumns(added).select(*CHECKED_COLUMNS)
 
 
 def screen_documents(docs: DataFrame, kind: DocumentKind, with_items: bool = True) -> DataFrame:

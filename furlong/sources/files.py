@@ -20,6 +20,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file."""
     system, location = _locate(spark, path)

@@ -141,6 +141,12 @@ class Workspace:
         path = f"{self.root}/export/participants"
         return FileTable(path, _RUNNER_FILE_COLUMNS, ("specialite",), (), SemicolonCsv(_RUNNER_HEADERS))
 
+    @property
+    def cluster_labels(self) -> FileTable:
+        """Each point's cluster under each clustering method that was run."""
+        columns = {"method": "string", "set_id": "bigint", "point_id": "bigint", "cluster": "bigint"}
+        return FileTable(f"{self.root}/output/clusters", columns, ("method",))
+
     @property
     def history_store(self) -> HistoryStore:
         """The long-term history that merges and compactions maintain."""
@@ -170,6 +176,10 @@ class Workspace:
         """Return the folder of one collection of fitted models."""
         return f"{self.root}/models/{purpose}"
 
+    def live(self, name: str) -> str:
+        """Return the folder of a table that only a stream writes."""
+        return f"{self.root}/live/{name}"
+
     def state(self, job: str) -> str:
         """Return the folder in which a resumable job remembers how far it has come."""
         return f"{self.root}/state/{job}"

@@ -14,9 +14,13 @@ from furlong.operators.bounded import collect_bounded
 # Days from year 1 to year 9999: no list of distinct days can be longer.
 CALENDAR_DAYS = date.max.toordinal()
 
+_DAY_WORDS = {"yesterday": -1, "today": 0, "tomorrow": 1}
+
 
 def parse_day(text: str, today: date) -> date:
-    """Read a day typed as ddMMyyyy or ddMMyy, with or without slashes; short years are in this century."""
+    """Read a day typed as a word, or as ddMMyyyy or ddMMyy (in this century) with or without slashes."""
+    if text in _DAY_WORDS:
+        return today + timedelta(_DAY_WORDS[text])
     match = re.fullmatch(r"([0-9]{2})([0-9]{2})([0-9]{2})?([0-9]{2})", text.replace("/", ""))
     if match is None:
         raise ValueError(f"{text!r} is not a day such as 31012024, 310124 or 31/01/2024")

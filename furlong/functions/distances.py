@@ -45,8 +45,9 @@ def cosine(u: Vector, v: Vector) -> Column:
 
 
 def braycurtis(u: Vector, v: Vector) -> Column:
-    """Absolute differences over absolute sums; null if those sums are all zero."""
-    return F.try_divide(manhattan(u, v), _total("abs({u} + {v})", u, v))
+    """Absolute differences over absolute sums; null if the vectors are opposite, to within rounding."""
+    differences, sums = manhattan(u, v), _total("abs({u} + {v})", u, v)
+    return F.when(sums > 1e-13 * differences, differences / sums)
 
 
 def canberra(u: Vector, v: Vector) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Token patterns: the one the models score, and a narrower one without R finishes and p and o disciplines.
-SCORED_TOKEN = "(?i)[0-9,DTAR][amhscpo,]"
+SCORED_TOKEN = "(?i)([0-9,DTAR])[amhscpo,]"
 NARROW_TOKEN = "(?i)[0-9,DTA][amhsc,]"
 
 # Penalty points of finishes other than positions 1 to 9, which count as themselves:
@@ -23,32 +23,25 @@ def form_tokens(form: Column, pattern: str = NARROW_TOKEN) -> Column:
     return F.regexp_extract_all(F.coalesce(form, F.lit("")), F.lit(pattern), 0)
 
 
-def form_summary(form: Column) -> Column:
-    """Return a struct of a form's ``tokens``, penalty ``points`` and mean ``score``.
+def form_length(form: Column) -> Column:
+    """Return the number of scored tokens in a form."""
+    return F.length(_finishes(form))
 
-    A finish without points (a comma or a lower-case letter) ends the sum, but it and the tokens
-    after it still count in the mean.
-    """
-    penalties = F.create_map(*[F.lit(part) for entry in PENALTY_POINTS.items() for part in entry])
 
-    def add_token(tally: Column, token: Column) -> Column:
-        finish = F.left(token, F.lit(1))
-        points = F.when(finish.between("1", "9"), finish.cast("int")).otherwise(penalties[finish])
-        adding = tally["adding"] & points.isNotNull()
-        return _tally(tally["tokens"] + 1, tally["points"] + F.when(adding, points).otherwise(0), adding)
-
-    def summarise(tally: Column) -> Column:
-        score = F.when(tally["tokens"] > 0, tally["points"] / tally["tokens"]).otherwise(NO_FORM_SCORE)
-        return tally.dropFields("adding").withField("score", score)
-
-    start = _tally(F.lit(0), F.lit(0), F.lit(True))
-    return F.aggregate(form_tokens(form, SCORED_TOKEN), start, add_token, summarise)
+def form_points(form: Column) -> Column:
+    """Add up a form's penalty points, stopping for good at a finish that is a comma or in lower case."""
+    tally = F.regexp_extract(_finishes(form), f"^[1-9{''.join(PENALTY_POINTS)}]*", 0)
+    # Writing each finish as a run of tally marks keeps the sum in generated code; a fold is interpreted.
+    for finish, points in ({str(position): position for position in range(2, 10)} | PENALTY_POINTS).items():
+        tally = F.replace(tally, F.lit(finish), F.lit("1" * points))
+    return F.length(tally)
 
 
 def form_score(form: Column) -> Column:
-    """Return the mean penalty points of a form; lower is better."""
-    return form_summary(form)["score"]
+    """Return the penalty points per token, counting the tokens after a stop too; lower is better."""
+    return F.coalesce(F.try_divide(form_points(form), form_length(form)), F.lit(NO_FORM_SCORE))
 
 
-def _tally(tokens: Column, points: Column, adding: Column) -> Column:
-    return F.struct(tokens.alias("tokens"), points.alias("points"), adding.alias("adding"))
+def _finishes(form: Column) -> Column:
+    """Return the first characters of all scored tokens as one text."""
+    return F.concat_ws("", F.regexp_extract_all(form, F.lit(SCORED_TOKEN), 1))

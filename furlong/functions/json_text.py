@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_faulty"}
 
 
 def parse_fields(text: Column, schema: str) -> Column:
     """Parse a JSON object; a field that is absent or of the wrong type is null, and the rest stays."""
-    return F.from_json(text, schema, _STANDARD_JSON)
+    return F.from_json(text, schema, _OPTIONS)
 
 
-def parse_whole(text: Column, value_type: str) -> Column:
-    """Parse JSON text into a struct of its ``value`` and ``well_formed``, which is true or null.
+def with_json_value(rows: DataFrame, text: str, value_type: str) -> DataFrame:
+    """Add ``well_formed``, whether a column holds exactly one JSON value, and that ``value`` if its type fits.
 
-    On its own, Spark's parser ignores whatever follows a complete value and reports a wrong type like
-    a syntax error. So the text is set inside an object whose last member, ``well_formed``, the parser
-    reaches only after reading one complete value and nothing else.
+    On its own, Spark's parser ignores whatever follows a complete value. So the text is set inside an
+    object whose last member the parser reaches only after one complete value and nothing else. The parser
+    also reports a wrong type just like a syntax error; only such rare texts are scanned a second time.
     """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"well_formed":true}'))
-    return parse_fields(enclosed, f"value {value_type}, well_formed boolean")
+    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+    parsed = parse_fields(enclosed, f"value {value_type}, ended boolean, _faulty string")
+    syntax_holds = f"(_parsed._faulty is null or json_array_length('[' || {text} || ']') = 1)"
+    well_formed = F.expr(f"(_parsed.ended and {syntax_holds}) is true")
+    # Exploding a one-element array makes the parse a step of its own, which later filters cannot repeat.
+    return (
+        rows.withColumn("_parsed", F.explode(F.array(parsed)))
+        .withColumns({"well_formed": well_formed, "value": F.when(well_formed, F.col("_parsed.value"))})
+        .drop("_parsed")
+    )

@@ -18,7 +18,7 @@ from furlong.functions.dates import utc_day
 from furlong.plans.dividends import entries_without_dividend, payout_rows
 from furlong.plans.features import of_specialities
 from furlong.plans.programmes import paying_races, race_catalogue, refused_races, running_races
-from furlong.plans.runners import judge_runners, malformed_runners, runner_rows
+from furlong.plans.runners import vet_runners, malformed_runners, runner_rows
 from furlong.schemas import SPECIALITIES
 from furlong.session import cached, concurrently
 from furlong.sources.documents import (
@@ -117,9 +117,9 @@ def programme_rejects(programmes: DataFrame) -> list[DataFrame]:
     return [unusable_documents(programmes, PROGRAMMES), refused_races(programmes)]
 
 
-def runner_rejects(judged: DataFrame) -> list[DataFrame]:
-    """Return what judged runner documents add to the quarantine."""
-    return [unusable_documents(judged, RUNNERS), malformed_runners(judged)]
+def runner_rejects(vetted: DataFrame) -> list[DataFrame]:
+    """Return what vetted runner documents add to the quarantine."""
+    return [unusable_documents(vetted, RUNNERS), malformed_runners(vetted)]
 
 
 def dividend_rejects(dividends: DataFrame) -> list[DataFrame]:
@@ -142,10 +142,10 @@ def _ingest_runners(
 ) -> DataFrame:
     with (
         cached(_screen(programme_docs, PROGRAMMES, request)) as programmes,
-        cached(judge_runners(_screen(runner_docs, RUNNERS, request))) as judged,
+        cached(vet_runners(_screen(runner_docs, RUNNERS, request))) as vetted,
     ):
-        rows = runner_rows(of_specialities(running_races(programmes), request.specialities), judged)
-        rejects = [*programme_rejects(programmes), *runner_rejects(judged)]
+        rows = runner_rows(of_specialities(running_races(programmes), request.specialities), vetted)
+        rejects = [*programme_rejects(programmes), *runner_rejects(vetted)]
         return _store(rows, rejects, programmes, table, workspace, request)
 
 

@@ -24,15 +24,13 @@ _INCOMPLETE = {
 }
 
 
-def output_files(
-    spark: SparkSession, workspace: Workspace, folders: Sequence[str] | None = None
-) -> dict[str, DataFrame]:
-    """Read what the prediction and ingest jobs wrote, as the inputs of `load_warehouse`."""
-    return {
-        "picks": workspace.picks.read(spark),
-        "payouts": workspace.payouts.read(spark),
-        "race_list": with_line_ids(in_folders(workspace.catalogue.read(spark), folders)),
-    }
+def output_file(
+    spark: SparkSession, workspace: Workspace, name: str, folders: Sequence[str] | None = None
+) -> DataFrame:
+    """Read the ``picks``, ``payouts`` or ``race_list`` that other jobs wrote, for loading or scoring."""
+    files = {"picks": workspace.picks, "payouts": workspace.payouts, "race_list": workspace.catalogue}[name]
+    rows = in_folders(files.read(spark), folders)
+    return with_line_ids(rows) if name == "race_list" else rows
 
 
 def load_warehouse(

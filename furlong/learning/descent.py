@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 
@@ -20,6 +21,19 @@ def second_moments(block: Block) -> np.ndarray:
     return np.block([[block.terms @ block.terms.T, totals], [totals.T, len(block.labels)]])
 
 
+def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
+    """Invert a matrix of second moments, leaving out directions in which it is singular.
+
+    Unlike ``np.linalg.inv`` and ``solve``, an eigendecomposition does not deadlock OpenBLAS 0.3.30 in a
+    process that has forked, as one that launched a JVM has.
+    """
+    scale = np.maximum(np.diag(matrix), np.finfo(float).tiny) ** -0.5
+    sizes, directions = np.linalg.eigh(scale[:, None] * matrix * scale)
+    regular = sizes > 1e-14 * sizes.max(initial=0)
+    directions = scale[:, None] * directions[:, regular]
+    return (directions / sizes[regular]) @ directions.T
+
+
 class InverseMoments(Statistic):
     """The inverse of the terms' damped second moments.
 
@@ -39,25 +53,26 @@ class InverseMoments(Statistic):
 
     def conclude(self, total: np.ndarray, rows: int) -> np.ndarray:
         """Invert the mean."""
-        return np.linalg.inv(total / rows + self.damping * np.eye(len(total)))
+        return symmetric_inverse(total / rows + self.damping * np.eye(len(total)))
 
 
 def minimise(
     objective: Callable[[np.ndarray], Fit],
     start: np.ndarray,
-    precondition: Callable[[np.ndarray], np.ndarray],
+    precondition: Callable[[np.ndarray, np.ndarray], np.ndarray],
     max_passes: int,
     tolerance: float,
     give_up: Callable[[], bool] = lambda: False,
 ) -> Fit:
     """Return a point where the objective, which gives a value and a gradient, is about least.
 
-    The search ends once the last few steps together gained less than ``tolerance`` of the value.
+    ``precondition(point, gradient)`` divides a gradient by a guess at the curvature. The search ends once
+    the last few steps together gained less than ``tolerance`` of the value.
     """
     point = start
     value, gradient = yield from objective(point)
     steps, recent = deque(maxlen=_REMEMBERED_STEPS), deque([value], maxlen=_PROGRESS_WINDOW + 1)
-    step = _next_step(gradient, steps, precondition)
+    step = _next_step(gradient, steps, partial(precondition, point))
     for _ in range(max_passes - 1):
         slope = gradient @ step
         stalled = len(recent) == recent.maxlen and recent[0] - value <= tolerance * abs(value)
@@ -70,7 +85,7 @@ def minimise(
                 steps.append((step, change))
             point, value, gradient = point + step, new_value, new_gradient
             recent.append(value)
-            step = _next_step(gradient, steps, precondition)
+            step = _next_step(gradient, steps, partial(precondition, point))
         else:
             parabola_minimum = -slope / (2 * (new_value - value - slope))
             step = step * np.clip(np.nan_to_num(parabola_minimum), 0.05, 0.5)

@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 
-from furlong.learning.descent import InverseMoments, minimise, second_moments
+from furlong.learning.descent import InverseMoments, minimise, second_moments, symmetric_inverse
 from furlong.learning.losses import CORNERED_LOSSES, LOSSES, loss_and_slope
 from furlong.learning.passes import Block, Fit, Statistic
 
@@ -21,6 +21,9 @@ _CORNER_SOFTNESS = (1.0, 0.1)
 # The absolute value of a weight is smoothed below this size.
 _L1_SOFTNESS = 1e-3
 
+# About the mean second derivative of a loss, against which a penalty's curvature is weighed.
+_LOSS_CURVATURE = 0.1
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -53,11 +56,13 @@ class Ridge(Statistic):
         return np.vstack([second_moments(block), np.append(block.terms @ targets, targets.sum())])
 
     def conclude(self, total: np.ndarray, rows: int) -> LinearModel:
-        """Solve the normal equations."""
+        """Solve the normal equations, and once more for what rounding left over."""
         width = total.shape[1] - 1
         unknowns = width + self.fit_intercept
-        penalty = np.diag(self.alpha * (np.arange(unknowns) < width))
-        solution = np.linalg.solve(total[:unknowns, :unknowns] + penalty, total[-1, :unknowns])
+        equations = total[:unknowns, :unknowns] + np.diag(self.alpha * (np.arange(unknowns) < width))
+        inverse, targets = symmetric_inverse(equations), total[-1, :unknowns]
+        solution = inverse @ targets
+        solution += inverse @ (targets - equations @ solution)
         return LinearModel(solution[:width], float(solution[width:].sum()))
 
 
@@ -78,20 +83,25 @@ class Linear:
 
     def fit(self, group) -> Fit:
         """Fit the group's model."""
-        inverse = yield InverseMoments(damping=100 * self.alpha + 1e-6)
-        free = np.append(np.ones(len(inverse) - 1), self.fit_intercept)
+        inverse = yield InverseMoments(damping=max(self.alpha / _LOSS_CURVATURE, 0.01))
         stages = _CORNER_SOFTNESS if self.loss in CORNERED_LOSSES else (0.0,)
         point = np.zeros(len(inverse))
         for softness in stages:
             point = yield from minimise(
                 partial(self._objective, softness),
                 point,
-                lambda gradient: free * (inverse @ (free * gradient)),
+                partial(self._precondition, inverse),
                 self.max_passes // len(stages),
                 self.tolerance,
             )
         return LinearModel(point[:-1], float(point[-1]))
 
+    def _precondition(self, inverse: np.ndarray, point: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        """Apply the inverse moments, holding back weights that sit in the sharp bend of the absolute value."""
+        bend = self.alpha * L1_SHARES[self.penalty] / np.hypot(point[:-1], _L1_SOFTNESS)
+        freedom = np.append((1 + bend / _LOSS_CURVATURE) ** -0.5, self.fit_intercept)
+        return freedom * (inverse @ (freedom * gradient))
+
     def _objective(self, softness: float, point: np.ndarray) -> Fit:
         mean = yield _MeanLoss(self.loss, softness, point.astype(np.float32))
         weights, l1 = np.append(point[:-1], 0), L1_SHARES[self.penalty]

@@ -40,7 +40,6 @@ METRICS = {
     "nan_euclidean": "euclidean",
     "haversine": None,
 }
-COMPUTED_METRICS = tuple(dict.fromkeys(filter(None, METRICS.values())))
 WHITENED_METRICS = ("seuclidean", "mahalanobis")
 
 _COORDINATE_METRICS = ("manhattan", "chebyshev", "hamming", "canberra", "braycurtis")

@@ -24,9 +24,9 @@ ACTIVATIONS = {
     "relu": (lambda inputs: np.maximum(inputs, 0), np.sign),
 }
 
-# Early stopping judges on every tenth runner, and waits this many passes for an improvement there.
+# Early stopping watches every tenth runner, and waits this many passes for an improvement there.
 _VALIDATION_STRIDE = 10
-_PATIENCE = 6
+_PATIENCE = 10
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ class Network:
         def model_at(point: np.ndarray) -> NetworkModel:
             return NetworkModel(self.activation, point[:hidden_size].reshape(self.units, -1), point[hidden_size:])
 
-        def precondition(gradient: np.ndarray) -> np.ndarray:
+        def precondition(_: np.ndarray, gradient: np.ndarray) -> np.ndarray:
             layers = model_at(gradient)
             return np.append(layers.hidden @ inverse, layers.output / self.units)
 
@@ -97,10 +97,12 @@ class Network:
         """Draw small weights with which the network gives about the group's place rate to everyone."""
         random = np.random.default_rng(self.seed)
         hidden = random.normal(0, 0.3 / np.sqrt(len(inverse)), (self.units, len(inverse))) @ inverse
-        activate = ACTIVATIONS[self.activation][0]
-        steepness = activate(0.5) - activate(-0.5)
+        # All units start where their activation is nearly straight, so the linear trend is learned first.
+        activate, resting = ACTIVATIONS[self.activation][0], 1.0 if self.activation == "relu" else 0.0
+        hidden[:, -1] += resting
+        steepness = activate(resting + 0.5) - activate(resting - 0.5)
         output = random.normal(0, 1 / (steepness * np.sqrt(self.units)), self.units)
-        bias = np.log(place_rate / (1 - place_rate)) - activate(0.0) * output.sum()
+        bias = np.log(place_rate / (1 - place_rate)) - activate(resting) * output.sum()
         return np.concatenate([hidden.ravel(), output, [bias]])
 
 

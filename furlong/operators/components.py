@@ -28,7 +28,7 @@ def connected_components(
     ship_package(links.sparkSession)
     chunk_rows = links_per_chunk or LINKS_PER_CHUNK
 
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_rows):
             nodes, ends = np.unique([values(chunk, "src"), values(chunk, "dst")], return_inverse=True)
             yield pa.record_batch({"node": nodes, "root": nodes[least_connected(len(nodes), *ends.reshape(2, -1))]})
@@ -36,7 +36,7 @@ def connected_components(
     steps, order = [], [*nearness, "dst", "src"]
     while not steps or not links.isEmpty():
         ordered = links.repartitionByRange(*order).sortWithinPartitions(*order).select("src", "dst")
-        rooted = pin(ordered.mapInArrow(contract, "node long, root long"))
+        rooted = pin(ordered.mapInArrow(shrink, "node long, root long"))
         steps.append(rooted.groupBy("node").agg(F.min("root").alias("component")))
         shared = rooted.join(steps[-1], "node").where("root != component")
         links, order = pin(shared.selectExpr("root as src", "component as dst").distinct()), ["dst", "src"]

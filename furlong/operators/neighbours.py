@@ -56,7 +56,8 @@ def nearest_neighbours(
     is at most the true one divided by ``reach``. An infinite reach is exact for every metric.
     """
     search = _Search(vectors, k, queries is None, further_metrics)
-    queries = (candidates if queries is None else queries).select(*dict.fromkeys(["space", "id", *carry, *vectors.columns]))
+    identity = ["space", "id", *carry]
+    queries = (candidates if queries is None else queries).select(*dict.fromkeys([*identity, *vectors.columns]))
     label = F.col("label") if "label" in candidates.columns else F.lit(0)
     candidates = candidates.select("space", "id", label.cast("int").alias("label"), *vectors.columns)
     # Of equal candidates only the first few can be anyone's neighbours, so masses of copies cost nothing.
@@ -69,7 +70,6 @@ def nearest_neighbours(
     found = StructType.fromDDL(f"found array<struct<{_NEIGHBOUR_FIELDS}>>").fields
     home_schema = StructType(located.schema.fields + found).add("bounds", ArrayType(DoubleType())).toNullable()
     at_home = apply_with_side(located, members, CELL_KEY, search.at_home, home_schema, ROWS_PER_CALL)
-    identity = ["space", "id", *carry]
     if cells.any_space_is_cut and reach > 0:
         at_home = pin(at_home)
         radius = (F.coalesce(F.get("bounds", 0), F.lit(0.0)) + _TIE) * reach
@@ -164,7 +164,8 @@ class _Search:
         query, member = np.divmod(np.flatnonzero(beyond_norm <= limit[:, None]), len(hosts))
         yield self._best(query, member, _pair_distances(points, hosts, query, member), 0)
 
-        for metric, distances in enumerate(self.further_metrics(space, points, hosts) if self.further_metrics else [], 1):
+        further = self.further_metrics(space, points, hosts) if self.further_metrics else []
+        for metric, distances in enumerate(further, 1):
             distances[own] = np.nan
             bound = self._kth(distances) if bounds is None else _bound(bounds, metric)
             query, member = np.divmod(np.flatnonzero(distances <= bound[:, None]), len(hosts))

@@ -88,7 +88,7 @@ def whitening(history: DataFrame) -> DataFrame:
             F.array(*[F.min(name) < F.max(name) for name in MEASURES]).alias("varies"),
         )
     )
-    whiten = F.udf(_whiten, "inverse_deviation array<double>, axes array<array<double>>")
+    whiten = F.udf(_whiten, "inverse_deviation array<double>, axes array<array<double>>", useArrow=False)
     whitened = moments.where("n >= 2").withColumn("whitened", whiten("covariances", "varies"))
     return whitened.select("specialite", "mean", "whitened.*")
 
@@ -115,7 +115,7 @@ def _whiten(upper_triangle: list[float], varies: list[bool]) -> Row:
     covariance += np.triu(covariance, 1).T
     deviation = np.sqrt(np.diag(covariance)) * varies
     inverse = np.divide(1, deviation, out=np.zeros(size), where=deviation > 0)
-    # Prize money and ages are twelve orders of magnitude apart, so the rank is judged on correlations.
+    # Prize money and ages are twelve orders of magnitude apart, so the rank is read off the correlations.
     variances, directions = np.linalg.eigh(covariance * np.outer(inverse, inverse))
     varying = variances > _RANK_TOLERANCE * variances.max()
     axes = np.zeros((size, size))

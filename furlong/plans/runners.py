@@ -44,7 +44,7 @@ ENTRY_FIELDS = {
 }
 
 
-def judge_runners(screened: DataFrame) -> DataFrame:
+def vet_runners(screened: DataFrame) -> DataFrame:
     """Replace the ``items`` of screened runner documents by typed ``entries``, each with a ``verdict``.
 
     A runner is ``unpriced`` if it has no odds while a rival has, as happens to non-starters. It is
@@ -57,7 +57,7 @@ def judge_runners(screened: DataFrame) -> DataFrame:
         runner.gainsParticipant is not null as with_prizes,
         struct({fields}) as fields))"""
     prizes_incomplete = " or ".join(f"runner.fields.{name} is null" for name in PRIZE_MONEY)
-    judged = f"""transform(runners, runner -> struct(
+    vetted = f"""transform(runners, runner -> struct(
         runner.fields as fields,
         case when race_priced and not runner.priced then 'unpriced'
              when runner.priced and runner.fields.rapport is null then 'malformed'
@@ -72,14 +72,14 @@ def judge_runners(screened: DataFrame) -> DataFrame:
         screened.withColumn("runners", F.transform("items", lambda text: parse_item(text, RUNNERS)))
         .withColumn("runners", F.expr(flattened))
         .selectExpr("*", race_facts)
-        .withColumn("entries", F.expr(judged))
+        .withColumn("entries", F.expr(vetted))
         .drop("items", "runners", "race_priced", "race_with_prizes")
     )
 
 
-def entry_verdicts(judged: DataFrame) -> DataFrame:
+def entry_verdicts(vetted: DataFrame) -> DataFrame:
     """Return one row per list entry, numbered from 1, with its main fields and its verdict."""
-    return _each_entry(judged).select(
+    return _each_entry(vetted).select(
         "race_date",
         F.col("asked_for").alias("race_ref"),
         (F.col("index") + 1).alias("entry_no"),
@@ -89,10 +89,10 @@ def entry_verdicts(judged: DataFrame) -> DataFrame:
     )
 
 
-def malformed_runners(judged: DataFrame) -> DataFrame:
+def malformed_runners(vetted: DataFrame) -> DataFrame:
     """Return the malformed runners, shaped for the quarantine."""
     return document_rejects(
-        _each_entry(judged).where("entry.verdict = 'malformed'"),
+        _each_entry(vetted).where("entry.verdict = 'malformed'"),
         RUNNERS,
         part=F.format_string("participants[%d]", "index"),
         reason=F.lit("malformed_runner"),
@@ -100,7 +100,7 @@ def malformed_runners(judged: DataFrame) -> DataFrame:
     )
 
 
-def runner_rows(races: DataFrame, judged: DataFrame) -> DataFrame:
+def runner_rows(races: DataFrame, vetted: DataFrame) -> DataFrame:
     """Return the speciality and the 32 runner columns of every kept runner of the races.
 
     A field that all kept runners of a race lack becomes 0, ``'0'`` or false. One that only some lack
@@ -112,19 +112,19 @@ def runner_rows(races: DataFrame, judged: DataFrame) -> DataFrame:
         for name, kind in RUNNER_COLUMNS.items()
     ]
     return (
-        _with_kept_runners(races, judged)
+        _with_kept_runners(races, vetted)
         .withColumn("reported", F.expr(f"struct({reported})"))
         .withColumn("runner", F.explode("kept"))
         .selectExpr("specialite", *values)
     )
 
 
-def missing_fields(races: DataFrame, judged: DataFrame) -> DataFrame:
+def missing_fields(races: DataFrame, vetted: DataFrame) -> DataFrame:
     """Count, per speciality and column, the races and runners whose values are filled in or left null."""
     lacking = ", ".join(
         f"'{name}', size(filter(kept, runner -> runner.{name} is null))" for name in ENTRY_FIELDS
     )
-    per_race = _with_kept_runners(races, judged).selectExpr(
+    per_race = _with_kept_runners(races, vetted).selectExpr(
         "specialite",
         "size(kept) as runners",
         f"stack({len(ENTRY_FIELDS)}, {lacking}) as (column_name, lacking)",
@@ -146,11 +146,11 @@ def missing_fields(races: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
-def _each_entry(judged: DataFrame) -> DataFrame:
-    return judged.select("doc_id", *REQUEST_KEY, F.posexplode("entries").alias("index", "entry"))
+def _each_entry(vetted: DataFrame) -> DataFrame:
+    return vetted.select("doc_id", *REQUEST_KEY, F.posexplode("entries").alias("index", "entry"))
 
 
-def _with_kept_runners(races: DataFrame, judged: DataFrame) -> DataFrame:
+def _with_kept_runners(races: DataFrame, vetted: DataFrame) -> DataFrame:
     kept = F.expr("filter(entries, entry -> entry.verdict = 'ok').fields").alias("kept")
-    documents = judged.where("reason is null").select(*REQUEST_KEY, kept)
+    documents = vetted.where("reason is null").select(*REQUEST_KEY, kept)
     return races.withColumn("asked_for", race_ref()).join(documents, list(REQUEST_KEY))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.functions.form import NARROW_TOKEN, form_summary
+from furlong.functions import form
 from furlong.operators.unions import stack
 from furlong.plans import profiles, rivals
 from furlong.plans.categories import with_indicators, with_label_codes
@@ -38,11 +38,12 @@ _LINE = ("line_id", "specialite")
 
 def form_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every runner's form by its mean penalty points."""
-    summarised = _history(spark, data_dir).select("line_id", form_summary(F.col("musique")).alias("form"))
-    return summarised.select("line_id", "form.*")
+    parts = {"tokens": form.form_length, "points": form.form_points, "score": form.form_score}
+    scored = _history(spark, data_dir).withColumns({name: part(F.col("musique")) for name, part in parts.items()})
+    return scored.select("line_id", *parts)
 
 
-def form_tokens(spark: SparkSession, data_dir: str, pattern: str = NARROW_TOKEN) -> DataFrame:
+def form_tokens(spark: SparkSession, data_dir: str, pattern: str = form.NARROW_TOKEN) -> DataFrame:
     """Break every runner's form into one row per past race."""
     return past_races(_history(spark, data_dir), pattern)
 

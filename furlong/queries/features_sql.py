@@ -179,7 +179,7 @@ RIVAL_DISTANCES_SQL = f"""
            1 - sum(u * v) / nullif(sqrt(sum(u * u) * sum(v * v)), 0) as cosine,
            1 - sum((u - mean_u) * (v - mean_v))
                / nullif(sqrt(sum((u - mean_u) ^ 2) * sum((v - mean_v) ^ 2)), 0) as correlation,
-           sum(abs(u - v)) / nullif(sum(abs(u + v)), 0) as braycurtis,
+           if(sum(abs(u + v)) > 1e-13 * manhattan, manhattan / sum(abs(u + v)), null) as braycurtis,
            coalesce(sum(abs(u - v) / nullif(abs(u) + abs(v), 0)), 0) as canberra, avg((u <> v)::int) as hamming
     from ({_rivals(standardised(SPLIT_HISTORY_SQL), f"[{each('{0}', NUMERIC_FEATURES)}]")})
     group by line_id_a, line_id_b"""

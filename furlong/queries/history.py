@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furlong.jobs.history import compact_history, export_history, import_archive, merge_into_history
-from furlong.plans.runners import runner_rows
+from furlong.plans.runners import vet_runners, runner_rows
 from furlong.plans.splits import first_rows
-from furlong.queries.ingest import judged_runner_documents, programme_races
+from furlong.queries.ingest import programme_races
 from furlong.schemas import RUNNER_KEY, chosen_specialities
 from furlong.sources.archive import list_files
+from furlong.sources.documents import RUNNERS, screen_documents
 from furlong.sources.tables import read_table
 from furlong.sources.workspace import Workspace
 
@@ -18,8 +19,8 @@ def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, merge the fetched races into it, and tell what became of every race."""
     workspace = Workspace.scratch(spark)
     workspace.history_store.publish(read_table(spark, data_dir, "runner_history"))
-    ingested = runner_rows(programme_races(spark, data_dir), judged_runner_documents(spark, data_dir))
-    return merge_into_history(ingested, workspace)
+    runners = vet_runners(screen_documents(read_table(spark, data_dir, "runner_docs"), RUNNERS))
+    return merge_into_history(runner_rows(programme_races(spark, data_dir), runners), workspace)
 
 
 def history_compact(spark: SparkSession, data_dir: str) -> DataFrame:

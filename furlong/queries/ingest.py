@@ -11,7 +11,7 @@ from furlong.jobs.rejects import quarantine_documents
 from furlong.operators.unions import union_all
 from furlong.plans.fetches import missing_documents, parsed_requests, requested_days
 from furlong.plans.programmes import running_races
-from furlong.plans.runners import entry_verdicts, judge_runners, missing_fields
+from furlong.plans.runners import entry_verdicts, vet_runners, missing_fields
 from furlong.sources.documents import DIVIDENDS, PROGRAMMES, RUNNERS, screen_documents
 from furlong.sources.tables import read_table, read_tables
 from furlong.sources.workspace import Workspace
@@ -54,19 +54,14 @@ def programme_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_races(screen_documents(read_table(spark, data_dir, "programme_docs"), PROGRAMMES))
 
 
-def judged_runner_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the screened runner documents with a verdict on every runner."""
-    return judge_runners(screen_documents(read_table(spark, data_dir, "runner_docs"), RUNNERS))
-
-
 def runner_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the runners of the current documents, each judged ok, unpriced or malformed."""
-    return entry_verdicts(judged_runner_documents(spark, data_dir))
+    """List the runners of the current documents, each found ok, unpriced or malformed."""
+    return entry_verdicts(_runners(spark, data_dir))
 
 
 def missing_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often the ingest fills a column with zeros because a whole race lacked the field."""
-    return missing_fields(programme_races(spark, data_dir), judged_runner_documents(spark, data_dir))
+    return missing_fields(programme_races(spark, data_dir), _runners(spark, data_dir))
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +87,7 @@ def parse_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the ingest requests into days and mark those whose programme has landed."""
     return requested_days(*read_tables(spark, data_dir, "run_requests", "programme_docs"))
+
+
+def _runners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vet_runners(screen_documents(read_table(spark, data_dir, "runner_docs"), RUNNERS))

@@ -30,10 +30,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4096",
 }
 
 _setup_lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
+_pinned_frames: weakref.WeakSet = weakref.WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,6 +45,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of tasks that the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -67,8 +75,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def pin(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, so that it outlives lost executors unchanged."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    if frame not in _pinned_frames:
+        shared_folder(frame.sparkSession)
+        frame = frame.checkpoint()
+        _pinned_frames.add(frame)
+    return frame
 
 
 @contextmanager

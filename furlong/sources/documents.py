@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.functions.json_text import parse_fields, parse_whole
+from furlong.functions.json_text import parse_fields, with_json_value
 from furlong.operators.skew import latest_per_key
 from furlong.sources.quarantine import as_rejects
 
@@ -80,13 +80,12 @@ def check_documents(docs: DataFrame, kind: DocumentKind) -> DataFrame:
     The request column is renamed ``asked_for``, so that all kinds of document look alike from here on.
     """
     body_type = reduce(lambda inner, name: f"struct<{name} {inner}>", kind.list_path[::-1], "array<string>")
-    # Exploding a one-element array makes the parse a step of its own, which later filters cannot repeat.
-    parsed = docs.withColumn("parsed", F.explode(F.array(parse_whole(F.col("body"), body_type))))
-    items = F.col(".".join(["parsed.value", *kind.list_path]))
+    parsed = with_json_value(docs, "body", body_type)
+    items = F.col(".".join(["value", *kind.list_path]))
     reason = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") != 200, "http_error")
-        .when(F.col("parsed.well_formed"), F.when(items.isNull(), "no_list"))
+        .when(F.col("well_formed"), F.when(items.isNull(), "no_list"))
         .when(F.col("body").rlike(r"[^ \t\r\n]"), "bad_json")
         .otherwise("empty_body")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from furlong.days import on_days
 from furlong.operators.bounded import collect_bounded, small_frame
 from furlong.schemas import Columns, ddl
+from furlong.session import shuffle_partitions
 from furlong.sources import files
 from furlong.sources.formats import PARQUET, Parquet, SemicolonCsv
 
@@ -111,8 +112,12 @@ class FileTable:
             for name in self.partitions
         }
         rows = rows.withColumns(folders).select(*self._file_columns, *self.partitions)
-        if self.partitions:
-            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+        # Either way, a small partition is gathered in few files and a large one is split over many tasks.
+        # Ranges also keep all tasks busy when hundreds of small days are written.
+        if CALENDAR_PARTITIONS.keys() & set(self.partitions):
+            keys = [*self.partitions, *self.order, F.xxhash64(*self._file_columns)]
+            rows = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys)
+        elif self.partitions:
             rows = rows.hint("rebalance", *self.partitions)
         if self.order:
             rows = rows.sortWithinPartitions(*self.partitions, *self.order)

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.functions.json_text import parse_whole
+from furlong.functions.json_text import with_json_value
 from furlong.operators.bounded import small_frame
 from furlong.operators.skew import latest_per_key
 from furlong.schemas import INPUT_TABLES, SPECIALITIES, ddl
@@ -99,5 +99,4 @@ def parameter_registry(param_files: DataFrame, selected: Sequence[str] = SUPPORT
 
 def _with_members(param_files: DataFrame) -> DataFrame:
     """Add the ``members`` of each body, null unless it is a well-formed JSON object."""
-    parsed = parse_whole(F.col("body"), "map<string, variant>")
-    return param_files.withColumn("members", F.when(parsed["well_formed"], parsed["value"]))
+    return with_json_value(param_files, "body", "map<string, variant>").withColumnRenamed("value", "members")

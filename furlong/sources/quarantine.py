@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,7 @@ QUARANTINE_COLUMNS = {
     "content": "string",
 }
 _IDENTITY = ["source", "record_id", "part", "reason"]
+_one_addition_at_a_time = threading.Lock()
 
 
 def as_rejects(rows: DataFrame, source: str, **values: Column) -> DataFrame:
@@ -41,15 +44,19 @@ class Quarantine:
     path: str
 
     def add(self, *rejects: DataFrame) -> None:
-        """Append those rejects that are not there yet."""
-        unseen = union_all(rejects).dropDuplicates(_IDENTITY)
-        held = self.read(unseen.sparkSession).select(_IDENTITY)
-        self._table.write(unseen.join(held, _IDENTITY, "left_anti"), "append")
+        """Append those rejects that are not there yet.
+
+        Each addition has a folder of its own, so that jobs running side by side cannot disturb each other.
+        """
+        candidates = union_all(rejects).dropDuplicates(_IDENTITY)
+        with _one_addition_at_a_time:
+            unseen = candidates.join(self.read(candidates.sparkSession).select(_IDENTITY), _IDENTITY, "left_anti")
+            self._table.at(uuid.uuid4().hex).write(unseen, "errorifexists")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read everything that was set aside."""
-        return self._table.read(spark)
+        return self._table.read(spark).drop("addition")
 
     @property
     def _table(self) -> FileTable:
-        return FileTable(self.path, QUARANTINE_COLUMNS)
+        return FileTable(self.path, {"addition": "string", **QUARANTINE_COLUMNS}, ("addition",))

@@ -18,7 +18,7 @@ from furlong.jobs.ingest import covered_by, dividend_rejects, programme_rejects,
 from furlong.operators.unions import stack
 from furlong.plans.dividends import payout_rows
 from furlong.plans.programmes import paying_races, running_races
-from furlong.plans.runners import judge_runners, runner_rows
+from furlong.plans.runners import vet_runners, runner_rows
 from furlong.schemas import PAYOUT_COLUMNS, RUNNER_KEY
 from furlong.session import concurrently, pin
 from furlong.sources.documents import (
@@ -48,10 +48,10 @@ def follow_history(spark: SparkSession, landing: Landing, workspace: Workspace)
 
         def rebuild() -> None:
             current = _current(spark, PROGRAMMES, days, state)
-            judged = judge_runners(_current(spark, RUNNERS, days, state))
-            history.replace(pin(runner_rows(running_races(current), judged)), covered_by(current))
+            vetted = vet_runners(_current(spark, RUNNERS, days, state))
+            history.replace(pin(runner_rows(running_races(current), vetted)), covered_by(current))
 
-        rejects = [*programme_rejects(programmes), *runner_rejects(judge_runners(runners))]
+        rejects = [*programme_rejects(programmes), *runner_rejects(vet_runners(runners))]
         concurrently(spark, rebuild, lambda: workspace.quarantine.add(*rejects))
 
     documents = stack({kind.table: landing.stream(spark, kind.table) for kind in (PROGRAMMES, RUNNERS)}, "source")

@@ -54,8 +54,11 @@ class Landing:
 
     def run(self, writer: DataStreamWriter, state_folder: str) -> None:
         """Run a stream from where the progress recorded under ``state_folder`` left off."""
-        pace = {"availableNow": True} if self.poll_seconds is None else {"processingTime": f"{self.poll_seconds} seconds"}
-        writer.option("checkpointLocation", f"{state_folder}/progress").trigger(**pace).start().awaitTermination()
+        if self.poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+        writer.option("checkpointLocation", f"{state_folder}/progress").start().awaitTermination()
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], state_folder: str) -> None:
         """Run a stream into a handler, which after a stop is given its last batch again."""

@@ -56,8 +56,7 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
         if pa.types.is_floating(column.type):
             inexact.append(column.cast(pa.float32(), safe=False))
         elif pa.types.is_list(column.type):
-            nested = pa.types.is_list(column.type.value_type)
-            inexact.append(pa.array(map(str, column.to_pylist()), pa.string()) if nested else pc.list_value_length(column))
+            inexact.append(pc.list_value_length(column))
         else:
             exact.append(column)
     keys = pa.table({str(index): column for index, column in enumerate(exact + inexact)})

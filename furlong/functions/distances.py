@@ -35,8 +35,12 @@ def manhattan(u: Vector, v: Vector) -> Column:
 
 
 def chebyshev(u: Vector, v: Vector) -> Column:
-    """Greatest absolute difference."""
-    return F.expr(f"greatest(0d, {', '.join(_terms('abs({u} - {v})', u, v))})")
+    """Greatest absolute difference.
+
+    The array function keeps a projection of many distances out of whole-stage code generation, whose
+    single method would be too long for the JVM to compile.
+    """
+    return F.array_max(F.transform(F.expr(f"array({', '.join(_terms('{u} - {v}', u, v))})"), lambda gap: F.abs(gap)))
 
 
 def cosine(u: Vector, v: Vector) -> Column:

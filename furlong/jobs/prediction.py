@@ -26,7 +26,7 @@ from furlong.learning.training import Group
 from furlong.operators.bounded import collect_bounded
 from furlong.operators.skew import attach
 from furlong.operators.unions import union_all
-from furlong.plans.features import labelled_features, of_specialities, with_features
+from furlong.plans.features import of_specialities, stored_features, with_features
 from furlong.plans.scaling import robust_scaling
 from furlong.plans.scoring import MAX_PICKS_PER_RACE, cap_per_race
 from furlong.plans.splits import BY_SPECIALITY, hold_out_at_random
@@ -86,8 +86,8 @@ def predict_with_panel(
     sets = store.load(spark)
     untrained = set(_count_by_speciality(cards)) - {specialite for specialite, _ in _available(sets)}
     if untrained:
-        rows = hold_out_at_random(labelled_features(of_specialities(history, untrained)))
-        sets.append(store.save(spark, fit_panel(rows.where("not held_out"), BY_SPECIALITY)))
+        rows = hold_out_at_random(of_specialities(history, untrained)).where("not held_out")
+        sets.append(store.save(spark, fit_panel(stored_features(rows), BY_SPECIALITY)))
     for specialite in sorted(untrained - {specialite for specialite, _ in _available(sets)}):
         log.warning("skipping %s: its history has too little to train on", specialite)
 

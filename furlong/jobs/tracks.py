@@ -13,7 +13,7 @@ from furlong.learning.store import ModelStore
 from furlong.operators.ranking import with_row_numbers
 from furlong.operators.skew import attach
 from furlong.operators.unions import union_all
-from furlong.plans.features import labelled_features
+from furlong.plans.features import labelled_features, stored_features
 from furlong.plans.profiles import BY_TRACK
 from furlong.plans.splits import TEST_SHARE, hold_out_at_random
 from furlong.session import concurrently, pin
@@ -35,7 +35,7 @@ def predict_by_track(
 
     Tracks that have cards but too little history are listed in `untrained_tracks`.
     """
-    features, cards = labelled_features(history).where("hippo_code is not null"), labelled_features(cards)
+    features, cards = stored_features(history.where("hippo_code is not null")), labelled_features(cards)
     rarer_label = F.least(F.sum("label"), F.sum(1 - F.col("label"))).alias("rarer_label")
     trainable = features.groupBy(*BY_TRACK).agg(rarer_label).where(F.col("rarer_label") >= MIN_ROWS_PER_LABEL)
     lot = F.expr(f"(row_no - 1) div {tracks_per_lot}").alias("lot")

@@ -20,10 +20,10 @@ from furlong.learning.store import ModelStore
 from furlong.learning.training import Group
 from furlong.learning.validation import standard_estimator
 from furlong.operators.bounded import collect_bounded
-from furlong.plans.features import labelled_features, of_specialities
+from furlong.plans.features import of_specialities, split_features
 from furlong.plans.history import with_line_ids
 from furlong.plans.scoring import returns_by_month
-from furlong.plans.splits import BY_SPECIALITY, TEST_SHARE, hold_out_last, limit_rows
+from furlong.plans.splits import BY_SPECIALITY, TEST_SHARE, limit_rows
 from furlong.schemas import RACE_KEY, SPECIALITIES
 from furlong.session import pin
 from furlong.sources.file_table import FileTable
@@ -44,13 +44,10 @@ class TrainingOptions:
     row_limit: str | None = None
     test_share: float = TEST_SHARE
 
-    def features(self, history: DataFrame, *also: str) -> DataFrame:
-        """Return the labelled features of the chosen history rows."""
-        return labelled_features(limit_rows(of_specialities(history, self.specialities), self.row_limit), *also)
-
     def split(self, history: DataFrame, *also: str) -> DataFrame:
-        """Return those features with ``held_out`` marking the last rows of each speciality."""
-        return hold_out_last(self.features(history, *also), self.test_share)
+        """Return the labelled features of the chosen history rows, the last ones marked ``held_out``."""
+        chosen = limit_rows(of_specialities(history, self.specialities), self.row_limit)
+        return split_features(chosen, *also, test_share=self.test_share)
 
 
 DEFAULT_OPTIONS = TrainingOptions()

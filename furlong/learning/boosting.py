@@ -11,7 +11,7 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 
-from furlong.learning.histograms import BINS, Splits, best_splits
+from furlong.learning.histograms import Splits, best_splits, label_histograms
 from furlong.learning.passes import Block, Fit, Statistic
 
 
@@ -88,16 +88,10 @@ class _NextStump(Statistic):
 
     @classmethod
     def measure_together(cls, statistics: Sequence[_NextStump], block: Block) -> Iterable[np.ndarray]:
-        weights = [statistic._row_weights(block) for statistic in statistics]
-        histograms = np.empty((len(statistics), len(block.bins), 2 * BINS))
-        for term, cells in enumerate(2 * block.bins + block.labels):
-            cells = cells.astype(np.intp)
-            for histogram, row_weights in zip(histograms, weights, strict=True):
-                histogram[term] = np.bincount(cells, row_weights, 2 * BINS)
-        return histograms
+        return label_histograms(block, [statistic._row_weights(block) for statistic in statistics])
 
     def conclude(self, total: np.ndarray, rows: int) -> Splits:
-        return best_splits(total.reshape(1, -1, BINS, 2), "gini")
+        return best_splits(total[None], "gini")
 
     def _row_weights(self, block: Block) -> np.ndarray:
         for_place = self.earlier.place_votes(block.bins)

@@ -15,6 +15,11 @@ _SUFFICIENT_DECREASE = 1e-4
 _PROGRESS_WINDOW = 3
 
 
+def dot(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Multiply a vector or matrix by a vector in this thread; waking BLAS's threads would cost far more."""
+    return np.einsum("...i,i", one, other)
+
+
 def second_moments(block: Block) -> np.ndarray:
     """Return the sums of products of all terms with each other and, last, with the constant 1."""
     totals = block.terms.sum(axis=1, keepdims=True)
@@ -74,14 +79,14 @@ def minimise(
     steps, recent = deque(maxlen=_REMEMBERED_STEPS), deque([value], maxlen=_PROGRESS_WINDOW + 1)
     step = _next_step(gradient, steps, partial(precondition, point))
     for _ in range(max_passes - 1):
-        slope = gradient @ step
+        slope = dot(gradient, step)
         stalled = len(recent) == recent.maxlen and recent[0] - value <= tolerance * abs(value)
         if slope >= 0 or stalled or give_up():
             break
         new_value, new_gradient = yield from objective(point + step)
         if new_value <= value + _SUFFICIENT_DECREASE * slope:
             change = new_gradient - gradient
-            if change @ step > 0:
+            if dot(change, step) > 0:
                 steps.append((step, change))
             point, value, gradient = point + step, new_value, new_gradient
             recent.append(value)
@@ -100,12 +105,12 @@ def _next_step(
     """Apply the two-loop recursion (Nocedal, 1980) to the remembered steps and gradient changes."""
     direction, shares = -gradient, []
     for step, change in reversed(steps):
-        shares.append((step @ direction) / (step @ change))
+        shares.append(dot(step, direction) / dot(step, change))
         direction = direction - shares[-1] * change
     direction = precondition(direction)
     if steps:
         step, change = steps[-1]
-        direction *= (step @ change) / (change @ precondition(change))
+        direction *= dot(step, change) / dot(change, precondition(change))
     for (step, change), share in zip(steps, reversed(shares), strict=True):
-        direction += (share - (change @ direction) / (step @ change)) * step
+        direction += (share - dot(change, direction) / dot(step, change)) * step
     return direction

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,23 @@ def to_bins(terms: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return bins
 
 
+def label_histograms(block: Block, weightings: Sequence[np.ndarray]) -> np.ndarray:
+    """Return the summed row weights by weighting, term, bin and label.
+
+    Terms are counted two at a time in a joint table, whose margins are their histograms. That halves the
+    counting, which is most of the cost of boosting.
+    """
+    width = len(block.bins)
+    first, second = block.bins[: (width + 1) // 2], block.bins[width // 2 :]
+    joint = np.empty((len(weightings), len(first), 2 * BINS * BINS))
+    for pair, cells in enumerate((block.labels.astype(np.uint16) * BINS + first) * BINS + second):
+        cells = cells.astype(np.intp)
+        for tables, weights in zip(joint, weightings, strict=True):
+            tables[pair] = np.bincount(cells, weights, joint.shape[2])
+    joint, ones = joint.reshape(len(weightings), -1, 2, BINS, BINS), np.ones(BINS)
+    return np.concatenate([(joint @ ones)[:, : width // 2], ones @ joint], axis=1).swapaxes(2, 3)
+
+
 @dataclass(frozen=True)
 class Splits:
     """Each node's best split: rows up to ``bin`` of the candidate at ``position`` go left.
@@ -58,7 +76,7 @@ def best_splits(histograms: np.ndarray, criterion: str, considered: int | None =
     left = histograms.cumsum(axis=2)[:, :, :-1]
     right = histograms[:, :, ::-1].cumsum(axis=2)[:, :, -2::-1]
     whole = left[:, :1, :1] + right[:, :1, :1]
-    allowed = left.any(axis=3) & right.any(axis=3)
+    allowed = (left[..., 0] + left[..., 1] > 0) & (right[..., 0] + right[..., 1] > 0)
     if considered is not None:
         allowed &= allowed.any(axis=2, keepdims=True).cumsum(axis=1) <= considered
     removed = _impurity(whole, criterion) - _impurity(left, criterion) - _impurity(right, criterion)

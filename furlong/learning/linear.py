@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 
-from furlong.learning.descent import InverseMoments, minimise, second_moments, symmetric_inverse
+from furlong.learning.descent import InverseMoments, dot, minimise, second_moments, symmetric_inverse
 from furlong.learning.losses import CORNERED_LOSSES, LOSSES, loss_and_slope
 from furlong.learning.passes import Block, Fit, Statistic
 
@@ -100,7 +100,7 @@ class Linear:
         """Apply the inverse moments, holding back weights that sit in the sharp bend of the absolute value."""
         bend = self.alpha * L1_SHARES[self.penalty] / np.hypot(point[:-1], _L1_SOFTNESS)
         freedom = np.append((1 + bend / _LOSS_CURVATURE) ** -0.5, self.fit_intercept)
-        return freedom * (inverse @ (freedom * gradient))
+        return freedom * dot(inverse, freedom * gradient)
 
     def _objective(self, softness: float, point: np.ndarray) -> Fit:
         mean = yield _MeanLoss(self.loss, softness, point.astype(np.float32))

@@ -27,6 +27,9 @@ from furlong.session import ship_package
 # Scores are cut to this many decimals, so that equal runners score equally in whichever batch they are.
 _SCORE_DECIMALS = 11
 
+# With more groups than this, rows are sorted first, so that a batch does not fall into many small pieces.
+_MIXED_GROUPS = 8
+
 # Given a group's models, its terms and its rows, yields the columns that are added to those rows.
 _Evaluation = Callable[[Mapping[str, Any], np.ndarray, pa.RecordBatch], Iterable[pa.RecordBatch]]
 
@@ -119,8 +122,11 @@ class ModelSet:
                     design, models = fitted.value[group]
                     yield from evaluate(models, design.terms(Examples.from_arrow(part)), part.select(carry))
 
-        numbered = with_group_numbers(rows, self.keys, self.designs)
-        return numbered.select(*dict.fromkeys(["group", *carry, *FEATURES])).mapInArrow(apply, schema)
+        needed = dict.fromkeys(["group", *carry, *FEATURES])
+        numbered = with_group_numbers(rows, self.keys, self.designs).select(*needed)
+        if len(self.designs) > _MIXED_GROUPS:
+            numbered = numbered.sortWithinPartitions("group")
+        return numbered.mapInArrow(apply, schema)
 
     def _vote(self, rows: DataFrame, carry: Sequence[str], reach: float) -> DataFrame:
         widest, metrics, polls = {}, {}, []

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from furlong.learning.descent import InverseMoments, minimise
+from furlong.learning.descent import InverseMoments, dot, minimise
 from furlong.learning.losses import loss_and_slope
 from furlong.learning.passes import Block, Fit, Statistic
 from furlong.plans.splits import SEED
@@ -41,11 +42,11 @@ class NetworkModel:
 
     def score(self, terms: np.ndarray) -> np.ndarray:
         """Return the probability of a place for the runners in the columns of ``terms``."""
-        return _logistic(self.forward(terms)[1])
+        return _logistic(self.forward(self.hidden[:, :-1] @ terms)[1])
 
-    def forward(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the hidden units' outputs and the log-odds of a place."""
-        units = ACTIVATIONS[self.activation][0](self.hidden[:, :-1] @ terms + self.hidden[:, -1:])
+    def forward(self, weighted_terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the hidden units' outputs and the log-odds of a place, given each unit's weighted sums."""
+        units = ACTIVATIONS[self.activation][0](weighted_terms + self.hidden[:, -1:])
         return units, self.output[:-1] @ units + self.output[-1]
 
 
@@ -85,7 +86,7 @@ class Network:
             passes_since_best += 1
             if validation_loss < best_loss and point is not start:
                 best_loss, best_point, passes_since_best = validation_loss, point, 0
-            return loss + self.alpha * (point @ point) / 2, gradient + self.alpha * point
+            return loss + self.alpha * dot(point, point) / 2, gradient + self.alpha * point
 
         start = self._start(inverse, group.positives / group.rows)
         last = yield from minimise(
@@ -113,16 +114,28 @@ class _Backpropagation(Statistic):
     model: NetworkModel
     validate: bool
 
-    def measure(self, block: Block) -> np.ndarray:
-        units, log_odds = self.model.forward(block.rough_terms)
-        targets = 2 * block.labels.astype(np.float32) - 1
+    @classmethod
+    def measure_together(cls, statistics: Sequence[_Backpropagation], block: Block) -> Iterator[np.ndarray]:
+        """Stack the networks' hidden layers, so that the terms are read once forwards and once backwards."""
+        ends = np.cumsum([len(statistic.model.hidden) for statistic in statistics])[:-1]
+        layers = np.vstack([statistic.model.hidden[:, :-1] for statistic in statistics]) @ block.rough_terms
+        inputs = zip(statistics, np.split(layers, ends), strict=True)
+        tallies, unit_errors, outputs = zip(*[own._errors(sums, block.labels) for own, sums in inputs], strict=True)
+        unit_errors = np.vstack(unit_errors)
+        hidden = np.column_stack([unit_errors @ block.rough_terms.T, unit_errors.sum(axis=1)])
+        for tally, own_hidden, output in zip(tallies, np.split(hidden, ends), outputs, strict=True):
+            yield np.concatenate([tally, own_hidden.ravel(), output])
+
+    def _errors(self, weighted_terms: np.ndarray, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+        """Return the losses, each hidden unit's error on each row, and the output unit's gradient."""
+        units, log_odds = self.model.forward(weighted_terms)
+        targets = 2 * labels.astype(np.float32) - 1
         losses, slopes = loss_and_slope("log", log_odds * targets, 0)
         set_aside = self.validate & (np.arange(1, len(targets) + 1) % _VALIDATION_STRIDE == 0)
         errors = np.where(set_aside, 0, slopes * targets)
         unit_errors = ACTIVATIONS[self.model.activation][1](units) * errors * self.model.output[:-1, None]
-        hidden = np.column_stack([unit_errors @ block.rough_terms.T, unit_errors.sum(axis=1)])
         tally = [set_aside.sum(), losses[set_aside].sum(dtype=float), losses[~set_aside].sum(dtype=float)]
-        return np.concatenate([tally, hidden.ravel(), units @ errors, [errors.sum()]])
+        return tally, unit_errors, np.append(units @ errors, errors.sum())
 
     def conclude(self, total: np.ndarray, rows: int) -> tuple[float, float, np.ndarray]:
         set_aside, validation_loss = total[:2]

@@ -20,9 +20,15 @@ from furlong.operators.bounded import small_frame
 from furlong.operators.cells import Vectors
 from furlong.operators.neighbours import EXACT, nearest_neighbours
 from furlong.operators.unions import stack
-from furlong.plans.features import degree_two_terms, labelled_features, of_specialities, with_all_measures
+from furlong.plans.features import (
+    degree_two_terms,
+    labelled_features,
+    of_specialities,
+    split_features,
+    with_all_measures,
+)
 from furlong.plans.scaling import apply_scaling, standard_scaling
-from furlong.plans.splits import BY_SPECIALITY, SEED, hold_out_last
+from furlong.plans.splits import BY_SPECIALITY, SEED
 from furlong.schemas import MEASURES, NUMERIC_FEATURES
 from furlong.session import cached, pin
 
@@ -37,20 +43,21 @@ _CLUSTERED_SCHEMA = "line_id long, held_out boolean, cluster int, sq_distance do
 
 def hinge_baseline(history: DataFrame, cards: DataFrame, specialite: str = STUDIED_SPECIALITY) -> DataFrame:
     """Fit a linear hinge model on range-scaled products of the measures; score held-out rows and cards."""
-    runners = pin(hold_out_last(_complete_runners(history, specialite)))
+    runners = split_features(_complete_runners(history, specialite))
     with Training(runners.where("not held_out"), BY_SPECIALITY) as training:
         for group in training.groups:
             low, high = (extreme.toArray() for extreme in _term_summary(training.rows, "min", "max"))
             group.design = _measure_design(low, high - low)
         chosen = {group.key: {"hinge": Linear("hinge")} for group in training.groups if group.has_both_labels}
         fitted = ModelSet(BY_SPECIALITY, training.learn_designs(), training.fit(chosen))
-    unseen = {"holdout": runners.where("held_out"), "card": _complete_runners(cards, specialite).drop("label")}
+    cards = labelled_features(_complete_runners(cards, specialite)).drop("label")
+    unseen = {"holdout": runners.where("held_out"), "card": cards}
     return fitted.score(stack(unseen, "source"), ["source", "line_id", "label"]).drop("model", "leaf")
 
 
 def runner_clusters(history: DataFrame, clusters: int = 3, specialite: str = STUDIED_SPECIALITY) -> DataFrame:
     """Cluster runners by k-means on standardised products of the measures, and score the held-out ones."""
-    runners = pin(hold_out_last(_complete_runners(history, specialite)))
+    runners = split_features(_complete_runners(history, specialite))
     fitted = runners.where("not held_out")
     if len(fitted.select(*MEASURES).distinct().take(clusters)) < clusters:
         return small_frame(history.sparkSession, [], _CLUSTERED_SCHEMA)
@@ -74,7 +81,7 @@ def runner_clusters(history: DataFrame, clusters: int = 3, specialite: str = STU
 
 def similar_runners(cards: DataFrame, history: DataFrame, k: int, reach: float = EXACT) -> DataFrame:
     """Find each card's ``k`` nearest training runners of its speciality by the standardised features."""
-    candidates = pin(hold_out_last(labelled_features(history)).where("not held_out"))
+    candidates = split_features(history).where("not held_out")
     scaling = pin(standard_scaling(candidates, BY_SPECIALITY, NUMERIC_FEATURES))
 
     def scaled(rows: DataFrame) -> DataFrame:
@@ -91,7 +98,7 @@ def _numeric_vectors(_: int, rows: Rows) -> np.ndarray:
 
 
 def _complete_runners(runners: DataFrame, specialite: str) -> DataFrame:
-    return labelled_features(with_all_measures(of_specialities(runners, [specialite])))
+    return with_all_measures(of_specialities(runners, [specialite]))
 
 
 def _term_summary(rows: DataFrame, *statistics: str) -> Row:

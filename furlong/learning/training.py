@@ -78,15 +78,15 @@ class Training:
 
     A group's rows are dealt into blocks by a hash of ``line_id``, and the blocks are spread evenly over
     the tasks. So a dominant group is shared by many tasks, and the models do not depend on how the
-    input was stored.
+    input was stored. The rows are read several times, so they should come from `stored_features`.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], scaling: ScalingMethod = standard_scaling):
         self.spark, self.keys = rows.sparkSession, list(keys)
         ship_package(self.spark)
-        self.rows = pin(rows.select(*keys, "line_id", *[name for name in FEATURES if name not in keys], "label"))
+        self.rows = rows.select(*keys, "line_id", *[name for name in FEATURES if name not in keys], "label")
         self.groups = self._describe_groups(scaling)
-        self._blocks = self._pack_blocks().persist()
+        self._blocks = pin(self._pack_blocks()).persist()
 
     def __enter__(self) -> Self:
         return self

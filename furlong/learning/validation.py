@@ -11,7 +11,7 @@ from furlong.learning.models import fit_models
 from furlong.learning.training import Group
 from furlong.operators.ranking import with_runs
 from furlong.operators.skew import attach
-from furlong.plans.splits import FOLDS, TEST_SHARE, hold_out_last, other_folds, with_folds
+from furlong.plans.splits import FOLDS, other_folds, with_folds
 from furlong.session import pin
 
 BY_FOLD = ["specialite", "fold"]
@@ -21,9 +21,9 @@ CURVE_STEPS = 5
 MIN_FOLDED_ROWS = FOLDS * CURVE_STEPS
 
 
-def folded_rows(features: DataFrame, min_rows: int = 0, test_share: float = TEST_SHARE) -> DataFrame:
+def folded_rows(split: DataFrame, min_rows: int = 0) -> DataFrame:
     """Return the rows that are not held out, each with its ``fold``, for specialities that have enough."""
-    kept = hold_out_last(features, test_share).where("not held_out").drop("held_out")
+    kept = split.where("not held_out").drop("held_out")
     if min_rows:
         sizes = kept.groupBy("specialite").count()
         kept = attach(kept, sizes.where(F.col("count") >= min_rows), ["specialite"], "left_semi")
@@ -40,9 +40,9 @@ def standard_estimator(classifier: str, group: Group, parameters: Parameters | N
     return {}
 
 
-def cross_validate(features: DataFrame, classifier: str) -> DataFrame:
+def cross_validate(split: DataFrame, classifier: str) -> DataFrame:
     """Rate a classifier on each fold, with model and feature preparation learned from the other folds."""
-    folded = folded_rows(features)
+    folded = folded_rows(split)
     fitted = fit_models(other_folds(folded), BY_FOLD, lambda group: standard_estimator(classifier, group))
     mean_accuracy = F.avg("accuracy").over(Window.partitionBy("specialite")).alias("mean_accuracy")
     return (
@@ -53,7 +53,7 @@ def cross_validate(features: DataFrame, classifier: str) -> DataFrame:
     )
 
 
-def learning_curve(features: DataFrame, classifier: str) -> DataFrame:
+def learning_curve(split: DataFrame, classifier: str) -> DataFrame:
     """Rate a classifier on each fold as it is fitted on one to five fifths of the other folds."""
 
     def first_step(row_no: Column, size: Column) -> Column:
@@ -62,7 +62,7 @@ def learning_curve(features: DataFrame, classifier: str) -> DataFrame:
     def from_step(rows: DataFrame, first: Column) -> DataFrame:
         return rows.withColumn("step", F.explode(F.sequence(first, F.lit(CURVE_STEPS))))
 
-    keys, folded = [*BY_FOLD, "step"], folded_rows(features, MIN_FOLDED_ROWS)
+    keys, folded = [*BY_FOLD, "step"], folded_rows(split, MIN_FOLDED_ROWS)
     stepped = with_runs(other_folds(folded), BY_FOLD, F.col("line_id"), first_step, "step")
     fitted = fit_models(from_step(stepped, F.col("step")), keys, lambda group: standard_estimator(classifier, group))
     on_fitted = fitted.tally(fitted.rows).selectExpr(*keys, "rows as n_fit", "accuracy as train_accuracy")

@@ -21,10 +21,9 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str |
     """Add ``row_no``, counting each group's rows from 1 in the given order, and ``group_size``."""
     ordered = _sliced(rows, keys, order).sortWithinPartitions(*keys, *order)
     sliced = _with_group(pin(ordered.withColumn("_seat", F.monotonically_increasing_id())), keys)
-    spans = sliced.groupBy(_SPAN).agg(F.count("*").alias("_held"), F.min("_seat").alias("_first_seat"))
-    row_no = F.col("_before") + F.col("_seat") - F.col("_first_seat") + 1
+    spans = sliced.groupBy(_SPAN).agg(F.expr("count(*) as _held"), F.expr("min(_seat) as _first_seat"))
     numbered = sliced.join(_with_offsets(spans), _SPAN)
-    return numbered.select(*rows.columns, row_no.alias("row_no"), "group_size")
+    return numbered.selectExpr(*rows.columns, "_before + _seat - _first_seat + 1 as row_no", "group_size")
 
 
 def with_running_total(
@@ -52,9 +51,10 @@ def with_runs(
     Only keys and order are sorted; the full rows are then compared with where each run starts.
     """
     numbered = with_row_numbers(rows.select(*keys, order.alias("start")), keys, ["start"])
-    run = run_of(F.col("row_no"), F.col("group_size")).alias("run")
-    starts = numbered.groupBy(*keys, run).agg(F.min("start").alias("start"))
-    runs = starts.groupBy(*keys).agg(F.collect_list(F.struct("start", "run")).alias("_runs"))
+    row_no, size = F.col("row_no"), F.col("group_size")
+    run = run_of(row_no, size)
+    starts = numbered.where((row_no == 1) | (run != run_of(row_no - 1, size))).withColumn("run", run)
+    runs = starts.groupBy(*keys).agg(F.expr("collect_list(struct(start, run)) as _runs"))
     own_run = F.array_max(F.filter("_runs", lambda run: run["start"] <= order))["run"]
     return attach(rows, runs, keys).select(*rows.columns, own_run.alias(name))
 
@@ -85,6 +85,8 @@ def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _with_offsets(spans: DataFrame) -> DataFrame:
     """Add up the spans of each group; a group has at most one span per slice."""
-    group = Window.partitionBy("_group")
-    before = F.sum("_held").over(group.orderBy("_slice")) - F.col("_held")
-    return spans.withColumns({"_before": before, "group_size": F.sum("_held").over(group)})
+    return spans.selectExpr(
+        "*",
+        "sum(_held) over (partition by _group order by _slice) - _held as _before",
+        "sum(_held) over (partition by _group) as group_size",
+    )

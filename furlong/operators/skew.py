@@ -35,7 +35,7 @@ def attach(
     ``row_bytes`` is the most that one row of facts takes up.
     """
     facts = pin(facts)
-    if fits_broadcast(facts.count() * row_bytes):
+    if _is_small(facts, row_bytes):
         return rows.join(F.broadcast(facts), list(keys), how)
     return salted_join(rows, facts, keys, how)
 
@@ -81,6 +81,12 @@ def spread_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def use_all_cores(rows: DataFrame, unique: str) -> DataFrame:
+    """Deal out rows that come from fewer files than there are cores; larger inputs are left as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique) if not rows.isStreaming and 0 < len(rows.inputFiles()) < cores else rows
+
+
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows for work that is heavy per byte."""
     return spread_rows(rows, keys).groupBy(*keys)
@@ -108,6 +114,11 @@ def first_per_key(
     return rows.withColumn(number, position).where(F.col(number) <= count)
 
 
+def _is_small(pinned: DataFrame, row_bytes: int) -> bool:
+    """Tell whether a frame fits a broadcast, without reading more of it than would."""
+    return pinned.offset(BROADCAST_BYTES // row_bytes).isEmpty()
+
+
 def _salt(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], rows_per_task: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -115,10 +126,9 @@ def _salt(
     keys = list(keys)
     salts = F.ceil(F.count("*") / rows_per_task).alias(_SALTS)
     hot = pin(rows.groupBy(keys).agg(salts).where(F.col(_SALTS) > 1))
-    hot_keys = hot.count()
-    if hot_keys == 0:
+    if hot.isEmpty():
         return rows, side, keys
-    if fits_broadcast(hot_keys * NARROW_ROW_BYTES):
+    if _is_small(hot, NARROW_ROW_BYTES):
         hot = F.broadcast(hot)
     salt_count = F.coalesce(_SALTS, F.lit(1))
     # Equal rows can only be told apart by position. Pinning fixes that position, so a retried task

@@ -12,7 +12,10 @@ from furlong.functions.codes import finish_label, sex_code, shoeing_code
 from furlong.functions.form import NARROW_TOKEN, form_score, form_tokens
 from furlong.functions.numbers import finite
 from furlong.operators.ranking import with_row_numbers
+from furlong.operators.skew import use_all_cores
+from furlong.plans.splits import TEST_SHARE, hold_out_last
 from furlong.schemas import FEATURES, MEASURES, RACE_KEY, SPECIALITIES
+from furlong.session import pin
 
 
 def of_specialities(runners: DataFrame, specialities: Collection[str] = SPECIALITIES) -> DataFrame:
@@ -43,6 +46,16 @@ def labelled_features(history: DataFrame, *also: str) -> DataFrame:
     return converted.select("line_id", "specialite", *FEATURES, "label", *also)
 
 
+def stored_features(history: DataFrame, *also: str) -> DataFrame:
+    """Compute `labelled_features` once, on all cores, for work that reads them many times."""
+    return pin(labelled_features(use_all_cores(history, "line_id"), *also))
+
+
+def split_features(history: DataFrame, *also: str, test_share: float = TEST_SHARE) -> DataFrame:
+    """Return `stored_features` with ``held_out`` marking the last rows of each speciality."""
+    return stored_features(hold_out_last(of_specialities(history), test_share), "held_out", *also)
+
+
 def numbered_cards(cards: DataFrame) -> DataFrame:
     """Return the cards' features, with the runners of each race numbered in the order of their numbers."""
     race = ["specialite", *RACE_KEY]

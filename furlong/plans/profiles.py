@@ -11,7 +11,7 @@ from furlong.functions.codes import FOURTH_POSITIONS, finish_label
 from furlong.functions.form import form_score
 from furlong.functions.numbers import finite
 from furlong.operators.ranking import quantiles_of_running_total, with_row_numbers, with_running_total
-from furlong.plans.scaling import QUARTILES, value_counts
+from furlong.plans.scaling import QUARTILES, each_value, value_counts
 from furlong.schemas import MEASURES, RACE_KEY
 
 BY_TRACK = ("specialite", "hippo_code")
@@ -48,8 +48,7 @@ def describe(rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEA
     """Return count, sum, mean, sample deviation, extremes and exact quartiles per group and measure."""
     series = [*keys, "position"]
     values = _finite_measures(rows, keys, measures)
-    each_value = values.select(*keys, F.posexplode(F.array(*measures)).alias("position", "value"))
-    moments = each_value.groupBy(series).agg(
+    moments = each_value(values, keys, measures).groupBy(series).agg(
         F.count("value").alias("n"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("total"),
         F.avg("value").alias("mean"),

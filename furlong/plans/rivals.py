@@ -12,6 +12,8 @@ from furlong.functions import distances
 from furlong.functions.numbers import finite
 from furlong.operators.skew import attach, salted_join
 from furlong.plans.features import with_all_measures
+from furlong.plans.scaling import apply_scaling, each_value, standard_scaling
+from furlong.plans.splits import BY_SPECIALITY
 from furlong.schemas import MEASURES, NUMERIC_FEATURES, RACE_KEY
 from furlong.session import pin, ship_package
 
@@ -57,7 +59,7 @@ def whitened_distances(cards: DataFrame, history: DataFrame) -> DataFrame:
     Each card is mapped once into the two whitened spaces, where both distances are Euclidean.
     """
     size = len(MEASURES)
-    lines = attach(_with_finite_measures(cards), whitening(history), ["specialite"], "left")
+    lines = attach(_with_finite_measures(cards), whitening(history), BY_SPECIALITY, "left", row_bytes=16 * size**2)
     offsets = F.zip_with(F.array(*MEASURES), "mean", lambda value, mean: value - mean)
     vectors = {
         "raw": F.array(*MEASURES),
@@ -76,21 +78,24 @@ def whitened_distances(cards: DataFrame, history: DataFrame) -> DataFrame:
 def whitening(history: DataFrame) -> DataFrame:
     """Return per speciality the measures' ``mean``, ``inverse_deviation`` and whitening ``axes``."""
     ship_package(history.sparkSession)
-    upper = zip(*np.triu_indices(len(MEASURES)), strict=True)
-    covariances = ", ".join(f"covar_samp({MEASURES[row]}, {MEASURES[column]})" for row, column in upper)
+    complete = with_all_measures(history).select("specialite", *MEASURES)
+    units = pin(standard_scaling(complete, BY_SPECIALITY, MEASURES))
+    scaled = apply_scaling(complete, units, BY_SPECIALITY, MEASURES)
+    mean_products = ", ".join(f"avg(value * {name})" for name in MEASURES)
     moments = (
-        with_all_measures(history)
-        .groupBy("specialite")
-        .agg(
-            F.count("*").alias("n"),
-            F.array(*[F.avg(name) for name in MEASURES]).alias("mean"),
-            F.expr(f"array({covariances})").alias("covariances"),
-            F.array(*[F.min(name) < F.max(name) for name in MEASURES]).alias("varies"),
-        )
+        each_value(scaled, scaled.columns, MEASURES)
+        .groupBy("specialite", "position")
+        .agg(F.count("*").alias("n"), F.expr(f"array({mean_products}) as products"))
+        .groupBy("specialite", "n")
+        .agg(F.expr("sort_array(collect_list(struct(position, products))).products as correlation"))
     )
     whiten = F.udf(_whiten, "inverse_deviation array<double>, axes array<array<double>>", useArrow=False)
-    whitened = moments.where("n >= 2").withColumn("whitened", whiten("covariances", "varies"))
-    return whitened.select("specialite", "mean", "whitened.*")
+    return (
+        moments.where("n >= 2")
+        .join(units, "specialite")
+        .withColumn("whitened", whiten("n", "scale", "correlation"))
+        .selectExpr("specialite", "centre as mean", "whitened.*")
+    )
 
 
 def rival_pairs(lines: DataFrame, number: str, values: Mapping[str, Column]) -> DataFrame:
@@ -107,20 +112,19 @@ def rival_pairs(lines: DataFrame, number: str, values: Mapping[str, Column]) ->
     return pairs.where("line_id_a < line_id_b and number_a != number_b")
 
 
-def _whiten(upper_triangle: list[float], varies: list[bool]) -> Row:
-    """Factor one speciality's covariance matrix, so that ``axes.T @ axes`` is its pseudo-inverse."""
+def _whiten(rows: int, scale: list[float], correlation: list[list[float]]) -> Row:
+    """Factor one speciality's sample covariance, so that ``axes.T @ axes`` is its pseudo-inverse.
+
+    The variances of prize money and ages are twelve orders of magnitude apart, so the work is done on the
+    correlations: the mean products of the standardised measures.
+    """
     size = len(MEASURES)
-    covariance = np.zeros((size, size))
-    covariance[np.triu_indices(size)] = upper_triangle
-    covariance += np.triu(covariance, 1).T
-    deviation = np.sqrt(np.diag(covariance)) * varies
-    inverse = np.divide(1, deviation, out=np.zeros(size), where=deviation > 0)
-    # Prize money and ages are twelve orders of magnitude apart, so the rank is read off the correlations.
-    variances, directions = np.linalg.eigh(covariance * np.outer(inverse, inverse))
+    inverse = (np.diag(correlation) > 0) * np.sqrt((rows - 1) / rows) / scale
+    variances, directions = np.linalg.eigh(correlation)
     varying = variances > _RANK_TOLERANCE * variances.max()
     axes = np.zeros((size, size))
     axes[varying] = (directions[:, varying] / np.sqrt(variances[varying])).T * inverse
-    flat, _ = np.linalg.qr(directions[:, ~varying] * np.where(deviation > 0, inverse, 1)[:, None])
+    flat, _ = np.linalg.qr(directions[:, ~varying] * np.where(inverse > 0, inverse, 1)[:, None])
     return Row(inverse_deviation=inverse.tolist(), axes=(axes - axes @ flat @ flat.T).tolist())
 
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.operators.ranking import quantiles_of_running_total, with_running_total
 from furlong.operators.skew import attach
+from furlong.session import pin
 
 MISSING_VALUE = -999.0
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -20,21 +21,15 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 def standard_scaling(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Fill gaps with -999, then scale to mean 0 and population deviation 1."""
-    filled = rows.selectExpr(*keys, *[f"nvl({name}, {MISSING_VALUE}d) as {name}" for name in columns])
-    return filled.groupBy(*keys).agg(
-        F.lit([MISSING_VALUE] * len(columns)).alias("fill"),
-        _per_column("if(min({0}) = max({0}), min({0}), avg({0}))", columns).alias("centre"),
-        _per_column("if(min({0}) = max({0}), 1d, stddev_pop({0}))", columns).alias("scale"),
-    )
+    filled = each_value(rows, keys, columns).fillna(MISSING_VALUE, "value")
+    moments = _per_column(filled, keys, "min(value) low", "max(value) high", "avg(value) mean", "stddev_pop(value) sd")
+    return _gathered(moments, keys, f"{MISSING_VALUE}d", "if(low < high, mean, low)", "if(low < high, sd, 1d)")
 
 
 def range_scaling(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Scale to the range from 0 to 1 and leave gaps as they are."""
-    return rows.groupBy(*keys).agg(
-        _per_column("double(null)", columns).alias("fill"),
-        _per_column("min({0})", columns).alias("centre"),
-        _per_column("if(min({0}) = max({0}), 1d, max({0}) - min({0}))", columns).alias("scale"),
-    )
+    extremes = _per_column(each_value(rows, keys, columns), keys, "min(value) low", "max(value) high")
+    return _gathered(extremes, keys, "double(null)", "low", "if(low < high, high - low, 1d)")
 
 
 def robust_scaling(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -54,9 +49,7 @@ def robust_scaling(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
         .groupBy(series)
         .agg(F.max("fill").alias("fill"), *quantiles_of_running_total("value", "copies", QUARTILES))
     )
-    entry = F.expr("struct(position, fill, median as centre, if(q3 > q1, q3 - q1, 1d) as scale)")
-    gathered = quartiles.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return gathered.select(*keys, "entries.fill", "entries.centre", "entries.scale")
+    return _gathered(quartiles, keys, "fill", "median", "if(q1 < q3, q3 - q1, 1d)")
 
 
 def apply_scaling(
@@ -70,11 +63,24 @@ def apply_scaling(
     return attach(rows, scaling, keys, how).withColumns(scaled).select(rows.columns)
 
 
+def each_value(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Return a row per ``value``, with its column's ``position``.
+
+    Aggregating by position keeps the generated code small; one aggregate per column is many times slower.
+    """
+    return rows.select(*keys, F.posexplode(F.array(*columns)).alias("position", "value"))
+
+
 def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Count the ``copies`` of each ``value``, null included, per group and ``position`` of the column."""
-    values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("position", "value"))
-    return values.groupBy(*keys, "position", "value").agg(F.count("*").alias("copies"))
+    return pin(each_value(rows, keys, columns).groupBy(*keys, "position", "value").agg(F.count("*").alias("copies")))
+
 
+def _per_column(values: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    return values.groupBy(*keys, "position").agg(*map(F.expr, aggregates))
 
-def _per_column(template: str, columns: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(template.format(name) for name in columns)})")
+
+def _gathered(per_column: DataFrame, keys: Sequence[str], fill: str, centre: str, scale: str) -> DataFrame:
+    entry = F.expr(f"struct(position, {fill} as fill, {centre} as centre, {scale} as scale)")
+    gathered = per_column.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return gathered.select(*keys, "entries.fill", "entries.centre", "entries.scale")

@@ -15,6 +15,8 @@ from furlong.plans.features import (
     numbered_cards,
     of_specialities,
     past_races,
+    split_features,
+    stored_features,
     with_all_measures,
     with_features,
     with_label,
@@ -98,13 +100,13 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the numeric features by each speciality's training rows."""
-    scaled = _standardised(training_set(spark, data_dir))
+    scaled = _standardised(split_features(_history(spark, data_dir)))
     return scaled.select(*_LINE, "held_out", *NUMERIC_FEATURES)
 
 
 def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the numeric features by each speciality's median and interquartile range."""
-    rows = training_set(spark, data_dir).select(*_LINE, *NUMERIC_FEATURES)
+    rows = stored_features(_history(spark, data_dir)).select(*_LINE, *NUMERIC_FEATURES)
     scaling = robust_scaling(rows, BY_SPECIALITY, NUMERIC_FEATURES)
     return apply_scaling(rows, scaling, BY_SPECIALITY, NUMERIC_FEATURES)
 
@@ -140,7 +142,7 @@ def polynomial_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def rival_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the numeric distances between the standardised runners of each past race."""
     history = _history(spark, data_dir).withColumn("runner", F.col("numero"))
-    return rivals.numeric_distances(_standardised(labelled_features(history, "runner", *RACE_KEY)))
+    return rivals.numeric_distances(_standardised(split_features(history, "runner", *RACE_KEY)))
 
 
 def rival_distances_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +159,6 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "runner_history")
 
 
-def _standardised(features: DataFrame) -> DataFrame:
-    rows = hold_out_last(features)
+def _standardised(rows: DataFrame) -> DataFrame:
     scaling = standard_scaling(rows.where("not held_out"), BY_SPECIALITY, NUMERIC_FEATURES)
     return apply_scaling(rows, scaling, BY_SPECIALITY, NUMERIC_FEATURES)

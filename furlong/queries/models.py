@@ -16,8 +16,9 @@ from furlong.learning.families import Parameters
 from furlong.learning.models import fit_models
 from furlong.learning.studies import hinge_baseline, runner_clusters
 from furlong.learning.terms import term_report
-from furlong.plans.features import labelled_features
-from furlong.plans.splits import BY_SPECIALITY, hold_out_last
+from furlong.plans.evaluation import prediction_quality
+from furlong.plans.features import labelled_features, split_features
+from furlong.plans.splits import BY_SPECIALITY
 from furlong.session import pin
 from furlong.sources.parameters import chosen_classifiers, parameter_registry, parameter_values
 from furlong.sources.tables import read_table, read_tables
@@ -94,6 +95,11 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_models(*inputs, Workspace.scratch(spark))
 
 
+def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate every trained model on the held-out runners: accuracy, hit rate, recall and ROC area."""
+    return prediction_quality(train_models(spark, data_dir), ["classifier", "specialite"])
+
+
 def search_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, save and test each classifier family's best settings per speciality."""
     return search_models(_history(spark, data_dir), Workspace.scratch(spark))
@@ -101,12 +107,12 @@ def search_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the ridge classifier together with its feature preparation."""
-    return validation.cross_validate(labelled_features(_history(spark, data_dir)), "ridgeclassifier")
+    return validation.cross_validate(split_features(_history(spark, data_dir)), "ridgeclassifier")
 
 
 def learning_curve(spark: SparkSession, data_dir: str, classifier: str = "ridgeclassifier") -> DataFrame:
     """Show how a classifier's accuracy changes as it gets more history."""
-    return validation.learning_curve(labelled_features(_history(spark, data_dir)), classifier)
+    return validation.learning_curve(split_features(_history(spark, data_dir)), classifier)
 
 
 def predict_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +162,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hold_out_last(labelled_features(_history(spark, data_dir))).where("not held_out")
+    return split_features(_history(spark, data_dir)).where("not held_out")
 
 
 def _family(spark: SparkSession, data_dir: str, classifier: str, parameters: Parameters | None = None) -> DataFrame:

@@ -57,6 +57,11 @@ SCORE_BY_TRACK_SQL = f"""
         using (race_date, reunion, course)
     group by index_classifier, hippo_code, discipline"""
 
+DISTINCT_CLASSIFIERS_SQL = """
+    select folder, index_classifier, count(*) as picks, count(distinct (race_date, reunion, course)) as races,
+           min(race_date) as first_day, max(race_date) as last_day
+    from picks group by all"""
+
 CAP_PICKS_PER_RACE_SQL = """
     select *, (count(*) over (partition by folder, index_classifier, race_date, reunion, course))::int race_picks
     from picks where place = 1 qualify race_picks <= 3"""

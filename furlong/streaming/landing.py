@@ -72,23 +72,25 @@ class Landing:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows that a stream has seen, a folder per batch, so that a repeated batch only replaces itself.
+    """Rows that a stream has seen, in a folder per race month and batch.
 
-    Files are sorted by race day, which lets a reader skip those without the days that it wants.
+    A repeated batch only replaces itself, and looking up some days touches only their months.
     """
 
     path: str
     columns: Columns
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Make the rows the whole content of a batch."""
-        ordered = rows.repartitionByRange("race_date", F.xxhash64(*self.columns))
-        self._table.at(f"{batch_id:012d}").write(ordered, "overwrite")
+        """Store the rows of a batch."""
+        self._table.replace(rows.withColumn("batch", F.lit(f"{batch_id:012d}")))
 
     def read(self, spark: SparkSession, days: Sequence[date] | None = None) -> DataFrame:
-        """Read all batches, with a column ``batch`` that sorts in their order."""
-        return self._table.read(spark, days)
+        """Read some or all days, with a column ``batch`` that sorts in the order of the batches."""
+        if days is None:
+            return self._table.read(spark)
+        months = [self._table.at(month) for month in sorted({day.replace(day=1) for day in days})]
+        return self._table.read_folders(spark, [month.path for month in months if month.exists(spark)], days)
 
     @property
     def _table(self) -> FileTable:
-        return FileTable(self.path, {"batch": "string", **self.columns}, ("batch",), ("race_date",))
+        return FileTable(self.path, {"batch": "string", **self.columns}, ("month", "batch"), ("race_date",))

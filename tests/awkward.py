@@ -23,6 +23,7 @@ from tests.building import (
 )
 
 AWKWARD_NAMES = ['O"NEIL; JR', "BACK\\SLASH\\", ' \\" ', "TWO\nLINES", "CR\rAND\r\nLF", "ÉTÉ 🐎 ", "0", "", '"', "#1"]
+AWKWARD_FOLDERS = ["", "essai été/2", " 3  2024", "12345 7", "~", "a*%41"]
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -168,7 +169,7 @@ def _picks() -> list[dict]:
     return [
         *[pick(1), pick(1), pick(2), pick(None, 2), pick(3, 2, place=0), pick(4, 2, nom=None)],
         *[pick(number, index_classifier="", specialite="trot attele") for number in range(1, 5)],
-        *[pick(1, folder=folder) for folder in ("", "essai été/2", " 3  2024", "12345 7", "nothing paid", "~", "a*%41")],
+        *[pick(1, folder=folder) for folder in (*AWKWARD_FOLDERS, "nothing paid")],
     ]
 
 
@@ -177,7 +178,7 @@ def _payouts() -> list[dict]:
         *[payout(1, 1.5), payout(1, 1.5), payout(1, 1.7), payout(1, 6.0, pari="E_SIMPLE_GAGNANT")],
         *[payout(2, nan), payout(3, 2.0, 2, pari=None), payout(None, 9.0, 2), payout(4, None, 2)],
         *[payout(2, 3.0, specialite="poney"), payout(2, 8.0, specialite="obstacle", pari="E_SIMPLE_GAGNANT")],
-        *[payout(1, 1.1, folder=folder) for folder in ("", "essai été/2", " 3  2024", "12345 7", "~", "a*%41")],
+        *[payout(1, 1.1, folder=folder) for folder in AWKWARD_FOLDERS],
     ]
 
 
@@ -201,7 +202,8 @@ def archive_line(**fields: str) -> str:
 def _archive() -> list[dict]:
     texts = [
         *["date;reunion", "", "   ", archive_line(), archive_line()],
-        *[archive_line(f5=name) for name in ('"A;""B"" "', "BACK\\", '""', '"OPEN', " SPACED ", '"' + "x" * 9_000 + '"')],
+        *[archive_line(f5=name) for name in ('"A;""B"" "', "BACK\\", '""', '"OPEN', " SPACED ")],
+        archive_line(f5='"' + "x" * 9_000 + '"'),
         *[archive_line(f0=text) for text in ("2020-02-30", "2020-1-31", "")],
         *[archive_line(f6=text) for text in ("-3.0", "3.5", "3.00", " 3", "2147483648", "")],
         *[archive_line(f7=text) for text in ("4,5", "nan", "inf", "1e999", "4.5d")],

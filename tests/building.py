@@ -83,7 +83,8 @@ def field_of(*entrants) -> dict:
 
 def bet(kind: str | None, *entries: tuple) -> dict:
     """Return one bet of a dividend document from pairs of cents and runner codes."""
-    return {"typePari": kind, "rapports": [{"dividendePourUnEuro": cents, "combinaison": codes} for cents, codes in entries]}
+    dividends = [{"dividendePourUnEuro": cents, "combinaison": codes} for cents, codes in entries]
+    return {"typePari": kind, "rapports": dividends}
 
 
 def pick(numero: int | None, course: int = 1, **columns) -> dict:
@@ -97,7 +98,9 @@ def payout(numero: int | None, rapport: float | None, course: int = 1, **columns
     return pick(numero, course, **{"pari": "E_SIMPLE_PLACE", "rapport": rapport, **columns})
 
 
-def runners(count: int, specialite: str = "plat", first_id: int = 0, seed: int = 0, tracks: str = "AAABBC") -> list[dict]:
+def runners(
+    count: int, specialite: str = "plat", first_id: int = 0, seed: int = 0, tracks: str = "AAABBC"
+) -> list[dict]:
     """Return runner lines in races of eight, in which short odds tend to win."""
     random, lines = np.random.default_rng(seed), []
     for race_no in range(-(-count // 8)):

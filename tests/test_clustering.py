@@ -69,6 +69,10 @@ def xy(points):
     return points[["x", "y"]].to_numpy()
 
 
+def assert_nearest_of(points, centres):
+    np.testing.assert_allclose(points.sq_distance, distances(xy(points), centres).min(axis=1) ** 2, atol=1e-12)
+
+
 def assert_finds_shapes(points, shapes, column="cluster"):
     assert partition(points[column]) == partition(np.arange(len(points)) % shapes)
 
@@ -97,7 +101,7 @@ def test_bandwidths_are_within_two_per_cent(sets, per_set):
 def assert_settled_kmeans(points):
     centres = points.groupby("cluster")[["centre_x", "centre_y"]].first()
     assert list(centres.index) == list(range(min(3, len(np.unique(xy(points), axis=0)))))
-    np.testing.assert_allclose(points.sq_distance, distances(xy(points), centres.to_numpy()).min(axis=1) ** 2, atol=1e-12)
+    assert_nearest_of(points, centres.to_numpy())
     recentred = ((xy(points) - points.groupby("cluster")[["x", "y"]].transform("mean")) ** 2).to_numpy().sum()
     assert recentred >= 0.99 * points.sq_distance.sum()
 
@@ -239,7 +243,8 @@ def test_birch_merges_tight_subclusters_by_ward(sets, per_set):
     found = per_set(birch(sets))
     for points in found.values():
         subclusters = points.groupby("subcluster")
-        np.testing.assert_allclose(points[["centre_x", "centre_y"]], subclusters[["x", "y"]].transform("mean"), atol=1e-12)
+        centres = subclusters[["x", "y"]].transform("mean")
+        np.testing.assert_allclose(points[["centre_x", "centre_y"]], centres, atol=1e-12)
         assert subclusters[["x", "y"]].var(ddof=0).sum(axis=1).max() <= 0.25
         assert (subclusters.point_id.transform("min") == points.subcluster).all()
         assert (points.groupby("cluster").point_id.transform("min") == points.cluster).all()
@@ -290,14 +295,14 @@ def test_affinity_propagation_assigns_points_to_their_nearest_exemplar(sets, per
     for points in found.values():
         exemplars = points[points.point_id == points.exemplar]
         assert set(exemplars.point_id) == set(points.exemplar)
-        np.testing.assert_allclose(points.sq_distance, distances(xy(points), xy(exemplars)).min(axis=1) ** 2, atol=1e-12)
+        assert_nearest_of(points, xy(exemplars))
     assert_finds_shapes(found[FEW_BLOBS], 3)
     assert_finds_shapes(found[BLOBS], 3)
 
 
 def test_comparison_counts_and_adjusted_rand_index(spark):
     labellings = {"kmeans": [0, 0, 1, 1], "renamed": [7, 7, 3, 3], "finer": [0, 0, 1, NOISE], "crossed": [0, 1, 0, 1]}
-    rows = [(name, 1, point, cluster, 0.5) for name, labels in labellings.items() for point, cluster in enumerate(labels)]
+    rows = [(name, 1, *labelled, 0.5) for name, labels in labellings.items() for labelled in enumerate(labels)]
     labels = small_frame(spark, rows, "method string, set_id long, point_id long, cluster long, fit_seconds double")
     found = {row.method: row[2:7] for row in compare_labels(labels).collect()}
     assert found == {

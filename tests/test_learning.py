@@ -5,6 +5,9 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from furlong.learning import passes, training
 from furlong.learning.boosting import Boosting
@@ -13,8 +16,10 @@ from furlong.learning.linear import L1_SHARES, Linear, Ridge
 from furlong.learning.losses import LOSSES, loss_and_slope
 from furlong.learning.models import fit_models
 from furlong.learning.network import ACTIVATIONS, Network
+from furlong.learning.stages import FeaturePreparation, RunnerFeatures
 from furlong.learning.store import ModelStore
 from furlong.learning.trees import Forest
+from furlong.plans.evaluation import prediction_quality
 from furlong.plans.features import labelled_features
 from furlong.plans.scaling import robust_scaling
 from furlong.plans.splits import BY_SPECIALITY, hold_out_last
@@ -258,6 +263,23 @@ def test_runner_clusters_are_a_settled_kmeans(spark, small_dir):
     np.testing.assert_allclose(found.holdout_score, -found.sq_distance[~known].sum())
 
 
+def test_prediction_quality_equals_brute_force(fitted, split, scored):
+    quality = prediction_quality(fitted.score(split.where("held_out"), ["label"]), ["model"]).collect()
+    assert len(quality) == len(ESTIMATORS)
+    for row in quality:
+        own = scored[row.model].query("held_out")
+        assert (row.tips, row.hits) == (own.prediction.sum(), (own.prediction * own.label).sum())
+        assert (row.accuracy, row.roc_area) == pytest.approx(((own.prediction == own.label).mean(), roc_area(own)))
+
+
+def test_the_preparation_works_in_a_saved_spark_ml_pipeline(spark, made_up_dir, tmp_path):
+    history = hold_out_last(read_table(spark, made_up_dir, "runner_history"))
+    stages = [RunnerFeatures(), FeaturePreparation(), LogisticRegression(maxIter=5)]
+    Pipeline(stages=stages).fit(history.where("not held_out")).save(str(tmp_path / "model"))
+    predicted = PipelineModel.load(str(tmp_path / "model")).transform(history.where("held_out"))
+    assert BinaryClassificationEvaluator().evaluate(predicted) > 0.7
+
+
 @pytest.mark.parametrize(
     ("classifier", "parameters"),
     [

@@ -26,7 +26,8 @@ def test_similar_runners_are_exact(spark, request, data):
     found = neighbours.similar_runners(spark, data_dir).toPandas().sort_values(["line_id", "neighbour_no"])
     for cards, candidates, matrix in card_distances(data_dir):
         own, nearest = found[found.line_id.isin(cards.line_id)], nearest_first(matrix)[:, :3]
-        np.testing.assert_array_equal(own[["neighbour_id", "label"]], candidates[["line_id", "label"]].take(nearest.ravel()))
+        expected = candidates[["line_id", "label"]].take(nearest.ravel())
+        np.testing.assert_array_equal(own[["neighbour_id", "label"]], expected)
         np.testing.assert_allclose(own.distance, np.take_along_axis(matrix, nearest, axis=1).ravel(), atol=1e-9)
         found = found.drop(own.index)
     assert found.empty
@@ -76,7 +77,8 @@ def test_the_metric_search_rates_all_names_and_saves_the_best(spark, awkward_dir
     (best,) = found[found.is_best].itertuples()
     assert best.cv_accuracy == found.cv_accuracy.max()
     saved = parameter_values(read_parameter_folder(spark, workspace.parameters)).collect()
-    assert {row.param: row.value_text or row.value_number for row in saved} == {"metric": best.metric, "n_neighbors": best.k}
+    parameters = {row.param: row.value_text or row.value_number for row in saved}
+    assert parameters == {"metric": best.metric, "n_neighbors": best.k}
 
     rows, accuracies = history_of(awkward_dir).query("not held_out and specialite == 'plat'"), []
     for fold, rated in rows.groupby("fold"):

@@ -24,7 +24,10 @@ def landing(tmp_path):
 
 @pytest.fixture
 def deliver(spark, landing, awkward_dir):
-    return lambda table, condition="true": landing.deliver(table, read_table(spark, awkward_dir, table).where(condition))
+    def deliver_rows(table, condition="true"):
+        landing.deliver(table, read_table(spark, awkward_dir, table).where(condition))
+
+    return deliver_rows
 
 
 def run_until_stopped(monkeypatch, method, path_part, job):
@@ -88,7 +91,7 @@ def test_picks(spark, landing, deliver, workspace, awkward_dir):
 def test_scores(spark, landing, deliver, workspace, awkward_dir, monkeypatch):
     deliver("payouts", "rapport = 1.5")
     deliver("picks", "course = 1")
-    run_until_stopped(monkeypatch, "write", "days", lambda: follow_scores(spark, landing, workspace))
+    run_until_stopped(monkeypatch, "replace", "days", lambda: follow_scores(spark, landing, workspace))
     deliver("payouts")
     deliver("picks")
     assert_same_rows(follow_scores(spark, landing, workspace), run_sql(streams_sql.STREAM_SCORE_SQL, awkward_dir))

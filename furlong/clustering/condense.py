@@ -57,7 +57,7 @@ class Condensed:
     def solve(self, method: Callable[..., dict], columns: str, links: DataFrame | None = None) -> DataFrame:
         """Return ``set_id``, ``node`` and the columns that a method computes from each set's nodes.
 
-        The method gets the nodes in order and, if there are links, the matrix of their weights.
+        The method gets the nodes in order and, if there are links, their weights as a symmetric matrix.
         """
         ship_package(self.nodes.sparkSession)
         schema = f"set_id long, node long, {columns}"
@@ -69,7 +69,7 @@ class Condensed:
             nodes, weights = nodes.sort_by("node"), np.zeros((len(nodes), len(nodes)))
             ends = (np.searchsorted(values(nodes, "node"), values(own_links, end)) for end in ("src", "dst"))
             weights[tuple(ends)] = values(own_links, "weight")
-            return result(nodes, weights)
+            return result(nodes, (weights + weights.T) / 2)
 
         per_set = spread_groups(self.nodes, ["set_id"])
         if links is None:

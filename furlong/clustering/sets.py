@@ -57,8 +57,9 @@ class PointSets:
         return tuple(concurrently(self.points.sparkSession, lambda: self.neighbours(k), lambda: self.condensed))
 
     def node_links(self, k: int = NEIGHBOURS) -> DataFrame:
-        """Return the links between the nodes of the condensed sets."""
-        return self.groundwork(k)[1].links(self.links(k))
+        """Return how many neighbour links lead from each node of the condensed sets to each other."""
+        neighbours, condensed = self.groundwork(k)
+        return condensed.links(neighbours.selectExpr("set_id", "point_id src", "neighbour_id dst", "1L weight"))
 
     def bandwidths(self, quantile: float = BANDWIDTH_QUANTILE) -> DataFrame:
         """Return each set's mean distance from a point to its ``k``-th nearest, the quantile of its ``n``."""

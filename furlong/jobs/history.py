@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from furlong.days import days_of
 from furlong.jobs.ingest import check_write_mode
+from furlong.operators.skew import use_all_cores
 from furlong.plans.features import of_specialities
 from furlong.plans.history import last_copies, merge_outcomes, with_line_ids, without_races
 from furlong.schemas import RUNNER_COLUMNS
@@ -46,7 +47,7 @@ def compact_history(history: DataFrame, workspace: Workspace) -> DataFrame:
 
 def import_archive(lines: DataFrame, workspace: Workspace, kind: str = HISTORY_FILES) -> DataFrame:
     """Return the archived lines that fit the schema as runner rows, and quarantine the others."""
-    parsed = pin(parse_lines(lines, kind))
+    parsed = pin(parse_lines(use_all_cores(lines, "line_id"), kind))
     workspace.quarantine.add(refused_lines(parsed))
     outcome = F.col("outcome")
     counts = parsed.agg(

@@ -17,6 +17,7 @@ from furlong.learning.examples import Examples
 from furlong.schemas import NUMERIC_FEATURES
 
 MIN_VARIANCE = 0.05
+_SCALING_BITS = 38
 
 # Factors are numbered: the numeric features, the track, the shoeings. The product of two different
 # tracks is always 0, so a term involves at most one track, and one factor number serves them all.
@@ -36,6 +37,12 @@ class Scaling:
     centre: np.ndarray
     scale: np.ndarray
 
+    @classmethod
+    def settled(cls, fill: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> Scaling:
+        """Drop the last digits, which depend on the order of summing and which descent would magnify."""
+        grain = np.ldexp(1.0, np.frexp(scale)[1] - _SCALING_BITS)
+        return cls(*[np.rint(statistic / grain) * grain for statistic in (fill, centre, scale)])
+
     def factors(self, examples: Examples) -> np.ndarray:
         """Return a row per factor and, last, the constant. The track's row is 1 throughout."""
         factors = np.ones((FACTORS + 1, len(examples)))

@@ -157,7 +157,7 @@ class Training:
             lambda: per_group(self.rows.groupBy(self.keys).agg(F.count("*"), F.sum("label"))),
             lambda: per_group(scaling(self.rows, self.keys, NUMERIC_FEATURES)),
         )
-        return [Group(key, *counts[key], Scaling(*np.array(scalings[key], float))) for key in sorted(counts)]
+        return [Group(key, *counts[key], Scaling.settled(*np.array(scalings[key]))) for key in sorted(counts)]
 
     def _pack_blocks(self) -> DataFrame:
         sizes = [group.rows for group in self.groups]

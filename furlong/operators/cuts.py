@@ -58,10 +58,10 @@ class Cuts:
 
     def reach(self, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the pairs of a vector's position and a part that may hold something within its radius."""
-        visitors = {1: np.arange(len(vectors))}
+        visitors, heights = {1: np.arange(len(vectors))}, self.normals @ vectors.T
         for node in range(1, self.parts):
             rows = visitors.pop(node)
-            margins = _project(vectors[rows], self.normals[node]) - self.offsets[node]
+            margins = heights[node, rows] - self.offsets[node]
             visitors[2 * node] = rows[margins <= radii[rows]]
             visitors[2 * node + 1] = rows[margins >= -radii[rows]]
         counts = [len(rows) for rows in visitors.values()]

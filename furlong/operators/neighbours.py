@@ -153,15 +153,7 @@ class _Search:
     def _rank(
         self, space: int, points: np.ndarray, hosts: np.ndarray, own: tuple, bounds: pa.ListArray | None
     ) -> Iterator[_Hits]:
-        # A matrix product gives all squared distances quickly but not to the last digit, so it only
-        # shortlists; the shortlisted pairs are measured again exactly.
-        point_norms, host_norms = np.einsum("ij,ij->i", points, points), np.einsum("ij,ij->i", hosts, hosts)
-        beyond_norm = (-2 * points) @ hosts.T
-        beyond_norm += host_norms
-        beyond_norm[own] = np.nan
-        bound = np.sqrt(np.abs(self._kth(beyond_norm) + point_norms)) if bounds is None else _bound(bounds, 0)
-        limit = (bound + _TIE) ** 2 - point_norms + 1e-13 * (point_norms + host_norms.max())
-        query, member = np.divmod(np.flatnonzero(beyond_norm <= limit[:, None]), len(hosts))
+        query, member = self._shortlist(points, hosts, own, None if bounds is None else _bound(bounds, 0))
         yield self._best(query, member, _pair_distances(points, hosts, query, member), 0)
 
         further = self.further_metrics(space, points, hosts) if self.further_metrics else []
@@ -176,10 +168,28 @@ class _Search:
             wanted[tied] = _ranks(query[tied]) < self.k
             yield self._best(query[wanted], member[wanted], distance[wanted].astype(float), metric)
 
+    def _shortlist(self, points: np.ndarray, hosts: np.ndarray, own: tuple, bound: np.ndarray | None) -> tuple:
+        """Return all pairs that may be within the bound, by default the k-th distance among these hosts.
+
+        A single-precision matrix product gives all squared distances quickly. Each is lowered by the most
+        that rounding can have added, so no true neighbour is lost.
+        """
+        origin = hosts[len(hosts) // 2]
+        points, hosts = (points - origin).astype(np.float32), (hosts - origin).astype(np.float32)
+        error = (points.shape[1] + 8) * np.finfo(np.float32).eps
+        point_norms, host_norms = ((1 - error) * np.einsum("ij,ij->i", side, side) for side in (points, hosts))
+        beyond_norm = (-2 * points) @ hosts.T
+        beyond_norm += host_norms
+        beyond_norm[own] = np.nan
+        if bound is None:
+            bound = np.sqrt(np.abs(self._kth(beyond_norm) + (1 + 8 * error) * point_norms)) * (1 + 4 * error)
+        limit = ((bound + _TIE) ** 2 - point_norms).astype(np.float32)
+        return np.divmod(np.flatnonzero(beyond_norm <= limit[:, None]), len(hosts))
+
     def _kth(self, distances: np.ndarray) -> np.ndarray:
         if distances.shape[1] <= self.k:
             return np.full(len(distances), np.inf)
-        return np.nan_to_num(np.partition(distances, self.k - 1, axis=1)[:, self.k - 1], nan=np.inf)
+        return np.nan_to_num(np.partition(distances, self.k - 1, axis=1)[:, self.k - 1].astype(float), nan=np.inf)
 
     def _best(self, query: np.ndarray, member: np.ndarray, distance: np.ndarray, metric: int) -> _Hits:
         """Keep the first ``k`` of each query among pairs that are ordered by query and member."""

@@ -133,7 +133,7 @@ def _salt(
     salt_count = F.coalesce(_SALTS, F.lit(1))
     # Equal rows can only be told apart by position. Pinning fixes that position, so a retried task
     # sends every row to the same place as its first attempt did.
-    numbered = pin(rows.withColumn(_SALT, F.xxhash64(F.monotonically_increasing_id())))
+    numbered = pin(rows).withColumn(_SALT, F.xxhash64(F.monotonically_increasing_id()))
     dealt = numbered.join(hot, keys, "left").withColumn(_SALT, F.pmod(_SALT, salt_count))
     copied = side.join(hot, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return dealt.drop(_SALTS), copied.drop(_SALTS), [*keys, _SALT]

@@ -218,11 +218,10 @@ def test_boosting_votes_follow_from_the_weighted_errors(fitted, scored, terms_an
 
 def test_models_do_not_depend_on_storage_or_on_held_out_labels(split, fitted, monkeypatch):
     monkeypatch.setattr(training, "BLOCK_ROWS", 250)
-    chosen = {name: ESTIMATORS[name] for name in ("ridge", "tree", "forest", "boosted", "logistic")}
+    monkeypatch.setattr(passes, "FAN_IN", 4)
     altered = split.withColumn("label", (split.label + split.held_out.cast("int")) % 2).repartition(5)
-    refitted = fit_models(altered.where("not held_out"), BY_SPECIALITY, lambda _: chosen)
-    original = fitted.only(lambda _, name: name in chosen)
-    assert_same_rows(refitted.score(altered, ["line_id"]), original.score(split, ["line_id"]), 1e-6)
+    refitted = fit_models(altered.where("not held_out"), BY_SPECIALITY, lambda _: ESTIMATORS)
+    assert_same_rows(refitted.score(altered, ["line_id"]), fitted.score(split, ["line_id"]), 0)
 
 
 def test_saved_models_score_exactly_alike_and_replace_only_their_own(spark, fitted, split, tmp_path):

@@ -22,6 +22,7 @@ from furlong.queries.catalogue import named_queries
 from furlong.schemas import chosen_specialities
 from furlong.session import build_session
 from furlong.sources.archive import read_lines
+from furlong.sources.file_table import WRITE_MODES
 from furlong.sources.parameters import chosen_classifiers, read_parameter_folder
 from furlong.sources.tables import read_table
 from furlong.sources.warehouse import WAREHOUSE_TABLES
@@ -54,7 +55,7 @@ _OPTIONS = {
     "--last": {"type": _day, "help": "last run day, to catch up on several"},
     "--specialities": {"help": "comma-separated; all four by default"},
     "--folder": {"help": "run folder, such as '03 2023'"},
-    "--mode": {"choices": ingest.WRITE_MODES, "default": "append"},
+    "--mode": {"choices": WRITE_MODES, "default": "append"},
     "--dry-run": {"action": "store_true", "help": "show the rows and write nothing"},
     "--max-days": {"type": int, "help": "stop after this many days"},
     "--retry-failed": {"action": "store_true", "help": "try days without a usable programme again"},

@@ -20,14 +20,15 @@ from furlong.clustering.agglomeration import WARD, agglomerate
 from furlong.clustering.points import coordinates
 from furlong.operators.arrow import first_value, values
 from furlong.operators.cells import CELL_KEY, Cells, Vectors
+from furlong.operators.components import follow_renamings
 from furlong.operators.skew import attach, spread_groups
+from furlong.operators.unions import union_all
 from furlong.session import pin, ship_package
 
 MAX_NODES = 1_024
 
 PLANE = Vectors(("x", "y"), 2, lambda _, rows: coordinates(rows))
 
-_NODE_COLUMNS = ("set_id", "node", "weight", "x", "y", "scatter")
 _MERGED_SCHEMA = "set_id long, member long, node long, weight long, x double, y double, scatter double"
 
 # One step keeps at least this share of a cell's nodes, so that merges stay local.
@@ -85,22 +86,26 @@ class Condensed:
 def condense(points: DataFrame, max_nodes: int = MAX_NODES) -> Condensed:
     """Condense each set of points (``point_id``, ``set_id``, ``x``, ``y``) to at most ``max_nodes``."""
     nodes = points.selectExpr("set_id", "point_id as node", "1L as weight", "x", "y", "0d as scatter")
-    owners, any_merged = points.selectExpr("point_id", "set_id", "point_id as node"), False
+    small_enough, steps = [], []
     while True:
         share = F.greatest(0.9 * max_nodes / F.count("*"), F.lit(_LEAST_SHARE_KEPT))
         sizes = nodes.groupBy("set_id").agg(F.when(F.count("*") > max_nodes, share).alias("share_kept"))
         large = pin(sizes.where("share_kept is not null"))
         if large.isEmpty():
-            return Condensed(nodes, owners, any_merged)
-        marked = attach(nodes, large, ["set_id"], "left")
-        crowded = marked.where("share_kept is not null").withColumnsRenamed({"set_id": "space", "node": "id"})
+            small_enough.append(nodes)
+            break
+        small_enough.append(attach(nodes, large, ["set_id"], "left_anti"))
+        crowded = attach(nodes, large, ["set_id"]).withColumnsRenamed({"set_id": "space", "node": "id"})
         cells = Cells(crowded, PLANE, max_nodes).members
         merged = pin(spread_groups(cells, CELL_KEY).applyInArrow(_merge_cell, _MERGED_SCHEMA))
-        untouched = marked.where("share_kept is null").select(*_NODE_COLUMNS)
-        nodes = pin(untouched.unionByName(merged.where("member = node").select(*_NODE_COLUMNS)))
-        moves = merged.where("member != node").selectExpr("member as node", "node as successor")
-        moved = attach(owners, moves, ["node"], "left")
-        owners, any_merged = pin(moved.selectExpr("point_id", "set_id", "nvl(successor, node) as node")), True
+        steps.append(merged.selectExpr("member as point_id", "set_id", "node"))
+        nodes = merged.where("member = node").drop("member")
+
+    unmerged = small_enough[0].selectExpr("node as point_id", "set_id", "node")
+    if not steps:
+        return Condensed(nodes, unmerged, any_merged=False)
+    owners = unmerged.unionByName(follow_renamings(steps, "point_id", "node"))
+    return Condensed(union_all(small_enough), owners, any_merged=True)
 
 
 def _merge_cell(members: pa.Table) -> pa.Table:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.days import days_of
-from furlong.jobs.ingest import check_write_mode
 from furlong.operators.skew import use_all_cores
 from furlong.plans.features import of_specialities
 from furlong.plans.history import last_copies, merge_outcomes, with_line_ids, without_races
 from furlong.schemas import RUNNER_COLUMNS
 from furlong.session import pin
 from furlong.sources.archive import HISTORY_FILES, accepted_lines, parse_lines, refused_lines
+from furlong.sources.file_table import check_write_mode
 from furlong.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)

@@ -30,17 +30,9 @@ from furlong.sources.documents import (
     screen_documents,
     unusable_documents,
 )
-from furlong.sources.file_table import FileTable
+from furlong.sources.file_table import FileTable, check_write_mode
 from furlong.sources.workspace import Workspace
 
-WRITE_MODES = ("append", "overwrite")
-
-
-def check_write_mode(mode: str) -> None:
-    """Refuse anything but append and overwrite."""
-    if mode not in WRITE_MODES:
-        raise ValueError(f"the write mode must be one of {WRITE_MODES}, not {mode!r}")
-
 
 @dataclass(frozen=True)
 class IngestRequest:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.days import days_of
-from furlong.jobs.ingest import check_write_mode
 from furlong.jobs.training import (
     DEFAULT_OPTIONS,
     MAX_REPORT_LINES,
@@ -20,9 +19,9 @@ from furlong.jobs.training import (
     tuned_store,
 )
 from furlong.learning.families import panel
+from furlong.learning.interfaces import Group
 from furlong.learning.models import ModelSet, fit_models
 from furlong.learning.store import ModelStore
-from furlong.learning.training import Group
 from furlong.operators.bounded import collect_bounded
 from furlong.operators.skew import attach
 from furlong.operators.unions import union_all
@@ -32,6 +31,7 @@ from furlong.plans.scoring import MAX_PICKS_PER_RACE, cap_per_race
 from furlong.plans.splits import BY_SPECIALITY, hold_out_at_random
 from furlong.schemas import RACE_KEY, SPECIALITIES
 from furlong.session import pin
+from furlong.sources.file_table import check_write_mode
 from furlong.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)

@@ -7,18 +7,16 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.learning.families import Parameters, estimator
+from furlong.learning.families import Parameters, estimator, standard_estimator
+from furlong.learning.interfaces import Estimator, Group
 from furlong.learning.linear import Linear
 from furlong.learning.losses import LOSSES, row_loss
 from furlong.learning.models import ModelSet, fit_models
 from furlong.learning.store import ModelStore
-from furlong.learning.training import Group
-from furlong.learning.validation import standard_estimator
 from furlong.operators.bounded import collect_bounded
 from furlong.plans.features import of_specialities, split_features
 from furlong.plans.history import with_line_ids
@@ -53,9 +51,9 @@ class TrainingOptions:
 DEFAULT_OPTIONS = TrainingOptions()
 
 
-def runner_lines(spark: SparkSession, files: FileTable, folder: str = "", days: Sequence | None = None) -> DataFrame:
+def runner_lines(spark: SparkSession, files: FileTable, folder: str = "") -> DataFrame:
     """Read a folder's ingested history or cards, numbered in running order, as input for the models."""
-    return with_line_ids(files.at(folder).read(spark, days))
+    return with_line_ids(files.at(folder).read(spark))
 
 
 def tuned_store(workspace: Workspace) -> ModelStore:
@@ -121,7 +119,7 @@ def backtest(
     return returns_by_month(scored.where("prediction = 1").withColumnRenamed("runner", "numero"), payouts)
 
 
-def described_estimators(param_files: DataFrame, options: TrainingOptions) -> dict[tuple[str, str], Any]:
+def described_estimators(param_files: DataFrame, options: TrainingOptions) -> dict[tuple[str, str], Estimator]:
     """Return the estimator of each chosen speciality and classifier that has a usable parameter file."""
     registry = parameter_registry(param_files, options.classifiers)
     entries = collect_bounded(registry, len(SUPPORTED_CLASSIFIERS) * len(SPECIALITIES), "registry entries")
@@ -144,7 +142,7 @@ def described_estimators(param_files: DataFrame, options: TrainingOptions) -> di
     return estimators
 
 
-def fit_described(rows: DataFrame, estimators: Mapping[tuple[str, str], Any]) -> ModelSet:
+def fit_described(rows: DataFrame, estimators: Mapping[tuple[str, str], Estimator]) -> ModelSet:
     """Fit estimators, keyed by speciality and classifier, in the specialities where both labels occur."""
 
     def of_group(group: Group) -> dict:
@@ -164,6 +162,6 @@ def report_accuracy(held_out: DataFrame, by: Sequence[str]) -> None:
         log.info("%s: accuracy %.4f on %d held-out runners", " ".join(names), accuracy, rows)
 
 
-def _from_file(classifier: str, specialite: str, parameters: Parameters) -> Any:
+def _from_file(classifier: str, specialite: str, parameters: Parameters) -> Estimator:
     """A file describes its model in full: unless it says otherwise, a linear model has an intercept."""
     return estimator(classifier, specialite, {"fit_intercept": True, **parameters})

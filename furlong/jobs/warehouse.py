@@ -14,7 +14,7 @@ from furlong.plans.history import with_line_ids
 from furlong.schemas import INPUT_TABLES, RACE_KEY
 from furlong.session import concurrently
 from furlong.sources.quarantine import as_rejects
-from furlong.sources.workspace import Workspace
+from furlong.sources.workspace import Workspace, in_folders
 
 # The rows that each table refuses, because they do not say which runner or race they are about.
 _INCOMPLETE = {
@@ -48,11 +48,6 @@ def load_warehouse(
     return stack(dict(zip(chosen, accounts, strict=True)), "target")
 
 
-def in_folders(rows: DataFrame, folders: Sequence[str] | None) -> DataFrame:
-    """Keep the rows of some run folders, or all rows for None."""
-    return rows if folders is None else rows.where(F.col("folder").isin(list(folders)))
-
-
 def _load_table(name: str, rows: DataFrame, workspace: Workspace) -> DataFrame:
     incomplete = F.expr(_INCOMPLETE[name])
     accepted = rows.where(~incomplete)

@@ -12,6 +12,7 @@ from dataclasses import astuple, dataclass
 import numpy as np
 
 from furlong.learning.histograms import Splits, best_splits, label_histograms
+from furlong.learning.interfaces import Group
 from furlong.learning.passes import Block, Fit, Statistic
 
 
@@ -60,7 +61,7 @@ class Boosting:
         if self.stumps < 1 or self.rate <= 0:
             raise ValueError("boosting needs at least one stump and a positive rate")
 
-    def fit(self, group) -> Fit:
+    def fit(self, group: Group) -> Fit:
         """Fit the group's model. It ends early at a faultless stump or one no better than chance."""
         stumps, log_total = [], np.log(group.rows)
         while group.design.width and len(stumps) < self.stumps:

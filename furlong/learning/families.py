@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from typing import Any
 
 from furlong.learning.boosting import Boosting
+from furlong.learning.interfaces import Estimator, Group
 from furlong.learning.linear import Linear, Ridge
 from furlong.learning.neighbours import Neighbours
 from furlong.learning.network import Network
@@ -88,7 +89,7 @@ _TUNED_SETTINGS = {
 }
 
 
-def estimator(classifier: str, specialite: str | None = None, parameters: Parameters | None = None) -> Any:
+def estimator(classifier: str, specialite: str | None = None, parameters: Parameters | None = None) -> Estimator:
     """Return a family's estimator, with a speciality's tuned settings and then the given parameters.
 
     Raises ValueError for a value that the family cannot work with.
@@ -105,7 +106,17 @@ def estimator(classifier: str, specialite: str | None = None, parameters: Parame
         raise ValueError(f"a parameter of {classifier} has the wrong type: {error}") from error
 
 
-def panel() -> dict[str, Any]:
+def standard_estimator(classifier: str, group: Group, parameters: Parameters | None = None) -> dict[str, Estimator]:
+    """Return the family's estimator for a group whose key starts with the speciality, if it can be fitted.
+
+    Only ridge regression and neighbour votes are defined where all runners have the same label.
+    """
+    if group.has_both_labels or classifier in ("ridgeclassifier", "kneighborsclassifier"):
+        return {classifier: estimator(classifier, group.key[0], parameters)}
+    return {}
+
+
+def panel() -> dict[str, Estimator]:
     """Return the five classifiers that the all-in-one predictor consults, alike in all specialities."""
     return {
         "sgdclassifier": estimator("sgdclassifier", parameters={"loss": "squared_hinge"}),

@@ -9,6 +9,7 @@ from functools import partial
 import numpy as np
 
 from furlong.learning.descent import InverseMoments, dot, minimise, second_moments, symmetric_inverse
+from furlong.learning.interfaces import Group
 from furlong.learning.losses import CORNERED_LOSSES, LOSSES, loss_and_slope
 from furlong.learning.passes import Block, Fit, Statistic
 
@@ -39,16 +40,26 @@ class LinearModel:
         return self.weights @ terms + self.intercept
 
 
-@dataclass(frozen=True, eq=False)
-class Ridge(Statistic):
+@dataclass(frozen=True)
+class Ridge:
     """Least squares on targets of +1 and -1 plus ``alpha`` times the squared weights, in one pass."""
 
     fit_intercept: bool = True
     alpha: float = 1.0
 
-    def fit(self, group) -> Fit:
+    needs_bins = False
+
+    def fit(self, group: Group) -> Fit:
         """Fit the group's model."""
-        return (yield self)
+        return (yield _NormalEquations(self.fit_intercept, self.alpha))
+
+
+@dataclass(frozen=True)
+class _NormalEquations(Statistic):
+    """The exact ridge solution."""
+
+    fit_intercept: bool
+    alpha: float
 
     def measure(self, block: Block) -> np.ndarray:
         """Return one block's normal equations, with their right-hand side as the last row."""
@@ -77,11 +88,13 @@ class Linear:
     max_passes: int = 40
     tolerance: float = 1e-4
 
+    needs_bins = False
+
     def __post_init__(self) -> None:
         if self.loss not in LOSSES or self.penalty not in L1_SHARES:
             raise ValueError(f"unknown loss {self.loss!r} or penalty {self.penalty!r}")
 
-    def fit(self, group) -> Fit:
+    def fit(self, group: Group) -> Fit:
         """Fit the group's model."""
         inverse = yield InverseMoments(damping=max(self.alpha / _LOSS_CURVATURE, 0.01))
         stages = _CORNER_SOFTNESS if self.loss in CORNERED_LOSSES else (0.0,)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from furlong.learning.design import Design
 from furlong.learning.examples import Examples
+from furlong.learning.interfaces import Estimator, Group, Key, Model
 from furlong.learning.neighbours import REACH, NeighbourModel, running_votes
-from furlong.learning.training import Group, Key, ScalingMethod, Training, with_group_numbers
+from furlong.learning.training import ScalingMethod, Training, with_group_numbers
 from furlong.learning.trees import ForestModel
 from furlong.operators.arrow import list_column, split_by, values
 from furlong.operators.bounded import small_frame
@@ -31,7 +31,7 @@ _SCORE_DECIMALS = 11
 _MIXED_GROUPS = 8
 
 # Given a group's models, its terms and its rows, yields the columns that are added to those rows.
-_Evaluation = Callable[[Mapping[str, Any], np.ndarray, pa.RecordBatch], Iterable[pa.RecordBatch]]
+_Evaluation = Callable[[Mapping[str, Model], np.ndarray, pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class ModelSet:
 
     keys: Sequence[str]
     designs: Mapping[Key, Design]
-    models: Mapping[Key, Mapping[str, Any]]
+    models: Mapping[Key, Mapping[str, Model | NeighbourModel]]
     rows: DataFrame | None = None
 
     def only(self, wanted: Callable[[Key, str], bool]) -> ModelSet:
@@ -56,6 +56,10 @@ class ModelSet:
         chosen = {key: models for key, models in chosen.items() if models}
         return replace(self, designs={key: self.designs[key] for key in chosen}, models=chosen)
 
+    def votes(self, key: Key, name: str) -> bool:
+        """Tell whether a model is a vote among the fitted rows rather than a formula."""
+        return isinstance(self.models[key][name], NeighbourModel)
+
     def sizes(self) -> DataFrame:
         """Return each group's number of fitted rows, ``n_fit``, and of terms, ``n_terms``."""
         widths = F.lit(np.array([design.width for design in self.designs.values()] or [0], np.int32))
@@ -89,8 +93,7 @@ class ModelSet:
                 ]
                 yield pa.record_batch(carried.columns + added, [*carry, "model", "score", "prediction", "leaf"])
 
-        computed = self.only(lambda key, name: not isinstance(self.models[key][name], NeighbourModel))
-        voting = self.only(lambda key, name: isinstance(self.models[key][name], NeighbourModel))
+        computed, voting = self.only(lambda key, name: not self.votes(key, name)), self.only(self.votes)
         parts = [computed._map(rows, carry, evaluate, "model string, score double, prediction int, leaf int")]
         return union_all(parts + ([voting._vote(rows, carry, reach)] if voting.models else []))
 
@@ -99,7 +102,7 @@ class ModelSet:
 
         Each task counts for itself, so rating a hundred candidates shuffles next to nothing.
         """
-        if any(isinstance(model, NeighbourModel) for models in self.models.values() for model in models.values()):
+        if self.only(self.votes).models:
             scored = self.score(rows, [*self.keys, "label"])
             counts = scored.selectExpr("*", "1 as rows", "prediction as picked", "int(prediction = label) correct")
         else:
@@ -129,6 +132,7 @@ class ModelSet:
         return numbered.mapInArrow(apply, schema)
 
     def _vote(self, rows: DataFrame, carry: Sequence[str], reach: float) -> DataFrame:
+        """Search once per group, for the most neighbours and all distances wanted, and poll each model."""
         widest, metrics, polls = {}, {}, []
         for group, key in enumerate(self.designs):
             models = self.models[key]
@@ -152,7 +156,7 @@ class ModelSet:
 def fit_models(
     rows: DataFrame,
     keys: Sequence[str],
-    estimators: Callable[[Group], Mapping[str, Any]],
+    estimators: Callable[[Group], Mapping[str, Estimator]],
     scaling: ScalingMethod = standard_scaling,
 ) -> ModelSet:
     """Learn each group's feature preparation from labelled features, and fit the estimators chosen for it."""

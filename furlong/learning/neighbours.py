@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from furlong.learning.descent import second_moments
 from furlong.learning.design import Design
 from furlong.learning.examples import Examples
+from furlong.learning.interfaces import Group
 from furlong.learning.metrics import METRICS, WHITENED_METRICS, Distances
 from furlong.learning.passes import Block, Fit, Statistic
 from furlong.operators.arrow import Rows
@@ -36,35 +37,37 @@ class NeighbourModel:
     threshold = 0.5
 
 
-@dataclass(frozen=True, eq=False)
-class Neighbours(Statistic):
+@dataclass(frozen=True)
+class Neighbours:
     """The share of label 1 among the ``k`` nearest fitted runners."""
 
     k: int = 3
     metric: str = "euclidean"
 
+    needs_bins = False
+
     def __post_init__(self) -> None:
         if self.k < 1 or METRICS.get(self.metric) is None:
             raise ValueError(f"cannot vote among {self.k} neighbours by the distance {self.metric!r}")
 
-    def fit(self, group) -> Fit:
+    def fit(self, group: Group) -> Fit:
         """Return the group's model; only the whitened distances need a pass."""
-        if self.metric in WHITENED_METRICS:
-            return (yield self)
-        return NeighbourModel(self.k, METRICS[self.metric])
+        whitening = (yield _Whitening()) if self.metric in WHITENED_METRICS else ()
+        return NeighbourModel(self.k, METRICS[self.metric], *whitening)
+
+
+class _Whitening(Statistic):
+    """The terms' inverse deviations and whitening axes, from their sample covariance."""
 
     def measure(self, block: Block) -> np.ndarray:
-        """Return one block's second moments."""
         return second_moments(block)
 
-    def conclude(self, total: np.ndarray, rows: int) -> NeighbourModel:
-        """Derive the whitening from the terms' sample covariance."""
+    def conclude(self, total: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
         sums = total[-1, :-1]
         covariance = (total[:-1, :-1] - np.outer(sums, sums) / rows) / max(rows - 1, 1)
         variances, directions = np.linalg.eigh(covariance)
         varying = variances > 1e-10 * variances.max(initial=0)
-        axes = directions[:, varying] / np.sqrt(variances[varying])
-        return NeighbourModel(self.k, self.metric, np.diag(covariance) ** -0.5, axes)
+        return np.diag(covariance) ** -0.5, directions[:, varying] / np.sqrt(variances[varying])
 
 
 def running_votes(

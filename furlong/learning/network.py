@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from furlong.learning.descent import InverseMoments, dot, minimise
+from furlong.learning.interfaces import Group
 from furlong.learning.losses import loss_and_slope
 from furlong.learning.passes import Block, Fit, Statistic
 from furlong.plans.splits import SEED
@@ -61,11 +62,13 @@ class Network:
     alpha: float = 1e-4
     seed: int = SEED
 
+    needs_bins = False
+
     def __post_init__(self) -> None:
         if self.activation not in ACTIVATIONS or self.units < 1:
             raise ValueError(f"cannot build {self.units} hidden units with activation {self.activation!r}")
 
-    def fit(self, group) -> Fit:
+    def fit(self, group: Group) -> Fit:
         """Fit the group's model."""
         inverse = yield InverseMoments(damping=1.0)
         hidden_size = self.units * len(inverse)

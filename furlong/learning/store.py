@@ -55,7 +55,7 @@ class ModelStore:
 
     def write(self, spark: SparkSession, fitted: ModelSet) -> str:
         """Write all models of a set and return their edition. Neighbour models' voters are written first."""
-        voting = fitted.only(lambda key, name: isinstance(fitted.models[key][name], NeighbourModel))
+        voting = fitted.only(fitted.votes)
         edition = uuid.uuid4().hex
         if voting.models:
             voters = with_group_numbers(fitted.rows, self.keys, voting.models).drop("group")

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from itertools import accumulate
-from typing import Any, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furlong.learning.design import (
-    CONSTANT,
-    MIN_VARIANCE,
-    TERM_SUMS_SCHEMA,
-    TRACK,
-    Design,
-    Scaling,
-    term_sums,
-)
+from furlong.learning.design import CONSTANT, MIN_VARIANCE, TERM_SUMS_SCHEMA, TRACK, Design, Scaling, term_sums
 from furlong.learning.examples import Examples
 from furlong.learning.histograms import BinEdges, to_bins
+from furlong.learning.interfaces import Estimator, Group, Key, Model
 from furlong.learning.passes import BLOCK_SCHEMA, Block, Fit, Statistic, pack, run_fits, unpack
 from furlong.operators.arrow import sorted_runs, values
 from furlong.operators.bounded import collect_bounded, small_frame
@@ -40,27 +32,9 @@ ROWS_PER_TASK = 250_000
 MAX_GROUPS = 512
 MAX_TERMS_PER_GROUP = 4_096
 
-Key = tuple
 ScalingMethod = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
 
-@dataclass
-class Group:
-    """What is known about the rows that one set of models is fitted on."""
-
-    key: Key
-    rows: int
-    positives: int
-    scaling: Scaling
-    design: Design | None = None
-    bin_edges: np.ndarray | None = None
-
-    @property
-    def has_both_labels(self) -> bool:
-        """Whether some runners were placed and some were not."""
-        return 0 < self.positives < self.rows
-
-
 def varies_enough(variance: Column) -> Column:
     """Tell whether a term is kept; a variance of exactly the limit must not pass by a rounding error."""
     return variance > MIN_VARIANCE + 1e-13
@@ -114,12 +88,12 @@ class Training:
             varying = self.term_variances().where(varies_enough(F.col("variance")))
             kept = [[] for _ in self.groups]
             for term in collect_bounded(varying, len(self.groups) * MAX_TERMS_PER_GROUP, "varying terms"):
-                kept[term[0]].append(term[1:4])
+                kept[term.group].append((term.first, term.second, term.track))
             for group, terms in zip(self.groups, kept, strict=True):
                 group.design = group.design or _design(group.scaling, terms)
         return {group.key: group.design for group in self.groups}
 
-    def fit(self, estimators: Mapping[Key, Mapping[Hashable, Any]]) -> dict[Key, dict[Hashable, Any]]:
+    def fit(self, estimators: Mapping[Key, Mapping[Hashable, Estimator]]) -> dict[Key, dict[Hashable, Model]]:
         """Fit each group's named estimators, all in the same passes, and return the models likewise."""
         chosen = {
             (number, name): estimator
@@ -129,7 +103,7 @@ class Training:
         designs = self.spark.sparkContext.broadcast(dict(enumerate(self.learn_designs().values())))
         sizes = [group.rows for group in self.groups]
         blocks = self._blocks
-        binned = {number for (number, _), estimator in chosen.items() if getattr(estimator, "needs_bins", False)}
+        binned = {number for (number, _), estimator in chosen.items() if estimator.needs_bins}
         if binned:
             edges = run_fits(blocks, designs, sizes, {(number, None): _ask(BinEdges()) for number in binned})
             for (number, _), group_edges in edges.items():

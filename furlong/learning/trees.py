@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from furlong.learning.histograms import BINS, CRITERIA, Splits, best_splits
+from furlong.learning.interfaces import Group
 from furlong.learning.passes import Block, Fit, Statistic
 from furlong.plans.splits import SEED
 
@@ -75,7 +76,7 @@ class Forest:
             raise ValueError(f"the criterion must be one of {CRITERIA}, not {self.criterion!r}")
         self._terms_per_split(1)
 
-    def fit(self, group) -> Fit:
+    def fit(self, group: Group) -> Fit:
         """Fit the group's model."""
         width, random = group.design.width, np.random.default_rng(self.seed)
         considered = self._terms_per_split(width)

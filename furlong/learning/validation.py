@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.functions.numbers import whole_division
-from furlong.learning.families import Parameters, estimator
+from furlong.learning.families import standard_estimator
 from furlong.learning.models import fit_models
-from furlong.learning.training import Group
 from furlong.operators.ranking import with_runs
 from furlong.operators.skew import attach
 from furlong.plans.splits import FOLDS, other_folds, with_folds
@@ -30,20 +31,10 @@ def folded_rows(split: DataFrame, min_rows: int = 0) -> DataFrame:
     return pin(with_folds(kept))
 
 
-def standard_estimator(classifier: str, group: Group, parameters: Parameters | None = None) -> dict:
-    """Return the family's estimator for a group whose key starts with the speciality, if it can be fitted.
-
-    Only ridge regression and neighbour votes are defined where all runners have the same label.
-    """
-    if group.has_both_labels or classifier in ("ridgeclassifier", "kneighborsclassifier"):
-        return {classifier: estimator(classifier, group.key[0], parameters)}
-    return {}
-
-
 def cross_validate(split: DataFrame, classifier: str) -> DataFrame:
     """Rate a classifier on each fold, with model and feature preparation learned from the other folds."""
     folded = folded_rows(split)
-    fitted = fit_models(other_folds(folded), BY_FOLD, lambda group: standard_estimator(classifier, group))
+    fitted = fit_models(other_folds(folded), BY_FOLD, partial(standard_estimator, classifier))
     mean_accuracy = F.avg("accuracy").over(Window.partitionBy("specialite")).alias("mean_accuracy")
     return (
         fitted.tally(folded)
@@ -64,7 +55,7 @@ def learning_curve(split: DataFrame, classifier: str) -> DataFrame:
 
     keys, folded = [*BY_FOLD, "step"], folded_rows(split, MIN_FOLDED_ROWS)
     stepped = with_runs(other_folds(folded), BY_FOLD, F.col("line_id"), first_step, "step")
-    fitted = fit_models(from_step(stepped, F.col("step")), keys, lambda group: standard_estimator(classifier, group))
+    fitted = fit_models(from_step(stepped, F.col("step")), keys, partial(standard_estimator, classifier))
     on_fitted = fitted.tally(fitted.rows).selectExpr(*keys, "rows as n_fit", "accuracy as train_accuracy")
     on_fold = fitted.tally(from_step(folded, F.lit(1)))
     both = on_fitted.join(on_fold.selectExpr(*keys, "rows as n_valid", "accuracy as valid_accuracy"), keys)

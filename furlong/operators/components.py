@@ -17,7 +17,7 @@ LINKS_PER_CHUNK = 1_000_000
 
 
 def connected_components(
-    links: DataFrame, nearness: Sequence[str] = (), links_per_chunk: int | None = None
+    links: DataFrame, nearness: Sequence[str] = (), links_per_chunk: int = LINKS_PER_CHUNK
 ) -> DataFrame:
     """Return each ``node`` of the links (``src``, ``dst``) with its ``component``, named by its least node.
 
@@ -26,10 +26,9 @@ def connected_components(
     Sorting by the ``nearness`` columns, such as a position, keeps neighbouring links in one chunk.
     """
     ship_package(links.sparkSession)
-    chunk_rows = links_per_chunk or LINKS_PER_CHUNK
 
     def shrink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, chunk_rows):
+        for chunk in _chunks(batches, links_per_chunk):
             nodes, ends = np.unique([values(chunk, "src"), values(chunk, "dst")], return_inverse=True)
             yield pa.record_batch({"node": nodes, "root": nodes[least_connected(len(nodes), *ends.reshape(2, -1))]})
 
@@ -40,12 +39,19 @@ def connected_components(
         steps.append(rooted.groupBy("node").agg(F.min("root").alias("component")))
         shared = rooted.join(steps[-1], "node").where("root != component")
         links, order = pin(shared.selectExpr("root as src", "component as dst").distinct()), ["dst", "src"]
+    return follow_renamings(steps, "node", "component")
 
-    components = steps.pop()
-    for step in reversed(steps):
-        merged = attach(step, components.toDF("component", "merged"), ["component"], "left")
-        components = merged.selectExpr("node", "nvl(merged, component) as component")
-    return components
+
+def follow_renamings(steps: Sequence[DataFrame], old: str, new: str) -> DataFrame:
+    """Return the first of a series of renamings with each new name carried through all later ones.
+
+    The later steps are the smaller, so they are joined first and the largest only once.
+    """
+    followed = steps[-1]
+    for step in reversed(steps[:-1]):
+        onward = attach(step, followed.selectExpr(f"{old} as {new}", f"{new} as _last"), [new], "left")
+        followed = onward.withColumn(new, F.coalesce("_last", new)).select(step.columns)
+    return followed
 
 
 def least_connected(size: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:

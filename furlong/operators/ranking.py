@@ -22,7 +22,7 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str |
     ordered = _sliced(rows, keys, order).sortWithinPartitions(*keys, *order)
     sliced = _with_group(pin(ordered.withColumn("_seat", F.monotonically_increasing_id())), keys)
     spans = sliced.groupBy(_SPAN).agg(F.expr("count(*) as _held"), F.expr("min(_seat) as _first_seat"))
-    numbered = sliced.join(_with_offsets(spans), _SPAN)
+    numbered = attach(sliced, _with_offsets(spans), _SPAN)
     return numbered.selectExpr(*rows.columns, "_before + _seat - _first_seat + 1 as row_no", "group_size")
 
 
@@ -30,10 +30,12 @@ def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], weight: str
 ) -> DataFrame:
     """Add the ``running_total`` of a weight up to and including each row, and its sum ``group_size``."""
-    sliced = _with_group(pin(_sliced(rows, keys, order)), keys)
+    pinned = pin(_sliced(rows, keys, order))
+    sliced = _with_group(pinned, keys)
     spans = sliced.groupBy(_SPAN).agg(F.sum(weight).alias("_held"))
+    slice_per_task = sliced.repartitionById(max(pinned.rdd.getNumPartitions(), 1), "_slice")
     so_far = Window.partitionBy(_SPAN).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totalled = sliced.withColumn("_within", F.sum(weight).over(so_far)).join(_with_offsets(spans), _SPAN)
+    totalled = attach(slice_per_task.withColumn("_within", F.sum(weight).over(so_far)), _with_offsets(spans), _SPAN)
     running_total = F.col("_before") + F.col("_within")
     return totalled.select(*rows.columns, running_total.alias("running_total"), "group_size")
 

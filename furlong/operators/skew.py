@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furlong.session import pin, ship_package, shuffle_partitions
+from furlong.session import pin, ship_package
+from furlong.sources.files import input_file_count
 
 # Nothing larger than this is broadcast.
 BROADCAST_BYTES = 32 * 2**20
@@ -78,13 +79,13 @@ def apply_with_side(
 
 def spread_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows over all tasks for work that is heavy per byte, which Spark would gather in a few."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def use_all_cores(rows: DataFrame, unique: str) -> DataFrame:
     """Deal out rows that come from fewer files than there are cores; larger inputs are left as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique) if not rows.isStreaming and 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, unique) if 0 < input_file_count(rows) < cores else rows
 
 
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:

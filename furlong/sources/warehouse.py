@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.schemas import INPUT_TABLES, RACE_KEY, ddl
+from furlong.sources import files
 from furlong.sources.file_table import FileTable
 
 WAREHOUSE_TABLES = ("picks", "payouts", "race_list")
@@ -53,7 +54,7 @@ class Warehouse:
         spark.sql(
             f"""create table if not exists {self.table_name(name)} ({ddl(INPUT_TABLES[name])})
                 using parquet partitioned by ({ddl(self._units)}) location :path""",
-            args={"path": self._table(name).path},
+            args={"path": files.qualified(spark, self._table(name).path)},
         )
         spark.catalog.recoverPartitions(self.table_name(name))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def follow_history(spark: SparkSession, landing: Landing, workspace: Workspace)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         programmes, runners = concurrently(
-            spark, *[lambda kind=kind: _take_in(batch, batch_id, kind, state) for kind in (PROGRAMMES, RUNNERS)]
+            spark, *[partial(_take_in, batch, batch_id, kind, state) for kind in (PROGRAMMES, RUNNERS)]
         )
         days = days_of(current_documents(programmes.unionByName(runners)))
 

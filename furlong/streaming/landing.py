@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,10 @@ class Landing:
     def replaying(cls, tables: dict[str, DataFrame], batches: int = 3) -> Landing:
         """Copy archived tables, rows unchanged, to a new landing folder that takes several batches to read."""
         spark = next(iter(tables.values())).sparkSession
-        files_per_batch = math.ceil(max(len(rows.inputFiles()) or 1 for rows in tables.values()) / batches)
+        files_per_batch = math.ceil(max(rows.rdd.getNumPartitions() or 1 for rows in tables.values()) / batches)
         landing = cls(scratch_folder(spark, "landing"), files_per_batch)
         file_count = batches * files_per_batch
-        concurrently(spark, *[lambda item=item: landing.deliver(*item, file_count) for item in tables.items()])
+        concurrently(spark, *[partial(landing.deliver, name, rows, file_count) for name, rows in tables.items()])
         return landing
 
     def deliver(self, table: str, rows: DataFrame, file_count: int = 1) -> None:

@@ -65,4 +65,4 @@ def workspace(tmp_path):
 def as_if_huge(monkeypatch):
     """Make small inputs take the paths meant for large ones: no broadcasts, and salted keys."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 40)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)

@@ -176,7 +176,7 @@ def exact_peaks(points, bandwidth):
 
 
 def test_mean_shift_is_exact_when_sets_span_blocks_and_passes(sets, per_set):
-    found = per_set(mean_shift(sets, block_points=200, rim_points=600))
+    found = per_set(mean_shift(sets, block_points=200, rim_points=600, ends_per_step=8))
     assert set(found) == {BLOBS, FEW_BLOBS, RINGS, CLOUD, BAR, LINE}
     for points in found.values():
         peaks = exact_peaks(xy(points), points.bandwidth.iloc[0])

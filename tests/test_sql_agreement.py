@@ -17,12 +17,15 @@ def statement_of(name, query):
 STATED = {name: (query, sql) for name, query in named_queries().items() if (sql := statement_of(name, query))}
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "medium_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, request, name, data):
+def test_query_equals_its_statement(spark, awkward_dir, name):
     query, sql = STATED[name]
-    data_dir = request.getfixturevalue(data)
-    expected = run_sql(sql, data_dir)
+    expected = run_sql(sql, awkward_dir)
     assert expected.num_rows > 0
-    result = query(spark, data_dir)
-    assert_same_rows(result, expected)
+    assert_same_rows(query(spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("name", ["score_detail", "paid_picks", "stratified_folds", "label_encode", "cluster_dbscan"])
+def test_query_is_the_same_with_salting_and_without_broadcasts(spark, awkward_dir, as_if_huge, name):
+    query, sql = STATED[name]
+    assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import time
 from collections.abc import Callable, Sequence
@@ -12,6 +13,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furlong.clustering.comparison import METHODS
+from furlong.clustering.sets import PointSets
 from furlong.days import parse_day, span_of
 from furlong.jobs import backfill, daily, history, ingest, prediction, scoring, search, tracks, training, warehouse
 from furlong.learning.metrics import METRICS
@@ -20,7 +23,7 @@ from furlong.plans.scoring import MAX_PICKS_PER_RACE
 from furlong.plans.splits import TEST_SHARE
 from furlong.queries.catalogue import named_queries
 from furlong.schemas import chosen_specialities
-from furlong.session import build_session
+from furlong.session import build_session, pin
 from furlong.sources.archive import read_lines
 from furlong.sources.file_table import WRITE_MODES
 from furlong.sources.parameters import chosen_classifiers, read_parameter_folder
@@ -47,6 +50,11 @@ def _day(text: str) -> date:
     return parse_day(text, date.today())
 
 
+def _setting(text: str) -> tuple[str, float]:
+    name, value = text.split("=")
+    return name, json.loads(value)
+
+
 _OPTIONS = {
     "--start": {"type": _day, "help": "first day, as ddMMyyyy, ddMMyy, today or yesterday"},
     "--end": {"type": _day, "help": "the day after the last"},
@@ -67,6 +75,8 @@ _OPTIONS = {
     "--cap": {"type": int, "default": MAX_PICKS_PER_RACE, "help": "most picks per race; 0 for no limit"},
     "--poll-seconds": {"type": int, "help": "keep watching instead of ending when caught up"},
     "--output": {"help": "write the result here as Parquet"},
+    "--set": {"type": _setting, "action": "append", "default": [], "help": "a setting, such as radius=0.18"},
+    "method": {"choices": list(METHODS)},
     "archive": {"help": "folder of semicolon files"},
     "landing": {"help": "folder under which new files arrive"},
     "stream": {"choices": [*_STREAMS, "payouts"]},
@@ -267,6 +277,15 @@ def follow(run: _Run) -> DataFrame:
     return _STREAMS[run.arguments.stream](run.spark, landing, run.workspace)
 
 
+@_command("method", "--set")
+def cluster(run: _Run) -> DataFrame:
+    """Cluster the point sets by one method and store the labels."""
+    method, settings = run.arguments.method, dict(run.arguments.set)
+    labelled = pin(METHODS[method](PointSets(run.table("point_sets")), **settings))
+    run.workspace.cluster_labels.at(method).write(labelled, "overwrite")
+    return labelled
+
+
 @_command("name")
 def query(run: _Run) -> DataFrame:
     """Run a ready-made query over the input tables."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.functions.numbers import finite
+from furlong.functions.numbers import is_finite_sql
 from furlong.operators.arrow import values
 from furlong.operators.skew import attach
 
@@ -28,7 +28,7 @@ _GRID_SIDE = 0.05
 
 def finite_points(points: DataFrame) -> DataFrame:
     """Keep the points that have two finite coordinates."""
-    return points.where(finite("x").isNotNull() & finite("y").isNotNull())
+    return points.where(" and ".join(map(is_finite_sql, "xy")))
 
 
 def standardised(points: DataFrame, axes: Mapping[str, str]) -> DataFrame:

@@ -8,9 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_finite_sql(value: str) -> str:
+    """Return the SQL that is true for a finite number; to Spark, NaN is greater than infinity."""
+    return f"abs(double({value})) < double('inf')"
+
+
 def finite(name: str) -> Column:
     """Return a column as a double, with NaN and the infinities turned into null."""
-    return F.expr(f"if(abs(double({name})) < double('inf'), double({name}), null)")
+    return F.expr(f"if({is_finite_sql(name)}, double({name}), null)")
 
 
 def whole_division(dividend: Column, divisor: Column | int) -> Column:

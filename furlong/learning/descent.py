@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -39,6 +40,7 @@ def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
     return (directions / sizes[regular]) @ directions.T
 
 
+@dataclass(frozen=True)
 class InverseMoments(Statistic):
     """The inverse of the terms' damped second moments.
 
@@ -46,11 +48,7 @@ class InverseMoments(Statistic):
     that, which cuts the passes needed from many hundreds to a few dozen.
     """
 
-    def __init__(self, damping: float):
-        self.damping = damping
-
-    def __eq__(self, other: object) -> bool:
-        return isinstance(other, InverseMoments) and other.damping == self.damping
+    damping: float
 
     def measure(self, block: Block) -> np.ndarray:
         """Return one block's second moments."""
@@ -86,8 +84,8 @@ def minimise(
         new_value, new_gradient = yield from objective(point + step)
         if new_value <= value + _SUFFICIENT_DECREASE * slope:
             change = new_gradient - gradient
-            if dot(change, step) > 0:
-                steps.append((step, change))
+            if (curvature := dot(change, step)) > 0:
+                steps.append((step, change, curvature))
             point, value, gradient = point + step, new_value, new_gradient
             recent.append(value)
             step = _next_step(gradient, steps, partial(precondition, point))
@@ -99,18 +97,18 @@ def minimise(
 
 def _next_step(
     gradient: np.ndarray,
-    steps: Sequence[tuple[np.ndarray, np.ndarray]],
+    steps: Sequence[tuple[np.ndarray, np.ndarray, float]],
     precondition: Callable[[np.ndarray], np.ndarray],
 ) -> np.ndarray:
     """Apply the two-loop recursion (Nocedal, 1980) to the remembered steps and gradient changes."""
     direction, shares = -gradient, []
-    for step, change in reversed(steps):
-        shares.append(dot(step, direction) / dot(step, change))
-        direction = direction - shares[-1] * change
+    for step, change, curvature in reversed(steps):
+        shares.append(dot(step, direction) / curvature)
+        direction -= shares[-1] * change
     direction = precondition(direction)
     if steps:
-        step, change = steps[-1]
-        direction *= dot(step, change) / dot(change, precondition(change))
-    for (step, change), share in zip(steps, reversed(shares), strict=True):
-        direction += (share - dot(change, direction) / dot(step, change)) * step
+        _, change, curvature = steps[-1]
+        direction *= curvature / dot(change, precondition(change))
+    for (step, change, curvature), share in zip(steps, reversed(shares), strict=True):
+        direction += (share - dot(change, direction) / curvature) * step
     return direction

@@ -132,6 +132,7 @@ def _measure(
         addressed = sums.withColumn("task", F.floor(F.spark_partition_id() / FAN_IN).cast("int"))
         sums = addressed.repartitionById(tasks, "task").mapInArrow(sum_tasks, _SUMS_SCHEMA)
     try:
+        # At most FAN_IN sums per statistic are left, each the size of a model and not of the data.
         remaining = sums.toArrow().to_batches()
     finally:
         shared.destroy()

@@ -1,4 +1,4 @@
-"""Two studies on the products of the raw measures, and the search for similar past runners."""
+"""Two studies on the products of the raw measures."""
 
 from __future__ import annotations
 
@@ -8,17 +8,14 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from furlong.learning.design import CONSTANT, RescaledDesign, Scaling
 from furlong.learning.linear import Linear
 from furlong.learning.models import ModelSet
 from furlong.learning.training import Training
-from furlong.operators.arrow import Rows, values
 from furlong.operators.bounded import small_frame
-from furlong.operators.cells import Vectors
-from furlong.operators.neighbours import EXACT, nearest_neighbours
 from furlong.operators.unions import stack
 from furlong.plans.features import (
     degree_two_terms,
@@ -27,16 +24,12 @@ from furlong.plans.features import (
     split_features,
     with_all_measures,
 )
-from furlong.plans.scaling import apply_scaling, standard_scaling
 from furlong.plans.splits import BY_SPECIALITY, SEED
 from furlong.schemas import MEASURES, NUMERIC_FEATURES
 from furlong.session import cached, pin
 
 STUDIED_SPECIALITY = "trot_attele"
 
-# Among the 17 scaled features, this reach finds about 97 in 100 of the true neighbours.
-APPROXIMATE_REACH = 0.45
-
 _KMEANS_ATTEMPTS = 10
 _CLUSTERED_SCHEMA = "line_id long, held_out boolean, cluster int, sq_distance double, holdout_score double"
 
@@ -65,7 +58,7 @@ def runner_clusters(history: DataFrame, clusters: int = 3, specialite: str = STU
     vectors = ModelSet(BY_SPECIALITY, {(specialite,): design}, {}).vectors(runners, ["line_id", "held_out"])
     centres = _kmeans_centres(vectors.where("not held_out"), clusters)
 
-    def squared_distance(centre: np.ndarray):
+    def squared_distance(centre: np.ndarray) -> Column:
         squares = F.zip_with("features", F.lit(centre), lambda value, middle: (value - middle) * (value - middle))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
@@ -79,24 +72,6 @@ def runner_clusters(history: DataFrame, clusters: int = 3, specialite: str = STU
     return assigned.withColumn("holdout_score", F.lit(-held_out_cost))
 
 
-def similar_runners(cards: DataFrame, history: DataFrame, k: int, reach: float = EXACT) -> DataFrame:
-    """Find each card's ``k`` nearest training runners of its speciality by the standardised features."""
-    candidates = split_features(history).where("not held_out")
-    scaling = pin(standard_scaling(candidates, BY_SPECIALITY, NUMERIC_FEATURES))
-
-    def scaled(rows: DataFrame) -> DataFrame:
-        rows = apply_scaling(rows, scaling, BY_SPECIALITY, NUMERIC_FEATURES)
-        return rows.withColumns({"space": F.xxhash64("specialite"), "id": F.col("line_id")})
-
-    vectors = Vectors(NUMERIC_FEATURES, len(NUMERIC_FEATURES), _numeric_vectors)
-    found = nearest_neighbours(scaled(labelled_features(cards)), scaled(candidates), vectors, k, reach)
-    return found.selectExpr("id as line_id", "neighbour_no", "neighbour_id", "distance", "neighbour_label label")
-
-
-def _numeric_vectors(_: int, rows: Rows) -> np.ndarray:
-    return np.column_stack([values(rows, name) for name in NUMERIC_FEATURES])
-
-
 def _complete_runners(runners: DataFrame, specialite: str) -> DataFrame:
     return with_all_measures(of_specialities(runners, [specialite]))
 

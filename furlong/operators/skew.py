@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furlong.session import pin, ship_package
+from furlong.session import SHUFFLE_SETTING, pin, ship_package
 from furlong.sources.files import input_file_count
 
 # Nothing larger than this is broadcast.
@@ -79,7 +79,7 @@ def apply_with_side(
 
 def spread_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows over all tasks for work that is heavy per byte, which Spark would gather in a few."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_SETTING)), *keys)
 
 
 def use_all_cores(rows: DataFrame, unique: str) -> DataFrame:

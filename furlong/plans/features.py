@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.codes import finish_label, sex_code, shoeing_code
 from furlong.functions.form import NARROW_TOKEN, form_score, form_tokens
-from furlong.functions.numbers import finite
+from furlong.functions.numbers import finite, is_finite_sql
 from furlong.operators.ranking import with_row_numbers
 from furlong.operators.skew import use_all_cores
 from furlong.plans.splits import TEST_SHARE, hold_out_last
@@ -68,7 +68,8 @@ def numbered_cards(cards: DataFrame) -> DataFrame:
 
 def with_all_measures(runners: DataFrame) -> DataFrame:
     """Keep the runners that have all 15 measures, as doubles."""
-    return runners.withColumns({name: finite(name) for name in MEASURES}).dropna(subset=list(MEASURES))
+    complete = runners.where(" and ".join(map(is_finite_sql, MEASURES)))
+    return complete.withColumns({name: F.col(name).cast("double") for name in MEASURES})
 
 
 def degree_two_terms(columns: Sequence[str]) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furlong.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,7 +48,10 @@ _pinned_frames: weakref.WeakSet = weakref.WeakSet()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. The library also runs on any other session."""
     builder = SparkSession.builder.appName("furlong").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_single_machine(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if context.master.split("[")[0] != "local":
+            if not _is_single_machine(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="furlong-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -113,6 +117,10 @@ def ship_package(spark: SparkSession) -> None:
         _contexts_with_package.add(spark.sparkContext)
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def _add_modules(archive: zipfile.ZipFile, folder: Any, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.functions.numbers import is_finite_sql
 from furlong.operators.ranking import with_row_numbers
 from furlong.schemas import RACE_KEY, RUNNER_COLUMNS, SPECIALITIES
 from furlong.sources.quarantine import as_rejects
@@ -117,5 +118,5 @@ def _typed(text: str, column_type: str) -> str:
     value = f"try_cast({digits} as {column_type})"
     fits = rf"{text} rlike r'\A(?:{_FIELD_PATTERNS[column_type]})\z'"
     if column_type == "double":
-        fits += f" and abs({value}) < double('inf')"
+        fits += f" and {is_finite_sql(value)}"
     return f"if({fits}, {value}, null)"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from furlong.functions.numbers import is_finite_sql
+
 
 class Parquet:
     """Typed columnar files, in which values stand as they are."""
@@ -61,7 +63,7 @@ class SemicolonCsv:
             return f"case when {value} then 'True' when not {value} then 'False' end"
         if kind == "double":
             digits = f"""case when abs({value}) < 1e15 and {value} = rint({value}) then bigint({value}) || '.0'
-                              when abs({value}) < double('inf') then string({value}) end"""
+                              when {is_finite_sql(value)} then string({value}) end"""
             return f"replace({digits}, '.', ',')" if self.decimal_comma else digits
         return f"to_json({value})" if kind.startswith("array") else value
 

@@ -7,7 +7,7 @@ import pytest
 
 from furlong.cli import build_parser, run_command
 from furlong.sources.parameters import write_parameter_file
-from tests.building import bet, entrant, fetch, field_of, programme, race, write_tables
+from tests.building import bet, blobs, entrant, fetch, field_of, point_rows, programme, race, write_tables
 
 
 def test_from_documents_to_scores(spark, tmp_path, workspace):
@@ -38,6 +38,14 @@ def test_from_documents_to_scores(spark, tmp_path, workspace):
     assert Path(workspace.scores.at("03 2024").path).is_dir()
 
 
+def test_clustering_with_own_settings(spark, tmp_path, workspace):
+    data_dir = write_tables(tmp_path, point_sets=point_rows(blobs(60)))
+    line = f"--data {data_dir} --workspace {workspace.root} cluster ward --set clusters=2 --set neighbours=2"
+    run_command(spark, build_parser().parse_args(line.split()))
+    sizes = workspace.cluster_labels.read(spark).groupBy("method", "cluster").count().drop("cluster")
+    assert sorted(sizes.collect()) == [("ward", 20), ("ward", 40)]
+
+
 @pytest.mark.parametrize("command", ["ingest-history --start 2024-03-01", "predict --mode a", "query no_such_query"])
 def test_bad_arguments_are_refused(command):
     with pytest.raises(SystemExit):

@@ -17,7 +17,7 @@ from furlong.learning.losses import LOSSES, loss_and_slope
 from furlong.learning.models import fit_models
 from furlong.learning.network import ACTIVATIONS, Network
 from furlong.learning.stages import FeaturePreparation, RunnerFeatures
-from furlong.learning.store import ModelStore
+from furlong.learning.store import ModelStore, to_json
 from furlong.learning.trees import Forest
 from furlong.plans.evaluation import prediction_quality
 from furlong.plans.features import labelled_features
@@ -224,6 +224,20 @@ def test_models_do_not_depend_on_storage_or_on_held_out_labels(split, fitted, mo
     assert_same_rows(refitted.score(altered, ["line_id"]), fitted.score(split, ["line_id"]), 0)
 
 
+def test_losing_the_cached_blocks_between_passes_changes_nothing(spark, split, fitted, monkeypatch):
+    measure = passes._measure
+
+    def after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return measure(*arguments)
+
+    monkeypatch.setattr(training, "BLOCK_ROWS", 250)
+    monkeypatch.setattr(passes, "FAN_IN", 4)
+    monkeypatch.setattr(passes, "_measure", after_a_loss)
+    regrown = fit_models(split.where("not held_out"), BY_SPECIALITY, lambda _: {"forest": ESTIMATORS["forest"]})
+    assert to_json(regrown.models["plat",]["forest"]) == to_json(fitted.models["plat",]["forest"])
+
+
 def test_saved_models_score_exactly_alike_and_replace_only_their_own(spark, fitted, split, tmp_path):
     store = ModelStore(str(tmp_path))
     assert_same_rows(store.save(spark, fitted).score(split, ["line_id"]), fitted.score(split, ["line_id"]), 0)

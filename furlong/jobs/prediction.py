@@ -22,7 +22,7 @@ from furlong.learning.families import panel
 from furlong.learning.interfaces import Group
 from furlong.learning.models import ModelSet, fit_models
 from furlong.learning.store import ModelStore
-from furlong.operators.bounded import collect_bounded
+from furlong.operators.bounded import collect_bounded, small_frame
 from furlong.operators.skew import attach
 from furlong.operators.unions import union_all
 from furlong.plans.features import of_specialities, stored_features, with_features
@@ -150,11 +150,14 @@ def _write_picks(
         table.write(picks, "overwrite")
         return
     if table.exists(picks.sparkSession):
-        predicted = cards.select("race_date", F.col("specialite").alias("predicted")).distinct()
-        earlier = table.read(picks.sparkSession, days_of(cards))
-        keyed = earlier.withColumn("predicted", F.translate("specialite", " ", "_"))
-        same_model = F.concat_ws("/", "predicted", "index_classifier").isin(["/".join(key) for key in replaced])
-        keyed = keyed.withColumn("predicted", F.when(same_model, F.col("predicted")))
-        staying = attach(keyed, predicted, ["race_date", "predicted"], "left_anti")
-        picks = pin(staying.select(*table.columns).unionByName(picks.select(*table.columns)))
+        staying = _not_predicted_again(table.read(picks.sparkSession, days_of(cards)), cards, replaced)
+        picks = pin(staying.unionByName(picks.select(*table.columns)))
     table.replace(picks, covered=cards)
+
+
+def _not_predicted_again(earlier: DataFrame, cards: DataFrame, models: Collection[tuple[str, str]]) -> DataFrame:
+    """Leave out the earlier picks of the models on those days for which their speciality has cards."""
+    applied = small_frame(cards.sparkSession, models, "filed_under string, index_classifier string")
+    again = cards.selectExpr("race_date", "specialite as filed_under").distinct().join(applied, "filed_under")
+    filed = earlier.withColumn("filed_under", F.translate("specialite", " ", "_"))
+    return attach(filed, again, again.columns, "left_anti").drop("filed_under")

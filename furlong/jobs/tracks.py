@@ -15,7 +15,7 @@ from furlong.operators.skew import attach
 from furlong.operators.unions import union_all
 from furlong.plans.features import labelled_features, stored_features
 from furlong.plans.profiles import BY_TRACK
-from furlong.plans.splits import TEST_SHARE, hold_out_at_random
+from furlong.plans.splits import TEST_SHARE, hold_out_at_random, with_both_labels
 from furlong.session import concurrently, pin
 from furlong.sources.file_table import FileTable
 from furlong.sources.workspace import Workspace
@@ -36,8 +36,7 @@ def predict_by_track(
     Tracks that have cards but too little history are listed in `untrained_tracks`.
     """
     features, cards = stored_features(history.where("hippo_code is not null")), labelled_features(cards)
-    rarer_label = F.least(F.sum("label"), F.sum(1 - F.col("label"))).alias("rarer_label")
-    trainable = features.groupBy(*BY_TRACK).agg(rarer_label).where(F.col("rarer_label") >= MIN_ROWS_PER_LABEL)
+    trainable = with_both_labels(features, BY_TRACK, MIN_ROWS_PER_LABEL)
     lot = F.expr(f"(row_no - 1) div {tracks_per_lot}").alias("lot")
     lots = pin(with_row_numbers(trainable, [], BY_TRACK).select(*BY_TRACK, lot))
     _report_untrained(cards, lots, workspace)

@@ -87,6 +87,12 @@ def other_folds(folded: DataFrame, folds: int = FOLDS) -> DataFrame:
     return folded.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold"))))
 
 
+def with_both_labels(rows: DataFrame, keys: Sequence[str], at_least: int) -> DataFrame:
+    """Return the keys of the groups that have at least so many rows of each label."""
+    rarer = F.least(F.sum("label"), F.sum(1 - F.col("label"))).alias("rarer")
+    return rows.groupBy(*keys).agg(rarer).where(F.col("rarer") >= at_least).drop("rarer")
+
+
 def _hold_out(rows: DataFrame, keys: Sequence[str], order: Column, share: float) -> DataFrame:
     return with_runs(rows, keys, order, lambda row_no, size: _in_last_share(row_no, size, share), "held_out")
 

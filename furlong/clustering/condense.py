@@ -50,9 +50,10 @@ class Condensed:
         """Turn weighted links between points into links between their nodes, adding up the weights."""
         if not self.any_merged:
             return point_links
+        merged = pin(self.owners.where("point_id != node").select("point_id", "node"))
         for end in "src", "dst":
-            owned = attach(point_links, self.owners.selectExpr(f"point_id as {end}", "node"), [end])
-            point_links = owned.withColumn(end, F.col("node")).drop("node")
+            owned = attach(point_links.withColumnRenamed(end, "point_id"), merged, ["point_id"], "left")
+            point_links = owned.withColumn(end, F.coalesce("node", "point_id")).drop("point_id", "node")
         return point_links.groupBy("set_id", "src", "dst").agg(F.sum("weight").alias("weight"))
 
     def solve(self, method: Callable[..., dict], columns: str, links: DataFrame | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furlong.functions.numbers import whole_division
 from furlong.learning.families import standard_estimator
 from furlong.learning.models import fit_models
-from furlong.operators.ranking import with_runs
+from furlong.operators.runs import with_runs
 from furlong.operators.skew import attach
 from furlong.plans.splits import FOLDS, other_folds, with_folds
 from furlong.session import pin

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.functions.numbers import share_of, whole_division
-from furlong.operators.ranking import with_row_numbers, with_runs
+from furlong.operators.ranking import with_row_numbers
+from furlong.operators.runs import with_runs
 from furlong.operators.skew import first_per_key
 
 BY_SPECIALITY = ("specialite",)

@@ -15,6 +15,7 @@ from furlong.operators.cells import Cells, Vectors
 from furlong.operators.components import connected_components
 from furlong.operators.neighbours import nearest_neighbours
 from furlong.operators.ranking import with_row_numbers, with_running_total
+from furlong.operators.runs import with_runs
 from furlong.operators.skew import apply_with_side, attach, salted_join
 from tests.brute_force import distances, nearest_first
 from tests.comparing import assert_same_rows
@@ -51,6 +52,19 @@ def test_row_numbers_and_running_totals_equal_a_window(skewed):
     assert_same_rows(with_running_total(skewed, ["key"], order, "weight"), skewed.withColumns(totals))
 
 
+@pytest.mark.parametrize("order", ["id * id * id", "-id", "xxhash64(id)", "9223372036854770000 + id"])
+def test_runs_found_from_small_histograms_equal_a_window(skewed, order):
+    rows = skewed.where("key is not null")
+
+    def third(row_no, size):
+        return F.floor((row_no - 1) * 3 / size)
+
+    group = Window.partitionBy("key")
+    row_no = F.row_number().over(group.orderBy(F.expr(order)))
+    expected = rows.withColumn("third", third(row_no, F.count("*").over(group)))
+    assert_same_rows(with_runs(rows, ["key"], F.expr(order), third, "third", bucket_bits=2), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_joins_without_broadcast_equal_a_plain_join(spark, skewed, as_if_huge, how):
     facts = small_frame(spark, [("hot", 1), ("hot", 2), ("4", 3), ("absent", 4), (None, 5)], "key string, fact int")

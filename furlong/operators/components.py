@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from furlong.operators.arrow import values
 from furlong.operators.skew import attach
-from furlong.session import pin, ship_package
+from furlong.session import pin, row_count, ship_package
 
 LINKS_PER_CHUNK = 1_000_000
 
@@ -22,8 +22,9 @@ def connected_components(
     """Return each ``node`` of the links (``src``, ``dst``) with its ``component``, named by its least node.
 
     Links are cut into bounded chunks, and each chunk shrinks its own components to single nodes. Nodes
-    that several chunks share link those remains into a much smaller graph, which is treated likewise.
-    Sorting by the ``nearness`` columns, such as a position, keeps neighbouring links in one chunk.
+    that several chunks share link those remains into a much smaller graph, which is treated likewise
+    until it fits one chunk. Sorting by the ``nearness`` columns, such as a position, keeps neighbouring
+    links together.
     """
     ship_package(links.sparkSession)
 
@@ -32,14 +33,15 @@ def connected_components(
             nodes, ends = np.unique([values(chunk, "src"), values(chunk, "dst")], return_inverse=True)
             yield pa.record_batch({"node": nodes, "root": nodes[least_connected(len(nodes), *ends.reshape(2, -1))]})
 
-    steps, order = [], [*nearness, "dst", "src"]
-    while not steps or not links.isEmpty():
+    steps, order, links = [], [*nearness, "dst", "src"], pin(links)
+    while row_count(links) > links_per_chunk:
         ordered = links.repartitionByRange(*order).sortWithinPartitions(*order).select("src", "dst")
         rooted = pin(ordered.mapInArrow(shrink, "node long, root long"))
         steps.append(rooted.groupBy("node").agg(F.min("root").alias("component")))
         shared = rooted.join(steps[-1], "node").where("root != component")
         links, order = pin(shared.selectExpr("root as src", "component as dst").distinct()), ["dst", "src"]
-    return follow_renamings(steps, "node", "component")
+    last_chunk = links.select("src", "dst").coalesce(1).mapInArrow(shrink, "node long, root long")
+    return follow_renamings([*steps, last_chunk.withColumnRenamed("root", "component")], "node", "component")
 
 
 def follow_renamings(steps: Sequence[DataFrame], old: str, new: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furlong.session import SHUFFLE_SETTING, pin, ship_package
+from furlong.session import SHUFFLE_SETTING, pin, row_count, ship_package
 from furlong.sources.files import input_file_count
 
 # Nothing larger than this is broadcast.
@@ -29,13 +29,17 @@ def fits_broadcast(size_in_bytes: float) -> bool:
 
 
 def attach(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", row_bytes: int = NARROW_ROW_BYTES
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_bytes: int | Column = NARROW_ROW_BYTES,
 ) -> DataFrame:
     """Join per-key facts onto rows: by broadcast if they prove small, else by a salted shuffle.
 
-    ``row_bytes`` is the most that one row of facts takes up.
+    ``row_bytes`` is the most that one row of facts takes up, or an expression for each row's size.
     """
-    facts = pin(facts)
+    facts = facts if facts.isLocal() else pin(facts)
     if _is_small(facts, row_bytes):
         return rows.join(F.broadcast(facts), list(keys), how)
     return salted_join(rows, facts, keys, how)
@@ -77,7 +81,7 @@ def apply_with_side(
     return spread_groups(rows, salted_keys).cogroup(spread_groups(side, salted_keys)).applyInArrow(without_salt, schema)
 
 
-def spread_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_rows(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Deal rows over all tasks for work that is heavy per byte, which Spark would gather in a few."""
     return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_SETTING)), *keys)
 
@@ -115,9 +119,11 @@ def first_per_key(
     return rows.withColumn(number, position).where(F.col(number) <= count)
 
 
-def _is_small(pinned: DataFrame, row_bytes: int) -> bool:
-    """Tell whether a frame fits a broadcast, without reading more of it than would."""
-    return pinned.offset(BROADCAST_BYTES // row_bytes).isEmpty()
+def _is_small(pinned: DataFrame, row_bytes: int | Column) -> bool:
+    """Tell whether a frame fits a broadcast."""
+    if isinstance(row_bytes, Column):
+        return fits_broadcast(pinned.agg(F.sum(row_bytes)).first()[0] or 0)
+    return fits_broadcast(row_count(pinned) * row_bytes)
 
 
 def _salt(
@@ -127,7 +133,7 @@ def _salt(
     keys = list(keys)
     salts = F.ceil(F.count("*") / rows_per_task).alias(_SALTS)
     hot = pin(rows.groupBy(keys).agg(salts).where(F.col(_SALTS) > 1))
-    if hot.isEmpty():
+    if not row_count(hot):
         return rows, side, keys
     if _is_small(hot, NARROW_ROW_BYTES):
         hot = F.broadcast(hot)

@@ -17,7 +17,8 @@ from importlib import resources
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from furlong.sources import files
 
@@ -42,7 +43,7 @@ DEFAULT_SETTINGS = {
 
 _setup_lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
-_pinned_frames: weakref.WeakSet = weakref.WeakSet()
+_pinned_frames: weakref.WeakKeyDictionary[DataFrame, Observation] = weakref.WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -81,11 +82,33 @@ def pin(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, so that it outlives lost executors unchanged."""
     if frame not in _pinned_frames:
         shared_folder(frame.sparkSession)
-        frame = frame.checkpoint()
-        _pinned_frames.add(frame)
+        written = Observation()
+        frame = frame.observe(written, F.count("*").alias("rows")).checkpoint()
+        _pinned_frames[frame] = written
     return frame
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Like `pin`, but as Parquet, for wide rows of which most later reads need only a few columns.
+
+    The files are removed when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "stored")
+    written = Observation()
+    frame.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+    files.remove_at_exit(spark, folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    _pinned_frames[stored] = written
+    return stored
+
+
+def row_count(frame: DataFrame) -> int:
+    """Count a frame's rows. Those of a pinned or stored frame were counted while it was written."""
+    observed = _pinned_frames[frame].get if frame in _pinned_frames else {}
+    return observed["rows"] if observed else frame.count()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached while a block runs several actions on it."""

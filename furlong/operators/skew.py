@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -19,8 +20,10 @@ NARROW_ROW_BYTES = 160
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = 1_000_000
 
-_SALT = "_salt"
-_SALTS = "_salts"
+
+def unused_name() -> str:
+    """Return a name for a working column that no input column has."""
+    return f"_{uuid.uuid4().hex}"
 
 
 def fits_broadcast(size_in_bytes: float) -> bool:
@@ -54,7 +57,32 @@ def salted_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join that deals the hot keys of ``rows`` out over several tasks."""
     rows, side, salted_keys = _salt(rows, side, keys, rows_per_task or HOT_KEY_ROWS)
-    return rows.join(side, salted_keys, how).drop(_SALT)
+    return rows.join(side, salted_keys, how).drop(*salted_keys[len(keys) :])
+
+
+def many_to_many_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join in which a key may be hot on either side, or only by the product of both.
+
+    Such a key's matches are dealt over a grid of tasks: a row goes to one line of it, a side row to one column.
+    """
+    keys, (line, column, lines, columns, matched) = list(keys), (unused_name() for _ in range(5))
+    tallies = rows.selectExpr(*keys, "1 as own", "0 as other").union(side.selectExpr(*keys, "0", "1")).groupBy(keys)
+
+    def parts(one: str, other: str) -> Column:
+        per_part = HOT_KEY_ROWS / F.least(F.greatest(F.sum(other), F.lit(1)), F.lit(HOT_KEY_ROWS**0.5))
+        return F.ceil(F.sum(one) / per_part)
+
+    grids = tallies.agg(parts("own", "other").alias(lines), F.greatest(parts("other", "own"), F.lit(1)).alias(columns))
+    hot = pin(grids.where(F.col(lines) * F.col(columns) > 1))
+    if not row_count(hot):
+        return rows.join(side, keys, how)
+    hot = F.broadcast(hot) if _is_small(hot, NARROW_ROW_BYTES) else hot
+    rows, side = _with_lots(rows, line).join(hot, keys, "left"), _with_lots(side, column).join(hot, keys, "left")
+    rows = rows.withColumn(line, _one_of(line, lines)).withColumn(column, _each_of(columns))
+    side = side.withColumn(column, _one_of(column, columns)).withColumn(line, _each_of(lines)).drop(lines, columns)
+    joined = rows.join(side.withColumn(matched, F.lit(True)), [*keys, line, column], how)
+    # A key with several columns has matches, so a copy that met an empty column is no unmatched row.
+    return joined.where(f"{matched} or nvl({columns}, 1) = 1").drop(line, column, lines, columns, matched)
 
 
 def apply_with_side(
@@ -64,13 +92,15 @@ def apply_with_side(
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str | StructType,
     rows_per_task: int,
+    unique: str | None = None,
 ) -> DataFrame:
     """Call ``function`` on about ``rows_per_task`` rows of a key at a time, with that key's side rows.
 
-    The caller guarantees that the side is small per key. Either table may be empty in a call.
+    The caller guarantees that the side is small per key. Either table may be empty in a call. Naming a
+    column that is ``unique`` within a key saves writing the rows out first.
     """
     ship_package(rows.sparkSession)
-    rows, side, salted_keys = _salt(rows, side, keys, rows_per_task)
+    rows, side, salted_keys = _salt(rows, side, keys, rows_per_task, unique)
     # Aliases give the side its own attributes, which a cogroup needs when both derive from one frame.
     side = side.select([F.col(name).alias(name) for name in side.columns])
 
@@ -127,20 +157,31 @@ def _is_small(pinned: DataFrame, row_bytes: int | Column) -> bool:
 
 
 def _salt(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], rows_per_task: int
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], rows_per_task: int, unique: str | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Give each row of a hot key one of its salts and each side row all of them."""
-    keys = list(keys)
-    salts = F.ceil(F.count("*") / rows_per_task).alias(_SALTS)
-    hot = pin(rows.groupBy(keys).agg(salts).where(F.col(_SALTS) > 1))
+    keys, salt, salts = list(keys), unused_name(), unused_name()
+    hot = pin(rows.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_task).alias(salts)).where(F.col(salts) > 1))
     if not row_count(hot):
         return rows, side, keys
-    if _is_small(hot, NARROW_ROW_BYTES):
-        hot = F.broadcast(hot)
-    salt_count = F.coalesce(_SALTS, F.lit(1))
-    # Equal rows can only be told apart by position. Pinning fixes that position, so a retried task
-    # sends every row to the same place as its first attempt did.
-    numbered = pin(rows).withColumn(_SALT, F.xxhash64(F.monotonically_increasing_id()))
-    dealt = numbered.join(hot, keys, "left").withColumn(_SALT, F.pmod(_SALT, salt_count))
-    copied = side.join(hot, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return dealt.drop(_SALTS), copied.drop(_SALTS), [*keys, _SALT]
+    hot = F.broadcast(hot) if _is_small(hot, NARROW_ROW_BYTES) else hot
+    numbered = rows.withColumn(salt, F.xxhash64(unique)) if unique else _with_lots(rows, salt)
+    dealt = numbered.join(hot, keys, "left").withColumn(salt, _one_of(salt, salts))
+    copied = side.join(hot, keys, "left").withColumn(salt, _each_of(salts))
+    return dealt.drop(salts), copied.drop(salts), [*keys, salt]
+
+
+def _with_lots(rows: DataFrame, name: str) -> DataFrame:
+    """Add a hash that tells even equal rows apart.
+
+    That takes their position. Pinning fixes it, so a retried task sends every row to the same place again.
+    """
+    return pin(rows).withColumn(name, F.xxhash64(F.monotonically_increasing_id()))
+
+
+def _one_of(lot: str, count: str) -> Column:
+    return F.pmod(lot, F.coalesce(count, F.lit(1)))
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(count, F.lit(1)) - 1))

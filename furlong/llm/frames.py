@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import pickle
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from furlong.operators.skew import attach, first_per_key
+from furlong.operators.skew import attach, first_per_key, unused_name
 from furlong.session import pin, ship_package
 
 # Python works on about this much text at a time, which bounds a worker's memory.
@@ -31,11 +30,6 @@ _TRIMMED_ROWS = 1_000
 _SAMPLE_TASKS = 8
 
 
-def unused_name() -> str:
-    """Return a name for a working column that no input column has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def quoted(name: str) -> Column:
     """Refer to a column whose name may hold dots or backticks."""
     return F.col("`{}`".format(name.replace("`", "``")))

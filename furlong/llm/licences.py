@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import unused_name
 from furlong.llm.licence_rules import CLASSES, EQUIVALENTS, KEYWORDS, RULES, SENTENCES, LicenceRule
+from furlong.operators.skew import unused_name
 
 # Stands for a legal sentence that is not known. It interrupts a rule, so an added clause is not overlooked.
 UNRECOGNISED = "UNRECOGNISED"

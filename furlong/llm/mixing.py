@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import annotate, one_row_each, text_digest, unused_name
+from furlong.llm.frames import annotate, one_row_each, text_digest
 from furlong.llm.texts import word_counts
 from furlong.operators.ranking import with_row_numbers
-from furlong.operators.skew import attach
+from furlong.operators.skew import attach, unused_name
 from furlong.session import pin
 
 

@@ -13,10 +13,9 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import unused_name
 from furlong.operators.bounded import collect_bounded, small_frame
 from furlong.operators.ranking import with_row_numbers
-from furlong.operators.skew import attach
+from furlong.operators.skew import attach, unused_name
 from furlong.session import store
 
 # The lengths that share a bin, longest first, and how many such bins there are.

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import annotate, unused_name
+from furlong.llm.frames import annotate
 from furlong.llm.probability import chi_square_quantile
 from furlong.llm.robust import robust_estimates, squared_distance
 from furlong.llm.texts import (
@@ -28,7 +28,7 @@ from furlong.llm.texts import (
     word_counts,
     word_hashes,
 )
-from furlong.operators.skew import attach
+from furlong.operators.skew import attach, unused_name
 from furlong.session import pin
 
 SYMBOLS = b"#*$%&|<>"

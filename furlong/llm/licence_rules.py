@@ -51,7 +51,7 @@ def _gnu_grant(name: str, version: str) -> str:
     return _grant(f"{name}(?: as published by the free software foundation)?(?: either)? {version}")
 
 
-# Sentence identifiers and their patterns. Where two match at the same place, the earlier one counts.
+# Sentence identifiers and their patterns. Each match is replaced by its identifier before the next is tried.
 SENTENCES = {
     "APACHE_2_GRANT": _grant("apache (?:software )?(?:license )?2"),
     "APACHE_GRANT": _grant("apache"),
@@ -84,7 +84,7 @@ SENTENCES = {
     "AGPL_GRANT": _grant("agpl"),
     "LGPL_GRANT": _grant("lgpl"),
     "GPL_GRANT": _grant("gpl"),
-    "OR_LATER": r"or (?:at your option )?any later version|(?<=\d )or later",
+    "OR_LATER": "or (?:at your option )?any later version|(?<=_GRANT |_GRANT 0 )or later",
     "GNU_NO_WARRANTY": "distributed in the hope that it will be useful but without any warranty",
     "GNU_SEE": "see the [al]?gpl for more details",
     "GNU_COPY": "you should have received a copy of the [al]?gpl",
@@ -95,8 +95,8 @@ SENTENCES = {
     "CC_BY_SA_GRANT": _grant("cc by sa"),
     "CC_BY_ND_GRANT": _grant("cc by nd"),
     "CC_BY_GRANT": _grant("cc by"),
-    "CC_VERSION_4": "(?<=(?:by|nc|sa|nd) )4 0",
-    "CC_VERSION_3": "(?<=(?:by|nc|sa|nd) )3 0",
+    "CC_VERSION_4": "(?<=_GRANT )4 0",
+    "CC_VERSION_3": "(?<=_GRANT )3 0",
     "CC0_GRANT": _grant("cc0"),
     "UNLICENSE": "this is free and unencumbered software released into the public domain",
     "DEDICATION": "(?<!not )(?:dedicated to|released into|placed in(?:to)?|work is in) the public domain",

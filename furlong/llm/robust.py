@@ -104,9 +104,11 @@ def _concentrate(floor: np.ndarray, support: float) -> Generator[list[Estimate],
         gains = [old.log_determinant() - new.log_determinant() for old, new in zip(earlier, trials, strict=True)]
         if step > _BALL_STEPS and max(gains) < _LEAST_GAIN:
             break
-    [tally] = yield [min(trials, key=Estimate.log_determinant)]
+    # A small group's determinant is too low by chance (Rousseeuw and van Zomeren, 1990).
+    best, caution = min(trials, key=Estimate.log_determinant), 1 + 15 / max(tally[:, 0, 0].sum() - dimensions, 1)
+    [tally] = yield [best._replace(scatter=best.scatter * caution**2)]
     regular = tally[: _band(chi_square_quantile(_REWEIGHTED_SHARE, dimensions)) + 1].sum(axis=0)
-    return _estimate(regular, floor, _consistency(_REWEIGHTED_SHARE, dimensions))
+    return _estimate(regular, floor, _consistency(_REWEIGHTED_SHARE, dimensions) * caution**2)
 
 
 def _fit_together(groups: list[int], tallies_of: Callable[[Trials], dict], floor: np.ndarray, support: float) -> list:

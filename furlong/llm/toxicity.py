@@ -91,18 +91,17 @@ def fit_toxicity(
     The sample is bounded: per class at most ``texts_per_class`` whole, distinct texts, and no further one
     after ``chars_per_class`` characters. Only the ``max_vectors`` n-grams that lean most clearly towards the
     toxic texts get a vector other than zero; with all of them, the model would learn its sample by heart.
-    Rows with another label or a null or empty text teach nothing. Unless both classes are there, the model
-    calls no text toxic.
+    Rows with another label or a null or empty text teach nothing. If a class is missing or no n-gram
+    leans towards the toxic one, the model calls no text toxic.
     """
     prepare_workers(labelled.sparkSession)
     classes = labelled.where("toxic in (0, 1)").select(F.col("toxic").cast("int").alias("label"), "text")
     sample = sample_texts(classes, texts_per_class, chars_per_class)
     texts = sample.select("digest", "label").toArrow().sort_by([("label", "ascending"), ("digest", "ascending")])
     labels = values(texts, "label")
-    if len(np.unique(labels)) < 2:
-        nothing = np.zeros((0, dimensions))
-        return ToxicityModel(np.zeros(0, int), nothing, np.zeros((dimensions, 2)), np.array([np.inf, 0.0]))
-    buckets = _telling_buckets(sample, labels, max_vectors)
+    buckets = _telling_buckets(sample, labels, max_vectors) if len(np.unique(labels)) == 2 else np.zeros(0, int)
+    if not len(buckets):
+        return ToxicityModel(buckets, np.zeros((0, dimensions)), np.zeros((dimensions, 2)), np.array([np.inf, 0.0]))
 
     def telling_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, text, bucket, count, total in _bags(batches):

@@ -28,7 +28,7 @@ class Node:
 def similar_sets(
     elements: np.ndarray, sizes: np.ndarray, stored: np.ndarray, probes: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield each ``stored`` set with those ``probes`` whose Jaccard similarity reaches the threshold, and the overlaps.
+    """Yield each ``stored`` set with the other ``probes`` that reach the Jaccard threshold, and their overlaps.
 
     The sets lie sorted and end to end in ``elements``. All probes walk the tree together, so the overlap with
     a path is counted once for all sets below it. A probe leaves a subtree as soon as what remains of
@@ -49,6 +49,8 @@ def similar_sets(
             start, rest = end, rest - _count_bits(passed)
         best = overlap + np.minimum(rest, node.longest_rest)
         hopeful = best * threshold.denominator >= threshold.numerator * (sizes[walkers] + node.smallest_size - best)
+        if not node.children:
+            hopeful &= walkers != node.member
         if hopeful.any():
             walkers, overlap, rest = walkers[hopeful], overlap[hopeful], rest[hopeful]
             pending += [(child, start, walkers, overlap, rest) for child in node.children]

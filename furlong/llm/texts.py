@@ -41,10 +41,21 @@ class Words:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the 64-bit hashes of all words in order, and the number of words in each text."""
     data, bounds = utf8(texts)
+    starts, lengths, counts = word_spans(data, bounds)
+    return span_hashes(data, starts, lengths), counts
+
+
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the start and the length of every word in the bytes, and the number of words in each text."""
     solid = ~is_blank(data)
     opens = _word_openings(solid, bounds)
     starts = np.flatnonzero(opens)
     lengths = np.flatnonzero(solid & np.r_[opens[1:] | ~solid[1:], True]) + 1 - starts
+    return starts, lengths, np.diff(np.searchsorted(starts, bounds))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Return the 64-bit hashes of stretches of bytes."""
     padded = np.r_[data, np.zeros(8, np.uint8)]
     eight_bytes_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
     hashes = extend_hash(lengths.astype(np.uint64), eight_bytes_from[starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
@@ -55,7 +66,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         longer = longer[lengths[longer] > done + 8]
     for word in longer:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
-    return hashes, np.diff(np.searchsorted(starts, bounds))
+    return hashes
 
 
 def word_counts(texts: pa.Array) -> np.ndarray:

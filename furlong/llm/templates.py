@@ -9,18 +9,30 @@ Unlike merging lines one by one, this vote does not depend on their order, so it
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import id_nulls_last, prepare_workers, text_digest, unused_name, whole_groups
-from furlong.llm.texts import Words, bounds_of, owners, places
+from furlong.llm.frames import id_nulls_last, prepare_workers, text_digest, text_slices, whole_groups
+from furlong.llm.texts import (
+    WORD_CHARACTER,
+    Words,
+    bounds_of,
+    extend_hash,
+    is_between,
+    lines_of,
+    owners,
+    places,
+    span_hashes,
+    utf8,
+    word_hashes,
+    word_spans,
+)
 from furlong.operators.arrow import list_column, values
-from furlong.operators.skew import attach, spread_rows
+from furlong.operators.skew import attach, spread_rows, unused_name
 from furlong.session import pin, row_count, store
 
 VARIABLE = "<*>"
@@ -30,6 +42,7 @@ LEAF_LINES = 2_500
 LEAF_BYTES = 4 * 2**20
 
 _PLACE = ["doc", "digest", "line_no"]
+_LINE_COLUMNS = {"doc": "long", "digest": "long", "line_no": "int", "text": "string", "bytes": "int", "leaf": "long"}
 _ROUNDING = 1e-9
 
 
@@ -42,8 +55,9 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 2, sim
     lines and templates made only of variables never count as recurring.
     """
     prepare_workers(docs.sparkSession)
-    lines = _lines_with_leaves(docs, depth)
-    sizes = lines.groupBy("leaf").agg(F.count("*").alias("lines"), F.sum(F.octet_length("text")).alias("bytes"))
+    lines = _lines_with_leaves(docs, depth, *_PLACE, "text", "leaf")
+    leaves = _lines_with_leaves(docs, depth, "leaf", "bytes").groupBy("leaf")
+    sizes = leaves.agg(F.count("*").alias("lines"), F.sum("bytes").alias("bytes"))
     crowded = pin(sizes.where((F.col("lines") > LEAF_LINES) | (F.col("bytes") > LEAF_BYTES)).select("leaf"))
     templated = _vote_in_tasks(attach(lines, crowded, ["leaf"], "anti", row_bytes=16), similarity, min_documents)
     if row_count(crowded):
@@ -88,21 +102,34 @@ def drop_recurring_lines(
     return marked.withColumns(changes).drop(doc, digest, dropped, lines)
 
 
-def _lines_with_leaves(docs: DataFrame, depth: int) -> DataFrame:
-    """Return each line that is not blank as ``text``, with its place and the hash of its path down the tree."""
-    spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), "\t\v\f\r", F.col("text"))
-    keyed = docs.select(id_nulls_last(), text_digest(), F.split(spaced, "\n")).toDF("doc", "digest", "lines")
-    lines = keyed.select("doc", "digest", F.posexplode("lines").alias("line_no", "text")).where(F.trim("text") != "")
-    leaf = F.xxhash64(F.size("tokens"), _masked(F.array_join(F.slice("tokens", 1, depth), " ")))
-    return lines.withColumn("tokens", _tokens(F.col("text"))).select(*_PLACE, "text", leaf.alias("leaf"))
+def _lines_with_leaves(docs: DataFrame, depth: int, *wanted: str) -> DataFrame:
+    """Return, for each line that is not blank, the wanted ones of the `_LINE_COLUMNS`."""
 
+    def list_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches):
+            lines, per_text = lines_of(texts)
+            leaves, owner = _leaves(lines, depth), owners(per_text)
+            place = [rows["doc"].take(owner), rows["digest"].take(owner), places(per_text).astype(np.int32)]
+            described = pa.record_batch([*place, lines, pc.binary_length(lines), leaves], list(_LINE_COLUMNS))
+            yield described.select(wanted).filter(leaves != 0)
 
-def _tokens(line: Column) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+    keyed = docs.select(id_nulls_last().alias("doc"), text_digest().alias("digest"), "text")
+    return keyed.mapInArrow(list_lines, ", ".join(f"{name} {_LINE_COLUMNS[name]}" for name in wanted))
 
 
-def _masked(line: Column) -> Column:
-    return F.regexp_replace(line, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)
+def _leaves(lines: pa.Array, depth: int) -> np.ndarray:
+    """Hash each line's path down the tree: its token count, then its leading tokens. A blank line gets 0."""
+    data, bounds = utf8(lines)
+    starts, lengths, counts = word_spans(data, bounds)
+    digits, (variable, _) = np.flatnonzero(is_between(data, "0", "9")), word_hashes(pa.array([VARIABLE]))
+    path = counts.astype(np.uint64)
+    for level in range(depth):
+        deeper = counts > level
+        word = bounds_of(counts)[:-1][deeper] + level
+        has_digit = np.searchsorted(digits, starts[word]) < np.searchsorted(digits, starts[word] + lengths[word])
+        token = np.where(has_digit, variable, span_hashes(data, starts[word], lengths[word]))
+        path[deeper] = extend_hash(path[deeper], token)
+    return path.view(np.int64)
 
 
 def _vote_in_tasks(lines: DataFrame, similarity: float, min_lines: int) -> DataFrame:
@@ -143,9 +170,12 @@ def _vote_by_aggregation(lines: DataFrame, similarity: float) -> DataFrame:
     """Give the lines of leaves of any size their templates. Equal lines are counted before any shuffle."""
     lines = store(lines.withColumn("wording", text_digest()))
     wordings = lines.groupBy("leaf", "wording", "text").count()
-    tokens = F.posexplode(_tokens(_masked(F.col("text")))).alias("position", "token")
-    ballots = wordings.select("leaf", "wording", "count", tokens)
-    ballots = ballots.withColumn("ballot", F.xxhash64("leaf", "position", "token"))
+    words = F.posexplode(F.regexp_extract_all("text", F.lit(f"{WORD_CHARACTER}+"), 0)).alias("position", "word")
+    ballots = (
+        wordings.select("leaf", "wording", "count", words)
+        .withColumn("token", F.when(F.col("word").rlike("[0-9]"), VARIABLE).otherwise(F.col("word")))
+        .withColumn("ballot", F.xxhash64("leaf", "position", "token"))
+    )
     supports = ballots.groupBy("ballot").agg(F.sum("count").alias("support")).where("support > 1")
     token = F.struct("position", "token", F.coalesce("support", "count").alias("support"))
     constants = F.ceil(F.size("tokens") * similarity - _ROUNDING).cast("int")

@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.llm.frames import (
@@ -26,7 +26,6 @@ from furlong.llm.frames import (
     prepare_workers,
     text_digest,
     text_slices,
-    unused_name,
     whole_groups,
 )
 from furlong.llm.prefix_tree import similar_sets
@@ -34,7 +33,7 @@ from furlong.llm.shingles import HASH_BITS, commonness_levels, shingle_sets
 from furlong.llm.texts import WORD_CHARACTER, bounds_of, owners, places
 from furlong.operators.arrow import values
 from furlong.operators.components import connected_components, least_connected
-from furlong.operators.skew import attach, spread_rows
+from furlong.operators.skew import attach, salted_join, spread_rows, unused_name
 from furlong.session import pin
 
 # Each side of a tile holds about this many shingles, and about this many texts at most.
@@ -100,8 +99,9 @@ class _Join:
         self._levels = broadcast_model(docs.sparkSession, commonness_levels(docs, width))
         texts = docs.select(text_digest().alias("digest"), "text")
         members = pin(self._blocks(texts))
-        self.members = attach(members, members.groupBy("hub").agg(_chunks().alias("chunks")), ["hub"], row_bytes=32)
-        wanted = attach(texts, members.select("digest").distinct(), ["digest"], "semi", row_bytes=16)
+        blocks = members.groupBy("hub").agg(_chunks().alias("chunks"), F.count("*").alias("texts")).where("texts > 1")
+        self.members = attach(members, blocks.drop("texts"), ["hub"], row_bytes=32)
+        wanted = attach(texts, self.members.select("digest").distinct(), ["digest"], "semi", row_bytes=16)
         self._texts = pin(wanted.distinct())
 
     def components(self) -> DataFrame:
@@ -144,8 +144,8 @@ class _Join:
         """Return (hub, digest, size) such that any two similar texts have a hub in common.
 
         If two sets overlap in ``o`` shingles, the first ``e`` of those lie within the first ``size - o + e`` of
-        each. So a text needs ``e`` shared shingles in a lengthened prefix, which few have by chance, and meets
-        each partner at a shingle of its plain prefix (e = 1).
+        each. So lengthened prefixes of similar texts share more than ``spare`` shingles, which few do by chance.
+        Each text may even give up half that many and still meet every partner. It gives up its weakest hubs.
         """
         entries = self._prefixes(texts)
         salt = F.when(F.shiftright("shingle", HASH_BITS) >= CROWDED_LEVEL, F.col("digest"))
@@ -154,19 +154,17 @@ class _Join:
         shared = in_order.mapInArrow(
             lambda batches: (_possibly_shared(batch, threshold, crowded) for batch in batches), entries.schema
         )
-        least_overlap = F.expr(f"(size * {threshold.numerator} - 1) div {threshold.denominator} + 1")
-        hopeful = pin(
-            shared.groupBy("digest", "size")
-            .agg(F.count("*").alias("shared"), F.collect_set(F.when(F.col("leading"), F.col("shingle"))).alias("at"))
-            .where(F.col("shared") > F.floor(least_overlap / _EXTENSION_SHARE))
-            .select("digest", "size", F.explode("at").alias("shingle"))
-        )
+        least_overlap = f"(size * {threshold.numerator} - 1) div {threshold.denominator} + 1"
+        spare = F.expr(f"({least_overlap}) div {_EXTENSION_SHARE}")
+        hopeful = shared.groupBy("digest", "size").agg(F.collect_set("shingle").alias("shingle"))
+        hopeful = pin(hopeful.where(F.size("shingle") > spare)).withColumn("shingle", F.explode("shingle"))
         ends = hopeful.groupBy("shingle").agg(F.min("digest").alias("hub"), F.max("digest").alias("last"))
-        hubs = ends.where("hub != last").drop("last")
-        return attach(hopeful, hubs, ["shingle"], row_bytes=32).select("hub", "digest", "size").distinct()
+        ties = salted_join(hopeful, ends.where("hub != last"), ["shingle"]).groupBy("digest", "size", "hub").count()
+        given_up = F.sum("count").over(Window.partitionBy("digest").orderBy("count", "hub"))
+        return ties.withColumn("is_needed", 2 * given_up > spare).where("is_needed").select("hub", "digest", "size")
 
     def _prefixes(self, texts: DataFrame) -> DataFrame:
-        """List the lengthened prefixes; ``leading`` marks the plain ones. A task lists a repeated text once."""
+        """List the shingles of the lengthened prefixes. A task lists a repeated text once."""
         width, threshold, levels = self._width, self._threshold, self._levels
 
         def list_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,11 +176,11 @@ class _Join:
                 shingles, sizes = shingle_sets(own_texts.take(firsts[is_new]), width, levels.value)
                 plain = sizes + (sizes * -threshold.numerator) // threshold.denominator + 1
                 lengths = np.minimum(plain + sizes // _EXTENSION_SHARE, sizes)
-                text, place = owners(lengths), places(lengths)
-                columns = [shingles[bounds_of(sizes)[text] + place], digests[text], sizes[text], place < plain[text]]
-                yield pa.record_batch(columns, ["shingle", "digest", "size", "leading"])
+                text = owners(lengths)
+                prefixes = shingles[bounds_of(sizes)[text] + places(lengths)]
+                yield pa.record_batch({"shingle": prefixes, "digest": digests[text], "size": sizes[text]})
 
-        return texts.mapInArrow(list_prefixes, "shingle long, digest long, size long, leading boolean")
+        return texts.mapInArrow(list_prefixes, "shingle long, digest long, size long")
 
 
 def _with_groups(docs: DataFrame, width: int, threshold: float, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from furlong.llm.frames import broadcast_model, prepare_workers, text_slices
-from furlong.llm.texts import bounds_of, from_utf8, is_between, is_blank, owners, places, utf8
+from furlong.llm.texts import bounds_of, from_utf8, is_between, is_blank, owners, places, span_hashes, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-# A task forgets the words it has encoded when it knows this many, or this many bytes of their ids.
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_BYTES = 32 * 2**20
+# An encoder forgets the words that it knows once they have this many ids.
+_REMEMBERED_IDS = 6_000_000
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_BLANK_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -46,10 +45,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     definition = broadcast_model(docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for rows, texts in text_slices(batches):
-            encoder = encoder or Encoder(definition.value)
-            ids, bounds = encoder.encode(texts)
+            ids, bounds = _worker_encoder(definition.value).encode(texts)
             yield _cut(rows["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -60,7 +57,8 @@ class Encoder:
     """Gives the ids of a `tokenizers` model, encoding each distinct word only once where that changes nothing.
 
     A byte-level model never joins anything across the last blank before a word, nor a letter with the
-    punctuation after it, so texts can be cut there. Other models get whole texts.
+    punctuation after it, so texts can be cut there. Other models get whole texts. Words are recognised by
+    a 64-bit hash.
     """
 
     def __init__(self, definition: str):
@@ -77,18 +75,23 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the bounds between the texts."""
         data, bounds = utf8(texts)
         cuts = self._safe_cuts(data, bounds)
-        words = from_utf8(data, cuts).cast(pa.large_binary()).dictionary_encode()
-        encoded = self._recall(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
-        _, offsets, ids = encoded.buffers()
-        id_bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
-        return np.frombuffer(ids or b"", ID_TYPE, id_bounds[-1]), id_bounds
+        hashes, word = np.unique(span_hashes(data, cuts[:-1], np.diff(cuts)), return_inverse=True)
+        example = np.empty(len(hashes), np.int64)
+        example[word] = np.arange(len(word))
+        if len(self._ids) > _REMEMBERED_IDS:
+            self._forget()
+        is_new = self._hashes.take(np.searchsorted(self._hashes, hashes), mode="clip") != hashes
+        self._learn(hashes[is_new], from_utf8(data, cuts).take(example[is_new]))
+        starts, lengths = self._spans[np.searchsorted(self._hashes, hashes)].take(word, axis=0).T
+        id_bounds = bounds_of(lengths)
+        sources = np.repeat(starts - id_bounds[:-1], lengths) + np.arange(id_bounds[-1])
+        return self._ids[sources], id_bounds[np.searchsorted(cuts, bounds)]
 
     def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -102,32 +105,35 @@ class Encoder:
         is_cut[after_letters[self._ends_word[data[after_letters]]]] = True
         return np.flatnonzero(is_cut)
 
-    def _recall(self, words: np.ndarray) -> pa.Array:
-        """Return the ids of each distinct word as bytes."""
-        if len(self._known) > _REMEMBERED_WORDS or self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        ids = np.fromiter(map(self._known.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(ids, None))
-        opens = self._opens_word.tolist()
-        spaced = np.array([word[:1] == b" " and opens[word[1:2].ljust(1)[0]] for word in words[unknown]], bool)
-        runs = np.split(unknown[spaced], range(_WORDS_PER_CALL, spaced.sum(), _WORDS_PER_CALL))
-        for run in runs:
-            ids[run] = np.array(self._encode_together(words[run]), object)
-        for alone in unknown[~spaced]:
-            ids[alone] = self._ids(words[alone]).tobytes()
-        self._known.update(zip(words[unknown], ids[unknown], strict=True))
-        self._known_bytes += sum(map(len, ids[unknown]))
-        return pa.array(ids, pa.large_binary())
-
-    def _encode_together(self, words: np.ndarray) -> list[bytes]:
-        """Encode words that each begin at a safe cut as one text, and part the ids by the bytes they stand for."""
-        ids = self._ids(b"".join(words))
-        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, words))))
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise((id_bounds * ID_TYPE.itemsize).tolist())]
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, ID_TYPE)
+    def _forget(self) -> None:
+        """Start with no words. They are kept as sorted hashes, each with the start and length of its ids."""
+        self._hashes, self._spans, self._ids = np.zeros(1, np.uint64), np.zeros((1, 2), np.int32), np.zeros(0, ID_TYPE)
+
+    def _learn(self, hashes: np.ndarray, words: pa.Array) -> None:
+        """Encode new words. Those that begin with a safe cut go in as one text, and the ids are parted by bytes."""
+        data, bounds = utf8(words)
+        second = data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
+        is_spaced = (data[bounds[:-1]] == ord(" ")) & self._opens_word[second]
+        data, bounds = utf8(words.filter(is_spaced))
+        runs = from_utf8(data, np.r_[bounds[::_WORDS_PER_CALL], bounds[-1]])
+        together = np.concatenate([self._encode_text(run) for run in runs.to_pylist()])
+        alone = [self._encode_text(word) for word in words.filter(~is_spaced).to_pylist()]
+        lengths = np.r_[np.diff(np.searchsorted(bounds_of(self._token_bytes[together]), bounds)), *map(len, alone)]
+        spans = np.empty((len(words), 2), np.int32)
+        spans[np.argsort(~is_spaced, kind="stable")] = np.c_[len(self._ids) + bounds_of(lengths)[:-1], lengths]
+        seats = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, seats, hashes)
+        self._spans = np.insert(self._spans.ravel(), np.repeat(2 * seats, 2), spans.ravel()).reshape(-1, 2)
+        self._ids = np.concatenate([self._ids, together, *alone])
+
+    def _encode_text(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> Encoder:
+    """Keep the encoder, and the words it knows, from one task of a Python worker to the next."""
+    return Encoder(definition)
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:

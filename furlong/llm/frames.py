@@ -25,8 +25,6 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 MAX_MODEL_BYTES = 256 * 2**20
 
-# Spark trims a ranked window before the shuffle only up to this many rows per key.
-_TRIMMED_ROWS = 1_000
 _SAMPLE_TASKS = 8
 
 
@@ -108,9 +106,14 @@ def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
 
 
 def draw_per_key(rows: DataFrame, key: str, lot: Column, count: int) -> DataFrame:
-    """Keep at most ``count`` rows of each key, chosen by the hash ``lot``. No key's rows are gathered in one task."""
-    strata, place = math.ceil(count / _TRIMMED_ROWS), unused_name()
-    return first_per_key(rows, [key, F.pmod(lot, F.lit(strata))], [lot], count // strata, place).drop(place)
+    """Keep the ``count`` rows of each key with the lowest 64-bit hash ``lot``.
+
+    Hashes are evenly spread, so a key's size tells which of its rows have a chance; only those are gathered.
+    """
+    rows, size, place = pin(rows), unused_name(), unused_name()
+    sized = attach(rows, rows.groupBy(key).agg(F.count("*").alias(size)), [key])
+    likely = sized.where((lot / 2.0**64 + 0.5) * F.col(size) <= count + 8 * math.sqrt(count) + 16)
+    return first_per_key(likely, [key], [lot], count, place).drop(size, place)
 
 
 def sample_texts(labelled: DataFrame, texts_per_label: int, chars_per_label: int) -> DataFrame:

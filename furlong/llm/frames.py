@@ -44,9 +44,10 @@ def id_nulls_last() -> Column:
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
-    """Add a struct's fields as columns, computing the struct once."""
+    """Add a struct's fields as columns, computing the struct once: exploding it keeps filters from repeating it."""
     held = unused_name()
-    return rows.withColumn(held, struct).withColumns({name: F.col(held)[name] for name in names}).drop(held)
+    computed = rows.withColumn(held, F.explode(F.array(struct)))
+    return computed.withColumns({name: F.col(held)[name] for name in names}).drop(held)
 
 
 def annotate(rows: DataFrame, text: str | Column, measure: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:

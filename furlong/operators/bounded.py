@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Sequence
+from typing import Any
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_MODEL_BYTES = 256 * 2**20
+
 
 class TooManyRows(RuntimeError):
     """A result that has to be small was not."""
@@ -22,6 +27,14 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
+    """Send fitted values to the executors after measuring them; too many bytes raise."""
+    size = len(pickle.dumps(model, pickle.HIGHEST_PROTOCOL))
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"{size:,} bytes of models are too many to broadcast; fit fewer or smaller ones at once")
+    return spark.sparkContext.broadcast(model)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few local rows into a frame that is part of the plan and needs no Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

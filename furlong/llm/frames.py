@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -23,8 +20,6 @@ from furlong.session import pin, ship_package
 SLICE_BYTES = 2 * 2**20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-MAX_MODEL_BYTES = 256 * 2**20
-
 _SAMPLE_TASKS = 8
 
 
@@ -98,14 +93,6 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
 
 
-def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
-    """Send a model to the executors after measuring it."""
-    size = len(pickle.dumps(model))
-    if size > MAX_MODEL_BYTES:
-        raise ValueError(f"a model of {size:,} bytes is too large to broadcast; fit it on a smaller sample")
-    return spark.sparkContext.broadcast(model)
-
-
 def draw_per_key(rows: DataFrame, key: str, lot: Column, count: int) -> DataFrame:
     """Keep the ``count`` rows of each key with the lowest 64-bit hash ``lot``.
 

@@ -19,19 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import (
-    annotate,
-    broadcast_model,
-    one_row_each,
-    prepare_workers,
-    text_digest,
-    text_slices,
-    whole_groups,
-)
+from furlong.llm.frames import annotate, one_row_each, prepare_workers, text_digest, text_slices, whole_groups
 from furlong.llm.prefix_tree import similar_sets
 from furlong.llm.shingles import HASH_BITS, commonness_levels, shingle_sets
 from furlong.llm.texts import WORD_CHARACTER, bounds_of, owners, places
 from furlong.operators.arrow import values
+from furlong.operators.bounded import broadcast_model
 from furlong.operators.components import connected_components, least_connected
 from furlong.operators.skew import attach, salted_join, spread_rows, unused_name
 from furlong.session import pin

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import MAX_MODEL_BYTES, annotate, broadcast_model, sample_texts
+from furlong.llm.frames import annotate, sample_texts
 from furlong.llm.texts import bounds_of, count_between, is_between, run_sums, utf8
+from furlong.operators.bounded import MAX_MODEL_BYTES, broadcast_model
 from furlong.operators.skew import first_per_key, unused_name
 from furlong.session import pin, ship_package
 

@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import broadcast_model, prepare_workers
+from furlong.llm.frames import prepare_workers
 from furlong.llm.texts import bounds_of, extend_hash, places
 from furlong.operators.arrow import Rows, values
+from furlong.operators.bounded import broadcast_model
 from furlong.operators.skew import first_per_key, spread_groups
 from furlong.session import pin
 

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from furlong.llm.frames import broadcast_model, prepare_workers, text_slices
+from furlong.llm.frames import prepare_workers, text_slices
 from furlong.llm.texts import bounds_of, from_utf8, is_between, is_blank, owners, places, span_hashes, utf8
+from furlong.operators.bounded import broadcast_model
 
 ID_TYPE = np.dtype("<u4")
 

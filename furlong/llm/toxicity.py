@@ -16,18 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import (
-    SLICE_BYTES,
-    annotate,
-    broadcast_model,
-    draw_per_key,
-    prepare_workers,
-    sample_texts,
-    text_slices,
-)
+from furlong.llm.frames import SLICE_BYTES, annotate, draw_per_key, prepare_workers, sample_texts, text_slices
 from furlong.llm.probability import sigmoid
 from furlong.llm.texts import GOLDEN, Words, from_utf8, owners, places, run_sums, utf8
 from furlong.operators.arrow import list_column, values
+from furlong.operators.bounded import broadcast_model
 from furlong.operators.skew import attach
 
 TEXTS_PER_CLASS = 5_000

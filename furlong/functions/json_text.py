@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_faulty"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_fields(text: Column, schema: str) -> Column:
@@ -13,20 +13,23 @@ def parse_fields(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _OPTIONS)
 
 
+def parsed_once(text: Column, schema: str) -> Column:
+    """Like `parse_fields`, but as a step of its own, which later filters cannot repeat."""
+    return F.explode(F.array(parse_fields(text, schema)))
+
+
 def with_json_value(rows: DataFrame, text: str, value_type: str) -> DataFrame:
     """Add ``well_formed``, whether a column holds exactly one JSON value, and that ``value`` if its type fits.
 
     On its own, Spark's parser ignores whatever follows a complete value. So the text is set inside an
-    object whose last member the parser reaches only after one complete value and nothing else. The parser
-    also reports a wrong type just like a syntax error; only such rare texts are scanned a second time.
+    object whose last member the parser reaches only after complete members. A second scan, with the text
+    inside a list, shows that it is one value and brings no members of its own.
     """
     enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
-    parsed = parse_fields(enclosed, f"value {value_type}, ended boolean, _faulty string")
-    syntax_holds = f"(_parsed._faulty is null or json_array_length('[' || {text} || ']') = 1)"
-    well_formed = F.expr(f"(_parsed.ended and {syntax_holds}) is true")
-    # Exploding a one-element array makes the parse a step of its own, which later filters cannot repeat.
+    parsed = parsed_once(enclosed, f"value {value_type}, ended boolean")
+    well_formed = F.expr(f"(_parsed.ended and json_array_length('[' || {text} || ']') = 1) is true")
     return (
-        rows.withColumn("_parsed", F.explode(F.array(parsed)))
+        rows.withColumn("_parsed", parsed)
         .withColumns({"well_formed": well_formed, "value": F.when(well_formed, F.col("_parsed.value"))})
         .drop("_parsed")
     )

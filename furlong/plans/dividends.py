@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.functions.codes import race_ref
+from furlong.functions.json_text import parsed_once
 from furlong.functions.numbers import finite
 from furlong.schemas import PAYOUT_COLUMNS, PLACE_BET, WIN_BET
-from furlong.sources.documents import DIVIDENDS, REQUEST_KEY, current_documents, document_rejects, parse_item
+from furlong.sources.documents import (
+    DIVIDEND_SCHEMA,
+    DIVIDENDS,
+    REQUEST_KEY,
+    current_documents,
+    document_rejects,
+    parse_item,
+)
 
 # The service's names for bets on a single runner, and the bet that each is filed as.
 SINGLE_BETS = {
@@ -42,7 +50,7 @@ def entries_without_dividend(dividends: DataFrame) -> DataFrame:
         DIVIDENDS,
         part=F.format_string("[%d].rapports[%d]", "bet_index", "entry_index"),
         reason=F.lit("no_dividend"),
-        content=F.to_json("entry"),
+        content=F.col("entry_text"),
     )
 
 
@@ -54,6 +62,7 @@ def _single_bet_entries(dividends: DataFrame) -> DataFrame:
         .select("doc_id", *REQUEST_KEY, F.posexplode(bets).alias("bet_index", "bet"))
         .withColumn("pari", filed_as[F.col("bet.typePari")])
         .where("pari is not null")
-        .select("*", F.posexplode("bet.rapports").alias("entry_index", "entry"))
+        .select("*", F.posexplode("bet.rapports").alias("entry_index", "entry_text"))
+        .withColumn("entry", parsed_once(F.col("entry_text"), DIVIDEND_SCHEMA))
         .withColumn("rapport", finite("entry.dividendePourUnEuro") / CENTS_PER_EURO)
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.functions.json_text import parse_fields
+from furlong.functions.json_text import parse_fields, parsed_once
 from furlong.functions.numbers import finite
 from furlong.schemas import CATALOGUE_COLUMNS, SPECIALITIES
 from furlong.sources.documents import (
     PROGRAMMES,
+    RACE_SCHEMA,
     REQUEST_KEY,
     current_documents,
     document_rejects,
@@ -32,8 +33,9 @@ def listed_races(programmes: DataFrame) -> DataFrame:
             *REQUEST_KEY,
             "meeting_index",
             F.col("meeting").dropFields("courses").alias("meeting"),
-            F.posexplode("meeting.courses").alias("race_index", "race"),
+            F.posexplode("meeting.courses").alias("race_index", "race_text"),
         )
+        .withColumn("race", parsed_once(F.col("race_text"), RACE_SCHEMA))
     )
 
 
@@ -88,7 +90,7 @@ def refused_races(programmes: DataFrame) -> DataFrame:
         listed_races(programmes).withColumn("reason", reason).where("reason is not null"),
         PROGRAMMES,
         part=F.format_string("reunions[%d].courses[%d]", "meeting_index", "race_index"),
-        content=F.to_json("race"),
+        content=F.col("race_text"),
     )
 
 

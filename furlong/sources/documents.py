@@ -44,13 +44,17 @@ PROGRAMMES = DocumentKind(
     list_path=("programme", "reunions"),
     item_schema="""
         numExterne bigint, statut string, hippodrome struct<code string, libelleCourt string>,
-        courses array<struct<
-            numReunion bigint, numExterne int, numOrdre int, statut string, libelle string,
-            libelleCourt string, montantPrix double, distance int, distanceUnit string, discipline string,
-            specialite string, nombreDeclaresPartants int, ordreArrivee string,
-            hippodrome struct<codeHippodrome string, libelleCourt string, libelleLong string>>>""",
+        courses array<string>""",
 )
 
+# Inner lists are read as texts and their elements parsed one by one, so that a bad one harms no other.
+RACE_SCHEMA = """
+    numReunion bigint, numExterne int, numOrdre int, statut string, libelle string, libelleCourt string,
+    montantPrix double, distance int, distanceUnit string, discipline string, specialite string,
+    nombreDeclaresPartants int, ordreArrivee string,
+    hippodrome struct<codeHippodrome string, libelleCourt string, libelleLong string>"""
+DIVIDEND_SCHEMA = "dividendePourUnEuro double, combinaison array<string>"
+
 RUNNERS = DocumentKind(
     table="runner_docs",
     asked_for="race_ref",
@@ -69,8 +73,7 @@ DIVIDENDS = DocumentKind(
     table="payout_docs",
     asked_for="race_ref",
     list_path=(),
-    item_schema="""
-        typePari string, rapports array<struct<dividendePourUnEuro double, combinaison array<string>>>""",
+    item_schema="typePari string, rapports array<string>",
 )
 
 

@@ -9,7 +9,7 @@ from furlong.jobs.ingest import IngestRequest, ingest_catalogue, ingest_history,
 from furlong.jobs.rejects import quarantine_documents
 from furlong.sources.documents import RUNNERS
 from furlong.sources.tables import read_table, read_tables
-from tests.building import day, entrant, fetch, field_of, frame, programme, race
+from tests.building import bet, day, entrant, fetch, field_of, frame, programme, race
 from tests.comparing import assert_same_rows
 
 PROGRAMMES = [fetch(on, "main", programme(race(1), race(2, "OBSTACLE")), on=on) for on in range(3)]
@@ -37,6 +37,28 @@ def test_unusable_input_is_quarantined_once_and_a_second_run_changes_nothing(spa
     assert_same_rows(workspace.quarantine.read(spark), rejects)
 
 
+def test_a_bad_list_element_is_quarantined_and_its_siblings_stay(spark, workspace):
+    meeting, dividends = programme(race(1), race(2)), bet("E_SIMPLE_PLACE", (150, ["1"]), (250, ["2"]))
+    meeting["programme"]["reunions"][0]["courses"][1:1] = ["NC", 7]
+    dividends["rapports"].insert(1, "NC")
+    inputs = frame(spark, "programme_docs", [fetch(1, "main", meeting)])
+    paid = ingest_payouts(inputs, frame(spark, "payout_docs", [fetch(2, "R1/C2", [dividends])]), workspace)
+    assert sorted(paid.select("course", "numero", "rapport").collect()) == [(2, 1, 1.5), (2, 2, 2.5)]
+    assert sorted(workspace.quarantine.read(spark).select("part", "content").collect()) == [
+        ("[0].rapports[1]", "NC"),
+        ("reunions[0].courses[1]", "NC"),
+        ("reunions[0].courses[2]", "7"),
+    ]
+
+
+def test_members_after_the_value_make_a_document_unusable(spark, workspace):
+    # These bodies are broken on purpose.
+    broken = ['{"participants":[]},"x":1', '{"participants":[]},"ended":true}', '{"participants":[]}]']
+    later = [fetch(50 + number, "R1/C1", body, hour=20) for number, body in enumerate(broken)]
+    assert ingest_history(documents(spark)[0], frame(spark, "runner_docs", FIELDS + later), workspace).count() == 6
+    assert [row.reason for row in workspace.quarantine.read(spark).collect()] == ["bad_json"] * 3
+
+
 def test_files_are_semicolon_text_with_one_header(spark, workspace):
     ingest_history(*documents(spark), workspace, IngestRequest(day(0), count=1, folder="03 2024"))
     (file,) = Path(workspace.history.at("03 2024", "plat", day(0)).path).glob("*.csv")

@@ -80,7 +80,8 @@ def many_to_many_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how
     rows, side = _with_lots(rows, line).join(hot, keys, "left"), _with_lots(side, column).join(hot, keys, "left")
     rows = rows.withColumn(line, _one_of(line, lines)).withColumn(column, _each_of(columns))
     side = side.withColumn(column, _one_of(column, columns)).withColumn(line, _each_of(lines)).drop(lines, columns)
-    joined = rows.join(side.withColumn(matched, F.lit(True)), [*keys, line, column], how)
+    cell = [*keys, line, column]
+    joined = spread_rows(rows, cell).join(spread_rows(side.withColumn(matched, F.lit(True)), cell), cell, how)
     # A key with several columns has matches, so a copy that met an empty column is no unmatched row.
     return joined.where(f"{matched} or nvl({columns}, 1) = 1").drop(line, column, lines, columns, matched)
 

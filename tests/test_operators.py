@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from furlong.operators import cells
+from furlong.operators import cells, skew
 from furlong.operators.arrow import values
 from furlong.operators.bounded import TooManyRows, collect_bounded, small_frame
 from furlong.operators.cells import Cells, Vectors
@@ -16,7 +16,7 @@ from furlong.operators.components import connected_components
 from furlong.operators.neighbours import nearest_neighbours
 from furlong.operators.ranking import with_row_numbers, with_running_total
 from furlong.operators.runs import with_runs
-from furlong.operators.skew import apply_with_side, attach, salted_join
+from furlong.operators.skew import apply_with_side, attach, many_to_many_join, salted_join
 from tests.brute_force import distances, nearest_first
 from tests.comparing import assert_same_rows
 
@@ -143,3 +143,14 @@ def test_components_of_long_chains_and_a_star_across_chunks(spark):
     groups += [list(range(4_700, 5_001)), [9_000]]
     found = connected_components(small_frame(spark, links, "src long, dst long"), links_per_chunk=60)
     assert dict(found.collect()) == {node: min(group) for group in groups for node in group}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_on_either_side_is_spread_over_tasks(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2_500)
+    rows = spark.range(300).selectExpr("case when id < 200 then 'both' when id = 200 then 'side' end as key", "id")
+    side = spark.range(30_000).selectExpr("if(id < 100, 'both', 'side') as key", "md5(string(id)) as paid")
+    joined = many_to_many_join(rows, side.hint("merge"), ["key"], how)
+    assert_same_rows(joined, rows.join(side, "key", how))
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("key").task
+    assert tasks.value_counts(normalize=True).max() < 0.7

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.numbers import is_finite_sql
 from furlong.operators.arrow import values
+from furlong.operators.cells import Vectors
 from furlong.operators.skew import attach
 
 CLUSTERS = 3
@@ -19,11 +20,11 @@ SEED = 42
 # The matrix that a point's row vector (x, y) is multiplied by to stretch a set diagonally.
 SHEAR = ((0.6, -0.6), (-0.4, 0.8))
 
-# Larger sets are summarised on a grid, whose squares have this side near the mean and widen further out.
-# Standardised coordinates stay below the root of a set's size, so even a trillion points occupy fewer
-# than 350,000 squares, and usually about 5,000.
-_POINTS_KEPT_APART = 2_048
-_GRID_SIDE = 0.05
+# Standardised coordinates stay below the root of a set's size, so on a `grid_square` of this side even a
+# trillion points occupy fewer than 350,000 squares, and usually about 5,000. Fewer points afford a finer grid.
+_SUMMARY_SIDE = "0.05d * n / (n + 20000)"
+
+PLANE = Vectors(("x", "y"), 2, lambda _, rows: coordinates(rows))
 
 
 def finite_points(points: DataFrame) -> DataFrame:
@@ -56,14 +57,15 @@ def sheared(points: DataFrame, matrix: tuple = SHEAR) -> DataFrame:
     return scaled.select("point_id", "set_id", "u", "v", "u_scaled", "v_scaled")
 
 
-def grid_summary(points: DataFrame) -> DataFrame:
+def grid_square(side: float | Column) -> Column:
+    """Return a point's square on a grid whose squares have this side near the mean and widen further out."""
+    return F.struct(*[F.floor(F.asinh(axis) / side).alias(axis) for axis in "xy"])
+
+
+def grid_summary(points: DataFrame, *per_set: str) -> DataFrame:
     """Summarise each standardised set in a bounded number of rows: a ``weight`` at ``x``, ``y``."""
-    squares = [
-        F.expr(f"if(n <= {_POINTS_KEPT_APART}, {axis}, floor(asinh({axis}) / {_GRID_SIDE})) square_{axis}")
-        for axis in "xy"
-    ]
-    summary = points.groupBy("set_id", *squares).agg(F.count("*").alias("weight"), mean_of("x"), mean_of("y"))
-    return summary.select("set_id", "weight", "x", "y")
+    squares = points.groupBy("set_id", *per_set, grid_square(F.expr(_SUMMARY_SIDE)).alias("square"))
+    return squares.agg(F.count("*").alias("weight"), mean_of("x"), mean_of("y")).drop("square")
 
 
 def mean_of(axis: str) -> Column:

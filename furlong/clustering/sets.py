@@ -1,47 +1,45 @@
-"""Standardised point sets, with the groundwork that several clustering methods share."""
+"""Standardised point sets, with the neighbour graph that several clustering methods share."""
 
 from __future__ import annotations
 
-from fractions import Fraction
-from functools import cached_property
+import copy
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.clustering.condense import MAX_NODES, PLANE, Condensed, condense
-from furlong.clustering.points import coordinates, finite_points, squared_distances, standardised
-from furlong.operators.arrow import values
+from furlong.clustering.points import PLANE, finite_points, standardised
 from furlong.operators.neighbours import nearest_neighbours
-from furlong.session import concurrently, pin
+from furlong.operators.skew import attach
+from furlong.session import pin
 
 NEIGHBOURS = 3
-BANDWIDTH_QUANTILE = 0.3
+CELL_POINTS = 1_024
 
 
 class PointSets:
     """The finite ``points`` of all sets, standardised per set, each with its set's size ``n``.
 
-    No task ever holds more than about ``max_nodes`` points or nodes of a set for pairwise work.
+    Neighbours are searched in cells of about ``cell_points``, which changes only how the work is divided.
     """
 
-    def __init__(self, points: DataFrame, max_nodes: int = MAX_NODES):
+    def __init__(self, points: DataFrame, cell_points: int = CELL_POINTS):
         scaled = standardised(finite_points(points), {"x": "x", "y": "y"})
         self.points = pin(scaled.select("point_id", "set_id", "x", "y", "n"))
-        self.max_nodes = max_nodes
+        self._cell_points = cell_points
         self._neighbours, self._neighbours_found = None, 0
 
-    @cached_property
-    def condensed(self) -> Condensed:
-        """The sets as a bounded number of weighted nodes each."""
-        return condense(self.points, self.max_nodes)
+    def only(self, chosen: DataFrame) -> PointSets:
+        """Return the sets whose ``set_id`` is among the chosen."""
+        some = copy.copy(self)
+        some.points = pin(attach(self.points, chosen, ["set_id"], "semi").select(self.points.columns))
+        some._neighbours, some._neighbours_found = None, 0
+        return some
 
     def neighbours(self, k: int = NEIGHBOURS) -> DataFrame:
         """Link each point to exactly its ``k`` nearest others in its set; ties go to the smaller id."""
         if k > self._neighbours_found:
             keyed = self.points.withColumnsRenamed({"set_id": "space", "point_id": "id"})
-            found = nearest_neighbours(None, keyed, PLANE, k, cell_rows=self.max_nodes)
+            found = nearest_neighbours(None, keyed, PLANE, k, cell_rows=self._cell_points)
             named = found.selectExpr("id as point_id", "neighbour_no", "space set_id", "neighbour_id", "distance")
             self._neighbours, self._neighbours_found = pin(named), k
         return self._neighbours.where(F.col("neighbour_no") <= k)
@@ -51,32 +49,3 @@ class PointSets:
         ends = "inline(array(struct(point_id src, neighbour_id dst), struct(neighbour_id src, point_id dst)))"
         both_ways = self.neighbours(k).selectExpr(ends, "set_id")
         return both_ways.groupBy("src", "dst", "set_id").agg((F.count("*") / 2).alias("weight"))
-
-    def groundwork(self, k: int) -> tuple[DataFrame, Condensed]:
-        """Return the ``k`` nearest neighbours and the condensed sets, computing the two side by side."""
-        return tuple(concurrently(self.points.sparkSession, lambda: self.neighbours(k), lambda: self.condensed))
-
-    def node_links(self, k: int = NEIGHBOURS) -> DataFrame:
-        """Return how many neighbour links lead from each node of the condensed sets to each other."""
-        neighbours, condensed = self.groundwork(k)
-        return condensed.links(neighbours.selectExpr("set_id", "point_id src", "neighbour_id dst", "1L weight"))
-
-    def bandwidths(self, quantile: float = BANDWIDTH_QUANTILE) -> DataFrame:
-        """Return each set's mean distance from a point to its ``k``-th nearest, the quantile of its ``n``."""
-        share = Fraction(quantile).limit_denominator(1_000_000)
-
-        def reaches(nodes: pa.Table) -> dict:
-            weights, positions = values(nodes, "weight"), coordinates(nodes)
-            k = max(int(share * int(weights.sum())), 1)
-            squares = squared_distances(positions, positions)
-            nearest_first = squares.argsort(axis=1)
-            rows = np.arange(len(weights))
-            kth = nearest_first[rows, (weights[nearest_first].cumsum(axis=1) < k).sum(axis=1)]
-            return {"weight": weights, "k": np.full(len(weights), k), "reach": np.sqrt(squares[rows, kth])}
-
-        return (
-            self.condensed.solve(reaches, "weight long, k long, reach double")
-            .groupBy("set_id", "k")
-            .agg(F.sum("weight").alias("n"), F.expr("sum(weight * reach) / sum(weight) as bandwidth"))
-            .select("set_id", "n", "k", "bandwidth")
-        )

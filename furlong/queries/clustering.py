@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furlong.clustering.affinity import affinity_propagation
+from furlong.clustering.bandwidth import bandwidths
 from furlong.clustering.comparison import compare_labels, label_by_all
 from furlong.clustering.dbscan import dbscan
 from furlong.clustering.hdbscan import hdbscan
 from furlong.clustering.hierarchy import average_linkage, birch, ward
+from furlong.clustering.kinds import cluster_by_kind
 from furlong.clustering.kmeans import kmeans
 from furlong.clustering.meanshift import mean_shift
 from furlong.clustering.mixture import gaussian_mixtures
@@ -43,7 +45,7 @@ def eps_neighbours(spark: SparkSession, data_dir: str, radius: float = RADIUS) -
 
 def bandwidth_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each set's mean-shift bandwidth."""
-    return _sets(spark, data_dir).bandwidths()
+    return bandwidths(_sets(spark, data_dir))
 
 
 def cluster_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,11 @@ def cluster_dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
     return dbscan(_sets(spark, data_dir))
 
 
+def dbscan_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find dense clusters with the radius that suits each set's kind."""
+    return cluster_by_kind("dbscan", _sets(spark, data_dir), read_table(spark, data_dir, "point_set_kinds"))
+
+
 def cluster_meanshift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every point to the nearest density peak of its set."""
     return mean_shift(_sets(spark, data_dir))

@@ -132,6 +132,7 @@ INPUT_TABLES: Mapping[str, Columns] = {
         "step_days": "int",
     },
     "point_sets": {"point_id": "bigint", "set_id": "bigint", "x": "double", "y": "double"},
+    "point_set_kinds": {"set_id": "bigint", "kind": "string"},
 }
 
 

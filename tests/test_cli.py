@@ -40,7 +40,7 @@ def test_from_documents_to_scores(spark, tmp_path, workspace):
 
 def test_clustering_with_own_settings(spark, tmp_path, workspace):
     data_dir = write_tables(tmp_path, point_sets=point_rows(blobs(60)))
-    line = f"--data {data_dir} --workspace {workspace.root} cluster ward --set clusters=2 --set neighbours=2"
+    line = f"--data {data_dir} --workspace {workspace.root} cluster ward --set clusters=2"
     run_command(spark, build_parser().parse_args(line.split()))
     sizes = workspace.cluster_labels.read(spark).groupBy("method", "cluster").count().drop("cluster")
     assert sorted(sizes.collect()) == [("ward", 20), ("ward", 40)]

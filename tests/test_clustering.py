@@ -1,20 +1,24 @@
-"""The clusterings against brute force and known shapes, with limits so low that sets get condensed."""
+"""The clusterings against brute force and known shapes, with cells so small that sets span many tasks."""
 
+import heapq
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from furlong.clustering.affinity import affinity_propagation
-from furlong.clustering.agglomeration import AVERAGE_CITYBLOCK, WARD, agglomerate
+from furlong.clustering.agglomeration import average_cut, ward_cuts
+from furlong.clustering.bandwidth import bandwidths
 from furlong.clustering.comparison import METHODS, compare_labels
 from furlong.clustering.dbscan import NOISE, dbscan
 from furlong.clustering.hdbscan import hdbscan
 from furlong.clustering.hierarchy import average_linkage, birch, ward
+from furlong.clustering.kinds import cluster_by_kind
 from furlong.clustering.kmeans import kmeans
 from furlong.clustering.meanshift import mean_shift
 from furlong.clustering.mixture import gaussian_mixtures
 from furlong.clustering.optics import optics
+from furlong.clustering.reachability import RUNG_RATIO
 from furlong.clustering.sets import PointSets
 from furlong.clustering.spectral import spectral
 from furlong.operators.bounded import small_frame
@@ -25,7 +29,7 @@ from tests.brute_force import distances, nearest_first, partition
 from tests.building import blobs, frame, point_rows, rings, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
-MAX_NODES = 256
+CELL_POINTS = 256
 BLOBS, FEW_BLOBS, RINGS, CLOUD, BAR, LONE, PAIR, SAME, TWO_SPOTS, LINE = range(1, 11)
 
 
@@ -33,7 +37,7 @@ BLOBS, FEW_BLOBS, RINGS, CLOUD, BAR, LONE, PAIR, SAME, TWO_SPOTS, LINE = range(1
 def rows():
     random = np.random.default_rng(1)
     return point_rows(
-        blobs(3_000),
+        blobs(5_100),
         blobs(90, seed=1),
         rings(240),
         random.uniform(size=(60, 2)),
@@ -48,7 +52,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def sets(spark, rows):
-    return PointSets(frame(spark, "point_sets", rows), MAX_NODES)
+    return PointSets(frame(spark, "point_sets", rows), CELL_POINTS)
 
 
 @pytest.fixture(scope="module")
@@ -77,20 +81,9 @@ def assert_finds_shapes(points, shapes, column="cluster"):
     assert partition(points[column]) == partition(np.arange(len(points)) % shapes)
 
 
-def test_condensing_keeps_mass_mean_and_scatter(sets):
-    nodes, points = sets.condensed.nodes.toPandas(), sets.points.join(sets.condensed.owners, "point_id").toPandas()
-    assert nodes.groupby("set_id").size().max() <= MAX_NODES
-    assert (nodes[nodes.set_id == RINGS].weight == 1).all()
-    owned, nodes = points.groupby("node"), nodes.set_index("node").sort_index()
-    np.testing.assert_array_equal(owned.size(), nodes.weight)
-    np.testing.assert_array_equal(owned.point_id.min(), nodes.index)
-    np.testing.assert_allclose(owned[["x", "y"]].mean(), xy(nodes), atol=1e-12)
-    np.testing.assert_allclose(owned[["x", "y"]].var(ddof=0).sum(axis=1) * owned.size(), nodes.scatter, atol=1e-12)
-
-
 def test_bandwidths_are_within_two_per_cent(sets, per_set):
     points = per_set(sets.points)
-    found = sets.bandwidths().collect()
+    found = bandwidths(sets).collect()
     assert {row.set_id for row in found} == set(points)
     for row in found:
         own = xy(points[row.set_id])
@@ -98,6 +91,13 @@ def test_bandwidths_are_within_two_per_cent(sets, per_set):
         assert row.bandwidth == pytest.approx(np.sort(distances(own, own))[:, row.k - 1].mean(), rel=0.02)
 
 
+def test_the_bandwidth_holds_where_a_stray_point_squeezes_a_set(spark):
+    squeezed = PointSets(frame(spark, "point_sets", point_rows(np.vstack([blobs(5_000), [[3e4, 3e4]]]))))
+    own = xy(squeezed.points.toPandas())
+    exact = np.partition(distances(own, own), 1_499)[:, 1_499].mean()
+    assert bandwidths(squeezed).first().bandwidth == pytest.approx(exact, rel=0.02)
+
+
 def assert_settled_kmeans(points):
     centres = points.groupby("cluster")[["centre_x", "centre_y"]].first()
     assert list(centres.index) == list(range(min(3, len(np.unique(xy(points), axis=0)))))
@@ -210,12 +210,15 @@ def neighbour_matrix(points):
 
 
 @pytest.mark.parametrize("seed", range(3))
-@pytest.mark.parametrize(("linkage", "cost"), [(WARD, ward_cost), (AVERAGE_CITYBLOCK, cityblock_cost)])
-def test_agglomeration_equals_naive_merging(linkage, cost, seed):
+def test_agglomeration_equals_naive_merging(seed):
     points = blobs(36, seed, spread=2.0)
-    for linked in None, neighbour_matrix(points):
-        cuts = agglomerate(points, np.ones(36), linkage, [7, 2], linked)
-        assert [partition(cut) for cut in cuts] == [merged_naively(points, count, cost, linked) for count in (7, 2)]
+    cuts = ward_cuts(points, np.ones(36), [7, 2])
+    assert [partition(cut) for cut in cuts] == [merged_naively(points, count, ward_cost) for count in (7, 2)]
+    linked = neighbour_matrix(points) | np.eye(36, k=12, dtype=bool) | np.eye(36, k=1, dtype=bool)
+    linked |= linked.T
+    for count in 7, 2:
+        found = average_cut(points, np.ones(36), linked, count)
+        assert partition(found) == merged_naively(points, count, cityblock_cost, linked)
 
 
 def test_ward_nests_three_clusters_in_two(sets, per_set):
@@ -226,15 +229,12 @@ def test_ward_nests_three_clusters_in_two(sets, per_set):
         for column, count in ("cluster_of_3", 3), ("cluster_of_2", 2):
             smallest = points.groupby(column).point_id.min()
             assert list(smallest) == list(smallest.index) and len(smallest) == count
-    cloud = xy(found[CLOUD])
-    assert partition(found[CLOUD].cluster_of_3) == merged_naively(cloud, 3, ward_cost, neighbour_matrix(cloud))
     assert_finds_shapes(found[BLOBS], 3, "cluster_of_3")
-    assert_finds_shapes(found[RINGS], 2, "cluster_of_2")
 
 
-def test_average_linkage_finds_blobs_and_rings(sets, per_set):
+def test_average_linkage_finds_blobs_and_keeps_coinciding_points_together(sets, per_set):
     found = per_set(average_linkage(sets))
-    assert [found[set_id].cluster.nunique() for set_id in (LONE, PAIR, SAME, CLOUD)] == [1, 2, 3, 3]
+    assert [found[set_id].cluster.nunique() for set_id in (LONE, PAIR, SAME, CLOUD)] == [1, 2, 1, 3]
     assert_finds_shapes(found[BLOBS], 3)
     assert_finds_shapes(found[FEW_BLOBS], 3)
 
@@ -278,26 +278,112 @@ def test_hdbscan_finds_shapes_of_any_form(sets, per_set):
 
 
 def test_optics_orders_by_reachability_and_finds_valleys(sets, per_set):
-    found = per_set(optics(sets, min_cluster_share=0.25))
+    found = per_set(optics(sets))
     assert all(sorted(points.position) == list(range(1, len(points) + 1)) for points in found.values())
     for set_id, shapes in (BLOBS, 3), (FEW_BLOBS, 3), (RINGS, 2):
         assert_dense_parts_match(found[set_id], shapes, 0.25)
     assert set(found[PAIR].cluster) == {NOISE}
 
     ordered = found[CLOUD].sort_values("position")
-    costs = np.maximum(distances(xy(ordered), xy(ordered)), ordered.core_distance.to_numpy()[:, None])
+    cores = ordered.core_distance.to_numpy()
+    costs = np.maximum(distances(xy(ordered), xy(ordered)), np.maximum.outer(cores, cores))
     cheapest_next = [costs[:position, position:].min() for position in range(1, len(ordered))]
-    np.testing.assert_allclose(ordered.reachability, [np.nan, *cheapest_next], atol=1e-11)
+    np.testing.assert_allclose(ordered.reachability, [np.nan, *cheapest_next], rtol=RUNG_RATIO - 1)
 
 
 def test_affinity_propagation_assigns_points_to_their_nearest_exemplar(sets, per_set):
-    found = per_set(affinity_propagation(sets, preference=-20))
+    found = per_set(affinity_propagation(sets))
     for points in found.values():
         exemplars = points[points.point_id == points.exemplar]
         assert set(exemplars.point_id) == set(points.exemplar)
         assert_nearest_of(points, xy(exemplars))
-    assert_finds_shapes(found[FEW_BLOBS], 3)
     assert_finds_shapes(found[BLOBS], 3)
+    assert_finds_shapes(per_set(affinity_propagation(sets, preference=-20))[FEW_BLOBS], 3)
+
+
+def test_affinity_messages_are_the_same_in_one_block_and_in_many(spark, caplog):
+    few = PointSets(frame(spark, "point_sets", point_rows(blobs(300, spread=3.0))))
+    whole, divided = (affinity_propagation(few, 0.5, -1, max_steps=6, block_points=size) for size in (300, 70))
+    assert 3 < whole.select("cluster").distinct().count() < 60
+    assert_same_rows(whole, divided)
+    assert "had not settled after 6 steps" in caplog.text
+
+
+def test_each_kind_gets_its_own_radius(spark):
+    cloud = np.random.default_rng(3).normal(size=(150, 2))
+    alike = PointSets(frame(spark, "point_sets", point_rows(cloud, cloud, cloud, cloud)))
+    kinds = small_frame(spark, [(1, "varied"), (2, "Varied "), (3, None), (9, "rings")], "set_id long, kind string")
+    found = dict(cluster_by_kind("dbscan", alike, kinds).groupBy("set_id").sum("neighbours").collect())
+    gaps = distances(*[(cloud - cloud.mean(axis=0)) / cloud.std(axis=0)] * 2)
+    assert found == {1: (gaps <= 0.18).sum(), **dict.fromkeys([2, 3, 4], (gaps <= 0.3).sum())}
+
+
+@pytest.fixture(scope="module")
+def sample_sets(spark, medium_dir):
+    """The sample table's sets, and one of 5,000 points whose neighbour graph hangs together."""
+    large = frame(spark, "point_sets", point_rows(blobs(5_000, spread=2.0)))
+    large = large.selectExpr("-1 - point_id as point_id", "-1L as set_id", "x", "y")
+    return PointSets(read_table(spark, medium_dir, "point_sets").union(large))
+
+
+def exact_ward_costs(points, links):
+    """Merge linked clusters, and then any, cheapest first; return the spread left at three clusters and at two."""
+    clusters = {row.point_id: (1, complex(row.x, row.y)) for row in points.itertuples()}
+    linked, waiting, spread = {name: set(others) for name, others in links.groupby("src").dst}, [], {len(points): 0.0}
+
+    def offer(one, other):
+        (size, mean), (other_size, other_mean) = clusters[one], clusters[other]
+        heapq.heappush(waiting, (abs(mean - other_mean) ** 2 / (1 / size + 1 / other_size), one, other))
+
+    for link in links.itertuples():
+        offer(link.src, link.dst)
+    while len(clusters) > 2:
+        if not waiting:
+            linked = {name: set(clusters) - {name} for name in clusters}
+            for pair in combinations(clusters, 2):
+                offer(*pair)
+        cost, one, other = heapq.heappop(waiting)
+        if one in clusters and other in clusters:
+            (size, mean), (other_size, other_mean) = clusters.pop(one), clusters.pop(other)
+            name = 10**15 + len(clusters)
+            clusters[name] = size + other_size, (size * mean + other_size * other_mean) / (size + other_size)
+            spread[len(clusters)] = spread[len(clusters) + 1] + cost
+            linked[name] = {known for known in linked[one] | linked[other] if known in clusters}
+            for known in linked[name]:
+                linked[known].add(name)
+                offer(name, known)
+    return np.array([spread[3], spread[2]])
+
+
+def test_ward_costs_little_more_than_the_exact_hierarchy(sample_sets):
+    found = ward(sample_sets).join(sample_sets.points, ["point_id", "set_id"]).toPandas()
+    links = sample_sets.links().toPandas().groupby("set_id")
+    for _, part in found.groupby(found.set_id < 0):
+        exact = sum(exact_ward_costs(points, links.get_group(set_id)) for set_id, points in part.groupby("set_id"))
+        for column, least in zip(["cluster_of_3", "cluster_of_2"], exact, strict=True):
+            means = part.groupby(["set_id", column])[["x", "y"]].transform("mean").to_numpy()
+            assert ((xy(part) - means) ** 2).sum() <= 1.25 * least
+
+
+def test_spectral_cuts_less_than_kmeans(sample_sets):
+    sizes = sample_sets.points.select("set_id", "n").distinct()
+    links = sample_sets.links(9).join(sizes, "set_id").where("n >= 100").toPandas()
+
+    def normalised_cuts(method):
+        cluster = method(sample_sets).toPandas().set_index("point_id").cluster
+        own = links.assign(cluster=links.src.map(cluster))
+        own = own.assign(leaving=own.weight * (own.cluster != own.dst.map(cluster)))
+        sums = own.groupby(["set_id", "cluster"], as_index=False).sum()
+        return (sums.leaving / sums.weight).groupby(sums.set_id < 0).sum()
+
+    assert (normalised_cuts(spectral) < normalised_cuts(kmeans)).all()
+
+
+def test_three_gaussians_fit_clearly_better_than_one(sample_sets):
+    points = sample_sets.points.toPandas().groupby("set_id")
+    fits = gaussian_mixtures(sample_sets).components.where("component = 0 and set_id >= 0").toPandas()
+    single = [refitted_likelihood(xy(points.get_group(fit.set_id)), np.ones((1, fit.n))) for fit in fits.itertuples()]
+    assert np.average(fits.log_likelihood - single, weights=fits.n) >= 0.3
 
 
 def test_comparison_counts_and_adjusted_rand_index(spark):

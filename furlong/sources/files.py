@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,25 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new small file so that it appears whole or not at all."""
+    system, location = _locate(spark, path)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, content)
+    if not system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"could not publish {path}")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application made removed when it ends."""
     system, location = _locate(spark, own_folder)

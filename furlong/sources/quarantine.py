@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ QUARANTINE_COLUMNS = {
     "content": "string",
 }
 _IDENTITY = ["source", "record_id", "part", "reason"]
-_one_addition_at_a_time = threading.Lock()
 
 
 def as_rejects(rows: DataFrame, source: str, **values: Column) -> DataFrame:
@@ -39,7 +37,7 @@ def as_rejects(rows: DataFrame, source: str, **values: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Quarantine:
-    """An append-only table that holds every rejected record once."""
+    """An append-only table that shows every rejected record once, whoever has added it how often."""
 
     path: str
 
@@ -49,13 +47,16 @@ class Quarantine:
         Each addition has a folder of its own, so that jobs running side by side cannot disturb each other.
         """
         candidates = union_all(rejects).dropDuplicates(_IDENTITY)
-        with _one_addition_at_a_time:
-            unseen = candidates.join(self.read(candidates.sparkSession).select(_IDENTITY), _IDENTITY, "left_anti")
-            self._table.at(uuid.uuid4().hex).write(unseen, "errorifexists")
+        known = self._table.read(candidates.sparkSession).select(_IDENTITY)
+        self._table.at(uuid.uuid4().hex).write(candidates.join(known, _IDENTITY, "left_anti"), "errorifexists")
+
+    def add_batch(self, name: str, *rejects: DataFrame) -> None:
+        """Store the rejects of a stream's batch without looking at earlier ones. A repeated batch replaces itself."""
+        self._table.at(name).write(union_all(rejects).hint("rebalance"), "overwrite")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read everything that was set aside."""
-        return self._table.read(spark).drop("addition")
+        return self._table.read(spark).drop("addition").dropDuplicates(_IDENTITY)
 
     @property
     def _table(self) -> FileTable:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from furlong.functions.dates import utc_day
 from furlong.sources.documents import REJECT_REASONS, RUNNERS, check_documents
-from furlong.sources.file_table import FileTable
 from furlong.sources.workspace import Workspace
 from furlong.streaming.landing import Landing
+from furlong.streaming.live import LiveTable
 
 
 def follow_fetch_health(spark: SparkSession, landing: Landing, workspace: Workspace) -> DataFrame:
@@ -31,7 +31,6 @@ def follow_fetch_health(spark: SparkSession, landing: Landing, workspace: Worksp
             *[F.count_if(F.col("outcome") == name).alias(name) for name in ("usable", *REJECT_REASONS)],
         )
     )
-    table = FileTable(workspace.live("fetch_health"), dict(counts.dtypes))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda days, _: table.write(days, "overwrite"))
-    landing.run(writer, workspace.state("follow_fetch_health"))
+    table, state = LiveTable(workspace.live("fetch_health"), dict(counts.dtypes)), workspace.state("follow_health")
+    landing.for_each_batch(counts, lambda days, _: table.replace_all(days), state, mode="complete")
     return table.read(spark)

@@ -1,59 +1,70 @@
 """Keep the history and the payouts up to date as documents land.
 
-No document is too late to count, so there is no watermark. Each batch logs its usable documents, and the
-race days that it touches are rebuilt from the latest documents of those days in the log. The outcome
-therefore does not depend on the order of arrival.
+No document is too late to count, so there is no watermark. Each batch logs its usable documents. The races
+that it touches are worked out again from their latest documents in the log, and only the parts that hold
+those races are rewritten. The outcome does not depend on the order of arrival.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.days import days_of, on_days
-from furlong.jobs.ingest import covered_by, dividend_rejects, programme_rejects, runner_rejects
+from furlong.functions.codes import race_ref
+from furlong.jobs.ingest import dividend_rejects, programme_rejects, runner_rejects
+from furlong.operators.skew import attach
 from furlong.operators.unions import stack
 from furlong.plans.dividends import payout_rows
 from furlong.plans.programmes import paying_races, running_races
-from furlong.plans.runners import vet_runners, runner_rows
+from furlong.plans.runners import runner_rows, vet_runners
 from furlong.schemas import PAYOUT_COLUMNS, RUNNER_KEY
-from furlong.session import concurrently, pin
+from furlong.session import concurrently, pin, row_count
 from furlong.sources.documents import (
     CHECKED_COLUMNS,
     DIVIDENDS,
     PROGRAMMES,
+    REQUEST_KEY,
     RUNNERS,
     DocumentKind,
     current_documents,
     drop_superseded,
     screen_documents,
 )
-from furlong.sources.file_table import FileTable
 from furlong.sources.workspace import Workspace
-from furlong.streaming.landing import BatchLog, Landing
+from furlong.streaming.landing import Landing
+from furlong.streaming.live import BatchLog, LiveTable, parts_of, race_part
 
 
 def follow_history(spark: SparkSession, landing: Landing, workspace: Workspace) -> DataFrame:
-    """Apply landed programmes and runner documents to the history files, and return what these hold."""
-    state, history = workspace.state("follow_history"), workspace.history.at("")
+    """Apply landed programmes and runner documents to the live history, and return what it holds."""
+    state, history = workspace.state("follow_history"), live_history(workspace)
+    part = race_part(F.col("asked_for"), landing.buckets_for(spark, state))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         programmes, runners = concurrently(
-            spark, *[partial(_take_in, batch, batch_id, kind, state) for kind in (PROGRAMMES, RUNNERS)]
+            spark,
+            partial(_take_in, batch, batch_id, PROGRAMMES, F.date_format("race_date", "yyyy-MM"), state),
+            partial(_take_in, batch, batch_id, RUNNERS, part, state),
         )
-        days = days_of(current_documents(programmes.unionByName(runners)))
 
-        def rebuild() -> None:
-            current = _current(spark, PROGRAMMES, days, state)
-            vetted = vet_runners(_current(spark, RUNNERS, days, state))
-            history.replace(pin(runner_rows(running_races(current), vetted)), covered_by(current))
+        def update() -> None:
+            days = days_of(current_documents(programmes.unionByName(runners)))
+            versions = on_days(_log(PROGRAMMES, state).read(spark, {day.isoformat()[:7] for day in days}), days)
+            # A new programme also touches the races that only the one before it listed.
+            revised = versions.join(current_documents(programmes), list(REQUEST_KEY), "semi")
+            listed = running_races(revised).select("race_date", race_ref())
+            touched = pin(current_documents(runners).select(*REQUEST_KEY).union(listed).distinct())
+            if row_count(touched):
+                parts = parts_of(touched.withColumn("part", part))
+                vetted = vet_runners(_latest(RUNNERS, touched, parts, state))
+                rows = runner_rows(running_races(drop_superseded(versions)), vetted)
+                _replace_races(history, rows, touched, part, parts)
 
         rejects = [*programme_rejects(programmes), *runner_rejects(vet_runners(runners))]
-        concurrently(spark, rebuild, lambda: workspace.quarantine.add(*rejects))
+        concurrently(spark, update, lambda: workspace.quarantine.add_batch(f"history-{batch_id}", *rejects))
 
     documents = stack({kind.table: landing.stream(spark, kind.table) for kind in (PROGRAMMES, RUNNERS)}, "source")
     landing.for_each_batch(documents, handle, state)
@@ -62,43 +73,60 @@ def follow_history(spark: SparkSession, landing: Landing, workspace: Workspace)
 
 def follow_payouts(programme_docs: DataFrame, landing: Landing, workspace: Workspace) -> DataFrame:
     """Apply landed dividend documents to the live payout table, and return what it holds."""
-    spark, state = programme_docs.sparkSession, workspace.state("follow_payouts")
-    payouts = live_payouts(workspace)
+    spark, state, payouts = programme_docs.sparkSession, workspace.state("follow_payouts"), live_payouts(workspace)
+    part = race_part(F.col("asked_for"), landing.buckets_for(spark, state))
     programmes = pin(screen_documents(programme_docs, PROGRAMMES))
     races, _ = concurrently(
         spark, lambda: pin(paying_races(programmes)), lambda: workspace.quarantine.add(*programme_rejects(programmes))
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dividends = _take_in(batch, batch_id, DIVIDENDS, state)
-        days = days_of(current_documents(dividends))
+        dividends = _take_in(batch, batch_id, DIVIDENDS, part, state)
 
-        def rebuild() -> None:
-            touched = on_days(races, days)
-            payouts.replace(pin(payout_rows(touched, _current(spark, DIVIDENDS, days, state))), touched)
+        def update() -> None:
+            touched = pin(current_documents(dividends).select(*REQUEST_KEY))
+            if row_count(touched):
+                parts = parts_of(touched.withColumn("part", part))
+                rows = payout_rows(races, _latest(DIVIDENDS, touched, parts, state))
+                _replace_races(payouts, rows, touched, part, parts)
 
-        concurrently(spark, rebuild, lambda: workspace.quarantine.add(*dividend_rejects(dividends)))
+        rejects = dividend_rejects(dividends)
+        concurrently(spark, update, lambda: workspace.quarantine.add_batch(f"payouts-{batch_id}", *rejects))
 
     documents = stack({DIVIDENDS.table: landing.stream(spark, DIVIDENDS.table)}, "source")
     landing.for_each_batch(documents, handle, state)
     return payouts.read(spark)
 
 
-def live_payouts(workspace: Workspace) -> FileTable:
+def live_history(workspace: Workspace) -> LiveTable:
+    """Return the history that the stream keeps, in semicolon files per speciality."""
+    like = workspace.history.at("")
+    return LiveTable(workspace.live("participants"), like.columns, ("specialite",), like.order, like.format)
+
+
+def live_payouts(workspace: Workspace) -> LiveTable:
     """Return the payout table that the stream keeps; each row names the document that it came from."""
     columns = {**PAYOUT_COLUMNS, "doc_id": "bigint"}
-    return FileTable(workspace.live("payouts"), columns, ("specialite", "day"), RUNNER_KEY, workspace.payouts.format)
+    return LiveTable(workspace.live("payouts"), columns, ("specialite",), RUNNER_KEY, workspace.payouts.format)
 
 
-def _take_in(batch: DataFrame, batch_id: int, kind: DocumentKind, state: str) -> DataFrame:
+def _take_in(batch: DataFrame, batch_id: int, kind: DocumentKind, part: Column, state: str) -> DataFrame:
     """Screen a batch's documents of one kind, log the usable ones, and return all."""
     screened = pin(screen_documents(batch.where(F.col("source") == kind.table), kind))
-    _log(kind, state).record(screened.where("reason is null"), batch_id)
+    _log(kind, state).record(screened.where("reason is null").withColumn("part", part), batch_id)
     return screened
 
 
-def _current(spark: SparkSession, kind: DocumentKind, days: Sequence[date], state: str) -> DataFrame:
-    return drop_superseded(_log(kind, state).read(spark, days).drop("batch"))
+def _latest(kind: DocumentKind, races: DataFrame, parts: list[str], state: str) -> DataFrame:
+    return drop_superseded(attach(_log(kind, state).read(races.sparkSession, parts), races, REQUEST_KEY, "semi"))
+
+
+def _replace_races(table: LiveTable, rows: DataFrame, races: DataFrame, part: Column, parts: list[str]) -> None:
+    """Put the rows in place of all that the table holds for the races."""
+    stored = table.read(rows.sparkSession, set(parts)).withColumn("asked_for", race_ref())
+    fresh = rows.select(*table.columns).withColumn("asked_for", race_ref())
+    merged = attach(stored, races, REQUEST_KEY, "anti").unionByName(fresh)
+    table.replace_parts(merged.withColumn("part", part), set(parts))
 
 
 def _log(kind: DocumentKind, state: str) -> BatchLog:

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from furlong.schemas import INPUT_TABLES, Columns, ddl
+from furlong.schemas import INPUT_TABLES, ddl
 from furlong.session import concurrently, scratch_folder
 from furlong.sources import files
 from furlong.sources.file_table import FileTable
 
+# Nothing is dropped for being late, so state grows without bound. Unless the session says otherwise, it is on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -24,18 +31,22 @@ class Landing:
 
     A batch takes at most ``files_per_batch`` of them per table. With ``poll_seconds``, a job keeps
     watching until it is stopped; without, it ends once it has caught up and can be started again later.
+    Jobs keep each month's races in ``buckets_per_month`` parts, and a late row costs rewriting one of them;
+    choose it so that a part holds some hundred megabytes.
     """
 
     root: str
     files_per_batch: int = 1_000
     poll_seconds: int | None = None
+    buckets_per_month: int = 16
 
     @classmethod
     def replaying(cls, tables: dict[str, DataFrame], batches: int = 3) -> Landing:
         """Copy archived tables, rows unchanged, to a new landing folder that takes several batches to read."""
         spark = next(iter(tables.values())).sparkSession
-        files_per_batch = math.ceil(max(rows.rdd.getNumPartitions() or 1 for rows in tables.values()) / batches)
-        landing = cls(scratch_folder(spark, "landing"), files_per_batch)
+        splits = max(rows.rdd.getNumPartitions() or 1 for rows in tables.values())
+        files_per_batch = math.ceil(splits / batches)
+        landing = cls(scratch_folder(spark, "landing"), files_per_batch, buckets_per_month=math.ceil(splits / 12))
         file_count = batches * files_per_batch
         concurrently(spark, *[partial(landing.deliver, name, rows, file_count) for name, rows in tables.items()])
         return landing
@@ -53,45 +64,30 @@ class Landing:
         options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
         return reader.options(**options).parquet(f"{self.root}/{table}")
 
-    def run(self, writer: DataStreamWriter, state_folder: str) -> None:
-        """Run a stream from where the progress recorded under ``state_folder`` left off."""
-        if self.poll_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
-        writer.option("checkpointLocation", f"{state_folder}/progress").start().awaitTermination()
+    def buckets_for(self, spark: SparkSession, state_folder: str) -> int:
+        """Return a job's buckets per month. Its files are laid out by that number, so its first run fixes it."""
+        path = f"{state_folder}/buckets_per_month"
+        if not files.exists(spark, path):
+            files.publish_bytes(spark, path, str(self.buckets_per_month).encode())
+        return int(files.read_bytes(spark, path))
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], state_folder: str) -> None:
+    def for_each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], state_folder: str, mode: str = "append"
+    ) -> None:
         """Run a stream into a handler, which after a stop is given its last batch again."""
-        self.run(stream.writeStream.foreachBatch(handle), state_folder)
+        self._run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), state_folder)
 
     def append_to(self, stream: DataFrame, path: str, state_folder: str) -> DataFrame:
         """Run a stream into Spark's exactly-once file sink, and return all that the sink holds."""
-        self.run(stream.writeStream.format("parquet").option("path", path), state_folder)
+        self._run(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), state_folder)
         return FileTable(path, dict(stream.dtypes)).read(stream.sparkSession)
 
-
-@dataclass(frozen=True)
-class BatchLog:
-    """Rows that a stream has seen, in a folder per race month and batch.
-
-    A repeated batch only replaces itself, and looking up some days touches only their months.
-    """
-
-    path: str
-    columns: Columns
-
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch."""
-        self._table.replace(rows.withColumn("batch", F.lit(f"{batch_id:012d}")))
-
-    def read(self, spark: SparkSession, days: Sequence[date] | None = None) -> DataFrame:
-        """Read some or all days, with a column ``batch`` that sorts in the order of the batches."""
-        if days is None:
-            return self._table.read(spark)
-        months = [self._table.at(month) for month in sorted({day.replace(day=1) for day in days})]
-        return self._table.read_folders(spark, [month.path for month in months if month.exists(spark)], days)
-
-    @property
-    def _table(self) -> FileTable:
-        return FileTable(self.path, {"batch": "string", **self.columns}, ("month", "batch"), ("race_date",))
+    def _run(self, spark: SparkSession, writer: DataStreamWriter, state_folder: str) -> None:
+        """Run a stream from where the progress recorded under ``state_folder`` left off."""
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, spark.conf.get(name, None) or value)
+        if self.poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+        writer.option("checkpointLocation", f"{state_folder}/progress").start().awaitTermination()

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furlong.days import days_of
+from furlong.functions.codes import race_ref
 from furlong.jobs.prediction import tip_runners
 from furlong.jobs.training import tuned_store
-from furlong.operators.skew import latest_per_key
 from furlong.operators.unions import union_all
 from furlong.plans.scoring import place_payouts, settled_bets, summed_takings, with_rates
 from furlong.schemas import RUNNER_KEY
-from furlong.session import pin
-from furlong.sources.file_table import FileTable
+from furlong.session import concurrently, pin
 from furlong.sources.workspace import Workspace
-from furlong.streaming.landing import BatchLog, Landing
+from furlong.streaming.landing import Landing
+from furlong.streaming.live import BatchLog, LiveTable, parts_of, race_part
 
 _BETTOR = {"folder": "string", "index_classifier": "string"}
 _TAKINGS = {"played": "bigint", "paid": "bigint", "gain": "double"}
@@ -43,25 +43,26 @@ def follow_picks(spark: SparkSession, landing: Landing, workspace: Workspace) ->
 def follow_scores(spark: SparkSession, landing: Landing, workspace: Workspace) -> DataFrame:
     """Keep a scoreboard per folder and classifier while picks and payouts land in any order; return it.
 
-    A batch settles anew only the race days that it touches. The board adds up each day's latest takings.
+    A batch settles anew only the parts that hold its races. The board adds up the takings of all parts.
     """
     state = workspace.state("follow_scores")
     tips = landing.stream(spark, "picks").select(*_BETTOR, *RUNNER_KEY)
     paid = place_payouts(landing.stream(spark, "payouts")).select("folder", *RUNNER_KEY, "pari", "rapport")
-    events = union_all([tips, paid])
+    events, part = union_all([tips, paid]), race_part(race_ref(), landing.buckets_for(spark, state))
     seen = BatchLog(f"{state}/events", dict(events.dtypes))
-    daily = BatchLog(f"{state}/days", {**_BETTOR, "race_date": "date", **_TAKINGS})
-    board = FileTable(workspace.live("scoreboard"), {**_BETTOR, **_TAKINGS, "pct": "double"})
+    takings = LiveTable(f"{state}/takings", {**_BETTOR, "held_in": "string", **_TAKINGS})
+    board = LiveTable(workspace.live("scoreboard"), {**_BETTOR, **_TAKINGS, "pct": "double"})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = pin(batch.distinct())
-        seen.record(batch, batch_id)
-        touched = seen.read(spark, days_of(batch))
+        batch = pin(batch.distinct().withColumn("part", part))
+        _, parts = concurrently(spark, lambda: seen.record(batch, batch_id), lambda: parts_of(batch))
+        touched = seen.read(spark, parts).withColumnRenamed("part", "held_in")
         picks, payouts = touched.where("index_classifier is not null"), touched.where("index_classifier is null")
-        races = settled_bets(picks, payouts, ["index_classifier"], within=["folder"])
-        daily.record(races.groupBy(*_BETTOR, "race_date").agg(*summed_takings()), batch_id)
-        latest = latest_per_key(daily.read(spark), [*_BETTOR, "race_date"], ["batch"])
-        board.write(with_rates(latest.groupBy(*_BETTOR).agg(*summed_takings())), "overwrite")
+        races = settled_bets(picks, payouts, ["index_classifier", "held_in"], within=["folder"])
+        untouched = takings.read(spark).where(~F.col("held_in").isin(parts))
+        current = pin(untouched.unionByName(races.groupBy(*_BETTOR, "held_in").agg(*summed_takings())))
+        totals = with_rates(current.groupBy(*_BETTOR).agg(*summed_takings()))
+        concurrently(spark, lambda: takings.replace_all(current), lambda: board.replace_all(totals))
 
     landing.for_each_batch(events, handle, state)
     return board.read(spark)

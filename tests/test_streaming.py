@@ -9,11 +9,12 @@ from furlong.queries import streams_sql
 from furlong.sources.file_table import FileTable
 from furlong.sources.tables import read_table
 from furlong.streaming.health import follow_fetch_health
-from furlong.streaming.ingest import follow_history, follow_payouts
-from furlong.streaming.landing import Landing
+from furlong.streaming.ingest import follow_history, follow_payouts, live_history
+from furlong.streaming.landing import STATE_SETTINGS, Landing
 from furlong.streaming.picks import follow_cards, follow_picks, follow_scores
 from tests import brute_force
 from tests.brute_force import cards_of, history_of
+from tests.building import entrant, fetch, field_of, frame, programme, race
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -53,7 +54,7 @@ def test_history(spark, landing, deliver, workspace, awkward_dir, monkeypatch):
     assert {row.course for row in job().collect()} == {1, 3}
     deliver("runner_docs", "doc_id <= 4")
     deliver("programme_docs", "doc_id > 1")
-    run_until_stopped(monkeypatch, "replace", "participants", job)
+    run_until_stopped(monkeypatch, "write", "participants", job)
     for _ in range(2):
         assert_same_rows(job(), run_sql(streams_sql.STREAM_INGEST_HISTORY_SQL, awkward_dir))
     rejects = workspace.quarantine.read(spark)
@@ -61,6 +62,25 @@ def test_history(spark, landing, deliver, workspace, awkward_dir, monkeypatch):
     assert rejects.where("reason = 'malformed_runner'").count() == 3
 
 
+def test_a_late_document_rewrites_only_its_part_and_readers_see_no_half_change(spark, landing, workspace, monkeypatch):
+    def job():
+        return follow_history(spark, landing, workspace)
+
+    def land(table, *fetches):
+        landing.deliver(table, frame(spark, table, list(fetches)))
+
+    land("programme_docs", fetch(0, "main", programme(*map(race, range(1, 13)))))
+    land("runner_docs", *[fetch(number, f"R1/C{number}", field_of(entrant(1))) for number in range(1, 13)])
+    reader, table = job(), live_history(workspace)
+    before = table.editions(spark)
+    land("runner_docs", fetch(99, "R1/C5", field_of(entrant(7), entrant(8)), hour=20))
+    run_until_stopped(monkeypatch, "write", "participants", job)
+    assert table.editions(spark) == before
+    assert sorted(row.numero for row in job().collect()) == [1] * 11 + [7, 8]
+    assert len(before) > 5 and len(table.editions(spark).items() - before.items()) == 1
+    assert [row.numero for row in reader.collect()] == [1] * 12
+
+
 def test_payouts(spark, landing, deliver, workspace, awkward_dir, monkeypatch):
     def job():
         return follow_payouts(read_table(spark, awkward_dir, "programme_docs"), landing, workspace)
@@ -68,7 +88,7 @@ def test_payouts(spark, landing, deliver, workspace, awkward_dir, monkeypatch):
     deliver("payout_docs", "doc_id = 2")
     assert [row.specialite for row in job().collect()] == ["trot_attele"]
     deliver("payout_docs")
-    run_until_stopped(monkeypatch, "replace", "live", job)
+    run_until_stopped(monkeypatch, "write", "live", job)
     assert_same_rows(job(), run_sql(streams_sql.STREAM_INGEST_PAYOUTS_SQL, awkward_dir))
 
 
@@ -81,7 +101,10 @@ def test_fetch_health(spark, landing, deliver, workspace, awkward_dir, monkeypat
 
 
 def test_picks(spark, landing, deliver, workspace, awkward_dir):
+    for name in STATE_SETTINGS:
+        spark.conf.unset(name)
     assert follow_picks(spark, landing, workspace).isEmpty()
+    assert {name: spark.conf.get(name) for name in STATE_SETTINGS} == STATE_SETTINGS
     deliver("picks", "course = 2")
     assert follow_picks(spark, landing, workspace).count() == 3
     deliver("picks")
@@ -91,7 +114,7 @@ def test_picks(spark, landing, deliver, workspace, awkward_dir):
 def test_scores(spark, landing, deliver, workspace, awkward_dir, monkeypatch):
     deliver("payouts", "rapport = 1.5")
     deliver("picks", "course = 1")
-    run_until_stopped(monkeypatch, "replace", "days", lambda: follow_scores(spark, landing, workspace))
+    run_until_stopped(monkeypatch, "write", "scoreboard", lambda: follow_scores(spark, landing, workspace))
     deliver("payouts")
     deliver("picks")
     assert_same_rows(follow_scores(spark, landing, workspace), run_sql(streams_sql.STREAM_SCORE_SQL, awkward_dir))

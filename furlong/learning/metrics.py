@@ -41,36 +41,42 @@ METRICS = {
     "haversine": None,
 }
 WHITENED_METRICS = ("seuclidean", "mahalanobis")
+EMBEDDED_METRICS = ("euclidean", "cosine", "correlation", *WHITENED_METRICS)
+YES_NO_METRICS = ("jaccard", "kulsinski", "matching", "russellrao", "yule")
+COORDINATE_METRICS = ("manhattan", "chebyshev", "hamming", "canberra", "braycurtis")
 
-_COORDINATE_METRICS = ("manhattan", "chebyshev", "hamming", "canberra", "braycurtis")
 _HOSTS_PER_STEP = 256
 _TINY = np.float32(1e-30)
 
 
-@dataclass
-class Distances:
-    """Matrices of distances from ``points`` (rows) to ``hosts`` (columns).
+def embed(
+    metric: str, vectors: np.ndarray, inverse_deviation: np.ndarray | None = None, axes: np.ndarray | None = None
+) -> np.ndarray:
+    """Map vectors to points whose Euclidean distances are in the same order as one of the `EMBEDDED_METRICS`.
 
     The two whitened distances need the terms' ``inverse_deviation`` and the whitening ``axes``.
     """
+    if metric == "seuclidean":
+        return vectors * inverse_deviation
+    if metric == "mahalanobis":
+        return vectors @ axes
+    if metric == "correlation":
+        vectors = vectors - vectors.sum(axis=1, keepdims=True) / max(vectors.shape[1], 1)
+    if metric in ("cosine", "correlation"):
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), _TINY)
+    return vectors
+
+
+@dataclass
+class Distances:
+    """Matrices of the yes/no and coordinate distances from ``points`` (rows) to ``hosts`` (columns)."""
 
     points: np.ndarray
     hosts: np.ndarray
-    inverse_deviation: np.ndarray | None = None
-    axes: np.ndarray | None = None
 
     def __getitem__(self, metric: str) -> np.ndarray:
-        if metric in _COORDINATE_METRICS:
-            return self._by_coordinate[_COORDINATE_METRICS.index(metric)]
-        if metric in ("cosine", "correlation"):
-            points, hosts = (_unit_length(side, metric == "correlation") for side in (self.points, self.hosts))
-            return 1 - points @ hosts.T
-        if metric == "euclidean":
-            return _euclidean(self.points, self.hosts)
-        if metric == "seuclidean":
-            return _euclidean(self.points * self.inverse_deviation, self.hosts * self.inverse_deviation)
-        if metric == "mahalanobis":
-            return _euclidean(self.points @ self.axes, self.hosts @ self.axes)
+        if metric in COORDINATE_METRICS:
+            return self._by_coordinate[COORDINATE_METRICS.index(metric)]
         above, below = self._yes_no_fractions[metric]
         return above / np.maximum(below, _TINY)
 
@@ -83,7 +89,7 @@ class Distances:
     def _by_coordinate(self) -> np.ndarray:
         """Compute together the distances that need every single difference, in pieces that fit a cache."""
         width = self.hosts.shape[1]
-        result = np.zeros((len(_COORDINATE_METRICS), len(self.points), len(self.hosts)), np.float32)
+        result = np.zeros((len(COORDINATE_METRICS), len(self.points), len(self.hosts)), np.float32)
         ones, points = np.ones(width, np.float32), self.points.astype(np.float32)
         for start in range(0, len(self.hosts), _HOSTS_PER_STEP):
             piece = slice(start, start + _HOSTS_PER_STEP)
@@ -100,14 +106,3 @@ class Distances:
                     manhattan / (np.abs(np.add(hosts, point, out=work), out=work) @ ones + _TINY),
                 )
         return result
-
-
-def _euclidean(points: np.ndarray, hosts: np.ndarray) -> np.ndarray:
-    squares = (-2 * points) @ hosts.T + (points**2).sum(axis=1)[:, None] + (hosts**2).sum(axis=1)
-    return np.sqrt(np.maximum(squares, 0))
-
-
-def _unit_length(vectors: np.ndarray, centred: bool) -> np.ndarray:
-    if centred:
-        vectors = vectors - vectors.sum(axis=1, keepdims=True) / max(vectors.shape[1], 1)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), _TINY)

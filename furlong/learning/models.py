@@ -18,7 +18,8 @@ from furlong.learning.neighbours import REACH, NeighbourModel, running_votes
 from furlong.learning.training import ScalingMethod, Training, with_group_numbers
 from furlong.learning.trees import ForestModel
 from furlong.operators.arrow import list_column, split_by, values
-from furlong.operators.bounded import small_frame
+from furlong.operators.bounded import broadcast_model, small_frame
+from furlong.operators.skew import attach
 from furlong.operators.unions import union_all
 from furlong.plans.scaling import standard_scaling
 from furlong.schemas import FEATURES
@@ -115,8 +116,8 @@ class ModelSet:
         spark, carry = rows.sparkSession, list(carry)
         schema = StructType([rows.schema[name] for name in carry] + StructType.fromDDL(added).fields).toNullable()
         ship_package(spark)
-        fitted = spark.sparkContext.broadcast(
-            [(design, dict(self.models.get(key, {}))) for key, design in self.designs.items()]
+        fitted = broadcast_model(
+            spark, [(design, dict(self.models.get(key, {}))) for key, design in self.designs.items()]
         )
 
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,14 +139,13 @@ class ModelSet:
             models = self.models[key]
             whitened = [model for model in models.values() if model.axes is not None] or list(models.values())
             widest[group] = replace(whitened[0], k=max(model.k for model in models.values()))
-            metrics[group] = sorted({model.metric for model in models.values()} - {"euclidean"})
-            numbers = ["euclidean", *metrics[group]]
-            polls += [(group, numbers.index(model.metric), model.k, name) for name, model in models.items()]
+            metrics[group] = {model.metric for model in models.values()}
+            polls += [(group, model.metric, model.k, name) for name, model in models.items()]
         queries, voters = (with_group_numbers(side, self.keys, self.designs) for side in (rows, self.rows))
         votes = running_votes(queries, voters, list(self.designs.values()), widest, metrics, carry, reach)
-        polls = small_frame(rows.sparkSession, polls, "group long, metric int, k int, model string")
+        polls = small_frame(rows.sparkSession, polls, "group long, metric string, k int, model string")
         return (
-            votes.join(F.broadcast(polls), ["group", "metric"])
+            attach(votes, polls, ["group", "metric"])
             .where("neighbour_no <= k")
             .groupBy("group", "id", "metric", "model", *carry)
             .agg(F.avg("neighbour_label").alias("score"))

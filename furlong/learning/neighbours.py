@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +16,22 @@ from furlong.learning.descent import second_moments
 from furlong.learning.design import Design
 from furlong.learning.examples import Examples
 from furlong.learning.interfaces import Group
-from furlong.learning.metrics import METRICS, WHITENED_METRICS, Distances
+from furlong.learning.metrics import (
+    COORDINATE_METRICS,
+    EMBEDDED_METRICS,
+    METRICS,
+    WHITENED_METRICS,
+    YES_NO_METRICS,
+    Distances,
+    embed,
+)
 from furlong.learning.passes import Block, Fit, Statistic
-from furlong.operators.arrow import Rows
+from furlong.operators.arrow import Rows, split_by
+from furlong.operators.bounded import broadcast_model, small_frame
 from furlong.operators.cells import Vectors
 from furlong.operators.neighbours import nearest_neighbours
+from furlong.operators.skew import attach, first_per_key
+from furlong.operators.unions import union_all
 from furlong.schemas import FEATURES
 
 # Among design vectors, this reach finds about 97 in 100 of the true neighbours in a third of the cells
@@ -75,31 +89,97 @@ def running_votes(
     voters: DataFrame,
     designs: Sequence[Design],
     models: Mapping[int, NeighbourModel],
-    metrics: Mapping[int, Sequence[str]],
+    metrics: Mapping[int, Collection[str]],
     carry: Sequence[str],
     reach: float = REACH,
 ) -> DataFrame:
-    """Return, per query, ``metric`` and ``neighbour_no``, the ``votes`` for a place up to that neighbour.
+    """Return, per query, ``metric`` of its group and ``neighbour_no``, the ``votes`` for a place up to there.
 
-    Queries and voters are converted runners whose ``group`` indexes designs, models and metrics. Metric 0
-    is the Euclidean distance, and the group's further metrics follow from 1.
+    Queries and voters are converted runners whose ``group`` indexes designs, models and metrics. Distances
+    that are Euclidean after a change of coordinates are searched there, with the given ``reach``. The others are
+    exact: yes/no distances among the distinct masks, and the rest against all cells of voters.
     """
-    shared = queries.sparkSession.sparkContext.broadcast((designs, models))
-
-    def design_vectors(group: int, rows: Rows) -> np.ndarray:
-        return np.ascontiguousarray(shared.value[0][group].terms(Examples.from_arrow(rows)).T)
-
-    def further_metrics(group: int, points: np.ndarray, hosts: np.ndarray) -> list[np.ndarray]:
-        model = shared.value[1][group]
-        distances = Distances(points, hosts, model.inverse_deviation, model.axes)
-        return [distances[metric] for metric in metrics[group]]
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("group").isin(*models)).selectExpr("*", "group as space", "line_id as id")
-
-    vectors = Vectors(FEATURES, max(design.width for design in designs), design_vectors)
-    k = max(model.k for model in models.values())
-    found = nearest_neighbours(keyed(queries), keyed(voters), vectors, k, reach, carry, further_metrics)
+    search = _Search(queries, voters, designs, models, carry)
+    found = []
+    for family in EMBEDDED_METRICS, YES_NO_METRICS, COORDINATE_METRICS:
+        wanted = {group: own for group in models if (own := [name for name in family if name in metrics[group]])}
+        if wanted and family is EMBEDDED_METRICS:
+            found.append(search.embedded(wanted, reach))
+        elif wanted:
+            found.append(search.exhaustive(wanted, by_mask=family is YES_NO_METRICS))
+    return union_all(found)
+
+
+class _Search:
+    """Neighbour joins on design vectors; each names the ``group`` and ``metric`` of what it finds."""
+
+    def __init__(
+        self,
+        queries: DataFrame,
+        voters: DataFrame,
+        designs: Sequence[Design],
+        models: Mapping[int, NeighbourModel],
+        carry: Sequence[str],
+    ):
+        self._sides = [side.withColumn("id", F.col("line_id")) for side in (queries, voters)]
+        self._shared = broadcast_model(queries.sparkSession, (designs, models))
+        self._width, self._k = max(design.width for design in designs), max(model.k for model in models.values())
+        self._carry = carry
+
+    def embedded(self, wanted: Mapping[int, Sequence[str]], reach: float) -> DataFrame:
+        """Give every group and metric a Euclidean space of its own."""
+        shared, spaces = self._shared, [(group, metric) for group, own in wanted.items() for metric in own]
+
+        def vectors(space: int, rows: Rows) -> np.ndarray:
+            group, metric = spaces[space]
+            model = shared.value[1][group]
+            return embed(metric, _design_vectors(shared, group, rows), model.inverse_deviation, model.axes)
+
+        names = self._names([(space, 0, group, metric) for space, (group, metric) in enumerate(spaces)])
+        sides = [attach(side, names.select("group", "space"), ["group"]) for side in self._sides]
+        found = nearest_neighbours(*sides, Vectors(FEATURES, self._width, vectors), self._k, reach, self._carry)
+        return _named(found, names)
+
+    def exhaustive(self, wanted: Mapping[int, Sequence[str]], by_mask: bool) -> DataFrame:
+        """Measure all of a group's metrics in one visit to each cell."""
+        shared = self._shared
+
+        def measure(group: int, points: np.ndarray, hosts: np.ndarray) -> list[np.ndarray]:
+            distances = Distances(points, hosts)
+            return [distances[metric] for metric in wanted[group]]
+
+        queries, voters = (
+            side.where(F.col("group").isin(*wanted)).withColumn("space", F.col("group")) for side in self._sides
+        )
+        voters = self._first_per_mask(voters) if by_mask else voters
+        vectors = Vectors(FEATURES, self._width, partial(_design_vectors, shared))
+        found = nearest_neighbours(queries, voters, vectors, self._k, np.inf, self._carry, measure)
+        numbered = [(group, number, group, name) for group, own in wanted.items() for number, name in enumerate(own, 1)]
+        return _named(found, self._names(numbered))
+
+    def _first_per_mask(self, voters: DataFrame) -> DataFrame:
+        """Voters with zeros in the same terms tie under every yes/no distance, so only the first few can vote."""
+        shared, needed = self._shared, voters.select("space", "id", "label", *FEATURES)
+
+        def add_masks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for (group,), rows in split_by(batch, "space"):
+                    masks = np.packbits(_design_vectors(shared, group, rows) != 0, axis=1)
+                    yield rows.append_column("mask", pa.array(map(bytes, masks), pa.binary()))
+
+        masked = needed.mapInArrow(add_masks, needed.schema.toNullable().add("mask", "binary"))
+        return first_per_key(masked, ["space", "mask"], ["id"], self._k, "copy").drop("copy")
+
+    def _names(self, rows: list[tuple]) -> DataFrame:
+        return small_frame(self._sides[0].sparkSession, rows, "space long, metric int, group long, name string")
+
+
+def _design_vectors(shared: Broadcast, group: int, rows: Rows) -> np.ndarray:
+    return np.ascontiguousarray(shared.value[0][group].terms(Examples.from_arrow(rows)).T)
+
+
+def _named(found: DataFrame, names: DataFrame) -> DataFrame:
+    """Count up the votes, and replace the numbers of space and metric by what they stand for."""
     so_far = Window.partitionBy("space", "id", "metric").orderBy("neighbour_no")
-    votes = F.sum("neighbour_label").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    return found.withColumn("votes", votes).withColumnsRenamed({"space": "group"})
+    counted = found.withColumn("votes", F.sum("neighbour_label").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    return attach(counted, names, ["space", "metric"]).drop("space", "metric").withColumnRenamed("name", "metric")

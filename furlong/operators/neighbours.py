@@ -52,7 +52,7 @@ def nearest_neighbours(
 
     added = StructType.fromDDL(f"{FOUND_COLUMN}, bounds array<double>")
     schema = StructType(located.schema.fields + added.fields).toNullable()
-    found = apply_with_side(located, members, CELL_KEY, search.at_home, schema, ROWS_PER_CALL)
+    found = apply_with_side(located, members, CELL_KEY, search.at_home, schema, ROWS_PER_CALL, unique="id")
     if cells.any_space_is_cut and reach > 0:
         at_home = pin(found)
         found = at_home.select(*identity, "found")
@@ -73,11 +73,11 @@ def _visits(at_home: DataFrame, cells: Cells, reach: float) -> DataFrame:
     """Repeat each query for every other cell within its reach."""
     radius = (F.col("bounds")[0] + TIE_WIDTH) * reach
     leaving = at_home.drop("found").withColumnRenamed("cell", "home").withColumn("radius", radius)
-    return pin(cells.visit(leaving).where("cell != home").drop("home", "radius"))
+    return cells.visit(leaving).where("cell != home").drop("home", "radius")
 
 
 def _search_away(visits: DataFrame, members: DataFrame, search: CellSearch, schema: StructType) -> DataFrame:
     def away(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         return search.away(visitors, hosts).select(schema.names)
 
-    return apply_with_side(visits, members, CELL_KEY, away, schema, ROWS_PER_CALL)
+    return apply_with_side(visits, members, CELL_KEY, away, schema, ROWS_PER_CALL, unique="id")

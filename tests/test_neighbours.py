@@ -1,11 +1,18 @@
 """Similar runners and neighbour votes against exhaustive search."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from furlong.jobs.search import search_neighbours
 from furlong.jobs.training import TrainingOptions
-from furlong.learning.metrics import METRICS, Distances
+from furlong.learning import neighbours as voting
+from furlong.learning.metrics import COORDINATE_METRICS, EMBEDDED_METRICS, METRICS, YES_NO_METRICS, Distances, embed
+from furlong.learning.models import fit_models
+from furlong.operators.neighbours import nearest_neighbours
+from furlong.plans.features import split_features
+from furlong.plans.splits import BY_SPECIALITY
 from furlong.queries import neighbours
 from furlong.sources.parameters import parameter_values, read_parameter_folder
 from furlong.sources.tables import read_table
@@ -57,18 +64,46 @@ def test_the_vote_of_three_nearly_always_equals_the_exact_one(spark, medium_dir)
         assert np.isclose(found[found.specialite == specialite].score, exact).mean() >= 0.9
 
 
-def test_the_search_for_k_rates_every_count(spark, small_dir):
-    found = neighbours.knn_k_search(spark, small_dir).toPandas().sort_values("k")
-    for specialite, rows in history_of(small_dir).query("not held_out").groupby("specialite"):
+@pytest.mark.parametrize(("data", "cell_rows", "error"), [("small_dir", 2_048, 1e-9), ("medium_dir", 256, 0.01)])
+def test_the_search_for_k_rates_every_count(spark, request, monkeypatch, data, cell_rows, error):
+    monkeypatch.setattr(voting, "nearest_neighbours", partial(nearest_neighbours, cell_rows=cell_rows))
+    data_dir = request.getfixturevalue(data)
+    found = neighbours.knn_k_search(spark, data_dir).toPandas().sort_values("k")
+    for specialite, rows in history_of(data_dir).query("not held_out").groupby("specialite"):
         accuracies = []
         for fold, rated in rows.groupby("fold"):
             votes = neighbour_labels(rows[rows.fold != fold], rated)[:, :19].cumsum(axis=1)
             accuracies.append(((2 * votes > np.arange(1, 20)) == rated.label.to_numpy()[:, None]).mean(axis=0))
         own = found[found.specialite == specialite]
-        np.testing.assert_allclose(own.cv_accuracy, np.mean(accuracies, axis=0))
+        np.testing.assert_allclose(own.cv_accuracy, np.mean(accuracies, axis=0), atol=error)
         assert list(own.k[own.is_best]) == [own.cv_accuracy.argmax() + 1]
 
 
+def test_votes_under_every_distance_are_true_across_many_cells(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(voting, "nearest_neighbours", partial(nearest_neighbours, cell_rows=256))
+    names = *EMBEDDED_METRICS, *YES_NO_METRICS, *COORDINATE_METRICS
+    rows = split_features(read_table(spark, medium_dir, "runner_history").where("specialite = 'plat'"))
+    estimators = {name: voting.Neighbours(3, name) for name in names}
+    fitted = fit_models(rows.where("not held_out"), BY_SPECIALITY, lambda _: estimators)
+    found = fitted.score(rows.where("held_out"), ["line_id"]).toPandas().sort_values("line_id")
+
+    history = history_of(medium_dir).query("specialite == 'plat'")
+    known, rated = history.query("not held_out"), history.query("held_out")
+    assert len(known) > 8 * 256
+    points, hosts = map(preparation(known), (rated, known))
+    model, matrices = fitted.models["plat",]["mahalanobis"], Distances(points, hosts)
+    for name in names:
+        if name in EMBEDDED_METRICS:
+            asking, voters = (embed(name, side, model.inverse_deviation, model.axes) for side in (points, hosts))
+            matrix, least_equal = (voters**2).sum(axis=1) - 2 * asking @ voters.T, 0.9
+        else:
+            matrix, least_equal = matrices[name].astype(float), 0.995
+        exact, own = known.label.to_numpy()[nearest_first(matrix)[:, :3]].mean(axis=1), found[found.model == name]
+        assert np.isclose(own.score, exact).mean() >= least_equal, name
+        accuracies = [((np.asarray(scores) > 0.5) == rated.label).mean() for scores in (own.score, exact)]
+        assert accuracies[0] == pytest.approx(accuracies[1], abs=0.01), name
+
+
 def test_the_metric_search_rates_all_names_and_saves_the_best(spark, awkward_dir, workspace):
     history, options = read_table(spark, awkward_dir, "runner_history"), TrainingOptions(specialities=["plat"])
     found = search_neighbours(history, workspace, list(METRICS), options).toPandas()
@@ -114,4 +149,9 @@ def test_distance_matrices_equal_their_definitions():
 
     expected, matrices = [[by_definition(u, v) for v in hosts] for u in points], Distances(points, hosts)
     for name in expected[0][0]:
-        np.testing.assert_allclose(matrices[name], [[pair[name] for pair in row] for row in expected], 1e-5, 1e-6)
+        if name in EMBEDDED_METRICS:
+            matrix = distances(embed(name, points), embed(name, hosts))
+            matrix = matrix if name == "euclidean" else matrix**2 / 2
+        else:
+            matrix = matrices[name]
+        np.testing.assert_allclose(matrix, [[pair[name] for pair in row] for row in expected], 1e-5, 1e-6)

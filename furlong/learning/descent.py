@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 
 from furlong.learning.passes import Block, Fit, Statistic
 
+log = logging.getLogger(__name__)
+
+# Fits end by their tolerance. This only stops one that does not converge, and that is reported.
+MAX_PASSES = 1_000
+
 _REMEMBERED_STEPS = 12
 _SUFFICIENT_DECREASE = 1e-4
 _PROGRESS_WINDOW = 3
@@ -66,21 +73,25 @@ def minimise(
     max_passes: int,
     tolerance: float,
     give_up: Callable[[], bool] = lambda: False,
+    least_scale: float = 0.0,
 ) -> Fit:
     """Return a point where the objective, which gives a value and a gradient, is about least.
 
     ``precondition(point, gradient)`` divides a gradient by a guess at the curvature. The search ends once
-    the last few steps together gained less than ``tolerance`` of the value.
+    the last few steps together gained less than ``tolerance`` of the value, or of ``least_scale`` if that is more.
     """
     point = start
     value, gradient = yield from objective(point)
     steps, recent = deque(maxlen=_REMEMBERED_STEPS), deque([value], maxlen=_PROGRESS_WINDOW + 1)
     step = _next_step(gradient, steps, partial(precondition, point))
-    for _ in range(max_passes - 1):
+    for passes in count(1):
         slope = dot(gradient, step)
-        stalled = len(recent) == recent.maxlen and recent[0] - value <= tolerance * abs(value)
+        stalled = len(recent) == recent.maxlen and recent[0] - value <= tolerance * max(abs(value), least_scale)
         if slope >= 0 or stalled or give_up():
             break
+        if passes >= max_passes:
+            log.warning("a fit was stopped after %d passes, before it had converged", passes)
+            break
         new_value, new_gradient = yield from objective(point + step)
         if new_value <= value + _SUFFICIENT_DECREASE * slope:
             change = new_gradient - gradient

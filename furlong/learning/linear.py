@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 
-from furlong.learning.descent import InverseMoments, dot, minimise, second_moments, symmetric_inverse
+from furlong.learning.descent import MAX_PASSES, InverseMoments, dot, minimise, second_moments, symmetric_inverse
 from furlong.learning.interfaces import Group
 from furlong.learning.losses import CORNERED_LOSSES, LOSSES, loss_and_slope
 from furlong.learning.passes import Block, Fit, Statistic
@@ -85,8 +85,8 @@ class Linear:
     penalty: str = "l2"
     alpha: float = 1e-4
     fit_intercept: bool = True
-    max_passes: int = 40
-    tolerance: float = 1e-4
+    max_passes: int = MAX_PASSES
+    tolerance: float = 1e-3
 
     needs_bins = False
 
@@ -104,8 +104,10 @@ class Linear:
                 partial(self._objective, softness),
                 point,
                 partial(self._precondition, inverse),
-                self.max_passes // len(stages),
+                self.max_passes,
                 self.tolerance,
+                # The perceptron's least loss is 0, beside which no gain would ever count as small.
+                least_scale=1.0 if self.loss == "perceptron" else 0.0,
             )
         return LinearModel(point[:-1], float(point[-1]))
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from furlong.learning.descent import InverseMoments, dot, minimise
+from furlong.learning.descent import MAX_PASSES, InverseMoments, dot, minimise
 from furlong.learning.interfaces import Group
 from furlong.learning.losses import loss_and_slope
 from furlong.learning.passes import Block, Fit, Statistic
@@ -58,9 +58,10 @@ class Network:
     units: int = 100
     activation: str = "logistic"
     early_stopping: bool = True
-    max_passes: int = 60
+    max_passes: int = MAX_PASSES
     alpha: float = 1e-4
     seed: int = SEED
+    tolerance: float = 1e-4
 
     needs_bins = False
 
@@ -93,7 +94,7 @@ class Network:
 
         start = self._start(inverse, group.positives / group.rows)
         last = yield from minimise(
-            objective, start, precondition, self.max_passes, 1e-4, lambda: passes_since_best > _PATIENCE
+            objective, start, precondition, self.max_passes, self.tolerance, lambda: passes_since_best > _PATIENCE
         )
         return model_at(last if best_point is None else best_point)
 

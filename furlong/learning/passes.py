@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from furlong.learning.design import Design
 from furlong.learning.examples import Examples
+from furlong.operators.bounded import broadcast_model
 
 # Partial sums of this many tasks are added up in one place; more go through further stages first.
 FAN_IN = 32
@@ -116,7 +117,7 @@ def _measure(
     blocks: DataFrame, designs: Broadcast, sizes: Sequence[int], wanted: Mapping[int, list[Statistic]]
 ) -> dict[tuple[int, int], Any]:
     """Answer the statistics in one pass: blocks are summed per task, and the tasks' sums in a tree."""
-    shared = blocks.sparkSession.sparkContext.broadcast(wanted)
+    shared = broadcast_model(blocks.sparkSession, wanted)
 
     def sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_blocks = unpack(batches, {group: designs.value[group] for group in shared.value})

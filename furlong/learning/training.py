@@ -20,10 +20,10 @@ from furlong.learning.histograms import BinEdges, to_bins
 from furlong.learning.interfaces import Estimator, Group, Key, Model
 from furlong.learning.passes import BLOCK_SCHEMA, Block, Fit, Statistic, pack, run_fits, unpack
 from furlong.operators.arrow import sorted_runs, values
-from furlong.operators.bounded import collect_bounded, small_frame
+from furlong.operators.bounded import broadcast_model, collect_bounded, small_frame
 from furlong.plans.scaling import standard_scaling
 from furlong.schemas import FEATURES, NUMERIC_FEATURES
-from furlong.session import concurrently, pin, ship_package
+from furlong.session import concurrently, ship_package
 
 BLOCK_ROWS = 4_096
 ROWS_PER_TASK = 250_000
@@ -60,7 +60,7 @@ class Training:
         ship_package(self.spark)
         self.rows = rows.select(*keys, "line_id", *[name for name in FEATURES if name not in keys], "label")
         self.groups = self._describe_groups(scaling)
-        self._blocks = pin(self._pack_blocks()).persist()
+        self._blocks = self._pack_blocks().persist()
 
     def __enter__(self) -> Self:
         return self
@@ -100,7 +100,7 @@ class Training:
             for number, group in enumerate(self.groups)
             for name, estimator in estimators.get(group.key, {}).items()
         }
-        designs = self.spark.sparkContext.broadcast(dict(enumerate(self.learn_designs().values())))
+        designs = broadcast_model(self.spark, dict(enumerate(self.learn_designs().values())))
         sizes = [group.rows for group in self.groups]
         blocks = self._blocks
         binned = {number for (number, _), estimator in chosen.items() if estimator.needs_bins}
@@ -157,7 +157,7 @@ class Training:
         return ordered.mapInArrow(_to_blocks, BLOCK_SCHEMA)
 
     def _with_bins(self, designs: Broadcast) -> DataFrame:
-        edges = self.spark.sparkContext.broadcast([group.bin_edges for group in self.groups])
+        edges = broadcast_model(self.spark, [group.bin_edges for group in self.groups])
 
         def add_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, block in unpack(batches, designs.value):

@@ -14,8 +14,7 @@ from furlong.plans.splits import SEED
 
 LEAF = -1
 
-# Bounds on a model's size and on the pairs of node and term that one pass draws histograms for.
-MAX_NODES = 2**18
+# The pairs of node and term that one pass draws histograms for; a wider level takes several passes.
 _HISTOGRAMS_PER_PASS = 2**15
 
 # Further random terms per node, which stand in for drawn terms that are constant there.
@@ -92,7 +91,7 @@ class Forest:
             numbers = np.array([node for node, _ in batch])
             splits = yield _NodeSplits(self, self._model(nodes), numbers, candidates, considered)
             for index, (node, depth) in enumerate(batch):
-                if splits.gain[index] > 0 and len(nodes) < MAX_NODES:
+                if splits.gain[index] > 0:
                     nodes[node][:3] = candidates[index, splits.position[index]], splits.bin[index], len(nodes)
                     for weights in splits.left[index], splits.right[index]:
                         if self._may_split(weights, depth + 1):

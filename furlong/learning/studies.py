@@ -54,7 +54,8 @@ def runner_clusters(history: DataFrame, clusters: int = 3, specialite: str = STU
     fitted = runners.where("not held_out")
     if len(fitted.select(*MEASURES).distinct().take(clusters)) < clusters:
         return small_frame(history.sparkSession, [], _CLUSTERED_SCHEMA)
-    design = _measure_design(*[moment.toArray() for moment in _term_summary(fitted, "mean", "std")])
+    count, mean, sample_variance = _term_summary(fitted, "count", "mean", "variance")
+    design = _measure_design(mean.toArray(), np.sqrt(sample_variance.toArray() * (count - 1) / count))
     vectors = ModelSet(BY_SPECIALITY, {(specialite,): design}, {}).vectors(runners, ["line_id", "held_out"])
     centres = _kmeans_centres(vectors.where("not held_out"), clusters)
 

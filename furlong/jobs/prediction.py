@@ -48,25 +48,32 @@ def predict_places(
 ) -> DataFrame:
     """Apply the saved models, first training any that has only a parameter file, and write the picks."""
     check_write_mode(mode)
-    spark, store = cards.sparkSession, tuned_store(workspace)
     cards = of_specialities(cards, options.specialities)
+    sets = ready_models(cards, history, param_files, workspace, options)
+    picks = pin(tip_runners(cards, sets))
+    write_picks(picks, cards, sets, workspace.picks.at(folder), mode)
+    counted = picks.groupBy("specialite", "index_classifier").count()
+    pick_counts = {row[:2]: row[2] for row in collect_bounded(counted, MAX_REPORT_LINES, "models")}
     card_counts = _count_by_speciality(cards)
-    sets = store.load(spark, options.classifiers, F.col("specialite").isin(list(card_counts)))
-    missing = set(product(card_counts, options.classifiers)) - _available(sets)
+    for key in sorted(_available(sets)):
+        log.info("%s %s: %d cards read, %d picks made", *key, card_counts[key[0]], pick_counts.get(key, 0))
+    return picks
+
+
+def ready_models(
+    cards: DataFrame, history: DataFrame, param_files: DataFrame, workspace: Workspace, options: TrainingOptions
+) -> list[ModelSet]:
+    """Load the chosen models of the cards' specialities, and train and save any that has only a parameter file."""
+    spark, store, specialities = cards.sparkSession, tuned_store(workspace), list(_count_by_speciality(cards))
+    sets = store.load(spark, options.classifiers, F.col("specialite").isin(specialities))
+    missing = set(product(specialities, options.classifiers)) - _available(sets)
     if missing:
         described = {key: found for key, found in described_estimators(param_files, options).items() if key in missing}
         if described:
             sets.append(store.save(spark, fit_described(options.split(history).where("not held_out"), described)))
     for specialite, classifier in sorted(missing - _available(sets)):
         log.warning("skipping %s for %s: it has no model and none could be trained", classifier, specialite)
-
-    picks = pin(tip_runners(cards, sets))
-    _write_picks(picks, cards, workspace, folder, mode, replaced=_available(sets))
-    counted = picks.groupBy("specialite", "index_classifier").count()
-    pick_counts = {row[:2]: row[2] for row in collect_bounded(counted, MAX_REPORT_LINES, "models")}
-    for key in sorted(_available(sets)):
-        log.info("%s %s: %d cards read, %d picks made", *key, card_counts[key[0]], pick_counts.get(key, 0))
-    return picks
+    return sets
 
 
 def predict_with_panel(
@@ -93,7 +100,7 @@ def predict_with_panel(
 
     capped = cap_per_race(tip_runners(cards, sets), ["index_classifier", "specialite"], cap).drop("race_picks")
     picks = pin(capped.withColumn("specialite", F.translate("specialite", "_", " ")))
-    _write_picks(picks, cards, workspace, folder, mode, replaced=_available(sets))
+    write_picks(picks, cards, sets, workspace.picks.at(folder), mode)
     return picks
 
 
@@ -127,37 +134,32 @@ def tip_runners(cards: DataFrame, sets: Sequence[ModelSet]) -> DataFrame:
     )
 
 
-def _count_by_speciality(cards: DataFrame) -> dict[str, int]:
-    counts = of_specialities(cards).groupBy("specialite").count()
-    return dict(collect_bounded(counts, len(SPECIALITIES), "specialities"))
-
-
-def _available(sets: Sequence[ModelSet]) -> set[tuple[str, str]]:
-    return {(key[0], name) for fitted in sets for key, models in fitted.models.items() for name in models}
-
-
-def _write_picks(
-    picks: DataFrame,
-    cards: DataFrame,
-    workspace: Workspace,
-    folder: str,
-    mode: str,
-    replaced: Collection[tuple[str, str]],
+def write_picks(
+    picks: DataFrame, cards: DataFrame, sets: Sequence[ModelSet], table: FileTable, mode: str = "append"
 ) -> None:
-    """Overwrite the folder's picks, or add to them in place of what the same models said on these days."""
-    table = workspace.picks.at(folder)
+    """Overwrite a table of picks, or add to it in place of what the same models said about the same races."""
     if mode == "overwrite":
         table.write(picks, "overwrite")
         return
     if table.exists(picks.sparkSession):
-        staying = _not_predicted_again(table.read(picks.sparkSession, days_of(cards)), cards, replaced)
+        staying = _not_predicted_again(table.read(picks.sparkSession, days_of(cards)), cards, _available(sets))
         picks = pin(staying.unionByName(picks.select(*table.columns)))
     table.replace(picks, covered=cards)
 
 
+def _count_by_speciality(cards: DataFrame) -> dict[str, int]:
+    counts = of_specialities(cards).groupBy("specialite").count()
+    return dict(collect_bounded(counts, len(SPECIALITIES), "specialities"))
+
+
+def _available(sets: Sequence[ModelSet]) -> set[tuple[str, str]]:
+    return {(key[0], name) for fitted in sets for key, models in fitted.models.items() for name in models}
+
+
 def _not_predicted_again(earlier: DataFrame, cards: DataFrame, models: Collection[tuple[str, str]]) -> DataFrame:
-    """Leave out the earlier picks of the models on those days for which their speciality has cards."""
+    """Leave out the earlier picks of the models in those races for which their speciality has cards."""
     applied = small_frame(cards.sparkSession, models, "filed_under string, index_classifier string")
-    again = cards.selectExpr("race_date", "specialite as filed_under").distinct().join(applied, "filed_under")
+    race = [name for name in ("folder", *RACE_KEY) if name in earlier.columns]
+    again = cards.selectExpr(*race, "specialite as filed_under").distinct().join(applied, "filed_under")
     filed = earlier.withColumn("filed_under", F.translate("specialite", " ", "_"))
     return attach(filed, again, again.columns, "left_anti").drop("filed_under")

@@ -21,7 +21,7 @@ from furlong.operators.bounded import collect_bounded
 from furlong.plans.features import of_specialities, split_features
 from furlong.plans.history import with_line_ids
 from furlong.plans.scoring import returns_by_month
-from furlong.plans.splits import BY_SPECIALITY, TEST_SHARE, limit_rows
+from furlong.plans.splits import BY_SPECIALITY, SEED, TEST_SHARE, limit_rows
 from furlong.schemas import RACE_KEY, SPECIALITIES
 from furlong.session import pin
 from furlong.sources.file_table import FileTable
@@ -35,17 +35,22 @@ MAX_REPORT_LINES = 10_000
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """Which classifiers and history rows to train on. The row limit is text: a number or ``max``."""
+    """Which classifiers and history rows to train on. The row limit is text: a number or ``max``.
+
+    The last rows are held out, or with ``shuffle`` those that the ``seed`` draws.
+    """
 
     classifiers: Sequence[str] = SUPPORTED_CLASSIFIERS
     specialities: Sequence[str] = SPECIALITIES
     row_limit: str | None = None
     test_share: float = TEST_SHARE
+    shuffle: bool = False
+    seed: int = SEED
 
     def split(self, history: DataFrame, *also: str) -> DataFrame:
-        """Return the labelled features of the chosen history rows, the last ones marked ``held_out``."""
+        """Return the labelled features of the chosen history rows, some marked ``held_out``."""
         chosen = limit_rows(of_specialities(history, self.specialities), self.row_limit)
-        return split_features(chosen, *also, test_share=self.test_share)
+        return split_features(chosen, *also, test_share=self.test_share, seed=self.seed if self.shuffle else None)
 
 
 DEFAULT_OPTIONS = TrainingOptions()
@@ -88,9 +93,17 @@ def fit_family(
 
 
 def score_and_report(fitted: ModelSet, rows: DataFrame) -> DataFrame:
-    """Score rows of a split history, and log each model's accuracy on the held-out ones."""
-    scored = pin(fitted.score(rows, ["line_id", "specialite", "held_out", "label"]))
-    report_accuracy(scored.where("held_out"), ["model", "specialite"])
+    """Score rows of a split history, and log each model's accuracy on the held-out ones.
+
+    A formula is cheaper to apply again than its scores are to write; only votes are kept.
+    """
+    carry = ["line_id", "specialite", "held_out", "label"]
+    if fitted.only(fitted.votes).models:
+        scored = pin(fitted.score(rows, carry))
+        tested = scored.where("held_out")
+    else:
+        scored, tested = fitted.score(rows, carry), fitted.score(rows.where("held_out"), carry)
+    report_accuracy(tested, ["model", "specialite"])
     return scored
 
 
@@ -137,7 +150,7 @@ def described_estimators(param_files: DataFrame, options: TrainingOptions) -> di
             log.warning("skipping %s_%s.json: %s", entry.classifier, entry.specialite, problem)
     known = [f"{entry.classifier}_{entry.specialite}.json" for entry in entries]
     others = param_files.where(~F.col("file_name").isin(known)).select("file_name")
-    for (name,) in sorted(others.take(MAX_REPORT_LINES)):
+    for (name,) in sorted(collect_bounded(others, MAX_REPORT_LINES, "other files in the model folder")):
         log.warning("skipping %s: it names no supported classifier and speciality", name)
     return estimators
 

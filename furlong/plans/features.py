@@ -13,7 +13,7 @@ from furlong.functions.form import NARROW_TOKEN, form_score, form_tokens
 from furlong.functions.numbers import finite, is_finite_sql
 from furlong.operators.ranking import with_row_numbers
 from furlong.operators.skew import use_all_cores
-from furlong.plans.splits import TEST_SHARE, hold_out_last
+from furlong.plans.splits import TEST_SHARE, hold_out_at_random, hold_out_last
 from furlong.schemas import FEATURES, MEASURES, RACE_KEY, SPECIALITIES
 from furlong.session import pin
 
@@ -51,9 +51,13 @@ def stored_features(history: DataFrame, *also: str) -> DataFrame:
     return pin(labelled_features(use_all_cores(history, "line_id"), *also))
 
 
-def split_features(history: DataFrame, *also: str, test_share: float = TEST_SHARE) -> DataFrame:
-    """Return `stored_features` with ``held_out`` marking the last rows of each speciality."""
-    return stored_features(hold_out_last(of_specialities(history), test_share), "held_out", *also)
+def split_features(
+    history: DataFrame, *also: str, test_share: float = TEST_SHARE, seed: int | None = None
+) -> DataFrame:
+    """Return `stored_features` with ``held_out`` marking each speciality's last rows, or those that a seed draws."""
+    rows = of_specialities(history)
+    split = hold_out_last(rows, test_share) if seed is None else hold_out_at_random(rows, test_share, seed)
+    return stored_features(split, "held_out", *also)
 
 
 def numbered_cards(cards: DataFrame) -> DataFrame:

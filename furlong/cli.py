@@ -9,29 +9,33 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from furlong.clustering.comparison import METHODS
+from furlong.clustering.kinds import cluster_by_kind
 from furlong.clustering.sets import PointSets
 from furlong.days import parse_day, span_of
 from furlong.jobs import backfill, daily, history, ingest, prediction, scoring, search, tracks, training, warehouse
+from furlong.jobs.replay import replay_months
+from furlong.learning.ablation import FACTORS_OF, rate_without
 from furlong.learning.metrics import METRICS
 from furlong.learning.neighbours import REACH
+from furlong.plans.history import with_line_ids
 from furlong.plans.scoring import MAX_PICKS_PER_RACE
-from furlong.plans.splits import TEST_SHARE
+from furlong.plans.splits import SEED, TEST_SHARE
 from furlong.queries.catalogue import named_queries
 from furlong.schemas import chosen_specialities
 from furlong.session import build_session, pin
 from furlong.sources.archive import read_lines
 from furlong.sources.file_table import WRITE_MODES
-from furlong.sources.parameters import chosen_classifiers, read_parameter_folder
+from furlong.sources.parameters import SUPPORTED_CLASSIFIERS, chosen_classifiers, read_parameter_folder
 from furlong.sources.tables import read_table
 from furlong.sources.warehouse import WAREHOUSE_TABLES
 from furlong.sources.workspace import Workspace
 from furlong.streaming.health import follow_fetch_health
-from furlong.streaming.ingest import follow_history, follow_payouts
+from furlong.streaming.ingest import follow_history, follow_payouts, live_history
 from furlong.streaming.landing import Landing
 from furlong.streaming.picks import follow_cards, follow_picks, follow_scores
 
@@ -50,6 +54,10 @@ def _day(text: str) -> date:
     return parse_day(text, date.today())
 
 
+def _months(text: str) -> list[date]:
+    return [datetime.strptime(month, "%m %Y").date() for month in text.split(",")]
+
+
 def _setting(text: str) -> tuple[str, float]:
     name, value = text.split("=")
     return name, json.loads(value)
@@ -70,12 +78,19 @@ _OPTIONS = {
     "--classifiers": {"help": "comma-separated short names, such as ridge,adaboost; all by default"},
     "--rows": {"help": "history rows per speciality: a number or max"},
     "--test-share": {"type": float, "default": TEST_SHARE},
+    "--shuffle": {"action": "store_true", "help": "hold out random rows instead of the last"},
+    "--seed": {"type": int, "default": SEED, "help": "seed of the shuffle"},
+    "--months": {"type": _months, "help": "comma-separated, such as '03 2024,04 2024'; all by default"},
+    "--features": {"default": ",".join(FACTORS_OF), "help": "comma-separated features to drop; each by default"},
+    "classifier": {"choices": SUPPORTED_CLASSIFIERS},
     "--metrics": {"default": "euclidean", "help": "comma-separated distance names, or all"},
-    "--reach": {"type": float, "default": REACH, "help": "how far the neighbour search looks; 1 is exact"},
+    "--reach": {"type": float, "default": REACH, "help": "how far Euclidean searches look; 1 is exact"},
     "--cap": {"type": int, "default": MAX_PICKS_PER_RACE, "help": "most picks per race; 0 for no limit"},
     "--poll-seconds": {"type": int, "help": "keep watching instead of ending when caught up"},
+    "--buckets": {"type": int, "default": Landing.buckets_per_month, "help": "parts per month, fixed by the first run"},
     "--output": {"help": "write the result here as Parquet"},
     "--set": {"type": _setting, "action": "append", "default": [], "help": "a setting, such as radius=0.18"},
+    "--by-kind": {"action": "store_true", "help": "give each set the settings of its kind"},
     "method": {"choices": list(METHODS)},
     "archive": {"help": "folder of semicolon files"},
     "landing": {"help": "folder under which new files arrive"},
@@ -84,10 +99,10 @@ _OPTIONS = {
 }
 _DAYS = ("--start", "--end", "--count", "--step")
 _INGEST = (*_DAYS, "--specialities", "--folder", "--mode", "--dry-run")
-_TRAINING = ("--classifiers", "--specialities", "--rows", "--test-share")
+_TRAINING = ("--classifiers", "--specialities", "--rows", "--test-share", "--shuffle", "--seed")
 
 # The inputs that can come from earlier jobs' files instead of the input tables.
-_OWN_OUTPUTS = ("history", "stored-history", "cards", "parameters", "results")
+_OWN_OUTPUTS = ("history", "stored-history", "live-history", "cards", "parameters", "results")
 
 
 @dataclass(frozen=True)
@@ -122,8 +137,8 @@ class _Run:
     @property
     def options(self) -> training.TrainingOptions:
         given = self.arguments
-        classifiers = chosen_classifiers(given.classifiers)
-        return training.TrainingOptions(classifiers, self.specialities, given.rows, given.test_share)
+        chosen = chosen_classifiers(getattr(given, "classifiers", None)), self.specialities
+        return training.TrainingOptions(*chosen, given.rows, given.test_share, given.shuffle, given.seed)
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
@@ -132,6 +147,8 @@ class _Run:
         own, workspace = self.arguments.use, self.workspace
         if name == "runner_history" and "stored-history" in own:
             return workspace.history_store.read(self.spark)
+        if name == "runner_history" and "live-history" in own:
+            return with_line_ids(live_history(workspace).read(self.spark))
         if name == "runner_history" and "history" in own:
             return training.runner_lines(self.spark, workspace.history)
         if name == "race_cards" and "cards" in own:
@@ -268,20 +285,38 @@ def run_daily(run: _Run) -> DataFrame:
     return daily.run_days(*inputs, run.workspace, run.arguments.start or date.today(), run.arguments.last, run.folder)
 
 
-@_command("stream", "landing", "--poll-seconds")
+@_command(*_TRAINING, "--months")
+def replay(run: _Run) -> DataFrame:
+    """Ingest, predict and score past months from the raw documents."""
+    inputs = run.tables("programme_docs", "runner_docs", "payout_docs", "runner_history", "param_files")
+    return replay_months(*inputs, run.workspace, run.arguments.months, run.options)
+
+
+@_command("classifier", *_TRAINING[1:], "--features")
+def ablate(run: _Run) -> DataFrame:
+    """Train a classifier without each feature in turn, and rate it on the held-out runners."""
+    rows = run.options.split(run.table("runner_history"))
+    return rate_without(rows, run.arguments.classifier, run.arguments.features.split(","))
+
+
+@_command("stream", "landing", "--poll-seconds", "--buckets")
 def follow(run: _Run) -> DataFrame:
     """Run a streaming job over newly landed files."""
-    landing = Landing(run.arguments.landing, poll_seconds=run.arguments.poll_seconds)
+    given = run.arguments
+    landing = Landing(given.landing, poll_seconds=given.poll_seconds, buckets_per_month=given.buckets)
     if run.arguments.stream == "payouts":
         return follow_payouts(run.table("programme_docs"), landing, run.workspace)
     return _STREAMS[run.arguments.stream](run.spark, landing, run.workspace)
 
 
-@_command("method", "--set")
+@_command("method", "--set", "--by-kind")
 def cluster(run: _Run) -> DataFrame:
     """Cluster the point sets by one method and store the labels."""
-    method, settings = run.arguments.method, dict(run.arguments.set)
-    labelled = pin(METHODS[method](PointSets(run.table("point_sets")), **settings))
+    method, settings, sets = run.arguments.method, dict(run.arguments.set), PointSets(run.table("point_sets"))
+    if run.arguments.by_kind:
+        labelled = pin(cluster_by_kind(method, sets, run.table("point_set_kinds"), **settings))
+    else:
+        labelled = pin(METHODS[method](sets, **settings))
     run.workspace.cluster_labels.at(method).write(labelled, "overwrite")
     return labelled
 

@@ -18,7 +18,7 @@ from furlong.functions.dates import utc_day
 from furlong.plans.dividends import entries_without_dividend, payout_rows
 from furlong.plans.features import of_specialities
 from furlong.plans.programmes import paying_races, race_catalogue, refused_races, running_races
-from furlong.plans.runners import vet_runners, malformed_runners, runner_rows
+from furlong.plans.runners import malformed_runners, runner_rows, vet_runners
 from furlong.schemas import SPECIALITIES
 from furlong.session import cached, concurrently
 from furlong.sources.documents import (
@@ -77,8 +77,7 @@ def ingest_cards(
     programme_docs: DataFrame, runner_docs: DataFrame, workspace: Workspace, request: IngestRequest = EVERYTHING
 ) -> DataFrame:
     """Store the runners to predict, using only what had been fetched by the end of their race day."""
-    known = utc_day(F.col("fetched_at")) <= F.col("race_date")
-    documents = programme_docs.where(known), runner_docs.where(known)
+    documents = known_on_race_day(programme_docs), known_on_race_day(runner_docs)
     return _ingest_runners(*documents, workspace.cards, workspace, request)
 
 
@@ -104,6 +103,11 @@ def ingest_catalogue(
         return _store(race_catalogue(programmes), rejects, programmes, workspace.catalogue, workspace, request)
 
 
+def known_on_race_day(docs: DataFrame) -> DataFrame:
+    """Keep the documents that had been fetched by the end of their race day."""
+    return docs.where(utc_day(F.col("fetched_at")) <= F.col("race_date"))
+
+
 def programme_rejects(programmes: DataFrame) -> list[DataFrame]:
     """Return what screened programmes add to the quarantine."""
     return [unusable_documents(programmes, PROGRAMMES), refused_races(programmes)]

@@ -7,7 +7,9 @@ the 19 features inside each task, so the several hundred of them are never store
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +68,11 @@ class Design:
         """The number of terms."""
         return len(self.first)
 
+    def without(self, factors: Sequence[int]) -> Design:
+        """Return the preparation less all terms that involve one of the factors."""
+        kept = ~np.isin([self.first, self.second], factors).any(axis=0)
+        return Design(self.scaling, self.first[kept], self.second[kept], list(compress(self.tracks, kept)))
+
     def terms(self, examples: Examples, dtype: type = np.float64) -> np.ndarray:
         """Return a row per term and a column per runner."""
         factors = self.scaling.factors(examples).astype(dtype, copy=False)

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from furlong.days import span_of
 from furlong.jobs import prediction, training
 from furlong.jobs.daily import run_days
+from furlong.jobs.replay import replay_months
 from furlong.jobs.search import search_models
 from furlong.jobs.tracks import predict_by_track
 from furlong.learning import validation
+from furlong.learning.ablation import rate_without
 from furlong.learning.families import Parameters
 from furlong.learning.models import fit_models
 from furlong.learning.studies import hinge_baseline, runner_clusters
@@ -140,6 +142,17 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_days(*inputs, Workspace.scratch(spark), days[0], days[-1] + timedelta(1))
 
 
+def replay_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay all months from the raw documents, and report what each classifier would have earned."""
+    tables = "programme_docs", "runner_docs", "payout_docs", "runner_history", "param_files"
+    return replay_months(*read_tables(spark, data_dir, *tables), Workspace.scratch(spark))
+
+
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each feature by how the ridge classifier fares on held-out runners without it."""
+    return rate_without(split_features(_history(spark, data_dir)), "ridgeclassifier")
+
+
 def backtest_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bet one euro on each of the ridge classifier's tips in the held-out history, month by month."""
     return training.backtest(*read_tables(spark, data_dir, "runner_history", "payouts"), "ridgeclassifier")

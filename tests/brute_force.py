@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache
 
 import numpy as np
@@ -43,27 +43,27 @@ def with_products(base: np.ndarray) -> np.ndarray:
     return np.hstack([base, base[:, first] * base[:, second]])
 
 
-def all_terms(fitted: pd.DataFrame, robust: bool = False) -> Preparation:
+def all_terms(fitted: pd.DataFrame, robust: bool = False, without: Collection[str] = ()) -> Preparation:
     scale = scaler(fitted, robust)
     tracks = sorted(set(fitted.hippo_code), key=lambda track: (track is None, track or ""))
 
     def terms(rows: pd.DataFrame) -> np.ndarray:
-        indicators = [[own == track for own in rows.hippo_code] for track in tracks]
-        indicators += [rows.deferre == shoeing for shoeing in sorted(set(fitted.deferre))]
+        indicators = [[own == track for own in rows.hippo_code] for track in tracks if "hippo_code" not in without]
+        indicators += [rows.deferre == shoeing for shoeing in sorted(set(fitted.deferre)) if "deferre" not in without]
         return with_products(np.hstack([scale(rows), np.array(indicators, float).T]))
 
     return terms
 
 
-def preparation(fitted: pd.DataFrame, robust: bool = False) -> Preparation:
-    terms = all_terms(fitted, robust)
+def preparation(fitted: pd.DataFrame, robust: bool = False, without: Collection[str] = ()) -> Preparation:
+    terms = all_terms(fitted, robust, without)
     kept = terms(fitted).var(axis=0) > 0.05
     return lambda rows: terms(rows)[:, kept]
 
 
-def ridge(fitted: pd.DataFrame, intercept: bool) -> Preparation:
+def ridge(fitted: pd.DataFrame, intercept: bool, without: Collection[str] = ()) -> Preparation:
     """Return the scoring function of the ridge classifier, found by least squares on augmented rows."""
-    prepare = preparation(fitted)
+    prepare = preparation(fitted, without=without)
     terms, targets = prepare(fitted), 2.0 * fitted.label.to_numpy() - 1
     term_mean, target_mean = terms.mean(axis=0) * intercept, targets.mean() * intercept
     augmented = np.vstack([terms - term_mean, np.eye(terms.shape[1])])

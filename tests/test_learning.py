@@ -276,6 +276,53 @@ def test_runner_clusters_are_a_settled_kmeans(spark, small_dir):
     np.testing.assert_allclose(found.holdout_score, -found.sq_distance[~known].sum())
 
 
+def test_distances_to_well_separated_runner_clusters_are_exact(spark, tmp_path):
+    history = [row | {name: row[name] + 3**15 * (row["numero"] % 3) for name in MEASURES[2:]} for row in runners(150)]
+    data_dir = write_tables(tmp_path, runner_history=[row | {"specialite": "trot_attele"} for row in history])
+    found = models.cluster_runners(spark, data_dir).toPandas().sort_values("line_id")
+    rows, known = history_of(data_dir), ~found.held_out.to_numpy()
+    terms = brute_force.with_products(rows[list(MEASURES)].to_numpy())
+    terms = (terms - terms[known].mean(axis=0)) / terms[known].std(axis=0)
+    centres = pd.DataFrame(terms[known]).groupby(found.cluster[known].to_numpy()).mean().to_numpy()
+    squares = (brute_force.distances(terms, centres) ** 2).min(axis=1)
+    np.testing.assert_allclose(found.sq_distance, squares, rtol=1e-9)
+    np.testing.assert_allclose(found.holdout_score, -squares[~known].sum(), rtol=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("query", "least_area"),
+    [
+        (models.adaboost_classifier, 0.72),
+        (models.linear_classifier, 0.6),
+        (models.mlp_classifier, 0.65),
+        (models.tree_classifier, 0.7),
+        (models.forest_classifier, 0.6),
+    ],
+)
+def test_each_family_converges_and_ranks_well_with_its_tuned_settings(spark, medium_dir, caplog, query, least_area):
+    held_out = query(spark, medium_dir).where("held_out").toPandas()
+    areas = [roc_area(rows) for _, rows in held_out.groupby("specialite") if len(rows) >= 500]
+    assert len(areas) >= 2 and min(areas) >= least_area
+    assert "before it had converged" not in caplog.text
+
+
+def test_a_fit_that_is_cut_short_says_so(split, caplog):
+    fit_models(split, BY_SPECIALITY, lambda _: {"hasty": Linear("log", max_passes=2)})
+    assert "stopped after 2 passes" in caplog.text
+
+
+def test_ablation_equals_fitting_without_the_feature(spark, awkward_dir):
+    found = {row[:2]: row for row in models.feature_ablation(spark, awkward_dir).collect()}
+    assert len(found) == 20 * history_of(awkward_dir).query("not held_out").specialite.nunique()
+    for dropped, blank in {"none": 0, "rapport": 0.0, "musique": 0.0, "hippo_code": "A", "deferre": 0}.items():
+        rows = history_of(awkward_dir).query("specialite == 'plat'").assign(**{dropped: blank})
+        known, rated = rows.query("not held_out"), rows.query("held_out")
+        rated = rated.assign(score=brute_force.ridge(known, False, [dropped])(rated).round(9))
+        tipped, width = rated.score > 0, preparation(known, without=[dropped])(rated).shape[1]
+        counts = width, len(rated), tipped.sum(), rated.label[tipped].sum()
+        assert found["plat", dropped][2:] == pytest.approx((*counts, (tipped == rated.label).mean(), roc_area(rated)))
+
+
 def test_prediction_quality_equals_brute_force(fitted, split, scored):
     quality = prediction_quality(fitted.score(split.where("held_out"), ["label"]), ["model"]).collect()
     assert len(quality) == len(ESTIMATORS)

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from furlong.jobs import prediction
 from furlong.jobs.daily import run_days
+from furlong.jobs.replay import replay_months
 from furlong.jobs.search import GRIDS, search_models
 from furlong.jobs.tracks import predict_by_track, track_store, untrained_tracks
 from furlong.jobs.training import TrainingOptions, described_estimators, train_models, tuned_store
 from furlong.learning.families import panel
-from furlong.queries import models
+from furlong.queries import features, models
 from furlong.sources.parameters import SUPPORTED_CLASSIFIERS, chosen_classifiers, read_parameter_folder
 from furlong.sources.tables import read_table, read_tables
 from tests import brute_force
 from tests.brute_force import cards_of, history_of, roc_area
-from tests.building import day, frame, runners
+from tests.building import bet, day, entrant, fetch, field_of, frame, programme, race, runners
 from tests.comparing import assert_same_rows
 
 
@@ -73,8 +74,7 @@ def test_training_skips_what_it_cannot_use_and_says_so(spark, awkward_dir, works
 
 
 def test_models_from_parameter_files_rank_held_out_runners(spark, medium_dir):
-    scored = models.train_models(spark, medium_dir).toPandas()
-    areas = [roc_area(rows) for _, rows in scored.groupby(["classifier", "specialite"]) if len(rows) >= 500]
+    areas = [row.roc_area for row in models.model_accuracy(spark, medium_dir).where("runners >= 500").collect()]
     assert len(areas) >= 5 and min(areas) >= 0.7
 
 
@@ -159,3 +159,64 @@ def test_the_backtest_bets_on_the_held_out_tips(spark, small_dir):
         held_out = rows.query("held_out")
         tips = held_out[brute_force.ridge(rows.query("not held_out"), specialite == "obstacle")(held_out) > 0]
         assert played[specialite] == len(tips[["race_date", "reunion", "course", "runner"]].dropna().drop_duplicates())
+
+
+@pytest.mark.parametrize("with_panel", [False, True])
+def test_appending_other_races_of_a_day_keeps_the_earlier_picks(spark, workspace, with_panel):
+    history, cards = frame(spark, "runner_history", runners(240)), frame(spark, "race_cards", runners(48, seed=1))
+    param_files = frame(spark, "param_files", [{"file_name": "ridgeclassifier_plat.json", "body": "{}"}])
+
+    def predict(races):
+        if with_panel:
+            return prediction.predict_with_panel(cards.where(races), history, workspace).count()
+        return prediction.predict_places(cards.where(races), history, param_files, workspace).count()
+
+    odd, even, _ = map(predict, ["course % 2 = 1", "course % 2 = 0", "course % 2 = 1"])
+    assert odd and even and workspace.picks.read(spark).count() == odd + even
+
+
+def test_shuffled_training_holds_out_the_rows_of_the_shuffled_split(spark, awkward_dir):
+    def held_out(rows):
+        return {row.line_id for row in rows.where("held_out").collect()}
+
+    history = read_table(spark, awkward_dir, "runner_history")
+    drawn = held_out(TrainingOptions(test_share=0.05, shuffle=True).split(history))
+    assert drawn == held_out(features.shuffled_split(spark, awkward_dir))
+    assert drawn != held_out(TrainingOptions(test_share=0.05, shuffle=True, seed=1).split(history))
+
+
+def test_a_replay_uses_only_what_was_known_and_months_add_up(spark, workspace, monkeypatch):
+    # Made-up races in which the favourite, number 1, is placed. A later fetch swaps the odds.
+    versions = field_of(entrant(1, 1.5), entrant(2, 90)), field_of(entrant(1, 90), entrant(2, 1.5))
+    days = 0, 1, 31
+    fields = [fetch(2 * on + late, "R1/C1", versions[late], on, 8 + 24 * late) for on in days for late in (0, 1)]
+    history = [row | {"ordre_arrivee": 1 if row["rapport"] < 5 else 9} for row in runners(80)]
+    inputs = (
+        frame(spark, "programme_docs", [fetch(on, "main", programme(race(1)), on) for on in days]),
+        frame(spark, "runner_docs", fields),
+        frame(spark, "payout_docs", [fetch(on, "R1/C1", [bet("E_SIMPLE_PLACE", (150, ["1"]))], on) for on in (0, 31)]),
+        frame(spark, "runner_history", history),
+        frame(spark, "param_files", [{"file_name": "decisiontreeclassifier_plat.json", "body": "{}"}]),
+    )
+    march = "03 2024", "plat", "decisiontreeclassifier", 4, 2, 1.5, 2, 1, 0.5
+    april = "04 2024", "plat", "decisiontreeclassifier", 2, 1, 1.5, 1, 1, 1.0
+    assert replay_months(*inputs, workspace, [day(40)]).collect() == [april]
+    forbid_training(monkeypatch)
+    assert sorted(replay_months(*inputs, workspace).collect()) == [march, april]
+    written = workspace.picks, workspace.score_detail, workspace.scores
+    assert [table.read(spark).count() for table in written] == [3, 3, 2]
+
+
+def test_searched_winners_are_about_as_accurate_as_the_commoner_label(spark, medium_dir, workspace):
+    history, options = read_table(spark, medium_dir, "runner_history"), TrainingOptions(specialities=["plat"])
+    unplaced = 1 - history_of(medium_dir).query("held_out and specialite == 'plat'").label.mean()
+    winners = search_models(history, workspace, options).collect()
+    assert len(winners) == len(GRIDS)
+    assert all(row.n_test >= 500 and row.test_accuracy >= unplaced - 0.05 for row in winners)
+
+
+def test_track_models_rank_favourites_above_outsiders(spark, medium_dir):
+    scored = models.track_models(spark, medium_dir).toPandas().merge(cards_of(medium_dir)[["line_id", "rapport"]])
+    compared = scored.query("1 <= rapport <= 5 or rapport > 20").assign(label=scored.rapport <= 5)
+    areas = {classifier: roc_area(rows) for classifier, rows in compared.groupby("classifier")}
+    assert set(areas) == set(panel()) and min(areas.values()) > 0.5

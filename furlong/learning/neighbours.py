@@ -29,13 +29,12 @@ from furlong.learning.passes import Block, Fit, Statistic
 from furlong.operators.arrow import Rows, split_by
 from furlong.operators.bounded import broadcast_model, small_frame
 from furlong.operators.cells import Vectors
-from furlong.operators.neighbours import nearest_neighbours
+from furlong.operators.neighbours import EXACT, nearest_neighbours
 from furlong.operators.skew import attach, first_per_key
 from furlong.operators.unions import union_all
 from furlong.schemas import FEATURES
 
-# Among design vectors, this reach finds about 97 in 100 of the true neighbours in a third of the cells
-# that an exact search visits.
+# Among design vectors, 96 to 98 in 100 votes at this reach equal those of the true neighbours.
 REACH = 0.3
 
 
@@ -137,8 +136,8 @@ class _Search:
 
         names = self._names([(space, 0, group, metric) for space, (group, metric) in enumerate(spaces)])
         sides = [attach(side, names.select("group", "space"), ["group"]) for side in self._sides]
-        found = nearest_neighbours(*sides, Vectors(FEATURES, self._width, vectors), self._k, reach, self._carry)
-        return _named(found, names)
+        mapping = Vectors(FEATURES, self._width, vectors)
+        return _named(nearest_neighbours(*sides, mapping, self._k, reach, self._carry, toll=reach < EXACT), names)
 
     def exhaustive(self, wanted: Mapping[int, Sequence[str]], by_mask: bool) -> DataFrame:
         """Measure all of a group's metrics in one visit to each cell."""

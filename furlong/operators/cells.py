@@ -71,9 +71,9 @@ class Cells:
         """Add the ``cell`` that each of some other rows falls in."""
         return self._descend(rows, partial(_place, self._vectors, False))
 
-    def visit(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every ``cell`` that may hold a member within the row's ``radius``."""
-        return self._descend(rows, partial(_spread, self._vectors))
+    def visit(self, rows: DataFrame, toll: bool = False) -> DataFrame:
+        """Repeat each row for every ``cell`` that may hold a member within the row's ``radius``; see `Cuts.reach`."""
+        return self._descend(rows, partial(_spread, self._vectors, toll))
 
     def _descend(self, rows: DataFrame, step: Callable[[Rows, Cuts], Rows]) -> DataFrame:
         rows = _in_first_cell(rows)
@@ -133,6 +133,7 @@ def _place(vectors: Vectors, share_ties: bool, rows: Rows, cuts: Cuts) -> Rows:
     return with_column(rows, "cell", values(rows, "cell") * cuts.parts + parts)
 
 
-def _spread(vectors: Vectors, rows: Rows, cuts: Cuts) -> Rows:
-    positions, parts = cuts.reach(vectors.of(first_value(rows, "space"), rows), values(rows, "radius"))
-    return with_column(rows.take(positions), "cell", first_value(rows, "cell") * cuts.parts + parts)
+def _spread(vectors: Vectors, toll: bool, rows: Rows, cuts: Cuts) -> Rows:
+    positions, parts, left = cuts.reach(vectors.of(first_value(rows, "space"), rows), values(rows, "radius"), toll)
+    arrived = with_column(rows.take(positions), "cell", first_value(rows, "cell") * cuts.parts + parts)
+    return with_column(arrived, "radius", left)

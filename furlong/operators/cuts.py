@@ -56,16 +56,19 @@ class Cuts:
             nodes = 2 * nodes + ((margins > 0) | on_plane)
         return nodes - self.parts
 
-    def reach(self, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the pairs of a vector's position and a part that may hold something within its radius."""
-        visitors, heights = {1: np.arange(len(vectors))}, self.normals @ vectors.T
+    def reach(self, vectors: np.ndarray, radii: np.ndarray, toll: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the pairs of a vector's position and a part within its radius, and the radius that is left there.
+
+        With ``toll``, crossing a plane uses up the distance to it, so parts behind many planes are passed over.
+        """
+        visitors, heights = {1: (np.arange(len(vectors)), radii)}, self.normals @ vectors.T
         for node in range(1, self.parts):
-            rows = visitors.pop(node)
+            rows, left = visitors.pop(node)
             margins = heights[node, rows] - self.offsets[node]
-            visitors[2 * node] = rows[margins <= radii[rows]]
-            visitors[2 * node + 1] = rows[margins >= -radii[rows]]
-        counts = [len(rows) for rows in visitors.values()]
-        return np.concatenate(list(visitors.values())), np.repeat(np.arange(self.parts), counts)
+            for child, gaps in (2 * node, np.maximum(margins, 0)), (2 * node + 1, np.maximum(-margins, 0)):
+                visitors[child] = rows[gaps <= left], (left - toll * gaps)[gaps <= left]
+        rows, left = zip(*visitors.values(), strict=True)
+        return np.concatenate(rows), np.repeat(np.arange(self.parts), list(map(len, rows))), np.concatenate(left)
 
 
 def _project(vectors: np.ndarray, normals: np.ndarray) -> np.ndarray:

@@ -31,6 +31,7 @@ def nearest_neighbours(
     carry: Sequence[str] = (),
     further_metrics: FurtherMetrics | None = None,
     cell_rows: int = CELL_ROWS,
+    toll: bool = False,
 ) -> DataFrame:
     """Find each query's ``k`` nearest candidates in its ``space``; both have an ``id`` unique there.
 
@@ -40,7 +41,9 @@ def nearest_neighbours(
 
     Metric 0 is the Euclidean distance, and further metrics count from 1. Cells are visited up to ``reach``
     times the Euclidean bound. At 1 the Euclidean result is exact, and below that the k-th distance found
-    is at most the true one divided by ``reach``. An infinite reach is exact for every metric.
+    is at most the true one divided by ``reach``. An infinite reach is exact for every metric. With ``toll``
+    the distances to all planes on the way to a cell add up. That gives up the guarantee, but in hundreds of
+    dimensions the visits then grow only with about the root of the number of cells.
     """
     search = CellSearch(vectors, k, queries is None, further_metrics)
     identity = ["space", "id", *carry]
@@ -56,7 +59,7 @@ def nearest_neighbours(
     if cells.any_space_is_cut and reach > 0:
         at_home = pin(found)
         found = at_home.select(*identity, "found")
-        found = found.unionByName(_search_away(_visits(at_home, cells, reach), members, search, found.schema))
+        found = found.unionByName(_search_away(_visits(at_home, cells, reach, toll), members, search, found.schema))
     hits = found.select(*identity, F.inline("found"))
     ranked = first_per_key(hits, ["space", "id", "metric"], ["rounded", "neighbour_id"], k, "neighbour_no")
     return ranked.drop("rounded")
@@ -69,11 +72,11 @@ def _eligible(candidates: DataFrame, vectors: Vectors, k: int) -> DataFrame:
     return first_per_key(labelled, ["space", *vectors.columns], ["id"], k + 1, "copy").drop("copy")
 
 
-def _visits(at_home: DataFrame, cells: Cells, reach: float) -> DataFrame:
+def _visits(at_home: DataFrame, cells: Cells, reach: float, toll: bool) -> DataFrame:
     """Repeat each query for every other cell within its reach."""
     radius = (F.col("bounds")[0] + TIE_WIDTH) * reach
     leaving = at_home.drop("found").withColumnRenamed("cell", "home").withColumn("radius", radius)
-    return cells.visit(leaving).where("cell != home").drop("home", "radius")
+    return cells.visit(leaving, toll).where("cell != home").drop("home", "radius")
 
 
 def _search_away(visits: DataFrame, members: DataFrame, search: CellSearch, schema: StructType) -> DataFrame:

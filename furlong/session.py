@@ -7,6 +7,7 @@ import io
 import shutil
 import tempfile
 import threading
+import time
 import uuid
 import weakref
 import zipfile
@@ -37,6 +38,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4096",
 }
 
+_REPORT_SECONDS = 2
+
 _setup_lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 _pinned_frames: weakref.WeakKeyDictionary[DataFrame, Observation] = weakref.WeakKeyDictionary()
@@ -100,9 +103,17 @@ def store(frame: DataFrame) -> DataFrame:
 
 
 def row_count(frame: DataFrame) -> int:
-    """Count a frame's rows. Those of a pinned or stored frame were counted while it was written."""
-    observed = _pinned_frames[frame].get if frame in _pinned_frames else {}
-    return observed["rows"] if observed else frame.count()
+    """Count a frame's rows.
+
+    Those of a pinned or stored frame were counted while it was written. Spark reports that a moment later,
+    and under heavy load not at all; they are then counted again.
+    """
+    written, deadline = _pinned_frames.get(frame), time.monotonic() + _REPORT_SECONDS
+    while written and time.monotonic() < deadline:
+        if written._jo.future().isCompleted():
+            return written.get["rows"]
+        time.sleep(0.002)
+    return frame.count()
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furlong.session import SHUFFLE_SETTING, pin, row_count, ship_package
-from furlong.sources.files import input_file_count
+from furlong.sources.files import input_bytes, input_file_count
 
 # Nothing larger than this is broadcast.
 BROADCAST_BYTES = 32 * 2**20
@@ -20,6 +20,9 @@ NARROW_ROW_BYTES = 160
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = 1_000_000
 
+# Spark reads a larger file in several tasks by itself.
+_SPLIT_BYTES = 128 * 2**20
+
 
 def unused_name() -> str:
     """Return a name for a working column that no input column has."""
@@ -118,9 +121,10 @@ def spread_rows(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame, unique: str) -> DataFrame:
-    """Deal out rows that come from fewer files than there are cores; larger inputs are left as they are."""
+    """Deal out rows that come from fewer small files than there are cores; larger inputs are left as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique) if 0 < input_file_count(rows) < cores else rows
+    is_small = 0 < input_file_count(rows) < cores and input_bytes(rows) < cores * _SPLIT_BYTES
+    return rows.repartition(cores, unique) if is_small else rows
 
 
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,12 @@ def input_file_count(frame: DataFrame) -> int:
     return len(frame._jdf.inputFiles())
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """Add up the sizes of the few files that a frame reads."""
+    located = (_locate(frame.sparkSession, unquote(address)) for address in frame.inputFiles())
+    return sum(system.getFileStatus(location).getLen() for system, location in located)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     system, location = _locate(spark, path)

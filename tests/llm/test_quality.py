@@ -70,7 +70,7 @@ def test_junk_is_judged_against_its_own_source(spark):
     draw = random.Random(0)
 
     def table():
-        return prose(draw, 100).replace(" ", " | ")
+        return prose(draw, 100).replace(" ", "| ")
 
     kinds = {
         "clean": [(prose(draw, 150), "web") for _ in range(90)],

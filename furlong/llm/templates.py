@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import id_nulls_last, prepare_workers, text_digest, text_slices, whole_groups
+from furlong.llm.frames import annotate, id_nulls_last, prepare_workers, text_digest, text_slices, whole_groups
+from furlong.llm.shingles import shingle_sets
 from furlong.llm.texts import (
     WORD_CHARACTER,
     Words,
@@ -44,15 +45,21 @@ LEAF_BYTES = 4 * 2**20
 _PLACE = ["doc", "digest", "line_no"]
 _LINE_COLUMNS = {"doc": "long", "digest": "long", "line_no": "int", "text": "string", "bytes": "int", "leaf": "long"}
 _ROUNDING = 1e-9
+_FAMILY_SHINGLE_WORDS = 3
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 2, similarity: float = 0.7) -> DataFrame:
+def recurring_lines(
+    docs: DataFrame, min_documents: int = 5, depth: int = 2, similarity: float = 0.7, spare_copies: bool = False
+) -> DataFrame:
     """List the lines whose template recurs in at least ``min_documents`` documents.
 
     ``depth`` is the number of leading tokens in the tree. A row has ``doc`` and ``digest`` (the id, with null
     as the largest number, and the text's hash), ``line_no`` from 0, the ``template``, its ``n_documents``, and
     ``is_first`` in the document with the smallest id. Rows equal in id and text are one document. Blank
     lines and templates made only of variables never count as recurring.
+
+    With ``spare_copies``, neither does a template most of whose documents are copies of one another. Taking
+    such lines would leave scraps that a later search for near duplicates no longer recognises.
     """
     prepare_workers(docs.sparkSession)
     lines = _lines_with_leaves(docs, depth, *_PLACE, "text", "leaf")
@@ -67,7 +74,10 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 2, sim
     templated = store(templated.where(has_constant).withColumn("template_id", F.xxhash64("template")))
     holders = templated.select("template_id", F.struct("doc", "digest").alias("holder")).distinct()
     spread = holders.groupBy("template_id").agg(F.count("*").alias("n_documents"), F.min("holder").alias("first"))
-    recurring = attach(templated, spread.where(F.col("n_documents") >= min_documents), ["template_id"], row_bytes=80)
+    spread = spread.where(F.col("n_documents") >= min_documents)
+    if spare_copies:
+        spread = spread.join(_largest_families(docs, holders), "template_id").where("2 * kin <= n_documents")
+    recurring = attach(templated, spread, ["template_id"], row_bytes=80)
     return recurring.select(*_PLACE, "template", "n_documents", F.expr("struct(doc, digest) = first as is_first"))
 
 
@@ -76,6 +86,7 @@ def drop_recurring_lines(
     min_documents: int = 5,
     depth: int = 2,
     similarity: float = 0.7,
+    spare_copies: bool = False,
     keep_first: bool = True,
     counter: str = "n_dropped",
 ) -> DataFrame:
@@ -87,7 +98,7 @@ def drop_recurring_lines(
     results; an empty table gives no rows.
     """
     doc, digest, dropped, lines = (unused_name() for _ in range(4))
-    found = recurring_lines(docs, min_documents, depth, similarity)
+    found = recurring_lines(docs, min_documents, depth, similarity, spare_copies)
     found = found.where("not is_first") if keep_first else found
     numbers = found.groupBy("doc", "digest").agg(F.collect_set("line_no")).toDF(doc, digest, dropped)
     keyed = docs.withColumns({doc: id_nulls_last(), digest: text_digest()})
@@ -102,6 +113,20 @@ def drop_recurring_lines(
     return marked.withColumns(changes).drop(doc, digest, dropped, lines)
 
 
+def _largest_families(docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Count per template the most documents, ``kin``, with the same least shingle hash, as near copies mostly have."""
+
+    def least_shingles(texts: pa.Array) -> tuple:
+        shingles, sizes = shingle_sets(texts, _FAMILY_SHINGLE_WORDS)
+        return (np.append(shingles, 0)[bounds_of(sizes)[:-1]],)
+
+    families = annotate(docs.select("text"), "text", least_shingles, "family long")
+    families = families.select(text_digest().alias("digest"), "family").distinct()
+    texts = holders.groupBy("template_id", "holder.digest").count()
+    kin = texts.join(families, "digest").groupBy("template_id", "family").agg(F.sum("count").alias("kin"))
+    return kin.groupBy("template_id").agg(F.max("kin").alias("kin"))
+
+
 def _lines_with_leaves(docs: DataFrame, depth: int, *wanted: str) -> DataFrame:
     """Return, for each line that is not blank, the wanted ones of the `_LINE_COLUMNS`."""
 

@@ -78,5 +78,13 @@ def test_the_first_document_keeps_its_lines_and_repeated_rows_count_once(spark):
     assert Counter(cleaned.collect()) == expected
 
 
+def test_lines_of_near_copies_can_be_spared(spark):
+    body = prose(random.Random(5), 400)
+    copies = [(100 + number, f"{body} {name}", "aa", "web") for number, name in enumerate(NAMES)]
+    rows = forum() + [(doc_id, f"{text}\nHome", *rest) for doc_id, text, *rest in copies] + odd_rows()
+    cleaned = drop_recurring_lines(documents(spark, rows), spare_copies=True).where("doc_id between 100 and 199")
+    assert sorted(cleaned.select("doc_id", "text", "lang", "source").collect()) == copies
+
+
 def test_an_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []

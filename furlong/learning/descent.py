@@ -82,6 +82,8 @@ def minimise(
     """
     point = start
     value, gradient = yield from objective(point)
+    # On separable rows the value falls towards 0, and beside it no gain would count as small.
+    least_scale = max(least_scale, abs(value) / 3)
     steps, recent = deque(maxlen=_REMEMBERED_STEPS), deque([value], maxlen=_PROGRESS_WINDOW + 1)
     step = _next_step(gradient, steps, partial(precondition, point))
     for passes in count(1):

@@ -16,7 +16,35 @@ CLASSES = (NONE, PUBLIC_DOMAIN, PERMISSIVE, UNKNOWN, COPYLEFT, RESTRICTED)
 # Every known sentence holds one of these; other sentences are not looked at.
 KEYWORDS = (
     "licen", "copyright", "rights", "permission", "warrant", "redistribut", "domain", "gpl", "commons",
-    "cc by", "cc-by", "cc0", "advertising", "misrepresented", "liable", "altered",
+    "cc by", "cc-by", "cc0", "advertising", "misrepresented", "liable", "altered", "ed under", "available under",
+)
+
+_UNDER = r"(?<!not |never |longer )(?:licensed|modify it|redistribute it) under (?:the |an? )?"
+_SPDX = "spdx license identifier "
+
+# Licences that are recognised by their name alone, with their class and the ways to write that name.
+NAMED_LICENCES = {
+    "0BSD": (PERMISSIVE, "0bsd"),
+    "Artistic-2.0": (PERMISSIVE, "artistic (?:license )?2"),
+    "BSL-1.0": (PERMISSIVE, "boost software license|bsl 1 0"),
+    "CDDL": (COPYLEFT, "common development and distribution license|cddl"),
+    "EPL-1.0": (COPYLEFT, "(?:eclipse public license|epl) 1"),
+    "EPL-2.0": (COPYLEFT, "(?:eclipse public license|epl) 2"),
+    "EUPL": (COPYLEFT, "european union public license|eupl"),
+    "GFDL": (COPYLEFT, "(?:gnu )?free documentation license|gfdl"),
+    "ODbL-1.0": (COPYLEFT, "open database license|odbl"),
+    "Unlicense": (PUBLIC_DOMAIN, "unlicense"),
+    "Zlib": (PERMISSIVE, "zlib"),
+}
+
+_ANY_NAME = "|".join([
+    "apache", "mit", "expat", "isc", "(?:[23] clause |new |modified |revised |simplified )?bsd", "[al]?gpl",
+    "mozilla public license", "mpl", "cc by", "cc0", *(names for _, names in NAMED_LICENCES.values()),
+])
+
+# The gap before a further licence in a grant's list: after a conjunction, or after the last word of a name.
+_LIST_GAP = (
+    rf"\b(and|or|mit|isc|\d 0|later) (?:under )?(?=(?:the |an? )?(?:{_ANY_NAME})\b)(?<=(?:{_UNDER}|{_SPDX}).{{1,200}})"
 )
 
 # Wordings that mean the same, and what they are replaced with, in this order.
@@ -24,11 +52,14 @@ EQUIVALENTS = (
     (r"\blicenc(e[ds]?)\b", "licens$1"),
     (r"\b(?:released|distributed|published|provided|available|offered|covered|shared) under\b", "licensed under"),
     (r"\bunder the terms (?:and conditions )?of\b", "under"),
+    (r"\bunder (?:either|both)(?: of)?\b", "under"),
     (r"\b(?:gnu )?affero general public license\b", "agpl"),
     (r"\b(?:gnu )?(?:lesser|library) general public license\b", "lgpl"),
     (r"\b(?:gnu )?general public license\b", "gpl"),
     (r"\b(?:gnu )?([al]?gpl)(?: \1)?(?: license)?(?=v?\d|\b)", "$1 "),
     (r" +(?:version |ver |v ?)?(?=\d)", " "),
+    (r"\bcreativecommons org licenses by\b", "licensed under cc by"),
+    (r"\bcreativecommons org publicdomain zero\b", "licensed under cc0"),
     (r"\bcreative commons\b", "cc"),
     (r"\bcc zero\b", "cc0"),
     (r"\bcc attribution\b", "cc by"),
@@ -36,11 +67,9 @@ EQUIVALENTS = (
     (r"\bshare ?alike\b", "sa"),
     (r"\bno ?deriv(?:s|atives)\b", "nd"),
     (r"  +", " "),
+    (_LIST_GAP, "$1 licensed under "),
 )
 
-_UNDER = r"(?<!not |never |longer )(?:licensed|modify it|redistribute it) under (?:the |an? )?"
-_SPDX = "spdx license identifier "
-
 
 def _grant(name: str) -> str:
     """The ways to say that a licence applies."""
@@ -51,6 +80,10 @@ def _gnu_grant(name: str, version: str) -> str:
     return _grant(f"{name}(?: as published by the free software foundation)?(?: either)? {version}")
 
 
+def _grant_identifier(licence: str) -> str:
+    return f"GRANT_OF_{licence.upper().replace('-', '_').replace('.', '_')}"
+
+
 # Sentence identifiers and their patterns. Each match is replaced by its identifier before the next is tried.
 SENTENCES = {
     "APACHE_2_GRANT": _grant("apache (?:software )?(?:license )?2"),
@@ -98,6 +131,7 @@ SENTENCES = {
     "CC_VERSION_4": "(?<=_GRANT )4 0",
     "CC_VERSION_3": "(?<=_GRANT )3 0",
     "CC0_GRANT": _grant("cc0"),
+    **{_grant_identifier(licence): _grant(names) for licence, (_, names) in NAMED_LICENCES.items()},
     "UNLICENSE": "this is free and unencumbered software released into the public domain",
     "DEDICATION": "(?<!not )(?:dedicated to|released into|placed in(?:to)?|work is in) the public domain",
     "OTHER_GRANT": f"{_UNDER}(?:[a-z0-9]+ ){{1,6}}?(?<! the | this )license|{_SPDX}[a-z0-9]+",
@@ -166,6 +200,7 @@ RULES = (
     *_commons_rules("CC-BY-SA", COPYLEFT),
     *_commons_rules("CC-BY", PERMISSIVE),
     LicenceRule("CC0-1.0", PUBLIC_DOMAIN, "CC0_GRANT"),
+    *(LicenceRule(licence, kind, _grant_identifier(licence)) for licence, (kind, _) in NAMED_LICENCES.items()),
     LicenceRule("Unlicense", PUBLIC_DOMAIN, "UNLICENSE"),
     LicenceRule("Public-Domain", PUBLIC_DOMAIN, "DEDICATION"),
     LicenceRule("All-Rights-Reserved", RESTRICTED, "ALL_RIGHTS_RESERVED"),

@@ -33,10 +33,11 @@ def scan_licences(
 ) -> DataFrame:
     """Add ``licence_sentences`` (identifiers in text order), ``licences`` (sorted) and the ``licence_class``.
 
-    The whole text is read; case, line wrapping, punctuation and comment marks do not matter. With several
-    licences the most binding gives the class. A grant of a licence without a rule, or a known text with
-    clauses missing, added or out of order, is ``Unknown``. A null or empty text has no sentences, no licences
-    and the class ``none``. Each row is judged alone, so repeated rows agree and an empty table gives no rows.
+    The whole text is read; case, line wrapping, punctuation and comment marks do not matter. Every known
+    licence in a list such as ``MIT OR GPL-3.0`` counts, and the most binding one gives the class. A grant of a
+    licence without a rule, or a known text with clauses missing, added or out of order, is ``Unknown``. A null
+    or empty text has no sentences, no licences and the class ``none``. Each row is judged alone, so repeated
+    rows agree and an empty table gives no rows.
     """
     lowered, found = unused_name(), unused_name()
     legal = F.filter(F.split(lowered, _SENTENCE_END), lambda sentence: _has_keyword(sentence, keywords))

@@ -63,3 +63,25 @@ def test_rules_name_only_known_sentences():
 
 def test_an_empty_table(spark):
     assert scan_licences(documents(spark, [])).collect() == []
+
+
+def test_every_licence_of_a_list_counts_and_so_do_bare_names_and_links(spark):
+    expected = {
+        "SPDX-License-Identifier: MIT AND GPL-3.0-only": (["GPL-3.0-only", "MIT"], "copyleft"),
+        "// SPDX-License-Identifier: (GPL-2.0-or-later OR Zlib)": (["GPL-2.0-or-later", "Zlib"], "copyleft"),
+        "Dual licensed under the MIT and GPL licenses.": (["GPL", "MIT"], "copyleft"),
+        "Licensed under either of Apache License, Version 2.0 or MIT license.": (["Apache-2.0", "MIT"], "permissive"),
+        "Licensed under MIT, Apache-2.0, ISC or Unlicense.": (["Apache-2.0", "ISC", "MIT", "Unlicense"], "permissive"),
+        "Licensed under the MIT license, which is compatible with the GPL.": (["MIT"], "permissive"),
+        "This is not licensed under MIT or GPL.": ([], "none"),
+        "A talk on licences, MIT and GPL among them.": ([], "none"),
+        "Released under MIT.": (["MIT"], "permissive"),
+        "The prisoner was released under guard.": ([], "none"),
+        "Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+        "Made available under the terms of the Eclipse Public License v2.0": (["EPL-2.0"], "copyleft"),
+        "SPDX-License-Identifier: 0BSD": (["0BSD"], "permissive"),
+        "See https://creativecommons.org/licenses/by-nc/4.0/": (["CC-BY-NC-4.0"], "restricted"),
+        "https://creativecommons.org/publicdomain/zero/1.0/": (["CC0-1.0"], "public_domain"),
+    }
+    scanned = scan_licences(spark.createDataFrame([(text,) for text in expected], "text string")).collect()
+    assert {row.text: (row.licences, row.licence_class) for row in scanned} == expected

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.operators.bounded import collect_bounded
 from furlong.operators.unions import union_all
+from furlong.session import pin
 from furlong.sources.file_table import FileTable
 
 QUARANTINE_COLUMNS = {
@@ -22,6 +24,8 @@ QUARANTINE_COLUMNS = {
 }
 _IDENTITY = ["source", "record_id", "part", "reason"]
 
+MAX_SOURCES = 100
+
 
 def as_rejects(rows: DataFrame, source: str, **values: Column) -> DataFrame:
     """Shape rows for the quarantine.
@@ -47,8 +51,10 @@ class Quarantine:
         Each addition has a folder of its own, so that jobs running side by side cannot disturb each other.
         """
         candidates = union_all(rejects).dropDuplicates(_IDENTITY)
-        known = self._table.read(candidates.sparkSession).select(_IDENTITY)
-        self._table.at(uuid.uuid4().hex).write(candidates.join(known, _IDENTITY, "left_anti"), "errorifexists")
+        if self._table.exists(candidates.sparkSession):
+            candidates = pin(candidates)
+            candidates = candidates.join(self._within_reach_of(candidates).select(_IDENTITY), _IDENTITY, "left_anti")
+        self._table.at(uuid.uuid4().hex).write(candidates, "errorifexists")
 
     def add_batch(self, name: str, *rejects: DataFrame) -> None:
         """Store the rejects of a stream's batch without looking at earlier ones. A repeated batch replaces itself."""
@@ -58,6 +64,15 @@ class Quarantine:
         """Read everything that was set aside."""
         return self._table.read(spark).drop("addition").dropDuplicates(_IDENTITY)
 
+    def _within_reach_of(self, candidates: DataFrame) -> DataFrame:
+        """Read only the candidates' sources and ranges of ids. Files are sorted by both, so the scan skips the rest."""
+        spans = candidates.groupBy("source").agg(F.min("record_id"), F.max("record_id"))
+        wanted = F.lit(False)
+        for source, first, last in collect_bounded(spans, MAX_SOURCES, "sources of rejects"):
+            wanted |= (F.col("source") == source) & F.col("record_id").between(first, last)
+        return self._table.read(candidates.sparkSession).where(wanted)
+
     @property
     def _table(self) -> FileTable:
-        return FileTable(self.path, {"addition": "string", **QUARANTINE_COLUMNS}, ("addition",))
+        columns = {"addition": "string", **QUARANTINE_COLUMNS}
+        return FileTable(self.path, columns, partitions=("addition",), order=("source", "record_id"))

@@ -35,17 +35,19 @@ def manhattan(u: Vector, v: Vector) -> Column:
 
 
 def chebyshev(u: Vector, v: Vector) -> Column:
-    """Greatest absolute difference.
+    """Greatest absolute difference."""
+    return F.expr(f"greatest(0d, {', '.join(_terms('abs({u} - {v})', u, v))})")
 
-    The array function keeps a projection of many distances out of whole-stage code generation, whose
-    single method would be too long for the JVM to compile.
-    """
-    return F.array_max(F.transform(F.expr(f"array({', '.join(_terms('{u} - {v}', u, v))})"), lambda gap: F.abs(gap)))
+
+def squared_length(u: Vector) -> Column:
+    """Sum of squared coordinates."""
+    return _dot(u, u)
 
 
-def cosine(u: Vector, v: Vector) -> Column:
-    """One minus the cosine of the angle; null if either vector is zero."""
-    return 1 - F.try_divide(_dot(u, v), F.sqrt(_dot(u, u) * _dot(v, v)))
+def cosine(u: Vector, v: Vector, squared_lengths: tuple[Column, Column] | None = None) -> Column:
+    """One minus the cosine of the angle; null if either vector is zero. Known lengths save their sums."""
+    first, second = squared_lengths or (squared_length(u), squared_length(v))
+    return 1 - F.try_divide(_dot(u, v), F.sqrt(first * second))
 
 
 def braycurtis(u: Vector, v: Vector) -> Column:

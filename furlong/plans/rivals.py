@@ -27,24 +27,31 @@ _RANK_TOLERANCE = 1e-11
 
 
 def numeric_distances(scaled: DataFrame) -> DataFrame:
-    """Compare rivals by their scaled numeric features; ``runner`` holds each line's unscaled number."""
-    mean = f"({' + '.join(NUMERIC_FEATURES)}) / {len(NUMERIC_FEATURES)}"
-    centred = F.expr(f"array({', '.join(f'{name} - mean' for name in NUMERIC_FEATURES)})")
-    lines = scaled.withColumn("mean", F.expr(mean))
-    pairs = rival_pairs(lines, "runner", {"plain": F.array(*NUMERIC_FEATURES), "centred": centred})
-    u, v = _both("plain", len(NUMERIC_FEATURES))
+    """Compare rivals by their scaled numeric features; ``runner`` holds each line's unscaled number.
+
+    Means and lengths are computed once per line. The features are filled already, and marking them as never
+    null spares each pair hundreds of checks.
+    """
+    lines = scaled.withColumn("mean", F.expr(f"({' + '.join(NUMERIC_FEATURES)}) / {len(NUMERIC_FEATURES)}"))
+    per_line = {
+        **{name: F.col(name) for name in (*NUMERIC_FEATURES, "mean")},
+        "square": distances.squared_length(NUMERIC_FEATURES),
+        "spread": distances.squared_length(_less(NUMERIC_FEATURES, "mean")),
+    }
+    pairs = rival_pairs(lines, "runner", {name: F.coalesce(value, F.lit(0.0)) for name, value in per_line.items()})
+    u, v = ([f"{name}_{side}" for name in NUMERIC_FEATURES] for side in "ab")
     measured = {
         "euclidean": distances.euclidean(u, v),
         "sqeuclidean": distances.sqeuclidean(u, v),
         "manhattan": distances.manhattan(u, v),
         "chebyshev": distances.chebyshev(u, v),
-        "cosine": distances.cosine(u, v),
-        "correlation": distances.cosine(*_both("centred", len(NUMERIC_FEATURES))),
+        "cosine": distances.cosine(u, v, (pairs.square_a, pairs.square_b)),
+        "correlation": distances.cosine(_less(u, "mean_a"), _less(v, "mean_b"), (pairs.spread_a, pairs.spread_b)),
         "braycurtis": distances.braycurtis(u, v),
         "canberra": distances.canberra(u, v),
         "hamming": distances.hamming(u, v),
     }
-    return _report(pairs, measured)
+    return _report(pairs, {name: _in_own_method(value) for name, value in measured.items()})
 
 
 def boolean_distances(cards: DataFrame) -> DataFrame:
@@ -136,6 +143,15 @@ def _both(name: str, length: int) -> tuple[distances.Vector, distances.Vector]:
     return distances.elements(f"{name}_a", length), distances.elements(f"{name}_b", length)
 
 
+def _in_own_method(value: Column) -> Column:
+    """Spark generates a method for a value used twice. All distances in one would be too long for the JIT compiler."""
+    return F.greatest(value, value)
+
+
+def _less(vector: distances.Vector, number: str) -> distances.Vector:
+    return [f"({value} - {number})" for value in vector]
+
+
 def _dot(u: Column, v: Column) -> Column:
     return F.aggregate(F.zip_with(u, v, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 

@@ -1,6 +1,7 @@
 """Splits, overviews and distances that SQL does not state, against brute force."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -96,3 +97,11 @@ def test_whitened_distances_equal_their_definitions(spark, singular):
         gaps = gaps[varying]
         assert pair.seuclidean == pytest.approx(math.sqrt((gaps**2 / np.diag(covariance)).sum()))
         assert pair.mahalanobis == pytest.approx(math.sqrt(gaps @ np.linalg.pinv(covariance, 1e-12) @ gaps))
+
+
+def test_rival_distances_run_in_generated_methods_that_the_jvm_compiles(spark, awkward_dir, capsys):
+    pairs = features.rival_distances(spark, awkward_dir)
+    pairs.collect()
+    pairs.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+).*\n.* AS chebyshev", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8_000

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -69,14 +70,18 @@ def embed(
 
 @dataclass
 class Distances:
-    """Matrices of the yes/no and coordinate distances from ``points`` (rows) to ``hosts`` (columns)."""
+    """Matrices of the yes/no and coordinate distances from ``points`` (rows) to ``hosts`` (columns).
+
+    Of the coordinate distances, which are costly, only the ``wanted`` ones can be asked for.
+    """
 
     points: np.ndarray
     hosts: np.ndarray
+    wanted: Collection[str] = COORDINATE_METRICS
 
     def __getitem__(self, metric: str) -> np.ndarray:
         if metric in COORDINATE_METRICS:
-            return self._by_coordinate[COORDINATE_METRICS.index(metric)]
+            return self._by_coordinate[metric]
         above, below = self._yes_no_fractions[metric]
         return above / np.maximum(below, _TINY)
 
@@ -86,23 +91,46 @@ class Distances:
         return boolean_fractions(points @ hosts.T, points.sum(axis=1)[:, None], hosts.sum(axis=1), hosts.shape[1])
 
     @cached_property
-    def _by_coordinate(self) -> np.ndarray:
+    def _by_coordinate(self) -> dict[str, np.ndarray]:
         """Compute together the distances that need every single difference, in pieces that fit a cache."""
-        width = self.hosts.shape[1]
-        result = np.zeros((len(COORDINATE_METRICS), len(self.points), len(self.hosts)), np.float32)
-        ones, points = np.ones(width, np.float32), self.points.astype(np.float32)
+        points, shape = self.points.astype(np.float32), (len(self.points), len(self.hosts))
+        matrices = {metric: np.zeros(shape, np.float32) for metric in COORDINATE_METRICS if metric in self.wanted}
         for start in range(0, len(self.hosts), _HOSTS_PER_STEP):
             piece = slice(start, start + _HOSTS_PER_STEP)
-            hosts = self.hosts[piece].astype(np.float32)
-            host_sizes, gaps, work = np.abs(hosts) + _TINY, np.empty_like(hosts), np.empty_like(hosts)
+            gaps = _Gaps(self.hosts[piece])
             for row, point in enumerate(points):
-                np.abs(np.subtract(hosts, point, out=gaps), out=gaps)
-                manhattan = gaps @ ones
-                result[:, row, piece] = (
-                    manhattan,
-                    gaps.max(axis=1, initial=0),
-                    np.rint(np.minimum(gaps, _TINY, out=work) @ ones / _TINY) / max(width, 1),
-                    np.divide(gaps, np.add(host_sizes, np.abs(point), out=work), out=work) @ ones,
-                    manhattan / (np.abs(np.add(hosts, point, out=work), out=work) @ ones + _TINY),
-                )
-        return result
+                gaps.measure_from(point)
+                for metric, matrix in matrices.items():
+                    matrix[row, piece] = getattr(gaps, metric)()
+        return matrices
+
+
+class _Gaps:
+    """The `COORDINATE_METRICS` from one point after another to a few hosts, in buffers that are used again."""
+
+    def __init__(self, hosts: np.ndarray):
+        self._hosts = np.ascontiguousarray(hosts, np.float32)
+        self._host_sizes = np.abs(self._hosts) + _TINY
+        self._gaps, self._work = np.empty((2, *hosts.shape), np.float32)
+        self._point, self._ones = np.ones((2, hosts.shape[1]), np.float32)
+
+    def measure_from(self, point: np.ndarray) -> None:
+        self._point = point
+        np.abs(np.subtract(self._hosts, point, out=self._gaps), out=self._gaps)
+
+    def manhattan(self) -> np.ndarray:
+        return self._gaps @ self._ones
+
+    def chebyshev(self) -> np.ndarray:
+        return self._gaps.max(axis=1, initial=0)
+
+    def hamming(self) -> np.ndarray:
+        return np.rint(np.minimum(self._gaps, _TINY, out=self._work) @ self._ones / _TINY) / max(len(self._ones), 1)
+
+    def canberra(self) -> np.ndarray:
+        sizes = np.add(self._host_sizes, np.abs(self._point), out=self._work)
+        return np.divide(self._gaps, sizes, out=sizes) @ self._ones
+
+    def braycurtis(self) -> np.ndarray:
+        sums = np.add(self._hosts, self._point, out=self._work)
+        return self.manhattan() / (np.abs(sums, out=sums) @ self._ones + _TINY)

@@ -144,7 +144,7 @@ class _Search:
         shared = self._shared
 
         def measure(group: int, points: np.ndarray, hosts: np.ndarray) -> list[np.ndarray]:
-            distances = Distances(points, hosts)
+            distances = Distances(points, hosts, wanted[group])
             return [distances[metric] for metric in wanted[group]]
 
         queries, voters = (

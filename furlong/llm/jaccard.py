@@ -10,7 +10,7 @@ Shingles and texts are compared by hashes of 58 and 64 bits. Nothing else is app
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -81,6 +81,21 @@ def jaccard_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Da
     return named.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "similarity")
 
 
+def count_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Add ``n_links``, the number of other rows that each document links with, copies and repeated rows included.
+
+    Links are counted inside the tiles, so no pair is ever shuffled. A text that is null or has no word has no
+    links, ids play no part, and an empty table gives no rows.
+    """
+    worded = docs.where(F.col("text").rlike(WORD_CHARACTER))
+    copies = pin(worded.groupBy(text_digest().alias("digest")).agg(F.count("*").alias("copies")))
+    among_copies = copies.where("copies > 1").selectExpr("digest", "copies - 1")
+    counts = _Join(docs, width, threshold).link_counts(copies).union(among_copies).groupBy("digest").sum("links")
+    digest, links = unused_name(), unused_name()
+    counted = attach(docs.withColumn(digest, text_digest()), counts.toDF(digest, links), [digest], "left", row_bytes=32)
+    return counted.withColumn("n_links", F.coalesce(links, F.lit(0))).drop(digest, links)
+
+
 class _Join:
     """The blocks of a corpus, as ``members`` (hub, digest, size, and the block's chunks), and their texts."""
 
@@ -118,20 +133,26 @@ class _Join:
 
     def pairs(self, tiles: DataFrame, spanning: bool = False) -> DataFrame:
         """Join each tile; return its links (src, dst, similarity), or just enough (src, dst) to span them."""
+        if spanning:
+            return self._join_tiles(tiles.drop("hub"), _spanning_links, "src long, dst long")
+        return self._join_tiles(tiles.drop("hub"), _every_link, "src long, dst long, similarity double")
+
+    def link_counts(self, copies: DataFrame) -> DataFrame:
+        """Return per tile each ``digest``'s ``links`` with other texts, each weighing as many as it has ``copies``."""
+        facts = self.members.groupBy("digest").agg(F.collect_list("hub").alias("hubs")).join(copies, "digest")
+        tiles = _crossed_tiles(self.members.withColumn("is_probe", F.lit(True)))
+        return self._join_tiles(tiles.join(facts, "digest"), _counted_links, "digest long, links long")
+
+    def _join_tiles(self, tiles: DataFrame, report: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+        """Fill the tiles with their texts, and pass the rows of whole tiles and their `_links` to ``report``."""
         width, threshold, levels = self._width, self._threshold, self._levels
 
         def join_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in whole_groups(batches, "tile"):
-                digests = values(rows, "digest")
-                one, other, similarity = _links(rows, *shingle_sets(rows["text"], width, levels.value), threshold)
-                if spanning:
-                    roots = digests[least_connected(len(rows), one, other)]
-                    yield pa.record_batch({"src": digests, "dst": roots}).filter(digests != roots)
-                else:
-                    yield pa.record_batch({"src": digests[one], "dst": digests[other], "similarity": similarity})
+                yield report(rows, *_links(rows, *shingle_sets(rows["text"], width, levels.value), threshold))
 
         filled = spread_rows(tiles.join(self._texts, "digest"), ["tile"]).sortWithinPartitions("tile")
-        return filled.mapInArrow(join_tiles, "src long, dst long" + ("" if spanning else ", similarity double"))
+        return filled.mapInArrow(join_tiles, schema)
 
     def _blocks(self, texts: DataFrame) -> DataFrame:
         """Return (hub, digest, size) such that any two similar texts have a hub in common.
@@ -232,7 +253,9 @@ def _crossed_tiles(members: DataFrame) -> DataFrame:
         "hub", "digest", F.explode(_every_chunk("chunks")), _own_chunk("probe_chunks"), "is_probe"
     )
     dealt = stored.union(probes).toDF("hub", "digest", "chunk", "other", "is_probe")
-    return dealt.selectExpr("xxhash64(hub, chunk, other) as tile", "digest", "not is_probe as is_stored", "is_probe")
+    return dealt.selectExpr(
+        "xxhash64(hub, chunk, other) as tile", "hub", "digest", "not is_probe as is_stored", "is_probe"
+    )
 
 
 def _links(rows: pa.RecordBatch, shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> tuple:
@@ -247,3 +270,25 @@ def _links(rows: pa.RecordBatch, shingles: np.ndarray, sizes: np.ndarray, thresh
                 found.append(np.array([np.full(len(partners), low + member), low + partners, overlaps], np.int32))
     one, other, overlap = np.concatenate(found, axis=1)
     return one, other, overlap / (sizes[one] + sizes[other] - overlap)
+
+
+def _every_link(rows: pa.RecordBatch, one: np.ndarray, other: np.ndarray, similarity: np.ndarray) -> pa.RecordBatch:
+    digests = values(rows, "digest")
+    return pa.record_batch({"src": digests[one], "dst": digests[other], "similarity": similarity})
+
+
+def _spanning_links(rows: pa.RecordBatch, one: np.ndarray, other: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
+    digests = values(rows, "digest")
+    roots = digests[least_connected(len(rows), one, other)]
+    return pa.record_batch({"src": digests, "dst": roots}).filter(digests != roots)
+
+
+def _counted_links(rows: pa.RecordBatch, one: np.ndarray, other: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
+    """Two texts meet around every hub that they share; only the meeting around the least of these counts."""
+    digests, memberships = values(rows, "digest"), zip(rows["hub"].to_pylist(), rows["hubs"].to_pylist(), strict=True)
+    lesser = [{hub for hub in hubs if hub < own} for own, hubs in memberships]
+    pairs = zip(one.tolist(), other.tolist(), strict=True)
+    is_first = np.fromiter((lesser[left].isdisjoint(lesser[right]) for left, right in pairs), bool, len(one))
+    weights = values(rows, "copies")[other] * (is_first & (digests[one] != digests[other]))
+    links = np.bincount(one, weights, len(rows)).astype(np.int64)
+    return pa.record_batch({"digest": digests, "links": links}).filter(links > 0)

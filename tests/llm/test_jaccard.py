@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from furlong.llm import jaccard
-from furlong.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
+from furlong.llm.jaccard import count_links, drop_near_duplicates, jaccard_components, jaccard_links
 from furlong.llm.prefix_tree import similar_sets
 from tests.llm.corpus import assert_extras_kept, documents, odd_rows, prose, words_of
 
@@ -105,6 +105,16 @@ def test_no_link_is_lost_between_tiles(spark, monkeypatch):
     assert sorted(found) == sorted((*pair, value) for pair, value in expected.items())
 
 
+def test_each_link_is_counted_once_at_both_ends(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_TEXTS", 25)
+    rows = families() + families()[:30] + odd_rows()
+    links = Counter(end for pair in plain_links(rows, 3, "0.9") for end in pair)
+    found = count_links(documents(spark, rows), 3, 0.9).collect()
+    expected = Counter((row[0], links[number]) for number, row in enumerate(rows))
+    assert Counter((row.doc_id, row.n_links) for row in found) == expected
+    assert_extras_kept(found)
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(documents(spark, odd_rows() + [(9010, odd_rows()[6][1] + " more", None, None)]))
     rows = kept.collect()
@@ -113,5 +123,6 @@ def test_one_row_of_each_group_stays(spark):
     assert_extras_kept(rows)
 
 
-def test_an_empty_table(spark):
-    assert jaccard_components(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [jaccard_components, count_links])
+def test_an_empty_table(spark, operator):
+    assert operator(documents(spark, [])).collect() == []

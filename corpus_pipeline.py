@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.llm import jaccard, language, mixing, packing, queries, templates, tokens
+from furlong.llm import cli, jaccard, language, mixing, packing, queries, templates, tokens
 from furlong.llm.texts import WORD_CHARACTER
 from furlong.operators.skew import unused_name
 from furlong.session import store
@@ -77,3 +77,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages, and join the packed pieces into one row of token ids per sequence."""
+    return packing.assemble_sequences(run(spark, sf_dir))
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"pieces": run, "sequences": training_sequences})

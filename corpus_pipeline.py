@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines whose template recurs, except from the first document that has it.
 
-    Lines that recur only because a document was copied are left for the next stage. A document goes only if this
-    one takes its last word. Repeated rows count once and are treated alike.
+    Repeated rows, copies and near copies count once and are treated alike, so lines that recur only because a
+    document was copied are left for the next stage. A document goes only if this one takes its last word.
     """
     dropped = unused_name()
     cleaned = templates.drop_recurring_lines(docs, spare_copies=True, counter=dropped)

@@ -58,8 +58,9 @@ def recurring_lines(
     ``is_first`` in the document with the smallest id. Rows equal in id and text are one document. Blank
     lines and templates made only of variables never count as recurring.
 
-    With ``spare_copies``, neither does a template most of whose documents are copies of one another. Taking
-    such lines would leave scraps that a later search for near duplicates no longer recognises.
+    With ``spare_copies``, a family of copies and near copies counts once towards the threshold, and ``is_first``
+    holds in the first document's whole family. A family thus keeps or loses a line together, and no scraps are
+    left that a later search for near duplicates would not recognise.
     """
     prepare_workers(docs.sparkSession)
     lines = _lines_with_leaves(docs, depth, *_PLACE, "text", "leaf")
@@ -72,13 +73,17 @@ def recurring_lines(
         templated = templated.union(_vote_by_aggregation(in_crowds, similarity))
     has_constant = F.trim(F.replace("template", F.lit(VARIABLE))) != ""
     templated = store(templated.where(has_constant).withColumn("template_id", F.xxhash64("template")))
-    holders = templated.select("template_id", F.struct("doc", "digest").alias("holder")).distinct()
-    spread = holders.groupBy("template_id").agg(F.count("*").alias("n_documents"), F.min("holder").alias("first"))
-    spread = spread.where(F.col("n_documents") >= min_documents)
-    if spare_copies:
-        spread = spread.join(_largest_families(docs, holders), "template_id").where("2 * kin <= n_documents")
-    recurring = attach(templated, spread, ["template_id"], row_bytes=80)
-    return recurring.select(*_PLACE, "template", "n_documents", F.expr("struct(doc, digest) = first as is_first"))
+    held = templated.withColumn("holder", F.struct("doc", "digest"))
+    held = _with_families(held, docs) if spare_copies else held.withColumn("family", F.col("holder"))
+    holders = held.select("template_id", "holder", "family").distinct()
+    spread = holders.groupBy("template_id").agg(
+        F.count("*").alias("n_documents"),
+        (F.count_distinct("family") if spare_copies else F.count("*")).alias("n_families"),
+        F.min_by("family", "holder").alias("first"),
+    )
+    spread = spread.where(F.col("n_families") >= min_documents).select("template_id", "n_documents", "first")
+    recurring = attach(held, spread, ["template_id"], row_bytes=80)
+    return recurring.select(*_PLACE, "template", "n_documents", F.expr("family = first as is_first"))
 
 
 def drop_recurring_lines(
@@ -113,8 +118,8 @@ def drop_recurring_lines(
     return marked.withColumns(changes).drop(doc, digest, dropped, lines)
 
 
-def _largest_families(docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """Count per template the most documents, ``kin``, with the same least shingle hash, as near copies mostly have."""
+def _with_families(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``family`` of each line's text: its least shingle hash, which near copies mostly share."""
 
     def least_shingles(texts: pa.Array) -> tuple:
         shingles, sizes = shingle_sets(texts, _FAMILY_SHINGLE_WORDS)
@@ -122,9 +127,7 @@ def _largest_families(docs: DataFrame, holders: DataFrame) -> DataFrame:
 
     families = annotate(docs.select("text"), "text", least_shingles, "family long")
     families = families.select(text_digest().alias("digest"), "family").distinct()
-    texts = holders.groupBy("template_id", "holder.digest").count()
-    kin = texts.join(families, "digest").groupBy("template_id", "family").agg(F.sum("count").alias("kin"))
-    return kin.groupBy("template_id").agg(F.max("kin").alias("kin"))
+    return attach(lines, families, ["digest"], row_bytes=32)
 
 
 def _lines_with_leaves(docs: DataFrame, depth: int, *wanted: str) -> DataFrame:

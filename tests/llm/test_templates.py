@@ -86,5 +86,29 @@ def test_lines_of_near_copies_can_be_spared(spark):
     assert sorted(cleaned.select("doc_id", "text", "lang", "source").collect()) == copies
 
 
+def passage(draw: random.Random, words: int) -> str:
+    """Return one line of made-up words."""
+    return prose(draw, words).replace("\n", " ")
+
+
+@pytest.mark.parametrize(("unrelated", "keeping"), [(4, 1), (3, 43)])
+def test_a_crowd_of_copies_counts_as_one_holder_of_a_footer(spark, unrelated, keeping):
+    draw = random.Random(6)
+    footer = passage(draw, 6)
+    bodies = [prose(draw, 200) for _ in range(unrelated)] + [prose(draw, 200)] * 40
+    rows = [(number, f"{body}\n{footer}", "aa", "web") for number, body in enumerate(bodies)]
+    cleaned = sorted(drop_recurring_lines(documents(spark, rows), spare_copies=True).collect())
+    assert [row.text for row in cleaned] == [row[1] for row in rows[:keeping]] + bodies[keeping:]
+
+
+def test_copies_of_the_first_document_stay_its_copies(spark, as_if_huge):
+    draw = random.Random(7)
+    footer = passage(draw, 8)
+    bodies = [passage(draw, 12)] * 3 + [prose(draw, 200) for _ in range(5)]
+    rows = [(number, f"{body}\n{footer}", "aa", "web") for number, body in enumerate(bodies)]
+    cleaned = sorted(drop_recurring_lines(documents(spark, rows), spare_copies=True).collect())
+    assert [row.text for row in cleaned] == [row[1] for row in rows[:3]] + bodies[3:]
+
+
 def test_an_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []

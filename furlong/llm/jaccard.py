@@ -66,6 +66,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return grouped.where(F.col(group).isNull()).union(one_row_each(firsts, group)).drop(group)
 
 
+def text_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Return the ``digest`` of each text that links with a different one, and its ``component``, the least digest."""
+    return _Join(docs, width, threshold).components()
+
+
 def jaccard_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """List every link between different texts once, as ``doc_id``, ``other_id`` and ``similarity``.
 

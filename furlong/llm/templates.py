@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import annotate, id_nulls_last, prepare_workers, text_digest, text_slices, whole_groups
-from furlong.llm.shingles import shingle_sets
+from furlong.llm.frames import id_nulls_last, prepare_workers, text_digest, text_slices, whole_groups
+from furlong.llm.jaccard import text_components
 from furlong.llm.texts import (
     WORD_CHARACTER,
     Words,
@@ -45,7 +45,6 @@ LEAF_BYTES = 4 * 2**20
 _PLACE = ["doc", "digest", "line_no"]
 _LINE_COLUMNS = {"doc": "long", "digest": "long", "line_no": "int", "text": "string", "bytes": "int", "leaf": "long"}
 _ROUNDING = 1e-9
-_FAMILY_SHINGLE_WORDS = 3
 
 
 def recurring_lines(
@@ -60,7 +59,8 @@ def recurring_lines(
 
     With ``spare_copies``, a family of copies and near copies counts once towards the threshold, and ``is_first``
     holds in the first document's whole family. A family thus keeps or loses a line together, and no scraps are
-    left that a later search for near duplicates would not recognise.
+    left that a later search for near duplicates would not recognise. Families are the groups of the exact Jaccard
+    join, of five-word shingles at a similarity of 0.8.
     """
     prepare_workers(docs.sparkSession)
     lines = _lines_with_leaves(docs, depth, *_PLACE, "text", "leaf")
@@ -119,15 +119,9 @@ def drop_recurring_lines(
 
 
 def _with_families(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``family`` of each line's text: its least shingle hash, which near copies mostly share."""
-
-    def least_shingles(texts: pa.Array) -> tuple:
-        shingles, sizes = shingle_sets(texts, _FAMILY_SHINGLE_WORDS)
-        return (np.append(shingles, 0)[bounds_of(sizes)[:-1]],)
-
-    families = annotate(docs.select("text"), "text", least_shingles, "family long")
-    families = families.select(text_digest().alias("digest"), "family").distinct()
-    return attach(lines, families, ["digest"], row_bytes=32)
+    """Add the ``family`` of each line's text, which it shares with equal texts and those that links lead to."""
+    linked = attach(lines, text_components(docs), ["digest"], "left", row_bytes=32)
+    return linked.withColumn("family", F.coalesce("component", "digest")).drop("component")
 
 
 def _lines_with_leaves(docs: DataFrame, depth: int, *wanted: str) -> DataFrame:

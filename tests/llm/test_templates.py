@@ -110,5 +110,17 @@ def test_copies_of_the_first_document_stay_its_copies(spark, as_if_huge):
     assert [row.text for row in cleaned] == [row[1] for row in rows[:3]] + bodies[3:]
 
 
+def test_a_shared_passage_does_not_make_unrelated_documents_copies(spark):
+    draw, rows, expected = random.Random(8), [], []
+    for words in range(60, 201, 4):
+        shared = passage(draw, words)
+        for holder in range(5):
+            body = passage(draw, 80)
+            rows.append((len(rows), f"{body}\n{shared}", "aa", "web"))
+            expected.append(body if holder else rows[-1][1])
+    cleaned = sorted(drop_recurring_lines(documents(spark, rows), spare_copies=True).collect())
+    assert [row.text for row in cleaned] == expected
+
+
 def test_an_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []

@@ -45,7 +45,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every text without the lines whose template is in five or more documents; the first keeps them."""
+    """Return every text without the lines whose template recurs; the first document keeps them.
+
+    A short template recurs from five documents on, a long one from two.
+    """
     return templates.drop_recurring_lines(read_documents(spark, data_dir)).select("doc_id", "text", "n_dropped")
 
 

@@ -38,6 +38,10 @@ from furlong.session import pin, row_count, store
 
 VARIABLE = "<*>"
 
+# A template with this many constant words does not come about twice by chance, so fewer documents make it recur.
+LONG_WORDS = 20
+LONG_MIN_DOCUMENTS = 2
+
 # A leaf beyond either size is not handed to one task; its vote is counted by aggregation, with the same result.
 LEAF_LINES = 2_500
 LEAF_BYTES = 4 * 2**20
@@ -52,6 +56,8 @@ def recurring_lines(
 ) -> DataFrame:
     """List the lines whose template recurs in at least ``min_documents`` documents.
 
+    For a template of `LONG_WORDS` constant words or more, two documents are enough.
+
     ``depth`` is the number of leading tokens in the tree. A row has ``doc`` and ``digest`` (the id, with null
     as the largest number, and the text's hash), ``line_no`` from 0, the ``template``, its ``n_documents``, and
     ``is_first`` in the document with the smallest id. Rows equal in id and text are one document. Blank
@@ -67,21 +73,24 @@ def recurring_lines(
     leaves = _lines_with_leaves(docs, depth, "leaf", "bytes").groupBy("leaf")
     sizes = leaves.agg(F.count("*").alias("lines"), F.sum("bytes").alias("bytes"))
     crowded = pin(sizes.where((F.col("lines") > LEAF_LINES) | (F.col("bytes") > LEAF_BYTES)).select("leaf"))
-    templated = _vote_in_tasks(attach(lines, crowded, ["leaf"], "anti", row_bytes=16), similarity, min_documents)
+    fewest = min(min_documents, LONG_MIN_DOCUMENTS)
+    templated = _vote_in_tasks(attach(lines, crowded, ["leaf"], "anti", row_bytes=16), similarity, fewest)
     if row_count(crowded):
         in_crowds = attach(lines, crowded, ["leaf"], "semi", row_bytes=16)
         templated = templated.union(_vote_by_aggregation(in_crowds, similarity))
     has_constant = F.trim(F.replace("template", F.lit(VARIABLE))) != ""
-    templated = store(templated.where(has_constant).withColumn("template_id", F.xxhash64("template")))
+    is_long = F.size(F.array_remove(F.split("template", " "), VARIABLE)) >= LONG_WORDS
+    described = {"template_id": F.xxhash64("template"), "needed": F.when(is_long, fewest).otherwise(min_documents)}
+    templated = store(templated.where(has_constant).withColumns(described))
     held = templated.withColumn("holder", F.struct("doc", "digest"))
     held = _with_families(held, docs) if spare_copies else held.withColumn("family", F.col("holder"))
-    holders = held.select("template_id", "holder", "family").distinct()
-    spread = holders.groupBy("template_id").agg(
+    holders = held.select("template_id", "needed", "holder", "family").distinct()
+    spread = holders.groupBy("template_id", "needed").agg(
         F.count("*").alias("n_documents"),
         (F.count_distinct("family") if spare_copies else F.count("*")).alias("n_families"),
         F.min_by("family", "holder").alias("first"),
     )
-    spread = spread.where(F.col("n_families") >= min_documents).select("template_id", "n_documents", "first")
+    spread = spread.where("n_families >= needed").select("template_id", "n_documents", "first")
     recurring = attach(held, spread, ["template_id"], row_bytes=80)
     return recurring.select(*_PLACE, "template", "n_documents", F.expr("family = first as is_first"))
 

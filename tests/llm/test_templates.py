@@ -32,6 +32,7 @@ def plainly_dropped(rows: list[tuple], min_documents: int) -> Counter:
     for holder, line in lines:
         holders[template(line)].add(holder)
     gone = {own for own, held in holders.items() if len(held) >= min_documents and set(own) - {"<*>"}}
+    gone |= {own for own, held in holders.items() if len(held) >= 2 and len(own) - own.count("<*>") >= 20}
     return Counter(
         (doc_id, text and "\n".join(line for line in text.split("\n") if template(line) not in gone))
         for doc_id, text, _, _ in rows
@@ -122,5 +123,20 @@ def test_a_shared_passage_does_not_make_unrelated_documents_copies(spark):
     assert [row.text for row in cleaned] == expected
 
 
+@pytest.mark.parametrize(("spare_copies", "leaf_lines"), [(False, 2_500), (False, 1), (True, 2_500)])
+def test_long_lines_recur_from_two_documents_on(spark, monkeypatch, spare_copies, leaf_lines):
+    monkeypatch.setattr(templates, "LEAF_LINES", leaf_lines)
+    draw, rows, expected = random.Random(9), [], []
+    for holders in 2, 3, 4:
+        long = [passage(draw, words) for words in (20, 30, 60)]
+        for shared in *long, passage(draw, 19), passage(draw, 3) + " 7" * 40:
+            for holder in range(holders):
+                body = passage(draw, 100)
+                rows.append((len(rows), f"{body}\n{shared}", "aa", "web"))
+                expected.append(body if holder and shared in long else rows[-1][1])
+    cleaned = sorted(drop_recurring_lines(documents(spark, rows), spare_copies=spare_copies).collect())
+    assert [row.text for row in cleaned] == expected
+
+
 def test_an_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []

@@ -232,6 +232,15 @@ def test_ward_nests_three_clusters_in_two(sets, per_set):
     assert_finds_shapes(found[BLOBS], 3, "cluster_of_3")
 
 
+def test_the_compared_ward_is_decided_by_its_merges(sets, per_set):
+    found, baseline = per_set(METHODS["ward"](sets)), per_set(kmeans(sets))
+    assert set(found) == set(range(1, 11)) - {LONE, PAIR}
+    assert all(points.cluster.nunique() == 3 for points in found.values())
+    assert partition(found[CLOUD].cluster) == merged_naively(xy(found[CLOUD]), 3, ward_cost)
+    assert partition(found[RINGS].cluster) != partition(baseline[RINGS].cluster)
+    assert_finds_shapes(found[BLOBS], 3)
+
+
 def test_average_linkage_finds_blobs_and_keeps_coinciding_points_together(sets, per_set):
     found = per_set(average_linkage(sets))
     assert [found[set_id].cluster.nunique() for set_id in (LONE, PAIR, SAME, CLOUD)] == [1, 2, 1, 3]

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.learning.design import FACTORS, FIRST_SHOEING, TRACK
 from furlong.learning.families import standard_estimator
+from furlong.learning.interfaces import Estimator, Group
 from furlong.learning.models import ModelSet
-from furlong.learning.training import Training
+from furlong.learning.passes import Block, Fit, Statistic
+from furlong.learning.training import Training, with_group_numbers
 from furlong.operators.bounded import small_frame
-from furlong.operators.skew import attach
+from furlong.operators.skew import attach, bounded_tasks
 from furlong.plans.evaluation import prediction_quality
+from furlong.plans.splits import BY_SPECIALITY
 from furlong.schemas import NUMERIC_FEATURES
-from furlong.session import pin
+from furlong.session import store
 
 NOTHING = "none"
 
@@ -29,26 +34,93 @@ FACTORS_OF = {
 }
 
 _VARIANT = ["specialite", "dropped"]
+_SCORES_PER_TASK = 500_000
 
 
 def rate_without(rows: DataFrame, classifier: str, features: Sequence[str] = tuple(FACTORS_OF)) -> DataFrame:
     """Fit a classifier anew without each feature and all its products, and rate it on the held-out rows.
 
-    ``rows`` are a split history. The feature ``none`` drops nothing. All variants train in the same passes.
+    ``rows`` are a split history. The feature ``none`` drops nothing. All variants train on one copy of them.
     """
     if unknown := set(features) - set(FACTORS_OF):
         raise ValueError(f"there are no features named {sorted(unknown)}")
-    variants = rows.withColumn("dropped", F.explode(F.lit(list(dict.fromkeys(features)))))
-    estimators = partial(standard_estimator, classifier)
-    with Training(variants.where("not held_out"), _VARIANT) as training:
-        training.learn_designs()
-        for group in training.groups:
-            group.design = group.design.without(FACTORS_OF[group.key[1]])
-        models = training.fit({group.key: estimators(group) for group in training.groups})
-        fitted = ModelSet(_VARIANT, training.learn_designs(), models, training.rows)
-    widths = [(*key, design.width) for key, design in fitted.designs.items()]
-    widths = small_frame(rows.sparkSession, widths, "specialite string, dropped string, n_terms int")
-    scored = pin(fitted.score(variants.where("held_out"), [*_VARIANT, "label"]))
-    return attach(prediction_quality(scored, _VARIANT), widths, _VARIANT).selectExpr(
+    features = list(dict.fromkeys(features))
+
+    def variants(group: Group) -> dict[str, Estimator]:
+        chosen = standard_estimator(classifier, group).values()
+        return {name: _Without(FACTORS_OF[name], estimator) for estimator in chosen for name in features}
+
+    def per_variant(runners: DataFrame) -> DataFrame:
+        return runners.withColumn("dropped", F.explode(F.lit(features)))
+
+    with Training(rows.where("not held_out"), BY_SPECIALITY) as training:
+        models = training.fit({group.key: variants(group) for group in training.groups})
+    fitted = ModelSet(
+        _VARIANT,
+        {(*group.key, name): group.design.without(FACTORS_OF[name]) for group in training.groups for name in features},
+        {(*key, name): {classifier: model} for key, own in models.items() for name, model in own.items()},
+        per_variant(training.rows),
+    )
+    widths = [(number, *key, design.width) for number, (key, design) in enumerate(fitted.designs.items())]
+    widths = small_frame(rows.sparkSession, widths, "group long, specialite string, dropped string, n_terms int")
+    tested = bounded_tasks(rows.where("held_out"), "line_id", _SCORES_PER_TASK // max(len(features), 1))
+    scored = with_group_numbers(fitted.score(per_variant(tested), [*_VARIANT, "label"]), _VARIANT, fitted.designs)
+    quality = prediction_quality(store(scored.select("group", "label", "score", "prediction")), ["group"])
+    return attach(quality, widths, ["group"]).selectExpr(
         *_VARIANT, "n_terms", "runners as n_test", "tips as picked", "hits", "accuracy", "roc_area as auc"
     )
+
+
+@dataclass(frozen=True)
+class _Without:
+    """An estimator that is shown only the terms free of some factors."""
+
+    factors: tuple[int, ...]
+    estimator: Estimator
+
+    @property
+    def needs_bins(self) -> bool:
+        return self.estimator.needs_bins
+
+    def fit(self, group: Group) -> Fit:
+        edges = None if group.bin_edges is None else group.bin_edges[group.design.free_of(self.factors)]
+        narrowed = replace(group, design=group.design.without(self.factors), bin_edges=edges)
+        fit, answer = self.estimator.fit(narrowed), None
+        while True:
+            try:
+                statistic = fit.send(answer)
+            except StopIteration as finished:
+                return finished.value
+            answer = yield _MeasuredWithout(self.factors, statistic)
+
+
+@dataclass(frozen=True)
+class _MeasuredWithout(Statistic):
+    """A statistic of the terms free of some factors."""
+
+    factors: tuple[int, ...]
+    statistic: Statistic
+
+    def measure(self, block: Block) -> np.ndarray:
+        (share,) = self.statistic.measure_together([self.statistic], _NarrowedBlock(block, self.factors))
+        return share
+
+    def conclude(self, total: np.ndarray, rows: int) -> object:
+        return self.statistic.conclude(total, rows)
+
+
+class _NarrowedBlock(Block):
+    """A block without some factors, which takes its terms and their products from the whole block."""
+
+    def __init__(self, whole: Block, factors: Sequence[int]):
+        self._whole, self._kept = whole, whole.design.free_of(factors)
+        bins = None if whole.bins is None else whole.bins[self._kept]
+        super().__init__(whole.line_ids, whole.labels, whole.examples, bins, whole.design.without(factors))
+
+    @cached_property
+    def terms(self) -> np.ndarray:
+        return self._whole.terms[self._kept]
+
+    @cached_property
+    def products(self) -> np.ndarray:
+        return self._whole.products[np.ix_(self._kept, self._kept)]

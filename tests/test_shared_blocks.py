@@ -7,6 +7,7 @@ import pytest
 from furlong.learning import ablation
 from furlong.learning.training import Training
 from furlong.plans.features import split_features
+from furlong.queries import models
 from furlong.sources.tables import read_table
 from tests.brute_force import history_of
 
@@ -30,3 +31,8 @@ def test_ablation_caches_each_runner_once(spark, small_dir, cached_lines, monkey
     found = ablation.rate_without(rows, "decisiontreeclassifier", ["none", "deferre"]).toPandas()
     assert sorted(cached_lines) == list(history_of(small_dir).query("not held_out").line_id)
     assert found.n_test.sum() == 2 * history_of(small_dir).held_out.sum()
+
+
+def test_the_learning_curve_caches_each_runner_once(spark, small_dir, cached_lines):
+    found = models.learning_curve(spark, small_dir).toPandas()
+    assert len(cached_lines) == len(set(cached_lines)) == found.query("step == 1").n_valid.sum() > 0

@@ -154,3 +154,16 @@ def test_a_key_that_is_hot_on_either_side_is_spread_over_tasks(spark, monkeypatc
     assert_same_rows(joined, rows.join(side, "key", how))
     tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("key").task
     assert tasks.value_counts(normalize=True).max() < 0.7
+
+
+@pytest.mark.parametrize("depth_per_level", [3, 8])
+def test_a_query_travels_once_per_region_and_stays_exact(spark, monkeypatch, depth_per_level):
+    monkeypatch.setattr(cells, "MAX_DEPTH_PER_LEVEL", depth_per_level)
+    monkeypatch.setattr(cells, "_REGIONS_PER_CORE", 1e-6)
+    queries, candidates = lumpy_points(100, 6), lumpy_points(900, 7)
+    dealt = Cells(cloud(spark, candidates), SPACE, 10)
+    visits = dealt.visit(cloud(spark, queries).selectExpr("*", "0L as home", "double('inf') as radius"))
+    trips, visited = visits.selectExpr("count(*)", "sum(bit_count(cells))").first()
+    assert visited == 100 * dealt.members.select("cell").distinct().count() >= 4 * trips
+    found = nearest_neighbours(cloud(spark, queries), cloud(spark, candidates), SPACE, 12, cell_rows=10)
+    assert_exact(found, distances(queries, candidates), 12)

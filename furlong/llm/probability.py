@@ -32,14 +32,15 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
-def fit_calibration(scores: np.ndarray, positive: np.ndarray) -> tuple[float, float]:
+def fit_calibration(scores: np.ndarray, positive: np.ndarray, copies: np.ndarray | int = 1) -> tuple[float, float]:
     """Return the slope and intercept that turn scores into log odds, for classes of equal weight (Platt, 1999).
 
     The targets stop short of 0 and 1, so the result is finite even if the scores part the classes perfectly.
+    Each score stands for its number of ``copies``.
     """
-    sizes = np.bincount(positive, minlength=2)
+    sizes = np.bincount(positive, np.ones(len(scores)) * copies, minlength=2)
     target = np.where(positive, (sizes[1] + 1) / (sizes[1] + 2), 1 / (sizes[0] + 2))
-    weight = 0.5 / sizes[positive.astype(int)]
+    weight = 0.5 * copies / sizes[positive.astype(int)]
     design, line = np.column_stack([scores, np.ones(len(scores))]), np.zeros(2)
 
     def loss(candidate: np.ndarray) -> float:

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from furlong.llm.queries import URL_RULES
-from furlong.llm.urls import ALLOW, BLOCK, Rule, filter_urls, fit_url_model
+from furlong.llm.urls import ALLOW, BLOCK, Rule, filter_urls, fit_url_model, score_urls
+from furlong.operators import skew
 from tests.llm.corpus import assert_extras_kept, documents, prose
 
 PAGE = "page_id long, url string"
@@ -85,3 +86,19 @@ def test_without_examples_of_both_kinds_unruled_urls_pass(spark):
     pages = documents(spark, [(1, "http://a.net/es/"), (2, "http://a.org/")], PAGE)
     assert sorted(filter_urls(pages, URL_RULES).select("page_id", "verdict").collect()) == [(1, BLOCK), (2, ALLOW)]
     assert filter_urls(documents(spark, [], PAGE), []).collect() == []
+
+
+def test_every_distinct_url_is_counted(spark):
+    good, bad = [f"site.org/{number}" for number in range(25_000)], ["win.biz/77"]
+    labelled = [(url, ALLOW) for url in good] + [(url, BLOCK) for url in bad]
+    model = fit_url_model(documents(spark, labelled, "url string, verdict string"), order=1)
+    assert model.log_ratio(pa.array(["/7"]))[0] == pytest.approx(witten_bell(good, "/7", 1) - witten_bell(bad, "/7", 1))
+
+
+def test_a_model_too_large_to_broadcast_rates_alike(spark, monkeypatch):
+    urls = [(f"a.org/{number}", ALLOW if number % 3 else BLOCK) for number in range(90)] + [("q", None), (None, None)]
+    pages = documents(spark, urls * 2, "url string, verdict string")
+    expected = score_urls(pages, fit_url_model(pages, order=1)).sort("url").collect()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    found = score_urls(pages, fit_url_model(pages, order=1)).sort("url").collect()
+    assert list(map(tuple, found)) == [pytest.approx(tuple(row)) for row in expected]

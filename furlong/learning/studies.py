@@ -16,6 +16,7 @@ from furlong.learning.linear import Linear
 from furlong.learning.models import ModelSet
 from furlong.learning.training import Training
 from furlong.operators.bounded import small_frame
+from furlong.operators.skew import bounded_tasks
 from furlong.operators.unions import stack
 from furlong.plans.features import (
     degree_two_terms,
@@ -30,6 +31,9 @@ from furlong.session import cached, pin
 
 STUDIED_SPECIALITY = "trot_attele"
 
+# A vector takes about a kilobyte, and k-means caches a task's vectors as one piece.
+VECTORS_PER_TASK = 50_000
+
 _KMEANS_ATTEMPTS = 10
 _CLUSTERED_SCHEMA = "line_id long, held_out boolean, cluster int, sq_distance double, holdout_score double"
 
@@ -56,6 +60,7 @@ def runner_clusters(history: DataFrame, clusters: int = 3, specialite: str = STU
         return small_frame(history.sparkSession, [], _CLUSTERED_SCHEMA)
     count, mean, sample_variance = _term_summary(fitted, "count", "mean", "variance")
     design = _measure_design(mean.toArray(), np.sqrt(sample_variance.toArray() * (count - 1) / count))
+    runners = bounded_tasks(runners, "line_id", VECTORS_PER_TASK)
     vectors = ModelSet(BY_SPECIALITY, {(specialite,): design}, {}).vectors(runners, ["line_id", "held_out"])
     centres = _kmeans_centres(vectors.where("not held_out"), clusters)
 

@@ -4,7 +4,7 @@ import pickle
 
 import pytest
 
-from furlong.learning import ablation
+from furlong.learning import ablation, studies
 from furlong.learning.training import Training
 from furlong.plans.features import split_features
 from furlong.queries import models
@@ -36,3 +36,15 @@ def test_ablation_caches_each_runner_once(spark, small_dir, cached_lines, monkey
 def test_the_learning_curve_caches_each_runner_once(spark, small_dir, cached_lines):
     found = models.learning_curve(spark, small_dir).toPandas()
     assert len(cached_lines) == len(set(cached_lines)) == found.query("step == 1").n_valid.sum() > 0
+
+
+def test_clustered_runners_take_more_tasks_as_they_grow(spark, small_dir, monkeypatch):
+    tasks, kmeans_centres = [], studies._kmeans_centres
+
+    def recording(vectors, clusters):
+        tasks.append(vectors.rdd.getNumPartitions())
+        return kmeans_centres(vectors, clusters)
+
+    monkeypatch.setattr(studies, "_kmeans_centres", recording)
+    monkeypatch.setattr(studies, "VECTORS_PER_TASK", 20)
+    assert 0 < models.cluster_runners(spark, small_dir).count() <= 20 * tasks[0]

@@ -101,6 +101,10 @@ class _MeasuredWithout(Statistic):
     factors: tuple[int, ...]
     statistic: Statistic
 
+    @property
+    def needs_bins(self) -> bool:
+        return self.statistic.needs_bins
+
     def measure(self, block: Block) -> np.ndarray:
         (share,) = self.statistic.measure_together([self.statistic], _NarrowedBlock(block, self.factors))
         return share

@@ -14,3 +14,13 @@ def test_hits_are_shuffled_as_lists_and_unfolded_afterwards(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.index("Generate inline") < plan.index("Exchange")
     assert_exact(found, distances(queries, candidates), 19)
+
+
+def test_only_frequent_candidates_are_compared_to_drop_copies(spark, monkeypatch):
+    queries, candidates = np.random.default_rng(1).normal(size=(2, 60, 3))
+    candidates[10:30] = queries[0]
+    ranked, first_per_key = [], neighbours.first_per_key
+    monkeypatch.setattr(neighbours, "first_per_key", lambda rows, *by: ranked.append(rows) or first_per_key(rows, *by))
+    found = neighbours.nearest_neighbours(cloud(spark, queries), cloud(spark, candidates), SPACE, 3)
+    assert ranked[0].count() == 20
+    assert_exact(found, distances(queries, candidates), 3)

@@ -1,8 +1,10 @@
 """What the neighbour join sends through shuffles."""
 
+import re
+
 import numpy as np
 
-from furlong.operators import neighbours
+from furlong.operators import cells, neighbours
 from tests.brute_force import distances
 from tests.test_operators import SPACE, assert_exact, cloud
 
@@ -24,3 +26,12 @@ def test_only_frequent_candidates_are_compared_to_drop_copies(spark, monkeypatch
     found = neighbours.nearest_neighbours(cloud(spark, queries), cloud(spark, candidates), SPACE, 3)
     assert ranked[0].count() == 20
     assert_exact(found, distances(queries, candidates), 3)
+
+
+def test_many_regions_are_searched_in_more_tasks_than_there_are_shuffle_partitions(spark, monkeypatch, capsys):
+    monkeypatch.setattr(cells, "_region_bits", lambda *_: 2)
+    queries, candidates = np.split(np.random.default_rng(2).normal(size=(460, 3)), [60])
+    found = neighbours.nearest_neighbours(cloud(spark, queries), cloud(spark, candidates), SPACE, 3, cell_rows=10)
+    found.explain()
+    assert set(re.findall(r"hashpartitioning\(space#\w+, region#\w+, (\d+)\)", capsys.readouterr().out)) == {"32"}
+    assert_exact(found, distances(queries, candidates), 3)

@@ -31,3 +31,17 @@ def test_long_vectors_get_exact_neighbours_from_few_measured_pairs(monkeypatch,
     nearest = nearest_first(matrix)[:, :3]
     assert found == [best[matrix[query, best] <= bounds[query]].tolist() for query, best in enumerate(nearest)]
     assert sum(measured) < 10 * len(points)
+
+
+def test_few_pairs_are_looked_through_one_by_one(monkeypatch):
+    points, ones = np.random.default_rng(0).normal(size=(600, 20)), np.ones(600, int)
+    matrix = np.array([np.linalg.norm(points - point, axis=1) for point in points])
+    scanned, flatnonzero = [], np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda flags: scanned.append(flags.size) or flatnonzero(flags))
+
+    members = pa.table({"space": ones, "id": np.arange(600), "label": ones.astype(np.int32), "cells": ones})
+    queries = members.append_column("bounds", list_column(np.full(600, np.inf), ones))
+    search = CellSearch(Vectors(["id"], 20, lambda _, rows: points[values(rows, "id")]), 3, False, None)
+    found = search.away(queries, members.slice(0, 595))["found"].to_pylist()
+    assert [[hit["neighbour_id"] for hit in hits] for hits in found] == nearest_first(matrix[:, :595])[:, :3].tolist()
+    assert sum(scanned) < matrix.size / 4
